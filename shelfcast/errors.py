@@ -10,7 +10,7 @@ class MissingColumnError(ShelfcastError):
 
 
 class DataQualityError(ShelfcastError):
-    """A job in strict mode found rows that it would otherwise have set aside."""
+    """An input cannot be read, or a job in strict mode found rows that it would have set aside."""
 
 
 class ModelError(ShelfcastError):

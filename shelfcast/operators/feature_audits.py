@@ -10,15 +10,17 @@ from shelfcast.operators.features import sales_lags
 from shelfcast.operators.feeds import dated
 from shelfcast.operators.ordering import series_order
 from shelfcast.operators.promotions import promo_interval_join
-from shelfcast.operators.skew import Groups, lookup_join
-from shelfcast.schemas import FEATURES, LOOKBACK, SALES_LAGS, SERIES, SERIES_WEEK
+from shelfcast.operators.skew import Groups, PerGroup, WholeGroups, lookup_join
+from shelfcast.schemas import FEATURES, LOOKBACK, SALES_LAGS, SERIES
 
 
 def row_attrition(master: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per retailer, how many master rows reach training, and the first reason why each other one does not."""
-    rows = Groups.of(master, SERIES).look_back(
-        promo_interval_join(master, calendar), series_order(), LOOKBACK, lambda w: sales_lags(w, [LOOKBACK])
-    )
+
+    def oldest_lag(marked: DataFrame, each: PerGroup) -> DataFrame:
+        return each.look_back(marked, series_order(), LOOKBACK, lambda window: sales_lags(window, [LOOKBACK]))
+
+    rows = Groups.of(master, SERIES).apply(promo_interval_join(master, calendar), oldest_lag)
     missing = {"undated_rows": "week_end", "warmup_rows": f"lag_{LOOKBACK}", "no_discount_rows": "discount"}
     fate = F.coalesce(*(F.when(F.isnull(column), name) for name, column in missing.items()), F.lit("kept_rows"))
     counts = (F.count_if(F.col("fate") == name).alias(name) for name in (*missing, "kept_rows"))
@@ -37,20 +39,21 @@ def _add_calendar_lags(rows: DataFrame) -> DataFrame:
     )
 
 
-def lag_disagreement(master: DataFrame) -> DataFrame:
-    """Per retailer and lag, how far the row lags of training are from the calendar lags of forecasting."""
-    series = Groups.of(master, SERIES)
-    rows = dated(master).withColumn("day", F.unix_date("week_end"))
-
-    def through_distinct_weeks(hot: DataFrame) -> DataFrame:
-        weeks = hot.groupBy(*SERIES_WEEK, "day").agg(
-            F.min("row_seq").alias("row_seq"), F.min_by("units", "row_seq").alias("units")
-        )
-        return lookup_join(hot, _add_calendar_lags(weeks).drop("day", "row_seq", "units"), SERIES_WEEK, "inner")
+def _add_both_lags(rows: DataFrame, each: PerGroup) -> DataFrame:
+    by_row = each.look_back(rows, ["day", "row_seq"], LOOKBACK, sales_lags)
+    if isinstance(each, WholeGroups):
+        return _add_calendar_lags(by_row)
+    # However many rows a series has, its distinct dates fit a window.
+    dates = rows.groupBy(*SERIES, "day").agg(
+        F.min("row_seq").alias("row_seq"), F.min_by("units", "row_seq").alias("units")
+    )
+    return lookup_join(by_row, _add_calendar_lags(dates).drop("row_seq", "units"), [*SERIES, "day"], "inner")
 
-    by_row = series.look_back(rows, ["day", "row_seq"], LOOKBACK, sales_lags)
-    both = series.route(by_row, _add_calendar_lags, through_distinct_weeks)
 
+def lag_disagreement(master: DataFrame) -> DataFrame:
+    """Per retailer and lag, how far the row lags of training are from the calendar lags of forecasting."""
+    rows = dated(master).select(*SERIES, F.unix_date("week_end").alias("day"), "row_seq", "units")
+    both = Groups.of(master, SERIES).apply(rows, _add_both_lags)
     summaries = []
     for lag in SALES_LAGS:
         gap = F.abs(F.col(f"lag_{lag}") - F.col(f"by_date_{lag}"))

@@ -47,14 +47,17 @@ def add_history_features(
     sizes: Sequence[int] = ROLLING_SIZES,
     flag_lags: Sequence[int] = (),
 ) -> DataFrame:
-    """Add sales lags, rolling means and promotion lags (`flag_lags`) with one shuffle and one sort."""
-    series = series or Groups.of(sales, SERIES)
+    """Add sales lags, rolling means and promotion lags (`flag_lags`) with one shuffle and one sort.
+
+    Pass `series` if the group sizes can be had from a table that is cheaper to read than `sales`.
+    """
     needed = sorted({*lags, *range(1, max(sizes, default=0) + 1)})
-    lagged = series.look_back(
-        sales,
-        series_order(),
-        max([*needed, *flag_lags]),
-        lambda window: sales_lags(window, needed) | promo_lags(window, flag_lags),
+
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        return sales_lags(window, needed) | promo_lags(window, flag_lags)
+
+    lagged = (series or Groups.of(sales, SERIES)).apply(
+        sales, lambda rows, each: each.look_back(rows, series_order(), max([*needed, *flag_lags]), columns)
     )
     return lagged.withColumns(rolling_means(sizes)).drop(*(f"lag_{lag}" for lag in needed if lag not in lags))
 

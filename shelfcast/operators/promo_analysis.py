@@ -9,7 +9,7 @@ from shelfcast.functions.measures import log_target, sum_where
 from shelfcast.operators.feeds import dated
 from shelfcast.operators.ordering import date_span
 from shelfcast.operators.promotions import SPAN_KEY, credit_promotions, join_spans, promo_spans, usable
-from shelfcast.operators.skew import lookup_join
+from shelfcast.operators.skew import lookup_join, spread
 from shelfcast.schemas import PROMO_LAGS, SERIES
 from shelfcast.sources.storage import checkpoint
 
@@ -74,12 +74,10 @@ def overlapping_pairs(calendar: DataFrame) -> DataFrame:
         "sku", "overlap_start", F.pmod(F.xxhash64("promo_seq"), "tiles").alias("tile"), promotion.alias("starting")
     )
 
-    # The join's output can dwarf its input, so Spark must not merge its tasks by their input size.
-    tasks = int(calendar.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted_once = (F.col("running.start_date") < F.col("overlap_start")) | (
         F.col("running.promo_seq") < F.col("starting.promo_seq")
     )
-    pairs = running.repartition(tasks, *tile_key).join(starting, tile_key).where(counted_once)
+    pairs = spread(running, *tile_key).join(starting, tile_key).where(counted_once)
     earlier, later = F.least("running", "starting"), F.greatest("running", "starting")
     hides_deeper = earlier.discount.isNotNull() & F.coalesce(
         earlier.discount - later.discount > _TOLERANCE, F.lit(True)

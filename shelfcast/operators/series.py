@@ -13,8 +13,9 @@ from shelfcast.functions.dates import closing_sunday, shift_weeks, weeks_between
 from shelfcast.operators.features import ROW_COLUMNS
 from shelfcast.operators.feeds import dated
 from shelfcast.operators.ordering import date_span
-from shelfcast.operators.skew import Groups, lookup_join
+from shelfcast.operators.skew import Groups, PerGroup, WholeGroups, lookup_join
 from shelfcast.schemas import LOOKBACK, SERIES, SERIES_WEEK
+from shelfcast.sources.storage import checkpoint
 
 
 def _by_week() -> WindowSpec:
@@ -24,8 +25,8 @@ def _by_week() -> WindowSpec:
 def repeated_weeks(master: DataFrame) -> DataFrame:
     """The weeks that a series holds more than once, with the first and the last figure reported."""
 
-    def steps(rows: DataFrame) -> DataFrame:
-        weeks = rows.groupBy(*SERIES_WEEK).agg(
+    def steps(rows: DataFrame, each: PerGroup) -> DataFrame:
+        weeks = each.gather(rows).groupBy(*SERIES_WEEK).agg(
             F.count("*").alias("row_count"),
             F.count_distinct("units").alias("distinct_units"),
             F.min_by("units", "row_seq").alias("first_units"),
@@ -34,17 +35,17 @@ def repeated_weeks(master: DataFrame) -> DataFrame:
         is_last = F.lead("week_end").over(_by_week()).isNull()
         return weeks.withColumn("at_series_end", is_last).where(F.col("row_count") > 1)
 
-    return Groups.of(master, SERIES).reduce(dated(master), steps)
+    return Groups.of(master, SERIES).apply(dated(master), steps)
 
 
 def reporting_gaps(master: DataFrame) -> DataFrame:
     """Each stretch of one or more whole weeks that is missing between two reports of a series."""
 
-    def steps(rows: DataFrame) -> DataFrame:
+    def steps(rows: DataFrame, each: PerGroup) -> DataFrame:
         following = F.lead("week_end").over(_by_week()).alias("first_after")
-        return rows.distinct().select(*SERIES, F.col("week_end").alias("last_before"), following)
+        return each.gather(rows).distinct().select(*SERIES, F.col("week_end").alias("last_before"), following)
 
-    neighbours = Groups.of(master, SERIES).reduce(dated(master).select(*SERIES_WEEK), steps)
+    neighbours = Groups.of(master, SERIES).apply(dated(master).select(*SERIES_WEEK), steps)
     missing = weeks_between(F.col("last_before"), F.col("first_after")) - 1
     return neighbours.withColumn("missing_weeks", missing).where(F.col("missing_weeks") > 0)
 
@@ -52,8 +53,8 @@ def reporting_gaps(master: DataFrame) -> DataFrame:
 def regular_panel(master: DataFrame) -> DataFrame:
     """Exactly one row per series and Sunday within its span: the last report, or else a filled-in zero."""
 
-    def steps(rows: DataFrame) -> DataFrame:
-        weeks = rows.groupBy(*SERIES_WEEK).agg(F.max_by("units", "row_seq").alias("units"))
+    def steps(rows: DataFrame, each: PerGroup) -> DataFrame:
+        weeks = each.gather(rows).groupBy(*SERIES_WEEK).agg(F.max_by("units", "row_seq").alias("units"))
         to_next = weeks_between(F.col("week_end"), F.lead("week_end").over(_by_week()))
         return weeks.withColumn("weeks_covered", F.coalesce(to_next, F.lit(1)))
 
@@ -61,7 +62,7 @@ def regular_panel(master: DataFrame) -> DataFrame:
     ahead = F.col("ahead")
     return (
         Groups.of(master, SERIES)
-        .reduce(sundays, steps)
+        .apply(sundays, steps)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("weeks_covered") - 1)))
         .select(
             *SERIES,
@@ -89,20 +90,19 @@ def describe_series(master: DataFrame) -> DataFrame:
 def latest_rows(master: DataFrame) -> DataFrame:
     """All rows at each series' latest date, and how many of them share it."""
 
-    def by_rank(rows: DataFrame) -> DataFrame:
-        series = Window.partitionBy(*SERIES)
-        newest = rows.withColumn("rank", F.rank().over(series.orderBy(F.desc("week_end")))).where("rank = 1")
-        return newest.select(*ROW_COLUMNS, F.count("*").over(series).alias("tied_rows"))
-
-    def by_lookup(hot: DataFrame) -> DataFrame:
-        weeks = hot.groupBy(*SERIES_WEEK).count()
+    def steps(rows: DataFrame, each: PerGroup) -> DataFrame:
+        if isinstance(each, WholeGroups):
+            series = Window.partitionBy(*SERIES)
+            ranked = rows.withColumn("rank", F.rank().over(series.orderBy(F.desc("week_end"))))
+            return ranked.where("rank = 1").select(*ROW_COLUMNS, F.count("*").over(series).alias("tied_rows"))
+        weeks = rows.groupBy(*SERIES_WEEK).count()
         newest = weeks.groupBy(*SERIES).agg(
             F.max("week_end").alias("week_end"), F.max_by("count", "week_end").alias("tied_rows")
         )
         # One row for each hot series, and there is a fixed limit to their number.
-        return hot.join(F.broadcast(newest), SERIES_WEEK)
+        return rows.join(F.broadcast(newest), SERIES_WEEK)
 
-    return Groups.of(master, SERIES).route(dated(master).select(*ROW_COLUMNS), by_rank, by_lookup)
+    return Groups.of(master, SERIES).apply(dated(master).select(*ROW_COLUMNS), steps)
 
 
 def weekday_alignment(master: DataFrame) -> DataFrame:
@@ -127,11 +127,10 @@ def weekday_alignment(master: DataFrame) -> DataFrame:
 def spelling_variants(master: DataFrame, calendar: DataFrame) -> DataFrame:
     """SKU spellings that normalize to the same code, each with the group's most used spelling."""
     uses = master.select("sku", F.lit(True).alias("sold")).union(calendar.select("sku", F.lit(False)))
-    spellings = (
-        uses.groupBy("sku")
-        .agg(F.count_if("sold").alias("master_rows"), F.count_if(~F.col("sold")).alias("promo_rows"))
-        .withColumn("normal_sku", normal_sku(F.col("sku")))
+    counts = checkpoint(
+        uses.groupBy("sku").agg(F.count_if("sold").alias("master_rows"), F.count_if(~F.col("sold")).alias("promo_rows"))
     )
+    spellings = counts.withColumn("normal_sku", normal_sku(F.col("sku")))
     most_used = F.min(F.struct(-F.col("master_rows"), "sku"))["sku"]
     groups = (
         spellings.groupBy("normal_sku")

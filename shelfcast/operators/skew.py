@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 from shelfcast.operators.ordering import number_rows
 
 GROUP_ROWS_SETTING = "spark.shelfcast.maxGroupRows"
-DEFAULT_GROUP_ROWS = 1_000_000
+DEFAULT_GROUP_ROWS = 500_000
 
 # Bounds the list of hot keys, which is broadcast. A group that misses the list holds less than a
-# ten-thousandth of the table and takes the ordinary route, with the same result.
+# ten-thousandth of the table and is processed whole, with the same result.
 MAX_HOT_GROUPS = 10_000
 
 # A group at the size limit shows up about this often in the sample that looks for hot keys.
 _SAMPLED_AT_LIMIT = 200
 
-Transform = Callable[[DataFrame], DataFrame]
+# Pieces go to tasks by hash, which only evens out if each task gets several.
+_PIECES_PER_TASK = 16
+
+Order = Sequence[Column | str]
+WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str] | Column, how: str) -> DataFrame:
@@ -36,6 +40,76 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str] | Column,
     return facts.join(lookup.hint("rebalance"), on, how)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` for work that is large although its input is small in bytes.
+
+    A stated number of partitions is one that Spark does not merge by size.
+    """
+    return rows.repartition(_shuffle_tasks(rows), *keys)
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@dataclass(frozen=True)
+class WholeGroups:
+    """Per-group operations for groups that fit a task. One shuffle serves any number of them."""
+
+    keys: Sequence[str]
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows for aggregations within their group, followed by windows over the aggregates."""
+        return rows.repartition(*self.keys)
+
+    def look_back(self, rows: DataFrame, order: Order, depth: int, columns: WindowColumns) -> DataFrame:
+        """Add window `columns` that look at most `depth` rows back within their group."""
+        return rows.withColumns(columns(Window.partitionBy(*self.keys).orderBy(*order)))
+
+    def row_number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
+        """Number the rows of each group from 1."""
+        window = Window.partitionBy(*self.keys).orderBy(*order)
+        return rows.withColumn(name, F.row_number().over(window).cast("long"))
+
+
+@dataclass(frozen=True)
+class SplitGroups:
+    """The operations of `WholeGroups` for a bounded number of groups that no task could hold."""
+
+    keys: Sequence[str]
+    max_rows: int
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Leave the rows spread out, so that the aggregations shrink a group before it meets."""
+        return rows
+
+    def look_back(self, rows: DataFrame, order: Order, depth: int, columns: WindowColumns) -> DataFrame:
+        """Cut the groups into consecutive pieces, each of which borrows the `depth` rows before it."""
+        numbered, total = number_rows(rows, [*self.keys, *order], "_position")
+        size = min(max(total // (_shuffle_tasks(rows) * _PIECES_PER_TASK), depth), self.max_rows)
+        position = F.col("_position")
+        own_piece, last_borrower = F.floor(position / size), F.floor((position + depth) / size)
+        pieces = spread(numbered.withColumn("_piece", F.explode(F.sequence(own_piece, last_borrower))), "_piece")
+        return (
+            pieces.withColumns(columns(Window.partitionBy("_piece", *self.keys).orderBy(position)))
+            .where(F.col("_piece") == own_piece)
+            .drop("_position", "_piece")
+        )
+
+    def row_number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
+        """Number all rows through, and subtract the position at which each group starts."""
+        numbered = number_rows(rows, [*self.keys, *order], name).rows
+        starts = numbered.groupBy(*self.keys).agg(F.min(name).alias("_start"))
+        return (
+            numbered.join(F.broadcast(starts), list(self.keys))
+            .withColumn(name, F.col(name) - F.col("_start") + 1)
+            .drop("_start")
+        )
+
+
+PerGroup = WholeGroups | SplitGroups
+
+
 @dataclass(frozen=True)
 class Groups:
     """The groups of a table under `keys`, with those too large for one task singled out as `hot`.
@@ -59,66 +133,12 @@ class Groups:
         found = hot.collect()
         return cls(list(keys), spark.createDataFrame(found, hot.schema) if found else None, max_rows)
 
-    def route(self, rows: DataFrame, ordinary: Transform, oversized: Transform) -> DataFrame:
-        """Send the rows of hot groups through `oversized`, all others through `ordinary`, and stack both."""
+    def apply(self, rows: DataFrame, steps: Callable[[DataFrame, PerGroup], DataFrame]) -> DataFrame:
+        """Run `steps` on the ordinary groups and on the hot ones, each with the operations that suit them."""
+        whole = WholeGroups(self.keys)
         if self.hot is None:
-            return ordinary(rows)
+            return steps(rows, whole)
         hot = F.broadcast(self.hot)
-        return ordinary(rows.join(hot, self.keys, "left_anti")).unionByName(
-            oversized(rows.join(hot, self.keys, "left_semi"))
+        return steps(rows.join(hot, self.keys, "left_anti").select(*rows.columns), whole).unionByName(
+            steps(rows.join(hot, self.keys, "left_semi"), SplitGroups(self.keys, self.max_rows))
         )
-
-    def reduce(self, rows: DataFrame, steps: Transform) -> DataFrame:
-        """Run `steps` that first aggregate each group to a bounded size and then work on the whole group.
-
-        Ordinary groups are gathered by one shuffle that serves all the steps. Hot groups are left spread
-        out, so that the aggregation shrinks them before they meet.
-        """
-        return self.route(rows, lambda ordinary: steps(ordinary.repartition(*self.keys)), steps)
-
-    def look_back(
-        self,
-        rows: DataFrame,
-        order: Sequence[Column | str],
-        depth: int,
-        columns: Callable[[WindowSpec], Mapping[str, Column]],
-    ) -> DataFrame:
-        """Add window `columns` that look at most `depth` rows back within their group.
-
-        A hot group is cut into consecutive pieces, and each piece borrows the `depth` rows before it.
-        """
-
-        def whole(ordinary: DataFrame) -> DataFrame:
-            return ordinary.withColumns(columns(Window.partitionBy(*self.keys).orderBy(*order)))
-
-        def in_pieces(hot: DataFrame) -> DataFrame:
-            position = F.col("_position")
-            own_piece = F.floor(position / self.max_rows)
-            last_borrower = F.floor((position + depth) / self.max_rows)
-            return (
-                number_rows(hot, [*self.keys, *order], "_position")
-                .rows.withColumn("_piece", F.explode(F.sequence(own_piece, last_borrower)))
-                .withColumns(columns(Window.partitionBy(*self.keys, "_piece").orderBy(position)))
-                .where(F.col("_piece") == own_piece)
-                .drop("_position", "_piece")
-            )
-
-        return self.route(rows, whole, in_pieces)
-
-    def row_number(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-        """Number the rows of each group from 1."""
-
-        def whole(ordinary: DataFrame) -> DataFrame:
-            window = Window.partitionBy(*self.keys).orderBy(*order)
-            return ordinary.withColumn(name, F.row_number().over(window).cast("long"))
-
-        def by_position(hot: DataFrame) -> DataFrame:
-            numbered = number_rows(hot, [*self.keys, *order], name).rows
-            starts = numbered.groupBy(*self.keys).agg(F.min(name).alias("_start"))
-            return (
-                numbered.join(F.broadcast(starts), self.keys)
-                .withColumn(name, F.col(name) - F.col("_start") + 1)
-                .drop("_start")
-            )
-
-        return self.route(rows, whole, by_position)

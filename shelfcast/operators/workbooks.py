@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from shelfcast.functions.cells import parse_dates, serial_date
 from shelfcast.operators.feeds import MASTER_COLUMNS, accepted_rows, by_layout, screen_rows
 from shelfcast.operators.skew import lookup_join
-from shelfcast.schemas import FEED_HEADERS, LAYOUTS, Layout
+from shelfcast.schemas import HEADERS, LAYOUTS, Layout
 from shelfcast.sources.workbooks import scan_workbooks
 
+LINE_KEY = ["file_id", "sheet_row"]
+
+_FEED_COLUMNS = sorted({name for layout in LAYOUTS for name in layout.needed_columns})
 _UNIT_COLUMNS = sorted({name for layout in LAYOUTS for name in layout.unit_columns})
 
 
 def _missing_headers(layout: Layout) -> Column:
-    absent = (F.when(~F.array_contains("found", name), FEED_HEADERS[name]) for name in layout.needed_columns)
+    absent = (F.when(~F.array_contains("found", name), HEADERS[name]) for name in layout.needed_columns)
     return F.nullif(F.concat_ws(",", *absent), F.lit(""))
 
 
@@ -25,7 +28,7 @@ def open_deliveries(files: DataFrame, registry: DataFrame, headers_only: bool =
     Only files with status "ok" can be loaded; the others are "unregistered", "unreadable" or lack the
     `missing_headers` of their sender's layout ("missing_columns").
     """
-    rows = scan_workbooks(files.drop("received_at"), FEED_HEADERS, headers_only)
+    rows = scan_workbooks(files.drop("received_at"), _FEED_COLUMNS, headers_only)
     registered = F.col("customer").isNotNull()
     status = (
         F.when(~registered, "unregistered")
@@ -50,8 +53,7 @@ def screen_sheet_rows(opened: DataFrame) -> DataFrame:
     """Screen the rows of loadable workbooks. A number in the date column counts days; a text never does."""
     date_cell = by_layout(lambda layout: F.col(layout.date_column))
     rows = opened.where((F.col("status") == "ok") & (F.col("sheet_row") > 1)).select(
-        "file_id",
-        "sheet_row",
+        *LINE_KEY,
         "customer",
         "layout",
         *(F.col(name)["text"].alias(name) for name in ("sku", *_UNIT_COLUMNS)),
@@ -64,7 +66,7 @@ def screen_sheet_rows(opened: DataFrame) -> DataFrame:
 
 def workbook_master(screened: DataFrame) -> DataFrame:
     """The accepted sheet rows as master rows that can be traced back to their file and line."""
-    return accepted_rows(screened).select("file_id", "sheet_row", *MASTER_COLUMNS)
+    return accepted_rows(screened).select(*LINE_KEY, *MASTER_COLUMNS)
 
 
 def load_log(verdicts: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
-"""The two runs that go all the way from deliveries to a report. Both can be restarted after a stop."""
+"""The runs that go all the way from deliveries to a report. All can be restarted after a stop."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +16,16 @@ from shelfcast.models.tuning import Grid
 from shelfcast.operators.features import build_features
 from shelfcast.operators.feeds import ROW_KEY
 from shelfcast.operators.splits import split_by_time
+from shelfcast.operators.workbooks import LINE_KEY
 from shelfcast.plans.forecasting.reports import publish_report
 from shelfcast.plans.ingest.feeds import master_build
-from shelfcast.plans.inputs import read_calendar, read_model
+from shelfcast.plans.ingest.workbooks import master_build_from_workbooks
+from shelfcast.plans.inputs import feed_paths, read_calendar, read_model
 from shelfcast.plans.master.upkeep import master_upsert
 from shelfcast.plans.training.fitting import train_and_evaluate
-from shelfcast.schemas import FEED_TABLES, HORIZON, PROMO_CALENDAR, SERIES_WEEK
+from shelfcast.schemas import FEED_REGISTRY, FEED_WORKBOOKS, HORIZON, PROMO_CALENDAR, SERIES_WEEK
 from shelfcast.sources.storage import scratch_dir
-from shelfcast.sources.tables import fingerprint, write_table
+from shelfcast.sources.tables import fingerprint, locate, write_table
 from shelfcast.sources.versioned import CommitLog
 
 logger = logging.getLogger(__name__)
@@ -28,64 +33,105 @@ logger = logging.getLogger(__name__)
 # The stages of a full run, in order, and the main table that each leaves in the folder of its name.
 STAGE_TABLES = {"clean": "master", "train": "candidates", "forecast": "report_rows"}
 
+KNOWN_SETTINGS = Grid.only(BoostingParams())
+
+
+@dataclass(frozen=True)
+class FullRun:
+    """Clean, train and forecast, each stage reading only what the stages before it have written.
+
+    A stage is finished once it has recorded so, after its last write. It stays finished until its inputs,
+    its settings or a stage before it change.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    output_dir: str
+    grid: Grid
+    horizon: int
+    build_master: Callable[[str], DataFrame]
+    delivery_paths: Sequence[str]
+    row_key: Sequence[str]
+
+    def run(self, only: str | None = None) -> DataFrame:
+        """Run the unfinished stages, or `only` the named one, and return the last one's main table."""
+        if only not in (None, *STAGE_TABLES):
+            raise ValueError(f"the stage must be one of {', '.join(STAGE_TABLES)}")
+        calendar = fingerprint(self.spark, locate(self.spark, self.data_dir, PROMO_CALENDAR))
+        stages = {
+            "clean": (self.build_master, fingerprint(self.spark, *self.delivery_paths)),
+            "train": (self._train, f"{calendar} {self.grid.candidates()}"),
+            "forecast": (self._forecast, f"horizon {self.horizon}"),
+        }
+        upstream_version = 0
+        for name, (work, inputs) in stages.items():
+            log = CommitLog(self.spark, f"{self.output_dir}/_progress/{name}")
+            record = log.latest()
+            basis = [inputs, upstream_version]
+            if name == only or record.get("finished_on") != basis:
+                if only not in (None, name):
+                    raise StorageError(f"stage {only} needs stage {name}, which is unfinished or out of date")
+                logger.info("running stage %s", name)
+                started = log.commit(record, finished_on=None)
+                work(f"{self.output_dir}/{name}")
+                record = log.commit(started, finished_on=basis)
+            if name == only:
+                break
+            upstream_version = record["version"]
+        return self._output_of(only or "forecast")
+
+    def _output_of(self, stage: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.output_dir}/{stage}/{STAGE_TABLES[stage]}")
+
+    def _history(self) -> tuple[DataFrame, DataFrame]:
+        master = self._output_of("clean").select(F.struct(*self.row_key).alias("row_seq"), *SERIES_WEEK, "units")
+        return master, read_calendar(self.spark, self.data_dir)
+
+    def _train(self, folder: str) -> None:
+        train_and_evaluate(split_by_time(build_features(*self._history())), self.grid, folder)
+
+    def _forecast(self, folder: str) -> None:
+        model = read_model(self.spark, f"{self.output_dir}/train")
+        report = publish_report(*self._history(), model, f"{folder}/report", self.horizon)
+        write_table(report, f"{folder}/{STAGE_TABLES['forecast']}")
+
 
 def feeds_to_report_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     stage: str | None = None,
-    grid: Grid = Grid.only(BoostingParams()),
+    grid: Grid = KNOWN_SETTINGS,
     horizon: int = HORIZON,
 ) -> DataFrame:
     """Start from the raw feeds alone: clean them, train a model on the result, and report its forecast.
 
-    The stages "clean", "train" and "forecast" each write a folder under `output_dir` and read only the
-    folders before it. A stage is finished once it has recorded so, after its last write, and stays finished
-    until its inputs or settings change. Running again picks up at the first unfinished stage. Naming a
-    `stage` runs just that one, finished or not, and returns its main table instead of the report.
+    The stages "clean", "train" and "forecast" each write a folder under `output_dir`. Running again picks
+    up at the first unfinished one. Naming a `stage` runs just that one, finished or not, and returns its
+    main table instead of the report.
     """
-    if stage not in (None, *STAGE_TABLES):
-        raise ValueError(f"stage must be one of {', '.join(STAGE_TABLES)}")
     output_dir = output_dir or scratch_dir(spark, "full-run")
+    clean = partial(master_build, spark, data_dir)
+    return FullRun(spark, data_dir, output_dir, grid, horizon, clean, feed_paths(spark, data_dir), ROW_KEY).run(stage)
 
-    def output_of(name: str) -> DataFrame:
-        return spark.read.parquet(f"{output_dir}/{name}/{STAGE_TABLES[name]}")
-
-    def history() -> tuple[DataFrame, DataFrame]:
-        master = output_of("clean").select(F.struct(*ROW_KEY).alias("row_seq"), *SERIES_WEEK, "units")
-        return master, read_calendar(spark, data_dir)
-
-    def clean(folder: str) -> None:
-        master_build(spark, data_dir, folder)
 
-    def train(folder: str) -> None:
-        train_and_evaluate(split_by_time(build_features(*history())), grid, folder)
-
-    def forecast(folder: str) -> None:
-        report = publish_report(*history(), read_model(spark, f"{output_dir}/train"), f"{folder}/report", horizon)
-        write_table(report, f"{folder}/{STAGE_TABLES['forecast']}")
+def workbooks_to_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stage: str | None = None,
+    grid: Grid = KNOWN_SETTINGS,
+    horizon: int = HORIZON,
+    workbook_dir: str | None = None,
+) -> DataFrame:
+    """Go from retailers' xlsx workbooks to a trained model and its report, as `feeds_to_report_run` does.
 
-    stages = {
-        "clean": (clean, fingerprint(spark, data_dir, *FEED_TABLES)),
-        "train": (train, f"{fingerprint(spark, data_dir, PROMO_CALENDAR)} {grid.candidates()}"),
-        "forecast": (forecast, f"horizon {horizon}"),
-    }
-    upstream_version = 0
-    for name, (work, inputs) in stages.items():
-        log = CommitLog(spark, f"{output_dir}/_progress/{name}")
-        record = log.latest()
-        basis = [inputs, upstream_version]
-        if name == stage or record.get("finished_on") != basis:
-            if stage not in (None, name):
-                raise StorageError(f"stage {stage} needs stage {name}, which is unfinished or out of date")
-            logger.info("running stage %s", name)
-            started = log.commit(record, finished_on=None)
-            work(f"{output_dir}/{name}")
-            record = log.commit(started, finished_on=basis)
-        if name == stage:
-            break
-        upstream_version = record["version"]
-    return output_of(stage or "forecast")
+    This gives newly signed retailers a forecast from their back history before their feeds are set up.
+    """
+    output_dir = output_dir or scratch_dir(spark, "workbook-run")
+    clean = partial(master_build_from_workbooks, spark, data_dir, workbook_dir=workbook_dir)
+    paths = [locate(spark, data_dir, FEED_REGISTRY), workbook_dir or locate(spark, data_dir, FEED_WORKBOOKS)]
+    return FullRun(spark, data_dir, output_dir, grid, horizon, clean, paths, LINE_KEY).run(stage)
 
 
 def weekly_refresh_run(
@@ -102,6 +148,7 @@ def weekly_refresh_run(
     """
     output_dir = output_dir or scratch_dir(spark, "weekly-refresh")
     model = read_model(spark, data_dir, model_path)
+    merged = master_upsert(spark, data_dir, output_dir)
     # The merged master holds each week once, so there are no ties for `row_seq` to break.
-    master = master_upsert(spark, data_dir, output_dir).select(F.lit(0).alias("row_seq"), *SERIES_WEEK, "units")
+    master = merged.select(F.lit(0).alias("row_seq"), *SERIES_WEEK, "units")
     return publish_report(master, read_calendar(spark, data_dir), model, f"{output_dir}/report", horizon)

@@ -25,20 +25,15 @@ logger = logging.getLogger(__name__)
 
 
 def master_build(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    strict: bool = False,
-    csv_dir: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Merge the three feed layouts into one clean sales table, and return it as written.
 
     Replaces `master`, `quarantine` (the rejected rows with their reason) and `null_profile` under
-    `output_dir`. If `strict`, an unreadable date stops the job before it writes anything. With `csv_dir`,
-    the feeds are read from CSV folders.
+    `output_dir`. If `strict`, an unreadable date stops the job before it writes anything.
     """
     output_dir = output_dir or scratch_dir(spark, "master")
-    screened = ingest_feeds(spark, data_dir, csv_dir)
+    screened = ingest_feeds(spark, data_dir)
     rejected = rejected_rows(screened)
     if strict:
         bad_dates = rejected.where(F.col("reason") == "bad_date").select(*ROW_KEY, "date_text")
@@ -54,7 +49,7 @@ def master_build(
 def csv_feed_rows(spark: SparkSession, data_dir: str, csv_dir: str) -> DataFrame:
     """Clean feeds that were delivered as CSV, keeping each line's item description.
 
-    `csv_dir` holds a folder per feed table, named like it. Only the registry comes from `data_dir`.
+    `csv_dir` holds a folder `<table>.csv` for each feed. Only the registry comes from `data_dir`.
     """
     rows = accepted_rows(ingest_feeds(spark, data_dir, csv_dir))
     item_text = F.nullif("item_text", F.lit("")).alias("item_text")

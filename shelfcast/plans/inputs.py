@@ -8,17 +8,8 @@ from shelfcast.models.trees import TreeEnsemble, load_model
 from shelfcast.operators.features import build_features
 from shelfcast.operators.feeds import accepted_rows, conform_feed, screen_feeds, union_feeds
 from shelfcast.operators.promotions import promo_interval_join, type_calendar
-from shelfcast.schemas import (
-    FEED_REGISTRY,
-    FEED_WORKBOOKS,
-    LAYOUTS,
-    MASTER_HISTORY,
-    PROMO_CALENDAR,
-    SAVED_MODEL,
-    Table,
-)
-from shelfcast.sources.csv_files import read_csv
-from shelfcast.sources.tables import read_table, table_path
+from shelfcast.schemas import FEED_REGISTRY, FEED_WORKBOOKS, LAYOUTS, MASTER_HISTORY, PROMO_CALENDAR, SAVED_MODEL
+from shelfcast.sources.tables import locate, read_table, table_path
 from shelfcast.sources.workbooks import read_workbook_folder
 
 
@@ -26,14 +17,15 @@ def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED_REGISTRY)
 
 
-def ingest_feeds(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """All feed rows, screened. With `csv_dir`, each feed is read from the CSV folder of its name there."""
+def ingest_feeds(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """All feed rows, screened. The feeds may lie in a `feed_dir` of their own, apart from the registry."""
+    feeds = (conform_feed(read_table(spark, feed_dir or data_dir, layout.table), layout) for layout in LAYOUTS)
+    return screen_feeds(union_feeds(feeds), read_registry(spark, data_dir))
 
-    def read(table: Table) -> DataFrame:
-        return read_csv(spark, f"{csv_dir}/{table.name}", table) if csv_dir else read_table(spark, data_dir, table)
 
-    feeds = union_feeds(conform_feed(read(layout.table), layout) for layout in LAYOUTS)
-    return screen_feeds(feeds, read_registry(spark, data_dir))
+def feed_paths(spark: SparkSession, data_dir: str) -> list[str]:
+    """Where the inputs of `ingest_feeds` lie."""
+    return [locate(spark, data_dir, table) for table in (FEED_REGISTRY, *(layout.table for layout in LAYOUTS))]
 
 
 def read_accepted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,11 +40,17 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """The declared schema of an input. `optional` columns read as null where a source lacks them."""
+    """The declared schema of an input.
+
+    `optional` columns read as null where a source lacks them. A table that can be kept as a spreadsheet
+    names the column that takes the sheet's row number (`row_order`), and those that hold `date_cells`.
+    """
 
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
+    row_order: str | None = None
+    date_cells: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -104,6 +110,8 @@ PROMO_CALENDAR = Table(
         **_text("sku", "start_date", "end_date", "map_price", "promo_price", "super_promo_price", "note"),
     },
     optional=("super_promo_price", "note"),
+    row_order="promo_seq",
+    date_cells=("start_date", "end_date"),
 )
 STOCK_SNAPSHOTS = Table(
     "stock_snapshots", {"customer": "string", "sku": "string", "counted_on": "date", "on_hand": "bigint"}
@@ -135,14 +143,19 @@ WEEK_END = Layout("week_end", FEED_WEEK_END, "week_end", ("net_units",))
 # These retailers date a week by the previous week's last day, hence seven days and not six.
 WEEK_START = Layout("week_start", FEED_WEEK_START, "week_start", ("net_units",), days_to_week_end=7)
 LAYOUTS = (TWO_CHANNEL, WEEK_END, WEEK_START)
-FEED_TABLES = (FEED_REGISTRY, *(layout.table for layout in LAYOUTS))
 
-# The workbook header above each feed column.
-FEED_HEADERS = {
+# The header that stands above each column in a workbook, unless the session sets another.
+HEADERS = {
     "sku": "SKU",
     "week_end": "Week End",
     "week_start": "Week Start",
     "net_units": "Net Units",
     "retail_units": "Retail Units",
     "direct_units": "Direct Units",
+    "start_date": "Start Date",
+    "end_date": "End Date",
+    "map_price": "MAP",
+    "promo_price": "PMAP",
+    "super_promo_price": "Super PMAP",
+    "note": "Note",
 }

@@ -50,7 +50,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
-        self._root = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._root = self._jvm.org.apache.hadoop.fs.Path(str(path))
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     @property

@@ -1,4 +1,8 @@
-"""Parquet inputs and outputs. A data folder holds each table as `<name>.parquet`, a file or a folder."""
+"""Tables in a data folder.
+
+Each input lies there under its name as `<name>.parquet` or `<name>.csv`, a file or a folder of files.
+A table that people keep by hand, such as the promotion calendar, may also be the workbook `<name>.xlsx`.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +11,15 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import StorageError
 from shelfcast.schemas import Table
+from shelfcast.sources.csv_files import read_csv
+from shelfcast.sources.storage import Folder
+from shelfcast.sources.workbooks import read_sheet_table
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
+def table_path(data_dir: str, table: Table, extension: str = "parquet") -> str:
+    return f"{data_dir}/{table.name}.{extension}"
 
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -24,14 +32,31 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(path)
 
 
+_READERS = {"parquet": read_parquet, "csv": read_csv, "xlsx": read_sheet_table}
+
+
+def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
+    """The path of `table` in the first format in which the data folder holds it."""
+    folder = Folder(spark, data_dir)
+    extensions = [extension for extension in _READERS if extension != "xlsx" or table.row_order]
+    for extension in extensions:
+        if folder.has(f"{table.name}.{extension}"):
+            return table_path(data_dir, table, extension)
+    raise StorageError(f"{data_dir} holds no {table.name} as {' or '.join(extensions)}")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, table), table)
+    path = locate(spark, data_dir, table)
+    return _READERS[path.rpartition(".")[2]](spark, path, table)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a table as a stream of the files that land in it."""
+    """Follow the files that land in a Parquet table. It must exist, but may still be empty."""
+    path = table_path(data_dir, table)
+    if _list_files(spark, path).take(1):
+        table.require(spark.read.parquet(path).columns, path)
     reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -48,12 +73,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def fingerprint(spark: SparkSession, data_dir: str, *tables: Table) -> str:
-    """A digest that changes when a file of `tables` is added, removed or rewritten.
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest that changes when a file at or under `paths` is added, removed or rewritten.
 
     Only the listing is read, never the contents.
     """
-    paths = [table_path(data_dir, table) for table in tables]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-    return files.agg(F.concat_ws("-", F.count("*"), digest)).first()[0]
+    return _list_files(spark, *paths).agg(F.concat_ws("-", F.count("*"), digest)).first()[0]
+
+
+def _list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")

@@ -7,17 +7,23 @@ binary `content` column and repeats its other columns on the rows of that file.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.errors import DataQualityError
+from shelfcast.functions.cells import serial_date
+from shelfcast.schemas import HEADERS, Table
+from shelfcast.sources.storage import checkpoint
 from shelfcast.sources.xlsx import read_sheets
 
+HEADER_SETTING = "spark.shelfcast.header"
+
 _BATCH_ROWS = 20_000
 _CELL = pa.struct([("kind", pa.string()), ("text", pa.string())])
 
@@ -64,15 +70,15 @@ def scan_cells(files: DataFrame, sheets: int | None = 1) -> DataFrame:
     return _unpack(files, pa.schema(place + texts), cells)
 
 
-def scan_workbooks(files: DataFrame, columns: Mapping[str, str], headers_only: bool = False) -> DataFrame:
-    """The first sheet's rows, with a (kind, text) cell for each entry of `columns` (name to header).
+def scan_workbooks(files: DataFrame, columns: Sequence[str], headers_only: bool = False) -> DataFrame:
+    """The first sheet's rows, with a (kind, text) cell for each of `columns`.
 
-    Where a header repeats, the leftmost column counts. Every file gives a row with `sheet_row` 1 and no
-    cells, so that empty and broken files stay visible. Each row also tells of its file: `found` lists the
-    names whose header exists, `data_rows` counts the rows below the header and `epoch` is day zero of its
-    dates. These three are null if the file is unreadable.
+    A column is found by its header (see `HEADERS`, or set `spark.shelfcast.header.<column>`), the leftmost
+    if that repeats. Every file gives a row with `sheet_row` 1 and no cells, so that empty and broken files
+    stay visible. Each row also tells of its file: `found` lists the columns that exist, `data_rows` counts
+    the rows below the header and `epoch` is day zero of its dates. All three are null if it is unreadable.
     """
-    wanted = dict(columns)
+    wanted = {name: files.sparkSession.conf.get(f"{HEADER_SETTING}.{name}", HEADERS[name]) for name in columns}
     no_cells = [None] * len(wanted)
 
     def rows(content: bytes) -> Iterator[tuple]:
@@ -99,6 +105,26 @@ def scan_workbooks(files: DataFrame, columns: Mapping[str, str], headers_only: b
     return _unpack(files, pa.schema(fields), rows)
 
 
+def read_sheet_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read the single workbook at `path` as a table of text cells, with day counts spelled as dates."""
+    names = [name for name in table.columns if name != table.row_order]
+    rows = checkpoint(scan_workbooks(read_workbook_files(spark, path).select("content"), names))
+    headers = rows.where(F.col("sheet_row") == 1).select("found").take(2)
+    if len(headers) != 1 or headers[0].found is None:
+        raise DataQualityError(f"{path} is not one readable workbook")
+    table.require(headers[0].found, path)
+
+    def text(name: str) -> Column:
+        cell = F.col(name)
+        if name not in table.date_cells:
+            return cell["text"]
+        counted = F.when(cell["kind"] == "number", serial_date(cell["text"], F.col("epoch")))
+        return F.coalesce(counted.cast("string"), cell["text"])
+
+    order = F.col("sheet_row").cast("long").alias(table.row_order)
+    return rows.where(F.col("sheet_row") > 1).select(order, *(text(name).alias(name) for name in names))
+
+
 def _unpack(files: DataFrame, added: pa.Schema, rows_of: Callable[[bytes], Iterable[tuple]]) -> DataFrame:
     """Replace each file's `content` by the rows that `rows_of` finds in it."""
     kept = files.drop("content").schema
