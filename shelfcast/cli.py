@@ -46,6 +46,8 @@ def _option(default: object) -> dict[str, object]:
             "metavar": "JSON",
             "help": f"an object with any of: {', '.join(field.name for field in fields(default))}",
         }
+    if isinstance(default, tuple):
+        return {"type": type(default[0]), "nargs": "+", "help": f"default: {' '.join(map(str, default))}"}
     if callable(default):
         return {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
     reading = {"action": argparse.BooleanOptionalAction} if isinstance(default, bool) else {"type": type(default)}

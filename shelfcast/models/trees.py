@@ -46,6 +46,8 @@ class TreeEnsemble:
         unknown = {node.feature for tree in self.trees for node in tree} - {None, *FEATURES}
         if unknown:
             raise ModelError(f"the model splits on unknown feature(s): {', '.join(sorted(unknown))}")
+        for tree in self.trees:
+            _top_down(tree)
 
     def __call__(self, features: Features) -> np.ndarray:
         return np.expm1(sum(_leaf_values(tree, features) for tree in self.trees))
@@ -55,15 +57,22 @@ class TreeEnsemble:
         return accumulate(_leaf_values(tree, features) for tree in self.trees)
 
 
+def _top_down(tree: Tree) -> list[int]:
+    """The places of the nodes, each after its parent."""
+    places = [0]
+    for place in places:
+        if place not in range(len(tree)) or len(places) > len(tree):
+            raise ModelError("the model holds a list of nodes that is not a tree")
+        if tree[place].feature is not None:
+            places += (tree[place].low_child, tree[place].high_child)
+    return places
+
+
 def _leaf_values(tree: Tree, features: Features) -> np.ndarray:
     """Work out, from the leaves up and without branching, which leaf each row reaches from each node."""
-    top_down = [0]
-    for index in top_down:
-        if tree[index].feature is not None:
-            top_down += (tree[index].low_child, tree[index].high_child)
     index_type = np.min_scalar_type(-len(tree)).type
     leaf = {}
-    for index in reversed(top_down):
+    for index in reversed(_top_down(tree)):
         node = tree[index]
         if node.feature is None:
             leaf[index] = index_type(index)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.cells import coerce_numeric, is_blank, is_filled, parse_dates
 from shelfcast.functions.dates import master_calendar
 from shelfcast.functions.measures import clamp_negative_units
-from shelfcast.schemas import LAYOUTS, WEEK_END, Layout
+from shelfcast.schemas import LAYOUTS, UNIT_COLUMNS, WEEK_END, Layout
 
 MASTER_COLUMNS = ["customer", "sku", "week_end", "units", "fw", "month", "quarter", "year"]
 ROW_KEY = ["layout", "row_seq"]
@@ -42,8 +42,10 @@ def derive_week_end(reported_date: Column) -> Column:
 
 
 def conform_feed(raw: DataFrame, layout: Layout) -> DataFrame:
-    """Tag a raw feed with its layout, and call its date cell `date_text` whichever day it states."""
-    return raw.select(F.lit(layout.name).alias("layout"), "*").withColumnRenamed(layout.date_column, "date_text")
+    """Give a raw feed its `layout` and the unit cells of all layouts, and call its date cell `date_text`."""
+    absent = (F.lit(None).cast("string").alias(name) for name in UNIT_COLUMNS if name not in raw.columns)
+    tagged = raw.select(F.lit(layout.name).alias("layout"), "*", *absent)
+    return tagged.withColumnRenamed(layout.date_column, "date_text")
 
 
 def union_feeds(feeds: Iterable[DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ see), and `models.recursion` walks that row through the horizon. The feature rul
 
 * A lag is the row dated exactly so many weeks back, the first if there are several, and 0 if there is none.
 * A rolling mean covers the last rows however old they are, and makes do with fewer if it must.
-* Future weeks have no promotion, unless a plan is asked for.
+* Future weeks have no promotion, unless a plan is asked for (see `operators.scenarios`).
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ from shelfcast.functions.dates import calendar_features, shift_weeks
 from shelfcast.models.predictors import Predictor
 from shelfcast.models.recursion import forecast_path
 from shelfcast.operators.ordering import DateSpan, date_span
-from shelfcast.operators.promotions import block_of, covers, promo_interval_join, winning_spans
-from shelfcast.operators.skew import lookup_join
+from shelfcast.operators.promotions import promo_interval_join
 from shelfcast.schemas import FEATURE_TYPES, HORIZON, LOOKBACK, PROMO_LAGS, ROLLING_SIZES, SALES_LAGS, SERIES
 
 STATE_KEY = [*SERIES, "origin"]
@@ -120,7 +119,8 @@ def first_step_features(state: DataFrame) -> DataFrame:
     return state.withColumn("week_end", shift_weeks(F.col("origin"), 1)).select(*SERIES, "week_end", *typed)
 
 
-def _unfold(state: DataFrame, path: Column) -> DataFrame:
+def unfold_steps(state: DataFrame, path: Column) -> DataFrame:
+    """A row for each struct in the array `path`, with its `step` and `week_end`."""
     # The outer form keeps Spark from adding a filter on the array, which would run the recursion twice.
     weeks = state.select(*STATE_KEY, F.posexplode_outer(path).alias("place", "values"))
     step = F.col("place") + 1
@@ -133,45 +133,7 @@ def forecast_weeks(
     state: DataFrame, predictor: Predictor, horizon: int = HORIZON, shown: Sequence[str] = ()
 ) -> DataFrame:
     """A row per state row and `step`: its `week_end`, the `shown` features and unrounded `predicted` units."""
-    return _unfold(state, forecast_path(predictor, horizon, shown))
-
-
-def promotion_plan(calendar: DataFrame, origin: Column, horizon: int) -> DataFrame:
-    """Per SKU with a promotion in the horizon, the `plan` of flags and discounts; unknown prices count 0."""
-    step = F.col("step")
-    week_end = shift_weeks(origin, step)
-    promoted = (
-        winning_spans(calendar, DateSpan(shift_weeks(origin, 1), shift_weeks(origin, horizon)))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .where((block_of(week_end) == F.col("block")) & covers(week_end))
-    )
-
-    def by_step(value: Column) -> Column:
-        return F.array(*(F.coalesce(F.max(F.when(step == n, value)), F.lit(0)) for n in range(1, horizon + 1)))
-
-    plan = F.struct(by_step(F.lit(1)).alias("promo"), by_step(F.col("discount")).alias("discount"))
-    return promoted.groupBy("sku").agg(plan.alias("plan"))
-
-
-def forecast_with_plan(
-    master: DataFrame, calendar: DataFrame, predictor: Predictor, horizon: int = HORIZON
-) -> DataFrame:
-    """The forecast under the promotions already planned, beside the one without any (`predicted_without`).
-
-    Both recursions start from the same state row in the same pass, so their results need no join.
-    """
-    origin = date_span(master).last
-    state = series_state(master, calendar, [origin])
-    planned = lookup_join(state, promotion_plan(calendar, origin, horizon), ["sku"], "left")
-    paths = planned.withColumns(
-        {
-            "with_plan": forecast_path(predictor, horizon, ["promo", "discount"], F.col("plan")),
-            "without": forecast_path(predictor, horizon),
-        }
-    )
-    return _unfold(paths, F.arrays_zip("with_plan", "without")).select(
-        *SERIES, "step", "week_end", "with_plan.*", F.col("without.predicted").alias("predicted_without")
-    )
+    return unfold_steps(state, forecast_path(predictor, horizon, shown))
 
 
 def append_forecasts(marked: DataFrame, forecast: DataFrame) -> DataFrame:

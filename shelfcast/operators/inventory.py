@@ -1,11 +1,11 @@
-"""Hold retailers' stock against the forecast, assuming that nothing is restocked."""
+"""Hold retailers' stock against the forecast: how long it lasts, and what has to be shipped when."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.measures import clamp_negative_units
+from shelfcast.functions.measures import clamp_negative_units, round_units
 from shelfcast.operators.report import week_columns
 from shelfcast.schemas import HORIZON, SERIES
 
@@ -20,7 +20,7 @@ def stock_on(snapshots: DataFrame, day: Column) -> DataFrame:
 
 
 def stock_cover(wide: DataFrame, stock: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """How long each series' stock lasts under the wide forecast, and the units it lacks for the horizon.
+    """How long each series' stock lasts under the wide forecast without restocking, and the units it lacks.
 
     `weeks_of_supply` counts the last week by the share of its demand that can be met, and is null if the
     stock outlasts the horizon. A series without a count has only its demand.
@@ -68,3 +68,21 @@ def risk_by_product(cover: DataFrame, high_risk_weeks: float = 4.0) -> DataFrame
             F.coalesce(F.sum("shortfall_units"), F.lit(0)).alias("shortfall_units"),
         )
     )
+
+
+def weekly_needs(forecast: DataFrame, stock: DataFrame) -> DataFrame:
+    """Per SKU and week, the demand at retailers with a stock count, and the part that their stock cannot meet."""
+    demand = F.col("demand")
+    uncovered = F.sum(demand).over(Window.partitionBy(*SERIES).orderBy("step")) - F.col("on_hand")
+    return (
+        forecast.withColumn("demand", clamp_negative_units(round_units(F.col("predicted"))))
+        .join(stock, SERIES)
+        .withColumn("needed", F.least(demand, clamp_negative_units(uncovered)))
+        .groupBy("sku", "step", "week_end")
+        .agg(
+            F.count("*").alias("counted_series"),
+            F.count_if(F.col("needed") > 0).alias("short_series"),
+            F.sum(demand).alias("demand_units"),
+            F.sum("needed").alias("needed_units"),
+        )
+    )

@@ -9,9 +9,10 @@ from shelfcast.functions.measures import log_target, sum_where
 from shelfcast.operators.feeds import dated
 from shelfcast.operators.ordering import date_span
 from shelfcast.operators.promotions import SPAN_KEY, credit_promotions, join_spans, promo_spans, usable
-from shelfcast.operators.skew import lookup_join, spread
+from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import PROMO_LAGS, SERIES
 from shelfcast.sources.storage import checkpoint
+from shelfcast.sources.tasks import spread
 
 # Discounts closer than this are the same discount.
 _TOLERANCE = 1e-9

@@ -9,6 +9,7 @@ from shelfcast.functions.dates import week_labels
 from shelfcast.functions.measures import round_units, sum_where
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.scopes import by_scope
+from shelfcast.operators.skew import Groups
 from shelfcast.schemas import HORIZON, SERIES, SERIES_WEEK
 
 
@@ -47,6 +48,13 @@ def spreadsheet_view(report: DataFrame, horizon: int = HORIZON) -> DataFrame:
     return report.select(*SERIES, *(F.col(n).alias(label) for n, label in zip(names, labels)), "total_forecast")
 
 
+def number_lines(report: DataFrame, name: str) -> DataFrame:
+    """Number each retailer's rows from 1 in report order."""
+    return Groups.of(report, ["customer"]).apply(
+        report, lambda rows, each: each.row_number(rows, [F.desc("sku")], name)
+    )
+
+
 def describe_workbooks(cells: DataFrame) -> DataFrame:
     """Summarize written reports from their scanned cells: whose each file is, its extent and its total."""
     header, text = F.col("header"), F.col("cell_text")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ordering import number_rows
+from shelfcast.sources.tasks import shuffle_tasks, spread
 
 GROUP_ROWS_SETTING = "spark.shelfcast.maxGroupRows"
 DEFAULT_GROUP_ROWS = 500_000
@@ -40,18 +41,6 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str] | Column,
     return facts.join(lookup.hint("rebalance"), on, how)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by `keys` for work that is large although its input is small in bytes.
-
-    A stated number of partitions is one that Spark does not merge by size.
-    """
-    return rows.repartition(_shuffle_tasks(rows), *keys)
-
-
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class WholeGroups:
     """Per-group operations for groups that fit a task. One shuffle serves any number of them."""
@@ -86,7 +75,7 @@ class SplitGroups:
     def look_back(self, rows: DataFrame, order: Order, depth: int, columns: WindowColumns) -> DataFrame:
         """Cut the groups into consecutive pieces, each of which borrows the `depth` rows before it."""
         numbered, total = number_rows(rows, [*self.keys, *order], "_position")
-        size = min(max(total // (_shuffle_tasks(rows) * _PIECES_PER_TASK), depth), self.max_rows)
+        size = min(max(total // (shuffle_tasks(rows) * _PIECES_PER_TASK), depth), self.max_rows)
         position = F.col("_position")
         own_piece, last_borrower = F.floor(position / size), F.floor((position + depth) / size)
         pieces = spread(numbered.withColumn("_piece", F.explode(F.sequence(own_piece, last_borrower))), "_piece")

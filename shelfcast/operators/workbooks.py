@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.cells import parse_dates, serial_date
 from shelfcast.operators.feeds import MASTER_COLUMNS, accepted_rows, by_layout, screen_rows
 from shelfcast.operators.skew import lookup_join
-from shelfcast.schemas import HEADERS, LAYOUTS, Layout
-from shelfcast.sources.workbooks import scan_workbooks
+from shelfcast.schemas import LAYOUTS, UNIT_COLUMNS, Layout
+from shelfcast.sources.workbooks import header_of, scan_workbooks
 
 LINE_KEY = ["file_id", "sheet_row"]
 
 _FEED_COLUMNS = sorted({name for layout in LAYOUTS for name in layout.needed_columns})
-_UNIT_COLUMNS = sorted({name for layout in LAYOUTS for name in layout.unit_columns})
 
 
-def _missing_headers(layout: Layout) -> Column:
-    absent = (F.when(~F.array_contains("found", name), HEADERS[name]) for name in layout.needed_columns)
+def _missing_headers(spark: SparkSession, layout: Layout) -> Column:
+    absent = (F.when(~F.array_contains("found", name), header_of(spark, name)) for name in layout.needed_columns)
     return F.nullif(F.concat_ws(",", *absent), F.lit(""))
 
 
@@ -32,13 +33,13 @@ def open_deliveries(files: DataFrame, registry: DataFrame, headers_only: bool =
     registered = F.col("customer").isNotNull()
     status = (
         F.when(~registered, "unregistered")
-        .when(F.col("data_rows").isNull(), "unreadable")
+        .when(F.col("found").isNull(), "unreadable")
         .when(F.col("missing_headers").isNotNull(), "missing_columns")
         .otherwise("ok")
     )
     return (
         rows.join(registry.select("feed_id", "customer", "layout"), "feed_id", "left")
-        .withColumn("missing_headers", F.when(registered, by_layout(_missing_headers)))
+        .withColumn("missing_headers", F.when(registered, by_layout(partial(_missing_headers, files.sparkSession))))
         .withColumns({"status": status, "data_rows": F.when(registered, F.col("data_rows"))})
     )
 
@@ -56,7 +57,7 @@ def screen_sheet_rows(opened: DataFrame) -> DataFrame:
         *LINE_KEY,
         "customer",
         "layout",
-        *(F.col(name)["text"].alias(name) for name in ("sku", *_UNIT_COLUMNS)),
+        *(F.col(name)["text"].alias(name) for name in ("sku", *UNIT_COLUMNS)),
         date_cell["text"].alias("date_text"),
         F.when(date_cell["kind"] == "number", F.col("epoch")).alias("counted_from"),
     )

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.models.predictors import Predictor
 from shelfcast.operators.forecast import forecast_weeks, series_state
 from shelfcast.operators.report import (
     describe_workbooks,
+    number_lines,
     pivot_forecast,
     rollup_forecast,
     sort_report,
@@ -19,8 +19,7 @@ from shelfcast.plans.inputs import read_history, read_model
 from shelfcast.schemas import HORIZON
 from shelfcast.sources.csv_files import write_csv
 from shelfcast.sources.storage import checkpoint, scratch_dir
-from shelfcast.sources.workbook_sink import write_workbooks
-from shelfcast.sources.workbooks import read_workbook_folder, scan_cells
+from shelfcast.sources.workbook_sink import read_back, write_workbooks
 from shelfcast.sources.xlsx import SHEET_ROWS
 
 
@@ -67,10 +66,8 @@ def report_workbooks_per_customer(
     """
     folder = f"{output_dir or scratch_dir(spark, 'report-workbooks')}/workbooks"
     wide = checkpoint(pivot_forecast(recursive_forecast(spark, data_dir, model_path, horizon), horizon))
-    written = write_workbooks(spreadsheet_view(wide, horizon), folder, "customer", [F.desc("sku")], sheet_rows)
-    cells = scan_cells(read_workbook_folder(spark, folder).select("file_name", "content"), sheets=None)
-    dispatch = describe_workbooks(cells)
-    return dispatch.join(written, "file_name", "left_semi").select(*dispatch.columns)
+    lines = number_lines(spreadsheet_view(wide, horizon), "line")
+    return describe_workbooks(read_back(write_workbooks(lines, folder, "customer", "line", sheet_rows), folder))
 
 
 def forecast_rollup(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.forecast import forecast_weeks, series_state
-from shelfcast.operators.inventory import risk_by_product, stock_cover, stock_on
+from shelfcast.operators.inventory import risk_by_product, stock_cover, stock_on, weekly_needs
 from shelfcast.operators.ordering import date_span
 from shelfcast.operators.report import pivot_forecast
 from shelfcast.plans.inputs import read_history, read_model
@@ -33,3 +33,14 @@ def stock_risk_levels(
 ) -> DataFrame:
     """Count each product's retailers by how soon they run out, and total the units that they lack."""
     return risk_by_product(weeks_of_supply(spark, data_dir, model_path, horizon), high_risk_weeks)
+
+
+def replenishment_schedule(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, horizon: int = HORIZON
+) -> DataFrame:
+    """Tell how many units of each product must reach retailers in each week so that none of them runs out."""
+    model = read_model(spark, data_dir, model_path)
+    master, calendar = read_history(spark, data_dir)
+    origin = date_span(master).last
+    forecast = forecast_weeks(series_state(master, calendar, [origin]), model, horizon)
+    return weekly_needs(forecast, stock_on(read_table(spark, data_dir, STOCK_SNAPSHOTS), origin))

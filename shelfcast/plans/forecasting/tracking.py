@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import shift_weeks
-from shelfcast.operators.backtest import grade_forecast, replay
+from shelfcast.operators.backtest import errors_by_step, grade_forecast, past_origins, replay
 from shelfcast.operators.feeds import dated
 from shelfcast.operators.forecast import forecast_weeks, series_state
 from shelfcast.operators.ordering import date_span
@@ -42,7 +42,9 @@ def rolling_origin_backtest(
 ) -> DataFrame:
     """Rerun the forecast from past dates, to see how its error grows with every week ahead."""
     model = read_model(spark, data_dir, model_path)
-    return replay(*read_history(spark, data_dir), model, replays, horizon)
+    master, calendar = read_history(spark, data_dir)
+    origins = past_origins(date_span(master).last, replays, horizon)
+    return errors_by_step(replay(master, calendar, model, origins, horizon), origins, horizon)
 
 
 def forecast_vs_actuals(

@@ -18,6 +18,7 @@ from shelfcast.operators.feeds import (
 )
 from shelfcast.operators.guards import require_none
 from shelfcast.plans.inputs import ingest_feeds, read_accepted, read_registry
+from shelfcast.schemas import TWO_CHANNEL
 from shelfcast.sources.storage import scratch_dir
 from shelfcast.sources.tables import write_table
 
@@ -83,4 +84,4 @@ def feed_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the monthly share of direct sales for retailers that report shops and web separately."""
-    return feed_audits.channel_shares(read_accepted(spark, data_dir))
+    return feed_audits.channel_shares(read_accepted(spark, data_dir, [TWO_CHANNEL]))

@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.trees import TreeEnsemble, load_model
 from shelfcast.operators.features import build_features
 from shelfcast.operators.feeds import accepted_rows, conform_feed, screen_feeds, union_feeds
 from shelfcast.operators.promotions import promo_interval_join, type_calendar
-from shelfcast.schemas import FEED_REGISTRY, FEED_WORKBOOKS, LAYOUTS, MASTER_HISTORY, PROMO_CALENDAR, SAVED_MODEL
+from shelfcast.operators.splits import TimeSplit, holdout_features, split_by_time
+from shelfcast.schemas import (
+    FEED_REGISTRY,
+    FEED_WORKBOOKS,
+    LAYOUTS,
+    MASTER_HISTORY,
+    PROMO_CALENDAR,
+    SAVED_MODEL,
+    Layout,
+)
 from shelfcast.sources.tables import locate, read_table, table_path
-from shelfcast.sources.workbooks import read_workbook_folder
+from shelfcast.sources.workbooks import as_deliveries, read_workbook_files
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED_REGISTRY)
 
 
-def ingest_feeds(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
+def ingest_feeds(
+    spark: SparkSession, data_dir: str, feed_dir: str | None = None, layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
     """All feed rows, screened. The feeds may lie in a `feed_dir` of their own, apart from the registry."""
-    feeds = (conform_feed(read_table(spark, feed_dir or data_dir, layout.table), layout) for layout in LAYOUTS)
+    feeds = (conform_feed(read_table(spark, feed_dir or data_dir, layout.table), layout) for layout in layouts)
     return screen_feeds(union_feeds(feeds), read_registry(spark, data_dir))
 
 
@@ -28,15 +41,15 @@ def feed_paths(spark: SparkSession, data_dir: str) -> list[str]:
     return [locate(spark, data_dir, table) for table in (FEED_REGISTRY, *(layout.table for layout in LAYOUTS))]
 
 
-def read_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_accepted(spark: SparkSession, data_dir: str, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """The cleaned feed rows that belong in the master."""
-    return accepted_rows(ingest_feeds(spark, data_dir))
+    return accepted_rows(ingest_feeds(spark, data_dir, layouts=layouts))
 
 
 def read_workbooks(spark: SparkSession, data_dir: str, workbook_dir: str | None = None) -> DataFrame:
     """The delivered workbooks: the xlsx files under `workbook_dir` if it is given, else the table."""
     if workbook_dir:
-        return read_workbook_folder(spark, workbook_dir)
+        return as_deliveries(read_workbook_files(spark, workbook_dir))
     return read_table(spark, data_dir, FEED_WORKBOOKS)
 
 
@@ -69,6 +82,16 @@ def read_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(*read_history(spark, data_dir))
 
 
+def read_split(spark: SparkSession, data_dir: str, holdout_weeks: int) -> TimeSplit:
+    """The training table, cut before its last weeks."""
+    return split_by_time(read_training(spark, data_dir), holdout_weeks)
+
+
+def read_holdout(spark: SparkSession, data_dir: str, holdout_weeks: int) -> DataFrame:
+    """Only the last weeks of the training table."""
+    return holdout_features(*read_history(spark, data_dir), holdout_weeks)
+
+
 def read_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> TreeEnsemble:
     """The model at `model_path`, or else the one in the data folder."""
     return load_model(spark, model_path or table_path(data_dir, SAVED_MODEL))

@@ -1,37 +1,59 @@
-"""Examine a saved model on the last eight weeks: the one at `model_path`, or else the data folder's."""
+"""Examine a saved model on the last `holdout_weeks` weeks: the one at `model_path`, or else the data folder's."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import evaluation
-from shelfcast.operators.splits import holdout_features
-from shelfcast.plans.inputs import read_history, read_model
+from shelfcast.plans.inputs import read_holdout, read_model
+from shelfcast.schemas import HOLDOUT_WEEKS
 
 
-def holdout_residuals(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def holdout_residuals(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, holdout_weeks: int = HOLDOUT_WEEKS
+) -> DataFrame:
     """Predict each holdout row from its actual past, and give the miss in units."""
     model = read_model(spark, data_dir, model_path)
-    return evaluation.residuals(holdout_features(*read_history(spark, data_dir)), model)
+    return evaluation.residuals(read_holdout(spark, data_dir, holdout_weeks), model)
 
 
-def holdout_accuracy(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def holdout_accuracy(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, holdout_weeks: int = HOLDOUT_WEEKS
+) -> DataFrame:
     """Give the size and the bias of the holdout errors, in total and per retailer, product and week."""
-    return evaluation.accuracy(holdout_residuals(spark, data_dir, model_path))
+    return evaluation.accuracy(holdout_residuals(spark, data_dir, model_path, holdout_weeks))
 
 
-def residual_profile(spark: SparkSession, data_dir: str, model_path: str | None = None, bins: int = 20) -> DataFrame:
+def residual_profile(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    holdout_weeks: int = HOLDOUT_WEEKS,
+    bins: int = 20,
+) -> DataFrame:
     """Show whether errors lean or fan out as predictions grow; the data for a residual chart."""
-    return evaluation.bin_residuals(holdout_residuals(spark, data_dir, model_path), bins)
+    return evaluation.bin_residuals(holdout_residuals(spark, data_dir, model_path, holdout_weeks), bins)
 
 
-def error_by_tree_count(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def error_by_tree_count(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, holdout_weeks: int = HOLDOUT_WEEKS
+) -> DataFrame:
     """Show after how many trees the holdout error stops falling."""
     model = read_model(spark, data_dir, model_path)
-    return evaluation.learning_curve(holdout_features(*read_history(spark, data_dir)), model)
+    return evaluation.learning_curve(read_holdout(spark, data_dir, holdout_weeks), model)
 
 
-def baseline_accuracy(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def baseline_accuracy(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, holdout_weeks: int = HOLDOUT_WEEKS
+) -> DataFrame:
     """Set the model against last week's sales and two moving averages, retailer by retailer."""
     model = read_model(spark, data_dir, model_path)
-    return evaluation.against_simple_rules(holdout_features(*read_history(spark, data_dir)), model, "saved_model")
+    return evaluation.against_simple_rules(read_holdout(spark, data_dir, holdout_weeks), model, "saved_model")
+
+
+def permutation_importance(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, holdout_weeks: int = HOLDOUT_WEEKS
+) -> DataFrame:
+    """Show which features the model in use relies on today, without retraining it, by scrambling each in turn."""
+    model = read_model(spark, data_dir, model_path)
+    return evaluation.feature_reliance(read_holdout(spark, data_dir, holdout_weeks), model)

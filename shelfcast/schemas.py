@@ -143,6 +143,7 @@ WEEK_END = Layout("week_end", FEED_WEEK_END, "week_end", ("net_units",))
 # These retailers date a week by the previous week's last day, hence seven days and not six.
 WEEK_START = Layout("week_start", FEED_WEEK_START, "week_start", ("net_units",), days_to_week_end=7)
 LAYOUTS = (TWO_CHANNEL, WEEK_END, WEEK_START)
+UNIT_COLUMNS = sorted({name for layout in LAYOUTS for name in layout.unit_columns})
 
 # The header that stands above each column in a workbook, unless the session sets another.
 HEADERS = {

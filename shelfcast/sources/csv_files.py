@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+import io
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import cache, reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.schemas import Table, ddl
+from shelfcast.sources.storage import Folder, list_files, literal_path
+from shelfcast.sources.tasks import map_rows, reach_folder
 
 # Spark's defaults would escape with backslashes and trim padded SKUs.
 _DIALECT = {
@@ -20,21 +30,52 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV folder at `path`. Sorted rows keep their order across the numbered files."""
+    Folder(rows.sparkSession, path).require_replaceable()
     rows.write.mode("overwrite").options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a folder of CSV files as `table`, inferring no types.
+    """Read the CSV files at or under `path` as `table`, inferring no types.
 
-    Columns are found by their headers, in any order. All files must share one header; a file with
-    another one, or a record that does not fit it, stops the read instead of shifting cells. Cells may
-    span lines, so a file is read by one task and the parallelism comes from the number of files.
+    Every file's header is checked first, and may list the columns in its own order. A record that does not
+    fit its header stops the read instead of shifting cells. Cells may span lines, so a file is read by one
+    task and the parallelism comes from the number of files.
     """
-    options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
-    header = spark.read.options(**options).csv(path).columns
-    table.require(header, path)
-    stored = {name: table.columns.get(name, "string") for name in header}
-    rows = spark.read.options(**options, enforceSchema=False).schema(ddl(stored)).csv(path)
-    return rows.selectExpr(
-        *(name if name in stored else f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+    headers = _headers(spark, path)
+    variants = headers.groupBy("header").agg(F.min("path")).collect()
+    for header, example in variants:
+        table.require(header, example)
+    if len(variants) <= 1:
+        return _read_files(spark, [path], variants[0].header if variants else list(table.columns), table)
+    # Spark's readers keep the list of their files in this process in any case.
+    files_under = defaultdict(list)
+    for file, header in headers.toLocalIterator():
+        files_under[tuple(header)].append(literal_path(file))
+    return reduce(DataFrame.union, (_read_files(spark, files, header, table) for header, files in files_under.items()))
+
+
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` and `header` of each file that has one. Tasks read no further than that."""
+
+    def first_records(listing: Iterator[tuple]) -> Iterator[tuple]:
+        reach = cache(reach_folder)
+        for file, url in listing:
+            parent, _, name = url.rpartition("/")
+            files, folder = reach(parent)
+            with files.open_input_stream(f"{folder}/{unquote(name)}") as stream:
+                records = csv.reader(io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline=""))
+                if header := next(filter(None, records), None):
+                    yield file, header
+
+    listing = list_files(spark, path).select("path", "_metadata.file_path")
+    return map_rows(listing, first_records, "path string, header array<string>")
+
+
+def _read_files(spark: SparkSession, paths: list[str], header: Sequence[str], table: Table) -> DataFrame:
+    cells = ddl({f"cell_{place}": table.columns.get(name, "string") for place, name in enumerate(header)})
+    reader = spark.read.schema(cells).options(**_DIALECT, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+    columns = (
+        (F.col(f"cell_{header.index(name)}") if name in header else F.lit(None).cast(kind)).alias(name)
+        for name, kind in table.columns.items()
     )
+    return reader.csv(paths).select(*columns)

@@ -18,16 +18,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which outlives any executor.
 
-    Only a local session may leave the setting out; it then gets a temporary folder of its own.
+    Only a session on one machine may leave the setting out; it then gets a temporary folder of its own.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+    shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current is None or (shared and not Folder(spark, current).url.startswith(Folder(spark, shared).url)):
+        folder = shared or _local_folder(context.master)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
 def _local_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", master):
         raise StorageError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="shelfcast-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -45,6 +47,16 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of the files at or under `paths`, none of which is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")
+
+
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Folder:
     """A folder on the file system that its path names, reached with the session's Hadoop settings."""
 
@@ -56,7 +68,7 @@ class Folder:
     @property
     def url(self) -> str:
         """The absolute, percent-encoded address, which means the same on every machine."""
-        return self._files.makeQualified(self._root).toUri().toASCIIString()
+        return self._files.makeQualified(self._root).toUri().toASCIIString().replace(":///", ":/", 1)
 
     def create(self) -> Folder:
         self._files.mkdirs(self._root)
@@ -71,6 +83,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def require_replaceable(self) -> None:
+        """Raise unless this is absent or an earlier output, so that a mistyped path cannot wipe other files."""
+        if not self.has("_SUCCESS") and not all(name.startswith(("part-", "_", ".")) for name in self.names()):
+            raise StorageError(f"{self.url} holds files that no job wrote; move them or choose another location")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -6,16 +6,15 @@ A table that people keep by hand, such as the promotion calendar, may also be th
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.errors import StorageError
 from shelfcast.schemas import Table
 from shelfcast.sources.csv_files import read_csv
-from shelfcast.sources.storage import Folder
-from shelfcast.sources.workbooks import read_sheet_table
+from shelfcast.sources.storage import Folder, list_files, literal_path
+from shelfcast.sources.workbooks import WORKBOOK_FILES, read_sheet_table
 
 
 def table_path(data_dir: str, table: Table, extension: str = "parquet") -> str:
@@ -50,25 +49,31 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return _READERS[path.rpartition(".")[2]](spark, path, table)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Follow the files that land in a Parquet table. It must exist, but may still be empty."""
     path = table_path(data_dir, table)
-    if _list_files(spark, path).take(1):
+    if list_files(spark, path).take(1):
         table.require(spark.read.parquet(path).columns, path)
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a file is ignored if its modification time is a week behind the newest one seen.
-    reader = reader.option("maxFileAge", "36500d")
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-    return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
+    pattern = f"{literal_path(data_dir)}/{{{table.name}.parquet}}"
+    return _file_stream(spark, table.ddl, files_per_batch).parquet(pattern)
+
+
+def stream_workbook_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow the xlsx files that land at any depth under `path`. Each must be whole when it gets its name."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _file_stream(spark, schema, files_per_batch).format("binaryFile").options(**WORKBOOK_FILES).load(path)
+
+
+def _file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    # By default a file is ignored if its modification time is a week behind the newest one seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return it as stored."""
+    Folder(rows.sparkSession, path).require_replaceable()
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -79,8 +84,4 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     Only the listing is read, never the contents.
     """
     digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-    return _list_files(spark, *paths).agg(F.concat_ws("-", F.count("*"), digest)).first()[0]
-
-
-def _list_files(spark: SparkSession, *paths: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")
+    return list_files(spark, *paths).agg(F.concat_ws("-", F.count("*"), digest)).first()[0]

@@ -2,14 +2,16 @@
 
 Data is only ever written to new folders. A small commit file, added last, says which folders make up the
 table, so a job that stops midway leaves the earlier state in force. One job at a time may write a table.
+Nothing is ever deleted, since a reader may still be using it; `unused_folders` tells what can go.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -47,7 +49,7 @@ class CommitLog:
 
 
 class VersionedTable:
-    """What all versioned tables share: a commit log, a schema and write-once data folders."""
+    """What all versioned tables share: a schema, and a commit log that lists write-once folders as `parts`."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -55,15 +57,33 @@ class VersionedTable:
         self.schema = schema
         self.log = CommitLog(spark, f"{path}/_commits")
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that have been superseded or were never committed. Ask while no job is writing."""
+        in_use = {part["folder"] for part in self._parts()}
+        partly_in_use = {posixpath.dirname(folder) for folder in in_use}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for name in Folder(self.spark, f"{self.path}/{parent}").names():
+                folder = f"{parent}/{name}"
+                if folder in partly_in_use:
+                    yield from unused_in(folder)
+                elif folder not in in_use and not name.startswith("_"):
+                    yield f"{self.path}/{folder}"
+
+        return list(unused_in("data"))
+
+    def _parts(self) -> list[dict]:
+        return self.log.latest().get("parts", [])
+
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
+    def _read(self, parts: Iterable[dict]) -> DataFrame:
+        paths = [f"{self.path}/{part['folder']}" for part in parts]
         if not paths:
-            return self.spark.range(0).selectExpr(f"inline(CAST(array() AS array<struct<{self.schema}>>))").limit(0)
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
@@ -83,20 +103,14 @@ class PeriodTable(VersionedTable):
 
     def read(self, periods: set[str] | None = None) -> DataFrame:
         """The committed rows, of all periods or of the given ones."""
-        folders = self.log.latest().get("folders", {})
-        return self._read(folder for label, folder in folders.items() if periods is None or label in periods)
-
-    def replace(self, rows: DataFrame, emptied: Iterable[str] = (), **note: object) -> None:
-        """In one commit, make `rows` the whole content of the periods they fall in.
+        return self._read(part for part in self._parts() if periods is None or part["period"] in periods)
 
-        Periods in `emptied` lose their rows even if `rows` has none for them. `note` is kept in the commit.
-        """
+    def replace(self, rows: DataFrame, **note: object) -> None:
+        """Make `rows` the whole content of the periods they fall in, in one commit that also keeps `note`."""
         before = self.log.latest()
         folder = self._write(rows.withColumn("period", self._period), "period")
-        kept = {label: path for label, path in before.get("folders", {}).items() if label not in set(emptied)}
-        written = {
-            name.removeprefix("period="): f"{folder}/{name}"
-            for name in Folder(self.spark, f"{self.path}/{folder}").names()
-            if name.startswith("period=")
-        }
-        self.log.commit(before, folders=kept | written, **note)
+        names = Folder(self.spark, f"{self.path}/{folder}").names()
+        written = [name.removeprefix("period=") for name in names if name.startswith("period=")]
+        parts = [part for part in before.get("parts", []) if part["period"] not in written]
+        parts += ({"period": label, "folder": f"{folder}/period={label}"} for label in written)
+        self.log.commit(before, parts=parts, **note)

@@ -1,26 +1,30 @@
-"""Write one xlsx workbook per value of a column, straight from the tasks to shared storage."""
+"""Write one xlsx workbook per value of a column, straight from the tasks to shared storage.
+
+The unit of work is the sheet, whose size is bounded, and not the workbook. Sheets are sorted, compressed
+and read back independently, so the task that completes a huge workbook only copies finished bytes.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import chain, groupby
 from operator import itemgetter
 from xml.sax.saxutils import escape
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from shelfcast.sources.storage import Folder, checkpoint
-from shelfcast.sources.xlsx import SHEET_ROWS, write_workbook
+from shelfcast.sources.tasks import map_rows, reach_folder, spread
+from shelfcast.sources.workbooks import CELL_SCHEMA
+from shelfcast.sources.xlsx import SHEET_ROWS, Workbook, pack_sheet, write_workbook
 
 _TEXT_OPEN, _TEXT_CLOSE = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 
 # Characters that XML cannot carry or would alter; the file format spells them _xHHHH_.
-_UNSAFE = r"[\x00-\x08\x0B-\x1F￾￿]"
+_UNSAFE = r"[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]"
 
 
 def workbook_name(key: Column) -> Column:
@@ -30,35 +34,60 @@ def workbook_name(key: Column) -> Column:
     return F.concat(stem, F.lit(".xlsx"))
 
 
-def write_workbooks(
-    rows: DataFrame, path: str, key: str, order: Sequence[Column], sheet_rows: int = SHEET_ROWS
-) -> DataFrame:
-    """Write the rows of each `key`, sorted by `order`, to a workbook under `path`; returns each `file_name`.
+def write_workbooks(rows: DataFrame, path: str, key: str, line: str, sheet_rows: int = SHEET_ROWS) -> DataFrame:
+    """Write a workbook under `path` for each `key`, and return each `file_name` with its number of `sheets`.
 
-    Spark renders and sorts the rows, spilling to disk as needed. A file has one writer, which only streams
-    finished rows into the archive, so its memory does not depend on the size of the workbook. Files appear
-    by renaming, which replaces an earlier workbook of the same key and makes retried tasks harmless.
+    The column `line` numbers a key's rows from 1 and is not written. Files appear by renaming, which
+    replaces an earlier workbook of the same key and makes retried tasks harmless.
     """
-    if not 2 <= sheet_rows <= SHEET_ROWS:
-        raise ValueError(f"a sheet holds between 2 and {SHEET_ROWS} rows, header included")
     url = Folder(rows.sparkSession, path).create().url
-    header = f"<row>{''.join(_TEXT_OPEN + escape(name) + _TEXT_CLOSE for name in rows.columns)}</row>"
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = fs.FileSystem.from_uri(url)
-        lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
-        for name, group in groupby(lines, itemgetter(0)):
+    def bind(sheets: Iterator[tuple]) -> Iterator[tuple]:
+        files, folder = reach_folder(url)
+        for name, group in groupby(sheets, itemgetter(0)):
             draft = f"{folder}/.{uuid.uuid4().hex}.draft"
             with files.open_output_stream(draft) as target:
-                write_workbook(target, header, map(itemgetter(1), group), sheet_rows)
+                count = write_workbook(target, map(itemgetter(2), group))
             files.move(draft, f"{folder}/{name}")
-            yield pa.record_batch({"file_name": [name]})
+            yield name, count
+
+    by_file = spread(_packed_sheets(rows, key, line, sheet_rows), "file_name")
+    written = map_rows(by_file.sortWithinPartitions("file_name", "sheet"), bind, "file_name string, sheets int")
+    return checkpoint(written)
+
+
+def read_back(written: DataFrame, path: str) -> DataFrame:
+    """The cells below the header in every `sheet` of the files that `write_workbooks` listed."""
+    url = Folder(written.sparkSession, path).url
 
-    xml = F.concat(F.lit("<row>"), *map(_cell_xml, rows.schema), F.lit("</row>"))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(tasks, key).sortWithinPartitions(key, *order)
-    rendered = ordered.select(workbook_name(F.col(key)).alias("file_name"), xml.alias("xml"))
-    return checkpoint(rendered.mapInArrow(write, "file_name string"))
+    def cells(sheets: Iterator[tuple]) -> Iterator[tuple]:
+        files, folder = reach_folder(url)
+        for name, place in sheets:
+            with files.open_input_file(f"{folder}/{name}") as source:
+                yield from ((name, place, *cell) for cell in Workbook(source).cells(place))
+
+    sheets = written.select("file_name", F.explode(F.sequence(F.lit(1), "sheets")).alias("sheet"))
+    return map_rows(spread(sheets, "file_name", "sheet"), cells, f"file_name string, sheet int, {CELL_SCHEMA}")
+
+
+def _packed_sheets(rows: DataFrame, key: str, line: str, sheet_rows: int) -> DataFrame:
+    if not 2 <= sheet_rows <= SHEET_ROWS:
+        raise ValueError(f"a sheet holds between 2 and {SHEET_ROWS} rows, header included")
+    shown = rows.drop(line).schema
+    header = f"<row>{''.join(_TEXT_OPEN + escape(name) + _TEXT_CLOSE for name in shown.names)}</row>"
+
+    def pack(lines: Iterator[tuple]) -> Iterator[tuple]:
+        for sheet, group in groupby(lines, itemgetter(0, 1)):
+            yield *sheet, pack_sheet(chain([header], map(itemgetter(2), group)))
+
+    paged = rows.withColumn("_sheet", F.ceil(F.col(line) / (sheet_rows - 1)))
+    xml = F.concat(F.lit("<row>"), *map(_cell_xml, shown), F.lit("</row>"))
+    rendered = (
+        spread(paged, key, "_sheet")
+        .sortWithinPartitions(key, line)
+        .select(workbook_name(F.col(key)).alias("file_name"), "_sheet", xml.alias("xml"))
+    )
+    return map_rows(rendered, pack, "file_name string, sheet int, packed binary", batch_rows=1)
 
 
 def _cell_xml(field: StructField) -> Column:

@@ -1,50 +1,58 @@
 """Scan many xlsx workbooks in parallel.
 
-A workbook is a zip archive that cannot be split, so each is unpacked by one task. Only that step runs in
-Python; the cells are interpreted with Spark expressions afterwards. Every scan takes a DataFrame with a
-binary `content` column and repeats its other columns on the rows of that file.
+A sheet is one compressed stream that cannot be split, so each is unpacked by one task; the file format
+limits it to about a million rows. Only that step runs in Python, and the cells are interpreted with Spark
+expressions afterwards. Every scan takes a DataFrame with a binary `content` column and repeats its other
+columns on the rows of that file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched
+from io import BytesIO
+from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.errors import DataQualityError
 from shelfcast.functions.cells import serial_date
-from shelfcast.schemas import HEADERS, Table
+from shelfcast.schemas import HEADERS, Table, ddl
 from shelfcast.sources.storage import checkpoint
-from shelfcast.sources.xlsx import read_sheets
+from shelfcast.sources.tasks import map_rows
+from shelfcast.sources.xlsx import DAMAGE, Workbook
 
 HEADER_SETTING = "spark.shelfcast.header"
 
-_BATCH_ROWS = 20_000
-_CELL = pa.struct([("kind", pa.string()), ("text", pa.string())])
+WORKBOOK_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{xlsx,XLSX}"}
+CELL_SCHEMA = "sheet_row int, sheet_column int, header string, kind string, cell_text string"
+
+# A file's rows are held back until it has proved readable to the end. One with more is read twice instead.
+_HELD_ROWS = 200_000
 
 # A sender's id is the name of the folder that the file landed in, or else the number ending the file name.
 _SENDER_PATTERNS = (r"/(\d+)/[^/]*\z", r"(\d+)\.[^./]*\z")
 
 
+def header_of(spark: SparkSession, column: str) -> str:
+    """The text above `column` in a workbook: `spark.shelfcast.header.<column>`, or else the usual one."""
+    return spark.conf.get(f"{HEADER_SETTING}.{column}", HEADERS[column])
+
+
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """Every xlsx file at or under `path`, with the columns of Spark's binary file source."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{xlsx,XLSX}")
-    return reader.load(path)
+    return spark.read.format("binaryFile").options(**WORKBOOK_FILES).load(path)
 
 
-def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of delivered xlsx files in the shape of the `feed_workbooks` table.
+def as_deliveries(files: DataFrame) -> DataFrame:
+    """Rows of the binary file source in the shape of the `feed_workbooks` table.
 
     The sender is taken from the path: `268/week.xlsx` and `week_268.xlsx` both come from feed 268.
     `file_id` is a hash of the path, so it stays the same when other files arrive.
     """
     senders = (F.regexp_extract("path", pattern, 1).try_cast("long") for pattern in _SENDER_PATTERNS)
-    return read_workbook_files(spark, path).select(
+    return files.select(
         F.xxhash64("path").alias("file_id"),
         F.coalesce(*senders).alias("feed_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -53,56 +61,37 @@ def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_cells(files: DataFrame, sheets: int | None = 1) -> DataFrame:
-    """One row per cell with a value below the header, in the first `sheets` sheets (all if None).
-
-    Unreadable files give no rows.
-    """
-
-    def cells(content: bytes) -> Iterator[tuple]:
-        for sheet_number, sheet in enumerate(read_sheets(content, sheets), 1):
-            for number, row in sheet.rows.items():
-                for column, (kind, text) in row.items():
-                    yield sheet_number, number, column, sheet.headers.get(column), kind, text
-
-    place = [(name, pa.int32()) for name in ("sheet", "sheet_row", "sheet_column")]
-    texts = [(name, pa.string()) for name in ("header", "kind", "cell_text")]
-    return _unpack(files, pa.schema(place + texts), cells)
+def scan_cells(files: DataFrame) -> DataFrame:
+    """One row per cell of the first sheet that has a value and lies below the header; none if unreadable."""
+    return _unpack(files, CELL_SCHEMA, Workbook.cells, if_unreadable=[])
 
 
 def scan_workbooks(files: DataFrame, columns: Sequence[str], headers_only: bool = False) -> DataFrame:
     """The first sheet's rows, with a (kind, text) cell for each of `columns`.
 
-    A column is found by its header (see `HEADERS`, or set `spark.shelfcast.header.<column>`), the leftmost
-    if that repeats. Every file gives a row with `sheet_row` 1 and no cells, so that empty and broken files
-    stay visible. Each row also tells of its file: `found` lists the columns that exist, `data_rows` counts
-    the rows below the header and `epoch` is day zero of its dates. All three are null if it is unreadable.
+    A column is found by its header (see `header_of`), the leftmost if that repeats. Each row also tells of
+    its file: `found` lists the columns that exist and `epoch` is day zero of its dates. Every file gives
+    a row with `sheet_row` 1, no cells and the number of `data_rows`, so that empty and broken files stay
+    visible. In that of an unreadable file, all three are null.
     """
-    wanted = {name: files.sparkSession.conf.get(f"{HEADER_SETTING}.{name}", HEADERS[name]) for name in columns}
+    wanted = {name: header_of(files.sparkSession, name) for name in columns}
     no_cells = [None] * len(wanted)
 
-    def rows(content: bytes) -> Iterator[tuple]:
-        sheets = read_sheets(content, 1)
-        if not sheets:
-            yield None, None, None, 1, *no_cells
-            return
-        sheet = sheets[0]
-        leftmost = {header: column for column, header in reversed(sheet.headers.items())}
-        about = [name for name, header in wanted.items() if header in leftmost], len(sheet.rows), sheet.epoch
-        yield *about, 1, *no_cells
-        if not headers_only:
-            places = [leftmost.get(header) for header in wanted.values()]
-            for number, row in sheet.rows.items():
-                yield *about, number, *map(row.get, places)
-
-    fields = [
-        ("found", pa.list_(pa.string())),
-        ("data_rows", pa.int64()),
-        ("epoch", pa.date32()),
-        ("sheet_row", pa.int32()),
-        *((name, _CELL) for name in wanted),
-    ]
-    return _unpack(files, pa.schema(fields), rows)
+    def rows_of(book: Workbook) -> Iterator[tuple]:
+        headers, rows = book.sheet()
+        leftmost = {header: column for column, header in reversed(headers.items())}
+        found = [name for name, header in wanted.items() if header in leftmost]
+        places = [leftmost.get(header) for header in wanted.values()]
+        data_rows = 0
+        for number, row in rows:
+            data_rows += 1
+            if not headers_only:
+                yield number, found, book.epoch, None, *map(row.get, places)
+        yield 1, found, book.epoch, data_rows, *no_cells
+
+    cells = ddl(dict.fromkeys(wanted, "struct<kind string, text string>"))
+    schema = f"sheet_row int, found array<string>, epoch date, data_rows bigint, {cells}"
+    return _unpack(files, schema, rows_of, if_unreadable=[(1, None, None, None, *no_cells)])
 
 
 def read_sheet_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -112,7 +101,7 @@ def read_sheet_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     headers = rows.where(F.col("sheet_row") == 1).select("found").take(2)
     if len(headers) != 1 or headers[0].found is None:
         raise DataQualityError(f"{path} is not one readable workbook")
-    table.require(headers[0].found, path)
+    table.require([table.row_order, *headers[0].found], path)
 
     def text(name: str) -> Column:
         cell = F.col(name)
@@ -125,23 +114,26 @@ def read_sheet_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return rows.where(F.col("sheet_row") > 1).select(order, *(text(name).alias(name) for name in names))
 
 
-def _unpack(files: DataFrame, added: pa.Schema, rows_of: Callable[[bytes], Iterable[tuple]]) -> DataFrame:
-    """Replace each file's `content` by the rows that `rows_of` finds in it."""
+def _unpack(
+    files: DataFrame, added: str, rows_of: Callable[[Workbook], Iterator[tuple]], if_unreadable: list[tuple]
+) -> DataFrame:
+    """Replace each file's `content` by the rows that `rows_of` finds in it: all of them, or none."""
     kept = files.drop("content").schema
-    kept_names = kept.names
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents = enumerate(batch["content"])
-            rows = ((index, *row) for index, content in contents for row in rows_of(content.as_py()))
-            for chunk in batched(rows, _BATCH_ROWS):
-                sources, *columns = zip(*chunk)
-                result = batch.select(kept_names).take(pa.array(sources))
-                for field, values in zip(added, columns):
-                    result = result.append_column(field, pa.array(values, field.type))
-                yield result
-
-    return _on_every_core(files).mapInArrow(unpack, StructType([*kept, *from_arrow_schema(added)]))
+
+    def all_or_nothing(content: bytes) -> Iterable[tuple]:
+        try:
+            rows = rows_of(Workbook(BytesIO(content)))
+            held = list(islice(rows, _HELD_ROWS))
+            beyond = sum(1 for _ in rows)
+        except DAMAGE:
+            return if_unreadable
+        return rows_of(Workbook(BytesIO(content))) if beyond else held
+
+    def unpack(deliveries: Iterator[tuple]) -> Iterator[tuple]:
+        return ((*labels, *row) for *labels, content in deliveries for row in all_or_nothing(content))
+
+    schema = StructType([*kept, *StructType.fromDDL(added)])
+    return map_rows(_on_every_core(files.select(*kept.names, "content")), unpack, schema)
 
 
 def _on_every_core(files: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
-"""Cell values out of, and into, a single xlsx file (ECMA-376). Runs inside tasks; see `workbooks`."""
+"""Cell values out of, and into, a single xlsx file (ECMA-376). Runs inside tasks, a row at a time."""
 
 from __future__ import annotations
 
+import gzip
 import io
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import date
-from itertools import chain, islice
-from typing import BinaryIO, NamedTuple
+from itertools import chain
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 SHEET_ROWS = 1_048_576
@@ -28,7 +30,7 @@ _RELATIONS_CONTENT = "application/vnd.openxmlformats-package.relationships+xml"
 _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 
 # What a cut-off, garbled, encrypted or foreign file makes the zip and XML readers raise.
-_DAMAGE = (
+DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
@@ -44,77 +46,92 @@ _DAMAGE = (
 Cells = dict[int, tuple[str, str]]
 
 
-class Sheet(NamedTuple):
-    """Row 1's texts by column, the later rows that hold a value by row number, and the date system."""
-
-    headers: dict[int, str]
-    rows: dict[int, Cells]
-    epoch: date
-
-
-def read_sheets(content: bytes, limit: int | None = None) -> list[Sheet]:
-    """The first `limit` sheets in the workbook's own order; none if the file cannot be read."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return list(islice(_sheets(archive), limit))
-    except _DAMAGE:
-        return []
-
-
-def _sheets(archive: zipfile.ZipFile) -> Iterator[Sheet]:
-    book_part = dict(_relations(archive, "").values())["officeDocument"]
-    book = ElementTree.fromstring(archive.read(book_part))
-    space = book.tag.removesuffix("workbook")
-    relations = _relations(archive, book_part)
-    strings_part = dict(relations.values()).get("sharedStrings")
-    items = _elements(archive, strings_part, f"{space}si") if strings_part else ()
-    strings = [_string(item, space) for item in items]
-    from_1904 = any(setup.get("date1904") in ("1", "true") for setup in book.iter(f"{space}workbookPr"))
-    for entry in book.iter(f"{space}sheet"):
-        (relation_id,) = (value for name, value in entry.items() if name.endswith("}id"))
-        kind, part = relations[relation_id]
-        if kind == "worksheet":
-            rows = dict(_rows(_elements(archive, part, f"{space}row"), space, strings))
-            headers = {column: text for column, (_, text) in sorted(rows.pop(1, {}).items())}
-            yield Sheet(headers, rows, EPOCH_1904 if from_1904 else EPOCH_1900)
-
-
-def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
-    """The (kind, path) of every part that `part` points to, by relation id."""
-    folder, name = posixpath.split(part)
-    listing = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
-    return {
-        link.attrib["Id"]: (
-            posixpath.basename(link.attrib["Type"]),
-            posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
-        )
-        for link in listing
-    }
-
-
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
-
-
-def _rows(rows: Iterable[ElementTree.Element], space: str, strings: list[str]) -> Iterator[tuple[int, Cells]]:
-    """Rows and cells may omit their address, and then follow the one before."""
-    number = 0
-    for row in rows:
-        number = int(row.get("r", number + 1))
-        if not 1 <= number <= SHEET_ROWS:
-            raise ValueError(f"no sheet has a row {number}")
-        cells, column = {}, 0
-        for cell in row.iter(f"{space}c"):
-            address = cell.get("r")
-            column = _column_number(address) if address else column + 1
-            if value := _value(cell, space, strings):
-                cells[column] = value
-        if cells:
-            yield number, cells
+class Workbook:
+    """An open xlsx file. Reading a damaged one raises one of `DAMAGE`, possibly after some good rows."""
+
+    def __init__(self, source: BinaryIO):
+        self._archive = zipfile.ZipFile(source)
+        book_part = dict(self._relations("").values())["officeDocument"]
+        book = ElementTree.fromstring(self._archive.read(book_part))
+        self._space = book.tag.removesuffix("workbook")
+        relations = self._relations(book_part)
+        strings_part = dict(relations.values()).get("sharedStrings")
+        self._strings = [self._string(item) for item in self._elements(strings_part, "si")] if strings_part else []
+        links = (link for tab in book.iter(f"{self._space}sheet") for name, link in tab.items() if name.endswith("}id"))
+        self._sheets = [part for kind, part in map(relations.__getitem__, links) if kind == "worksheet"]
+        from_1904 = any(setup.get("date1904") in ("1", "true") for setup in book.iter(f"{self._space}workbookPr"))
+        self.epoch = EPOCH_1904 if from_1904 else EPOCH_1900
+
+    def sheet(self, place: int = 1) -> tuple[dict[int, str], Iterator[tuple[int, Cells]]]:
+        """Row 1's texts by column, and the later rows that hold a value, each with its number."""
+        rows = self._rows(self._sheets[place - 1])
+        number, cells = next(rows, (1, {}))
+        if number > 1:
+            return {}, chain([(number, cells)], rows)
+        return {column: text for column, (_, text) in sorted(cells.items())}, rows
+
+    def cells(self, place: int = 1) -> Iterator[tuple[int, int, str | None, str, str]]:
+        """The row, column, header, kind and text of every value below row 1."""
+        headers, rows = self.sheet(place)
+        return ((number, column, headers.get(column), *cell) for number, row in rows for column, cell in row.items())
+
+    def _relations(self, part: str) -> dict[str, tuple[str, str]]:
+        """The (kind, path) of every part that `part` points to, by relation id."""
+        folder, name = posixpath.split(part)
+        listing = ElementTree.fromstring(self._archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
+        return {
+            link.attrib["Id"]: (
+                posixpath.basename(link.attrib["Type"]),
+                posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
+            )
+            for link in listing
+        }
+
+    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
+        tag = self._space + name
+        with self._archive.open(part) as stream:
+            for _, element in ElementTree.iterparse(stream):
+                if element.tag == tag:
+                    yield element
+                    element.clear()
+
+    def _rows(self, part: str) -> Iterator[tuple[int, Cells]]:
+        """Rows and cells may omit their address, and then follow the one before."""
+        number = 0
+        for row in self._elements(part, "row"):
+            previous, number = number, int(row.get("r", number + 1))
+            if not previous < number <= SHEET_ROWS:
+                raise ValueError(f"no sheet has a row {number} after row {previous}")
+            cells, column = {}, 0
+            for cell in row.iter(f"{self._space}c"):
+                address = cell.get("r")
+                column = _column_number(address) if address else column + 1
+                if value := self._value(cell):
+                    cells[column] = value
+            if cells:
+                yield number, cells
+
+    def _value(self, cell: ElementTree.Element) -> tuple[str, str] | None:
+        stored = cell.findtext(f"{self._space}v")
+        match cell.get("t", "n"):
+            case "n" if stored:
+                return "number", stored
+            case "s" if stored:
+                return "text", self._strings[int(stored)]
+            case "inlineStr" if (inline := cell.find(f"{self._space}is")) is not None:
+                return "text", self._string(inline)
+            case "e" if stored:
+                return "error", stored
+            case "b" if stored:
+                return "text", "TRUE" if stored == "1" else "FALSE"
+            case "str" | "d" if stored is not None:
+                return "text", _unescape(stored)
+        return None
+
+    def _string(self, item: ElementTree.Element) -> str:
+        """A plain or formatted string, without any phonetic guide."""
+        runs = (item, *item.findall(f"{self._space}r"))
+        return _unescape("".join(run.findtext(f"{self._space}t", "") for run in runs))
 
 
 def _column_number(address: str) -> int:
@@ -127,29 +144,6 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _value(cell: ElementTree.Element, space: str, strings: list[str]) -> tuple[str, str] | None:
-    stored = cell.findtext(f"{space}v")
-    match cell.get("t", "n"):
-        case "n" if stored:
-            return "number", stored
-        case "s" if stored:
-            return "text", strings[int(stored)]
-        case "inlineStr" if (inline := cell.find(f"{space}is")) is not None:
-            return "text", _string(inline, space)
-        case "e" if stored:
-            return "error", stored
-        case "b" if stored:
-            return "text", "TRUE" if stored == "1" else "FALSE"
-        case "str" | "d" if stored is not None:
-            return "text", _unescape(stored)
-    return None
-
-
-def _string(item: ElementTree.Element, space: str) -> str:
-    """A plain or formatted string, without any phonetic guide."""
-    return _unescape("".join(run.findtext(f"{space}t", "") for run in (item, *item.findall(f"{space}r"))))
-
-
 def _unescape(text: str) -> str:
     """Undo the `_xHHHH_` spelling of characters that XML cannot hold."""
     if "_x" not in text:
@@ -158,18 +152,35 @@ def _unescape(text: str) -> str:
     return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
-def write_workbook(target: BinaryIO, header: str, rows: Iterator[str], sheet_rows: int = SHEET_ROWS) -> None:
-    """Stream ready-made `<row>` elements into a workbook, opening a new sheet whenever one is full."""
+def pack_sheet(rows: Iterable[str]) -> bytes:
+    """Ready-made `<row>` elements as a gzipped worksheet."""
+    packed = io.BytesIO()
+    with gzip.open(packed, "wt", compresslevel=6, encoding="utf-8", newline="") as sheet:
+        sheet.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>')
+        sheet.writelines(rows)
+        sheet.write("</sheetData></worksheet>")
+    return packed.getvalue()
+
+
+def write_workbook(target: BinaryIO, packed_sheets: Iterable[bytes]) -> int:
+    """Write the results of `pack_sheet` as one workbook, and return their number.
+
+    Gzip and zip compress alike, so a sheet is copied as it is: the bytes between gzip's ten-byte header and
+    its closing checksum and length.
+    """
+    members = []
+    for place, packed in enumerate(packed_sheets, 1):
+        member, body = zipfile.ZipInfo(f"xl/worksheets/sheet{place}.xml"), packed[10:-8]
+        member.CRC, member.file_size = struct.unpack("<II", packed[-8:])
+        member.compress_type, member.compress_size = zipfile.ZIP_DEFLATED, len(body)
+        member.header_offset = target.tell()
+        target.write(member.FileHeader() + body)
+        members.append(member)
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
-        sheets = []
-        for first in rows:
-            sheets.append(f"worksheets/sheet{len(sheets) + 1}.xml")
-            with io.TextIOWrapper(archive.open(f"xl/{sheets[-1]}", "w"), "utf-8", newline="") as sheet:
-                sheet.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>')
-                sheet.writelines(islice(chain((header, first), rows), sheet_rows))
-                sheet.write("</sheetData></worksheet>")
-        for name, xml in _framing_parts(sheets).items():
+        archive.filelist += members
+        for name, xml in _framing_parts([member.filename.removeprefix("xl/") for member in members]).items():
             archive.writestr(name, _PROLOG + xml)
+    return len(members)
 
 
 def _framing_parts(sheets: list[str]) -> dict[str, str]:

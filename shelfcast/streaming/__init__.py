@@ -4,5 +4,6 @@ Each keeps its tables under `output_dir` and Spark's record of its progress unde
 again with the same two, it goes on where it stopped, and no row is lost or counted twice.
 
 Retailers correct weeks of any age, so there is no point at which a watermark could close one. Rather than
-let a state store grow without end beside the output, the jobs use the output tables as their state.
+let a state store grow without end beside the output, the jobs use the output tables as their state. The
+`..._table` function beside each job opens its table for other readers, also while the stream is running.
 """

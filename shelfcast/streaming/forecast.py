@@ -7,7 +7,7 @@ row falls into its proper place and no history is read again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import shift_weeks
@@ -16,6 +16,7 @@ from shelfcast.models.recursion import forecast_path
 from shelfcast.operators.feeds import dated
 from shelfcast.operators.forecast import lag_slots, newest_rows, oldest_lag_date
 from shelfcast.operators.promotions import promo_interval_join
+from shelfcast.operators.skew import lookup_join
 from shelfcast.plans.inputs import read_calendar, read_model
 from shelfcast.schemas import MASTER_HISTORY, SERIES, SERIES_WEEK
 from shelfcast.sources.storage import checkpoint, scratch_dir
@@ -37,28 +38,31 @@ def _most_informed(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*SERIES).agg(F.max_by(values, "rows_seen").alias("newest")).select(*SERIES, "newest.*")
 
 
+def _with_kept(arrived: DataFrame, known: DataFrame, kept: str) -> DataFrame:
+    return arrived.select(*SERIES, *_ROW).union(known.select(*SERIES, F.inline(kept)))
+
+
 def _last_rows(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    rows = arrived.select(*SERIES, *_ROW).union(known.select(*SERIES, F.inline("last_rows")))
+    last_twelve = newest_rows(_with_kept(arrived, known, "last_rows"), SERIES)
     newest_first = F.sort_array(F.collect_list(F.struct(*_ROW)), asc=False)
-    return newest_rows(rows, SERIES).groupBy(*SERIES).agg(newest_first.alias("last_rows"))
+    return last_twelve.groupBy(*SERIES).agg(newest_first.alias("last_rows"))
 
 
 def _lag_rows(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The first report of each date within a lag's reach of the series' latest one, which is its `origin`."""
-    # The earlier count of a series rides along on the first of its kept rows.
-    kept = known.select(*SERIES, "rows_seen", F.posexplode("lag_rows").alias("place", "row")).select(
-        *SERIES, "row.*", F.when(F.col("place") == 0, F.col("rows_seen")).otherwise(0)
+    before = known.select(*SERIES, shift_weeks(F.col("week_end"), -1), "rows_seen")
+    series = (
+        arrived.select(*SERIES_WEEK, F.lit(1).alias("rows_seen"))
+        .union(before)
+        .groupBy(*SERIES)
+        .agg(F.max("week_end").alias("origin"), F.sum("rows_seen").alias("rows_seen"))
     )
-    rows = arrived.select(*SERIES, *_ROW, F.lit(1).alias("rows_seen")).union(kept)
-    dates = rows.groupBy(*SERIES_WEEK).agg(
-        F.min("row_seq").alias("row_seq"),
-        F.min_by("units", "row_seq").alias("units"),
-        F.sum("rows_seen").alias("rows_seen"),
+    return (
+        lookup_join(_with_kept(arrived, known, "lag_rows"), series, SERIES, "inner")
+        .where(F.col("week_end") >= oldest_lag_date(F.col("origin")))
+        .groupBy(*SERIES_WEEK, "origin", "rows_seen")
+        .agg(F.min("row_seq").alias("row_seq"), F.min_by("units", "row_seq").alias("units"))
     )
-    series = Window.partitionBy(*SERIES)
-    return dates.withColumns(
-        {"origin": F.max("week_end").over(series), "rows_seen": F.sum("rows_seen").over(series)}
-    ).where(F.col("week_end") >= oldest_lag_date(F.col("origin")))
 
 
 def refresh_forecasts(arrived: DataFrame, known: DataFrame, calendar: DataFrame, predictor: Predictor) -> DataFrame:
@@ -82,6 +86,11 @@ def refresh_forecasts(arrived: DataFrame, known: DataFrame, calendar: DataFrame,
     )
 
 
+def next_week_table(spark: SparkSession, output_dir: str) -> RunningTable:
+    """The table that `stream_next_week_forecast` keeps."""
+    return RunningTable(spark, f"{output_dir}/next_week", _SCHEMA, _most_informed)
+
+
 def stream_next_week_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -93,7 +102,7 @@ def stream_next_week_forecast(
     """Keep `next_week`, each series' forecast for the week after its own latest report, always fresh."""
     output_dir = output_dir or scratch_dir(spark, "forecast-stream")
     model = read_model(spark, data_dir, model_path)
-    forecasts = RunningTable(spark, f"{output_dir}/next_week", _SCHEMA, _most_informed)
+    forecasts = next_week_table(spark, output_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         known = forecasts.read(batch.select(*SERIES).distinct())

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from shelfcast.operators.feeds import (
     screen_feeds,
     union_feeds,
 )
-from shelfcast.operators.revisions import REPORT_ORDER, newest_report
+from shelfcast.operators.revisions import newest_report
 from shelfcast.operators.workbooks import (
     file_verdicts,
     load_log,
@@ -26,9 +24,10 @@ from shelfcast.operators.workbooks import (
     workbook_master,
 )
 from shelfcast.plans.inputs import read_registry
-from shelfcast.schemas import FEED_WORKBOOKS, LAYOUTS, SERIES_WEEK
+from shelfcast.schemas import FEED_WORKBOOKS, LAYOUTS, SERIES_WEEK, Layout
 from shelfcast.sources.storage import checkpoint, scratch_dir
-from shelfcast.sources.tables import stream_table
+from shelfcast.sources.tables import stream_table, stream_workbook_files
+from shelfcast.sources.workbooks import as_deliveries
 from shelfcast.streaming.runner import Pace, run_stream
 from shelfcast.streaming.sinks import AppendTable, RunningTable, append_batch
 
@@ -41,21 +40,22 @@ _LOAD_LOG = (
 )
 
 
-def follow_feeds(
-    handle: Callable[[DataFrame, int], None],
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str,
-    progress_dir: str | None,
-    pace: Pace,
-) -> None:
-    """Give `handle` each batch of the three feeds, screened against the registry as it is at that time."""
-    streams = (stream_table(spark, data_dir, layout.table, pace.files_per_batch) for layout in LAYOUTS)
+def follow_feeds(spark: SparkSession, feed_dir: str, pace: Pace, all_cells: bool = False) -> DataFrame:
+    """The three raw feeds as one stream.
+
+    Spark cannot tell which columns a batch handler uses, so the long descriptive cells are read only on request.
+    """
 
-    def screen(batch: DataFrame, batch_id: int) -> None:
-        handle(screen_feeds(batch, read_registry(batch.sparkSession, data_dir)), batch_id)
+    def follow(layout: Layout) -> DataFrame:
+        raw = stream_table(spark, feed_dir, layout.table, pace.files_per_batch)
+        return conform_feed(raw if all_cells else raw.drop(*layout.table.optional), layout)
 
-    run_stream(union_feeds(map(conform_feed, streams, LAYOUTS)), screen, output_dir, progress_dir, pace)
+    return union_feeds(map(follow, LAYOUTS))
+
+
+def dated_reports(batch: DataFrame, data_dir: str) -> DataFrame:
+    """The cleaned, dated rows of a batch of feeds. The registry is read anew, so new retailers count at once."""
+    return dated(accepted_rows(screen_feeds(batch, read_registry(batch.sparkSession, data_dir))))
 
 
 def stream_master_ingest(
@@ -69,11 +69,12 @@ def stream_master_ingest(
     output_dir = output_dir or scratch_dir(spark, "master-stream")
     master = AppendTable(spark, f"{output_dir}/master", _MASTER)
 
-    def handle(screened: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        screened = screen_feeds(batch, read_registry(batch.sparkSession, data_dir))
         master.add(accepted_rows(screened).select(*ROW_KEY, *MASTER_COLUMNS, "received_at"), batch_id)
         append_batch(rejected_rows(screened), f"{output_dir}/quarantine", batch_id)
 
-    follow_feeds(handle, spark, data_dir, output_dir, progress_dir, pace)
+    run_stream(follow_feeds(spark, data_dir, pace, all_cells=True), handle, output_dir, progress_dir, pace)
     return master.read()
 
 
@@ -83,10 +84,12 @@ def stream_workbook_ingest(
     output_dir: str | None = None,
     progress_dir: str | None = None,
     pace: Pace = Pace(),
+    workbook_dir: str | None = None,
 ) -> DataFrame:
     """Unpack workbooks on arrival into `master` and `quarantine`, and return the `load_log` of all files.
 
-    A file that cannot be loaded gets its status in the log and does not hold up the others.
+    Follows the `feed_workbooks` table, or the xlsx files under `workbook_dir` if that is given. A file that
+    cannot be loaded gets its status in the log and does not hold up the others.
     """
     output_dir = output_dir or scratch_dir(spark, "workbook-stream")
     log = AppendTable(spark, f"{output_dir}/load_log", _LOAD_LOG)
@@ -99,7 +102,10 @@ def stream_workbook_ingest(
         append_batch(rejected_rows(screened), f"{output_dir}/quarantine", batch_id)
         log.add(load_log(file_verdicts(opened), loaded), batch_id)
 
-    workbooks = stream_table(spark, data_dir, FEED_WORKBOOKS, pace.files_per_batch)
+    if workbook_dir:
+        workbooks = as_deliveries(stream_workbook_files(spark, workbook_dir, pace.files_per_batch))
+    else:
+        workbooks = stream_table(spark, data_dir, FEED_WORKBOOKS, pace.files_per_batch)
     run_stream(workbooks, handle, output_dir, progress_dir, pace)
     return log.read()
 
@@ -111,6 +117,11 @@ def _keep_newest(reports: DataFrame) -> DataFrame:
     return weeks.select(*SERIES_WEEK, "newest.*", "report_count")
 
 
+def latest_weeks_table(spark: SparkSession, output_dir: str) -> RunningTable:
+    """The table that `stream_master_upsert` keeps."""
+    return RunningTable(spark, f"{output_dir}/latest_weeks", _LATEST, _keep_newest)
+
+
 def stream_master_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -123,11 +134,10 @@ def stream_master_upsert(
     A report wins by when it was received, not by when the stream happens to read it.
     """
     output_dir = output_dir or scratch_dir(spark, "upsert-stream")
-    latest = RunningTable(spark, f"{output_dir}/latest_weeks", _LATEST, _keep_newest)
+    latest = latest_weeks_table(spark, output_dir)
 
-    def handle(screened: DataFrame, batch_id: int) -> None:
-        reports = dated(accepted_rows(screened)).select(*SERIES_WEEK, *REPORT_ORDER, F.lit(1).alias("report_count"))
-        latest.add(_keep_newest(reports), batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest.add(_keep_newest(dated_reports(batch, data_dir).withColumn("report_count", F.lit(1))), batch_id)
 
-    follow_feeds(handle, spark, data_dir, output_dir, progress_dir, pace)
+    run_stream(follow_feeds(spark, data_dir, pace), handle, output_dir, progress_dir, pace)
     return latest.read().select(*SERIES_WEEK, "units", "received_at", "report_count")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.errors import StorageError
+from shelfcast.errors import ShelfcastError, StorageError
 from shelfcast.sources.storage import Folder
 
 _OWNER_FILE = "_stream_id"
@@ -36,16 +37,26 @@ def run_stream(
 
     After a stop, Spark repeats the last batch under the same id, so `handle` must make that harmless.
     """
+    refusals: list[ShelfcastError] = []
 
     def handle_own(batch: DataFrame, batch_id: int) -> None:
-        _claim(batch.sparkSession, output_dir)
-        handle(batch, batch_id)
+        try:
+            _claim(batch.sparkSession, output_dir)
+            handle(batch, batch_id)
+        except ShelfcastError as error:
+            refusals.append(error)
+            raise
 
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_own).trigger(**trigger)
     query = writer.option("checkpointLocation", progress_dir or f"{output_dir}/_stream_progress").start()
     try:
         query.awaitTermination()
+    except StreamingQueryException as failure:
+        # Spark passes on only the text of an error, but callers tell ours apart by their type.
+        if refusals:
+            raise refusals[0] from failure
+        raise
     finally:
         query.stop()
 

@@ -47,8 +47,8 @@ class RunningTable(VersionedTable):
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; only those that match a row of `keys` if it is given."""
-        parts = self.log.latest().get("parts", [])
-        rows = self._read(part["folder"] for part in parts)
+        parts = self._parts()
+        rows = self._read(parts)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
         return self._merge(rows) if len(parts) > 1 else rows
@@ -60,6 +60,6 @@ class RunningTable(VersionedTable):
             return
         parts = [*before.get("parts", []), {"folder": self._write(rows), "level": 0}]
         while len(parts) >= FAN_IN and parts[-FAN_IN]["level"] == parts[-1]["level"]:
-            merged = self._merge(self._read(part["folder"] for part in parts[-FAN_IN:]))
+            merged = self._merge(self._read(parts[-FAN_IN:]))
             parts[-FAN_IN:] = [{"folder": self._write(merged), "level": parts[-1]["level"] + 1}]
         self.log.commit(before, parts=parts, batch_id=batch_id)

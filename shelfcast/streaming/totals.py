@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import arrived_late, closing_sunday
-from shelfcast.operators.feeds import accepted_rows, dated
 from shelfcast.operators.promo_analysis import product_weeks
 from shelfcast.operators.promotions import credit_promotions
 from shelfcast.plans.inputs import read_calendar
 from shelfcast.sources.storage import checkpoint, scratch_dir
-from shelfcast.streaming.ingest import follow_feeds
-from shelfcast.streaming.runner import Pace
+from shelfcast.streaming.ingest import dated_reports, follow_feeds
+from shelfcast.streaming.runner import Pace, run_stream
 from shelfcast.streaming.sinks import RunningTable
 
 _SALES = "row_count bigint, units bigint"
@@ -25,6 +24,11 @@ def _sum_weeks(parts: DataFrame) -> DataFrame:
     return parts.groupBy("sku", "week_end").agg(*sums, F.max("last_received_at").alias("last_received_at"))
 
 
+def weekly_totals_table(spark: SparkSession, output_dir: str) -> RunningTable:
+    """The table that `stream_weekly_totals` keeps."""
+    return RunningTable(spark, f"{output_dir}/weekly_totals", _WEEKLY, _sum_weeks)
+
+
 def stream_weekly_totals(
     spark: SparkSession,
     data_dir: str,
@@ -34,11 +38,11 @@ def stream_weekly_totals(
 ) -> DataFrame:
     """Keep `weekly_totals` of each product over all retailers. Late rows are counted as such, and included."""
     output_dir = output_dir or scratch_dir(spark, "totals-stream")
-    totals = RunningTable(spark, f"{output_dir}/weekly_totals", _WEEKLY, _sum_weeks)
+    totals = weekly_totals_table(spark, output_dir)
 
-    def handle(screened: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         sunday = closing_sunday(F.col("week_end"))
-        rows = dated(accepted_rows(screened)).select(
+        rows = dated_reports(batch, data_dir).select(
             "sku",
             sunday.alias("week_end"),
             F.lit(1).alias("row_count"),
@@ -48,7 +52,7 @@ def stream_weekly_totals(
         )
         totals.add(_sum_weeks(rows), batch_id)
 
-    follow_feeds(handle, spark, data_dir, output_dir, progress_dir, pace)
+    run_stream(follow_feeds(spark, data_dir, pace), handle, output_dir, progress_dir, pace)
     return totals.read()
 
 
@@ -61,6 +65,11 @@ def _sum_promotions(parts: DataFrame) -> DataFrame:
     )
 
 
+def promotion_sales_table(spark: SparkSession, output_dir: str) -> RunningTable:
+    """The table that `stream_promo_tracking` keeps."""
+    return RunningTable(spark, f"{output_dir}/promotion_sales", _PROMOTIONS, _sum_promotions)
+
+
 def stream_promo_tracking(
     spark: SparkSession,
     data_dir: str,
@@ -70,13 +79,13 @@ def stream_promo_tracking(
 ) -> DataFrame:
     """Keep `promotion_sales`, what each promotion has sold so far. A row counts for one promotion at most."""
     output_dir = output_dir or scratch_dir(spark, "promotion-stream")
-    sales = RunningTable(spark, f"{output_dir}/promotion_sales", _PROMOTIONS, _sum_promotions)
+    sales = promotion_sales_table(spark, output_dir)
 
-    def handle(screened: DataFrame, batch_id: int) -> None:
-        weeks = checkpoint(product_weeks(dated(accepted_rows(screened))))
-        credited = credit_promotions(weeks, read_calendar(screened.sparkSession, data_dir))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        weeks = checkpoint(product_weeks(dated_reports(batch, data_dir)))
+        credited = credit_promotions(weeks, read_calendar(batch.sparkSession, data_dir))
         span = dict.fromkeys(("first_week_end", "last_week_end"), F.col("week_end"))
         sales.add(_sum_promotions(credited.withColumns(span)), batch_id)
 
-    follow_feeds(handle, spark, data_dir, output_dir, progress_dir, pace)
+    run_stream(follow_feeds(spark, data_dir, pace), handle, output_dir, progress_dir, pace)
     return sales.read()
