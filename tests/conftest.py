@@ -6,13 +6,18 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
 from shelfcast.session import build_session
 from tests import odd_data
 from tests.plan_log import PlanLog
-from tests.tables import ALL_TABLES, write_rows
+from tests.tables import data_folder
+
+# Every example is a Spark job over many rows, so a few go a long way.
+hypothesis.settings.register_profile("spark", max_examples=5, deadline=None, database=None, derandomize=True)
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -72,20 +77,13 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    folder = tmp_path_factory.mktemp("odd") / "with space é"
-    for table in ALL_TABLES:
-        write_rows(folder / f"{table.name}.parquet", table, odd_data.ROWS[table.name])
-    return str(folder)
+    return data_folder(tmp_path_factory.mktemp("odd") / "with space é", **odd_data.ROWS)
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows, apart from the model."""
-    folder = tmp_path_factory.mktemp("empty")
-    for table in ALL_TABLES:
-        rows = odd_data.ROWS[table.name] if table.name == "saved_model" else []
-        write_rows(folder / f"{table.name}.parquet", table, rows)
-    return str(folder)
+    return data_folder(tmp_path_factory.mktemp("empty"), saved_model=odd_data.ROWS["saved_model"])
 
 
 @pytest.fixture(params=["sample", "odd"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +16,10 @@ from shelfcast.operators.promotions import type_calendar
 
 ALL_TABLES = [value for value in vars(schemas).values() if isinstance(value, schemas.Table)]
 
+# Made-up retailers, one for each layout.
+REGISTRY = [(1, "Alder", "two_channel"), (2, "Birch", "week_end"), (3, "Cedar", "week_start")]
+RECEIVED = datetime(2025, 1, 20, tzinfo=UTC)
+
 _NODE = pa.struct(
     {
         "feature": pa.string(),
@@ -49,7 +53,14 @@ def as_arrow(table: schemas.Table, rows: Iterable[tuple]) -> pa.Table:
 
 def write_rows(path: Path, table: schemas.Table, rows: Iterable[tuple]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(table, rows), path)
+    pq.write_table(as_arrow(table, rows), path, row_group_size=2_000)
+
+
+def data_folder(folder: Path, **rows: Iterable[tuple]) -> str:
+    """Write every input table, with the `rows` given under its name or else with none."""
+    for table in ALL_TABLES:
+        write_rows(folder / f"{table.name}.parquet", table, rows.get(table.name, ()))
+    return str(folder)
 
 
 def read_rows(data_dir: str, name: str) -> list[dict]:

@@ -1,10 +1,11 @@
-"""Assemble xlsx files from raw XML, independently of the library's writer."""
+"""Assemble and read xlsx files independently of the library."""
 
 from __future__ import annotations
 
 import io
 import zipfile
 from collections.abc import Sequence
+from xml.dom import minidom
 from xml.sax.saxutils import escape
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -58,3 +59,35 @@ def workbook(rows: Sequence[Sequence[object]], from_1904: bool = False) -> bytes
         for number, row in enumerate(rows, 1)
     )
     return raw_workbook("".join(lines), from_1904=from_1904)
+
+
+def read_sheets(content: bytes) -> list[dict[tuple[int, int], tuple[str, str]]]:
+    """The (kind, text) at each (row, column) of every sheet, from whole XML documents; none if it is no zip."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return []
+    archive = zipfile.ZipFile(io.BytesIO(content))
+
+    def find(part: str, tag: str) -> list[minidom.Element]:
+        name = part[1:] if part.startswith("/") else f"xl/{part}"
+        return minidom.parseString(archive.read(name)).getElementsByTagName(tag)
+
+    def text(element: minidom.Element, tag: str) -> str:
+        return "".join(piece.data for holder in element.getElementsByTagName(tag) for piece in holder.childNodes)
+
+    links = find("_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute(key): link.getAttribute("Target") for link in links for key in ("Id", "Type")}
+    shared = targets.get(f"{RELATION}/sharedStrings")
+    strings = [text(item, "t") for item in find(shared, "si")] if shared else []
+    sheets = []
+    for tab in find("workbook.xml", "sheet"):
+        sheets.append({})
+        for row_place, row in enumerate(find(targets[tab.getAttribute("r:id")], "row"), 1):
+            for place, cell in enumerate(row.getElementsByTagName("c"), 1):
+                address, kind = cell.getAttribute("r"), cell.getAttribute("t") or "n"
+                at = (int(address[1:]), ord(address[0]) - 64) if address else (row_place, place)
+                if kind == "inlineStr":
+                    sheets[-1][at] = "text", text(cell, "t")
+                elif cell.getElementsByTagName("v"):
+                    value = strings[int(text(cell, "v"))] if kind == "s" else text(cell, "v")
+                    sheets[-1][at] = {"n": "number", "e": "error"}.get(kind, "text"), value
+    return sheets
