@@ -54,10 +54,10 @@ def coerce_numeric(cell: Column) -> Column:
 
 
 def serial_date(cell: Column, epoch: Column) -> Column:
-    """The date of a spreadsheet day count that starts at `epoch`; null outside the years 1 to 9999."""
-    day = F.unix_date(epoch) + parse_number(cell).cast("long")
+    """The date of a spreadsheet's number cell, which counts days from `epoch`; null outside the years 1 to 9999."""
+    day = F.try_add(F.unix_date(epoch), cell.try_cast("double").try_cast("int"))
     first, last = (F.unix_date(F.lit(limit).cast("date")) for limit in ("0001-01-01", "9999-12-31"))
-    return F.when(day.between(first, last), F.date_from_unix_date(day.try_cast("int")))
+    return F.when(day.between(first, last), F.date_from_unix_date(day))
 
 
 def normal_sku(sku: Column) -> Column:

@@ -44,3 +44,8 @@ def mae(error: Column) -> Column:
 def sum_where(condition: Column, value: Column) -> Column:
     """Aggregate: the sum of `value` over the rows that meet `condition`, zero if none does."""
     return F.sum(F.when(condition, value).otherwise(0))
+
+
+def bit(position: Column) -> Column:
+    """A 64-bit mask with only the bit at `position` set. Masks are small sets that aggregate as fast as sums."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)

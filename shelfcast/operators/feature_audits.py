@@ -39,21 +39,27 @@ def _add_calendar_lags(rows: DataFrame) -> DataFrame:
     )
 
 
-def _add_both_lags(rows: DataFrame, each: PerGroup) -> DataFrame:
-    by_row = each.look_back(rows, ["day", "row_seq"], LOOKBACK, sales_lags)
-    if isinstance(each, WholeGroups):
-        return _add_calendar_lags(by_row)
-    # However many rows a series has, its distinct dates fit a window.
-    dates = rows.groupBy(*SERIES, "day").agg(
-        F.min("row_seq").alias("row_seq"), F.min_by("units", "row_seq").alias("units")
-    )
-    return lookup_join(by_row, _add_calendar_lags(dates).drop("row_seq", "units"), [*SERIES, "day"], "inner")
+def _add_both_lags(rows: DataFrame, series: Groups) -> DataFrame:
+    def row_lags(part: DataFrame, each: PerGroup) -> DataFrame:
+        return each.look_back(part, ["day", "row_seq"], LOOKBACK, sales_lags)
+
+    def in_one_sort(part: DataFrame) -> DataFrame:
+        return _add_calendar_lags(row_lags(part, series.whole))
+
+    def via_distinct_dates(part: DataFrame) -> DataFrame:
+        dates = part.groupBy(*SERIES, "day").agg(
+            F.min("row_seq").alias("row_seq"), F.min_by("units", "row_seq").alias("units")
+        )
+        by_date = _add_calendar_lags(dates).drop("row_seq", "units")
+        return lookup_join(row_lags(part, series.split), by_date, [*SERIES, "day"], "inner")
+
+    return series.route(rows, ordinary=in_one_sort, hot=via_distinct_dates)
 
 
 def lag_disagreement(master: DataFrame) -> DataFrame:
     """Per retailer and lag, how far the row lags of training are from the calendar lags of forecasting."""
     rows = dated(master).select(*SERIES, F.unix_date("week_end").alias("day"), "row_seq", "units")
-    both = Groups.of(master, SERIES).apply(rows, _add_both_lags)
+    both = _add_both_lags(rows, Groups.of(master, SERIES))
     summaries = []
     for lag in SALES_LAGS:
         gap = F.abs(F.col(f"lag_{lag}") - F.col(f"by_date_{lag}"))

@@ -47,7 +47,7 @@ def trailing_units(master: DataFrame, origins: Sequence[Column]) -> DataFrame:
     return (
         newest_rows(stretches, [*SERIES, "stretch"])
         .withColumn("origin", F.explode(F.array(*origins)))
-        .where(stretch.isNull() | (stretch <= F.col("origin")))
+        .where(F.coalesce(stretch, origins[-1]) <= F.col("origin"))
         .groupBy(*STATE_KEY)
         .agg(
             F.slice(in_order, 1, LOOKBACK)["units"].alias("recent_units"),
@@ -83,7 +83,7 @@ def series_state(master: DataFrame, calendar: DataFrame, origins: Sequence[Colum
     """A state row for each origin and each series with a dated row by then, however short or stale.
 
     `origins` are constant dates in ascending order; the default is the master's latest date. Undated rows
-    count as the newest ones at every origin, so drop them first when replaying the past.
+    count as the newest ones at the last origin and at no other, so drop them first if that too is in the past.
     """
     origins = origins or [date_span(master).last]
     reach = DateSpan(oldest_lag_date(origins[0]), origins[-1])

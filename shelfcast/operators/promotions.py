@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.cells import is_blank, is_filled, parse_dates, parse_number
-from shelfcast.functions.measures import discount_depth
+from shelfcast.functions.measures import bit, discount_depth
 from shelfcast.operators.ordering import DateSpan, date_span
 from shelfcast.operators.skew import lookup_join
 
@@ -74,15 +74,11 @@ def promo_spans(calendar: DataFrame, within: DateSpan) -> DataFrame:
     high_bit = F.least(F.unix_date(last) - block * BLOCK_DAYS, F.lit(BLOCK_DAYS - 1))
     return (
         clipped.withColumn("block", F.explode(blocks))
-        .withColumn("days", _bit(high_bit + 1) - _bit(low_bit))
+        .withColumn("days", bit(high_bit + 1) - bit(low_bit))
         .drop("first_day", "last_day")
     )
 
 
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
-
-
 def winning_spans(calendar: DataFrame, within: DateSpan) -> DataFrame:
     """Spans that no longer overlap: each day goes to the promotion that is listed last in the calendar.
 

@@ -1,11 +1,12 @@
 """The shape of each series in the master: repeats, gaps, staleness and misspelt keys.
 
-Windows here run over a series' distinct dates, whose number the calendar bounds, never over its rows.
+A series too large for one task is reduced to its distinct dates, whose number the calendar bounds, before
+any window sees it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.cells import normal_sku
@@ -13,57 +14,65 @@ from shelfcast.functions.dates import closing_sunday, shift_weeks, weeks_between
 from shelfcast.operators.features import ROW_COLUMNS
 from shelfcast.operators.feeds import dated
 from shelfcast.operators.ordering import date_span
-from shelfcast.operators.skew import Groups, PerGroup, WholeGroups, lookup_join
+from shelfcast.operators.skew import Groups, lookup_join
 from shelfcast.schemas import LOOKBACK, SERIES, SERIES_WEEK
 from shelfcast.sources.storage import checkpoint
 
 
-def _by_week() -> WindowSpec:
-    return Window.partitionBy(*SERIES).orderBy("week_end")
+def _series() -> WindowSpec:
+    return Window.partitionBy(*SERIES)
+
+
+def _last_report() -> list[Column]:
+    return [F.max_by("units", "row_seq").alias("units"), F.max("row_seq").alias("row_seq")]
 
 
 def repeated_weeks(master: DataFrame) -> DataFrame:
     """The weeks that a series holds more than once, with the first and the last figure reported."""
+    day, newest_first = F.col("week_end"), _series().orderBy(F.desc("week_end"))
+    at_series_end = (F.rank().over(newest_first) == 1).alias("at_series_end")
+    figures = [
+        F.count("*").alias("row_count"),
+        F.count_distinct("units").alias("distinct_units"),
+        F.min_by("units", "row_seq").alias("first_units"),
+        F.max_by("units", "row_seq").alias("last_units"),
+    ]
 
-    def steps(rows: DataFrame, each: PerGroup) -> DataFrame:
-        weeks = each.gather(rows).groupBy(*SERIES_WEEK).agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("units").alias("distinct_units"),
-            F.min_by("units", "row_seq").alias("first_units"),
-            F.max_by("units", "row_seq").alias("last_units"),
-        )
-        is_last = F.lead("week_end").over(_by_week()).isNull()
-        return weeks.withColumn("at_series_end", is_last).where(F.col("row_count") > 1)
+    def filter_first(rows: DataFrame) -> DataFrame:
+        has_twin = (day == F.lag(day).over(newest_first)) | (day == F.lead(day).over(newest_first))
+        twins = rows.select("*", at_series_end, has_twin.alias("has_twin")).where("has_twin")
+        return twins.groupBy(*SERIES_WEEK).agg(*figures, F.bool_or("at_series_end").alias("at_series_end"))
+
+    def aggregate_first(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERIES_WEEK).agg(*figures).select("*", at_series_end).where(F.col("row_count") > 1)
 
-    return Groups.of(master, SERIES).apply(dated(master), steps)
+    return Groups.of(master, SERIES).route(dated(master), ordinary=filter_first, hot=aggregate_first)
 
 
 def reporting_gaps(master: DataFrame) -> DataFrame:
     """Each stretch of one or more whole weeks that is missing between two reports of a series."""
-
-    def steps(rows: DataFrame, each: PerGroup) -> DataFrame:
-        following = F.lead("week_end").over(_by_week()).alias("first_after")
-        return each.gather(rows).distinct().select(*SERIES, F.col("week_end").alias("last_before"), following)
-
-    neighbours = Groups.of(master, SERIES).apply(dated(master).select(*SERIES_WEEK), steps)
-    missing = weeks_between(F.col("last_before"), F.col("first_after")) - 1
-    return neighbours.withColumn("missing_weeks", missing).where(F.col("missing_weeks") > 0)
+    dates = Groups.of(master, SERIES).shrink(dated(master).select(*SERIES_WEEK), lambda rows: rows.distinct())
+    following = F.lead("week_end").over(_series().orderBy("week_end"))
+    return (
+        dates.select(*SERIES, F.col("week_end").alias("last_before"), following.alias("first_after"))
+        .withColumn("missing_weeks", weeks_between(F.col("last_before"), F.col("first_after")) - 1)
+        .where(F.col("missing_weeks") > 0)
+    )
 
 
 def regular_panel(master: DataFrame) -> DataFrame:
-    """Exactly one row per series and Sunday within its span: the last report, or else a filled-in zero."""
+    """Exactly one row per series and Sunday within its span: the last report, or else a filled-in zero.
 
-    def steps(rows: DataFrame, each: PerGroup) -> DataFrame:
-        weeks = each.gather(rows).groupBy(*SERIES_WEEK).agg(F.max_by("units", "row_seq").alias("units"))
-        to_next = weeks_between(F.col("week_end"), F.lead("week_end").over(_by_week()))
-        return weeks.withColumn("weeks_covered", F.coalesce(to_next, F.lit(1)))
-
-    sundays = dated(master).withColumn("week_end", closing_sunday(F.col("week_end")))
-    ahead = F.col("ahead")
+    Each report stands for the weeks up to the next one, which are none if that repeats its week.
+    """
+    sundays = dated(master).select(*ROW_COLUMNS).withColumn("week_end", closing_sunday(F.col("week_end")))
+    reports = Groups.of(master, SERIES).shrink(sundays, lambda rows: rows.groupBy(*SERIES_WEEK).agg(*_last_report()))
+    following = F.lead("week_end").over(_series().orderBy("week_end", "row_seq"))
+    covered, ahead = F.col("weeks_covered"), F.col("ahead")
     return (
-        Groups.of(master, SERIES)
-        .apply(sundays, steps)
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("weeks_covered") - 1)))
+        reports.withColumn("weeks_covered", F.coalesce(weeks_between(F.col("week_end"), following), F.lit(1)))
+        .where(covered > 0)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), covered - 1)))
         .select(
             *SERIES,
             shift_weeks(F.col("week_end"), ahead).alias("week_end"),
@@ -90,11 +99,11 @@ def describe_series(master: DataFrame) -> DataFrame:
 def latest_rows(master: DataFrame) -> DataFrame:
     """All rows at each series' latest date, and how many of them share it."""
 
-    def steps(rows: DataFrame, each: PerGroup) -> DataFrame:
-        if isinstance(each, WholeGroups):
-            series = Window.partitionBy(*SERIES)
-            ranked = rows.withColumn("rank", F.rank().over(series.orderBy(F.desc("week_end"))))
-            return ranked.where("rank = 1").select(*ROW_COLUMNS, F.count("*").over(series).alias("tied_rows"))
+    def by_rank(rows: DataFrame) -> DataFrame:
+        ranked = rows.withColumn("rank", F.rank().over(_series().orderBy(F.desc("week_end"))))
+        return ranked.where("rank = 1").select(*ROW_COLUMNS, F.count("*").over(_series()).alias("tied_rows"))
+
+    def by_lookup(rows: DataFrame) -> DataFrame:
         weeks = rows.groupBy(*SERIES_WEEK).count()
         newest = weeks.groupBy(*SERIES).agg(
             F.max("week_end").alias("week_end"), F.max_by("count", "week_end").alias("tied_rows")
@@ -102,7 +111,7 @@ def latest_rows(master: DataFrame) -> DataFrame:
         # One row for each hot series, and there is a fixed limit to their number.
         return rows.join(F.broadcast(newest), SERIES_WEEK)
 
-    return Groups.of(master, SERIES).apply(dated(master).select(*ROW_COLUMNS), steps)
+    return Groups.of(master, SERIES).route(dated(master).select(*ROW_COLUMNS), ordinary=by_rank, hot=by_lookup)
 
 
 def weekday_alignment(master: DataFrame) -> DataFrame:
@@ -157,8 +166,7 @@ def repaired_weeks(master: DataFrame, calendar: DataFrame) -> DataFrame:
         }
     )
     return rows.groupBy(*SERIES_WEEK).agg(
-        F.max_by("units", "row_seq").alias("units"),
-        F.max("row_seq").alias("row_seq"),
+        *_last_report(),
         F.count("*").alias("source_rows"),
         F.count_if("respelt").alias("respelt_rows"),
         F.count_if("moved").alias("moved_rows"),

@@ -28,6 +28,7 @@ _SAMPLED_AT_LIMIT = 200
 _PIECES_PER_TASK = 16
 
 Order = Sequence[Column | str]
+Step = Callable[[DataFrame], DataFrame]
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
@@ -47,10 +48,6 @@ class WholeGroups:
 
     keys: Sequence[str]
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Prepare rows for aggregations within their group, followed by windows over the aggregates."""
-        return rows.repartition(*self.keys)
-
     def look_back(self, rows: DataFrame, order: Order, depth: int, columns: WindowColumns) -> DataFrame:
         """Add window `columns` that look at most `depth` rows back within their group."""
         return rows.withColumns(columns(Window.partitionBy(*self.keys).orderBy(*order)))
@@ -68,10 +65,6 @@ class SplitGroups:
     keys: Sequence[str]
     max_rows: int
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Leave the rows spread out, so that the aggregations shrink a group before it meets."""
-        return rows
-
     def look_back(self, rows: DataFrame, order: Order, depth: int, columns: WindowColumns) -> DataFrame:
         """Cut the groups into consecutive pieces, each of which borrows the `depth` rows before it."""
         numbered, total = number_rows(rows, [*self.keys, *order], "_position")
@@ -122,12 +115,27 @@ class Groups:
         found = hot.collect()
         return cls(list(keys), spark.createDataFrame(found, hot.schema) if found else None, max_rows)
 
-    def apply(self, rows: DataFrame, steps: Callable[[DataFrame, PerGroup], DataFrame]) -> DataFrame:
-        """Run `steps` on the ordinary groups and on the hot ones, each with the operations that suit them."""
-        whole = WholeGroups(self.keys)
+    def route(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
+        """Send the ordinary groups through one step and the hot ones through another, and stack the results."""
         if self.hot is None:
-            return steps(rows, whole)
-        hot = F.broadcast(self.hot)
-        return steps(rows.join(hot, self.keys, "left_anti").select(*rows.columns), whole).unionByName(
-            steps(rows.join(hot, self.keys, "left_semi"), SplitGroups(self.keys, self.max_rows))
+            return ordinary(rows)
+        others, oversized = (
+            rows.join(F.broadcast(self.hot), self.keys, how).select(*rows.columns) for how in ("left_anti", "left_semi")
         )
+        return ordinary(others).unionByName(hot(oversized))
+
+    def shrink(self, rows: DataFrame, aggregate: Step) -> DataFrame:
+        """Make every group fit a window by passing the hot ones through `aggregate`, which the rest are spared."""
+        return self.route(rows, lambda others: others, aggregate)
+
+    def apply(self, rows: DataFrame, steps: Callable[[DataFrame, PerGroup], DataFrame]) -> DataFrame:
+        """Run the same `steps` on the ordinary groups and the hot ones, each with the operations that suit them."""
+        return self.route(rows, lambda others: steps(others, self.whole), lambda hot: steps(hot, self.split))
+
+    @property
+    def whole(self) -> WholeGroups:
+        return WholeGroups(self.keys)
+
+    @property
+    def split(self) -> SplitGroups:
+        return SplitGroups(self.keys, self.max_rows)

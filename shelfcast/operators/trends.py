@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import closing_sunday, shift_weeks
+from shelfcast.functions.measures import bit
 from shelfcast.operators.feeds import dated
 from shelfcast.schemas import SERIES
 
+# The periods of a year by the ending of their label, each with a bit for every month that it spans.
+_PERIOD_MONTHS = {
+    "": 0b111_111_111_111,
+    **{f"-Q{quarter + 1}": 0b111 << 3 * quarter for quarter in range(4)},
+    **{f"-{month + 1:02d}": 1 << month for month in range(12)},
+}
+
 # 2**14 registers give a standard error of 0.8 percent, in sketches of 16 KB.
 _SKETCH_BITS = 14
 _TRAILING_WEEKS = 12
@@ -20,36 +28,38 @@ QUANTILE_ACCURACY = 2_000
 def period_totals(master: DataFrame) -> DataFrame:
     """Rows, units and SKUs with a sale, by month, quarter and year, for each retailer and for all of them.
 
-    Each level is aggregated from the one below, so only the first step sees every row.
+    A SKU's year shrinks to one row with a bit for each month in which it sold. That makes the exact distinct
+    count of every period a plain sum.
     """
-    totals = [F.sum("row_count").alias("row_count"), F.sum("units").alias("units")]
-    by_customer = (
-        dated(master)
-        .groupBy(*SERIES, F.trunc("week_end", "month").alias("month"))
-        .agg(F.count("*").alias("row_count"), F.sum("units").alias("units"))
-    )
-    overall = by_customer.groupBy("sku", "month").agg(*totals)
-    months = by_customer.withColumn("scope", F.lit("customer")).unionByName(
-        overall.withColumns({"scope": F.lit("all"), "customer": F.lit("")})
-    )
+    month_bit = bit(F.month("week_end") - 1)
+    rows = dated(master).select(*SERIES, "units", F.year("week_end").alias("year"), month_bit.alias("months"))
     owner = ["scope", "customer", "year"]
-    per_sku = (
-        months.withColumns({"year": F.year("month"), "quarter": F.quarter("month"), "month": F.month("month")})
-        .groupingSets(
-            [[*owner, "sku", *finer] for finer in ([], ["quarter"], ["month"])], *owner, "sku", "quarter", "month"
+    both_scopes = F.inline(
+        F.array(
+            F.struct(F.lit("customer").alias("scope"), "customer"),
+            F.struct(F.lit("all").alias("scope"), F.lit("").alias("customer")),
         )
-        .agg(*totals)
     )
-    period = F.concat_ws(
-        "-",
-        F.lpad("year", 4, "0"),
-        F.concat(F.lit("Q"), F.col("quarter")),
-        F.lpad("month", 2, "0"),
+    sales = (
+        rows.groupBy("customer", "year", "months")
+        .agg(F.count("*").alias("row_count"), F.sum("units").alias("units"))
+        .select(both_scopes, "year", "months", "row_count", "units")
+    )
+    selling = (
+        rows.where(F.col("units") > 0)
+        .groupBy(*SERIES, "year")
+        .agg(F.bit_or("months").alias("months"))
+        .select(both_scopes, "year", "sku", "months")
+        .groupBy(*owner, "sku")
+        .agg(F.bit_or("months").alias("months"))
     )
+    periods = F.map_from_arrays(F.lit(list(_PERIOD_MONTHS)), F.lit(list(_PERIOD_MONTHS.values())))
     return (
-        per_sku.groupBy(*owner, "quarter", "month")
-        .agg(*totals, F.count_if(F.col("units") > 0).alias("selling_skus"))
-        .select("scope", "customer", period.alias("period"), "row_count", "units", "selling_skus")
+        sales.unionByName(selling, allowMissingColumns=True)
+        .select("*", F.explode(periods).alias("suffix", "period_months"))
+        .where(F.col("months").bitwiseAND(F.col("period_months")) != 0)
+        .groupBy("scope", "customer", F.concat(F.lpad("year", 4, "0"), "suffix").alias("period"))
+        .agg(F.sum("row_count").alias("row_count"), F.sum("units").alias("units"), F.count("sku").alias("selling_skus"))
     )
 
 

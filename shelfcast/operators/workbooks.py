@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from shelfcast.functions.cells import parse_dates, serial_date
 from shelfcast.operators.feeds import MASTER_COLUMNS, accepted_rows, by_layout, screen_rows
 from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import LAYOUTS, UNIT_COLUMNS, Layout
+from shelfcast.sources.storage import checkpoint
 from shelfcast.sources.workbooks import header_of, scan_workbooks
 
 LINE_KEY = ["file_id", "sheet_row"]
 
+_VERDICT = ["file_id", "file_name", "customer", "status", "missing_headers", "data_rows"]
 _FEED_COLUMNS = sorted({name for layout in LAYOUTS for name in layout.needed_columns})
 
 
@@ -46,23 +49,32 @@ def open_deliveries(files: DataFrame, registry: DataFrame, headers_only: bool =
 
 def file_verdicts(opened: DataFrame) -> DataFrame:
     """One row per workbook."""
-    headers = opened.where(F.col("sheet_row") == 1)
-    return headers.select("file_id", "file_name", "customer", "status", "missing_headers", "data_rows")
+    return opened.where(F.col("sheet_row") == 1).select(*_VERDICT)
 
 
-def screen_sheet_rows(opened: DataFrame) -> DataFrame:
-    """Screen the rows of loadable workbooks. A number in the date column counts days; a text never does."""
+class Unpacked(NamedTuple):
+    """A verdict on every workbook, and the screened rows of those that can be loaded."""
+
+    verdicts: DataFrame
+    screened: DataFrame
+
+
+def unpack_deliveries(files: DataFrame, registry: DataFrame) -> Unpacked:
+    """Open each workbook once. A number in the date column counts days; a text never does."""
     date_cell = by_layout(lambda layout: F.col(layout.date_column))
-    rows = opened.where((F.col("status") == "ok") & (F.col("sheet_row") > 1)).select(
-        *LINE_KEY,
-        "customer",
+    cells = open_deliveries(files, registry).select(
+        *_VERDICT,
+        "sheet_row",
         "layout",
         *(F.col(name)["text"].alias(name) for name in ("sku", *UNIT_COLUMNS)),
         date_cell["text"].alias("date_text"),
         F.when(date_cell["kind"] == "number", F.col("epoch")).alias("counted_from"),
     )
+    stored = checkpoint(cells)
+    lines = stored.where((F.col("status") == "ok") & (F.col("sheet_row") > 1))
     text, epoch = F.col("date_text"), F.col("counted_from")
-    return screen_rows(rows, F.when(epoch.isNull(), parse_dates(text)).otherwise(serial_date(text, epoch)))
+    screened = screen_rows(lines, F.when(epoch.isNull(), parse_dates(text)).otherwise(serial_date(text, epoch)))
+    return Unpacked(file_verdicts(stored), screened.drop("status", "missing_headers", "data_rows"))
 
 
 def workbook_master(screened: DataFrame) -> DataFrame:

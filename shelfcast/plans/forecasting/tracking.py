@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import shift_weeks
 from shelfcast.operators.backtest import errors_by_step, grade_forecast, past_origins, replay
-from shelfcast.operators.feeds import dated
 from shelfcast.operators.forecast import forecast_weeks, series_state
 from shelfcast.operators.ordering import date_span
 from shelfcast.operators.report import compare_runs, rounded
@@ -77,8 +76,6 @@ def forecast_archive_revisions(
     master, calendar = read_history(spark, data_dir)
     current = date_span(master).last
     previous = shift_weeks(current, -1)
-    state = series_state(master, calendar, [current])
-    if replay_previous:
-        state = state.union(series_state(dated(master), calendar, [previous]))
+    state = series_state(master, calendar, [previous, current] if replay_previous else [current])
     archive.publish(forecast_weeks(state, model, horizon))
     return compare_runs(archive.run_from(previous), archive.run_from(current))

@@ -13,11 +13,11 @@ from shelfcast.operators.workbooks import (
     file_verdicts,
     open_deliveries,
     resent_files,
-    screen_sheet_rows,
+    unpack_deliveries,
     workbook_master,
 )
 from shelfcast.plans.inputs import read_registry, read_workbooks
-from shelfcast.sources.storage import checkpoint, scratch_dir
+from shelfcast.sources.storage import scratch_dir
 from shelfcast.sources.tables import write_table
 from shelfcast.sources.workbooks import scan_cells
 
@@ -32,9 +32,8 @@ def master_build_from_workbooks(
     """
     output_dir = output_dir or scratch_dir(spark, "workbook-master")
     files = read_workbooks(spark, data_dir, workbook_dir)
-    opened = checkpoint(open_deliveries(files, read_registry(spark, data_dir)))
-    screened = screen_sheet_rows(opened)
-    write_table(file_verdicts(opened).where(F.col("status") != "ok"), f"{output_dir}/skipped_workbooks")
+    verdicts, screened = unpack_deliveries(files, read_registry(spark, data_dir))
+    write_table(verdicts.where(F.col("status") != "ok"), f"{output_dir}/skipped_workbooks")
     write_table(rejected_rows(screened), f"{output_dir}/quarantine")
     return write_table(workbook_master(screened), f"{output_dir}/master")
 

@@ -16,16 +16,10 @@ from shelfcast.operators.feeds import (
     union_feeds,
 )
 from shelfcast.operators.revisions import newest_report
-from shelfcast.operators.workbooks import (
-    file_verdicts,
-    load_log,
-    open_deliveries,
-    screen_sheet_rows,
-    workbook_master,
-)
+from shelfcast.operators.workbooks import load_log, unpack_deliveries, workbook_master
 from shelfcast.plans.inputs import read_registry
 from shelfcast.schemas import FEED_WORKBOOKS, LAYOUTS, SERIES_WEEK, Layout
-from shelfcast.sources.storage import checkpoint, scratch_dir
+from shelfcast.sources.storage import scratch_dir
 from shelfcast.sources.tables import stream_table, stream_workbook_files
 from shelfcast.sources.workbooks import as_deliveries
 from shelfcast.streaming.runner import Pace, run_stream
@@ -95,12 +89,11 @@ def stream_workbook_ingest(
     log = AppendTable(spark, f"{output_dir}/load_log", _LOAD_LOG)
 
     def handle(files: DataFrame, batch_id: int) -> None:
-        opened = checkpoint(open_deliveries(files, read_registry(files.sparkSession, data_dir)))
-        screened = screen_sheet_rows(opened)
+        verdicts, screened = unpack_deliveries(files, read_registry(files.sparkSession, data_dir))
         loaded = workbook_master(screened)
         append_batch(loaded, f"{output_dir}/master", batch_id)
         append_batch(rejected_rows(screened), f"{output_dir}/quarantine", batch_id)
-        log.add(load_log(file_verdicts(opened), loaded), batch_id)
+        log.add(load_log(verdicts, loaded), batch_id)
 
     if workbook_dir:
         workbooks = as_deliveries(stream_workbook_files(spark, workbook_dir, pace.files_per_batch))

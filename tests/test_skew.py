@@ -18,6 +18,7 @@ AT_SCALE = {
     GROUP_ROWS_SETTING: 2_000,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.files.maxPartitionBytes": "64k",
