@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions.measures import log_target
 from shelfcast.operators.features import sales_lags
 from shelfcast.operators.feeds import dated
+from shelfcast.operators.lookups import lookup_join
 from shelfcast.operators.ordering import series_order
 from shelfcast.operators.promotions import promo_interval_join
-from shelfcast.operators.skew import Groups, PerGroup, WholeGroups, lookup_join
+from shelfcast.operators.skew import Groups, PerGroup
 from shelfcast.schemas import FEATURES, LOOKBACK, SALES_LAGS, SERIES
 
 
@@ -51,7 +52,7 @@ def _add_both_lags(rows: DataFrame, series: Groups) -> DataFrame:
             F.min("row_seq").alias("row_seq"), F.min_by("units", "row_seq").alias("units")
         )
         by_date = _add_calendar_lags(dates).drop("row_seq", "units")
-        return lookup_join(row_lags(part, series.split), by_date, [*SERIES, "day"], "inner")
+        return lookup_join(row_lags(part, series.split), by_date, [*SERIES, "day"], "inner", spread_by=["row_seq"])
 
     return series.route(rows, ordinary=in_one_sort, hot=via_distinct_dates)
 

@@ -1,7 +1,7 @@
 """Turn differently shaped retailer reports into master rows.
 
-Cleaning is row by row. Its only join is the lookup of the sender, so there is no shuffle at all while
-the registry is small enough for Spark to broadcast.
+Cleaning is row by row. Its only join is the lookup of the sender, so the feeds are not shuffled at all
+while the registry is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.cells import coerce_numeric, is_blank, is_filled, parse_dates
 from shelfcast.functions.dates import master_calendar
 from shelfcast.functions.measures import clamp_negative_units
+from shelfcast.operators.lookups import lookup_join
 from shelfcast.schemas import LAYOUTS, UNIT_COLUMNS, WEEK_END, Layout
 
 MASTER_COLUMNS = ["customer", "sku", "week_end", "units", "fw", "month", "quarter", "year"]
@@ -78,7 +79,7 @@ def screen_rows(rows: DataFrame, reported_date: Column) -> DataFrame:
 
 def screen_feeds(feeds: DataFrame, registry: DataFrame) -> DataFrame:
     """Name the sender of each stacked feed row, and screen it."""
-    named = feeds.join(registry.select("feed_id", "customer"), "feed_id", "left")
+    named = lookup_join(feeds, registry.select("feed_id", "customer"), ["feed_id"], "left", spread_by=["row_seq"])
     return screen_rows(named, parse_dates(F.col("date_text")))
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import log_target, sum_where
 from shelfcast.operators.feeds import dated
+from shelfcast.operators.lookups import lookup_join
 from shelfcast.operators.ordering import date_span
 from shelfcast.operators.promotions import SPAN_KEY, credit_promotions, join_spans, promo_spans, usable
-from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import PROMO_LAGS, SERIES
 from shelfcast.sources.storage import checkpoint
 from shelfcast.sources.tasks import spread
@@ -35,7 +35,7 @@ def super_promotion_sales(sales: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("promotions"), F.min("super_promo_price").alias("price"))
     )
     # Few weeks qualify, so the others are dropped before the sales are aggregated.
-    covered = product_weeks(join_spans(sales, spans, "left_semi"))
+    covered = product_weeks(join_spans(sales, spans, "left_semi", spread_by=["row_seq"]))
     return (
         join_spans(covered, spans, "inner")
         .groupBy("sku", "week_end")
@@ -64,14 +64,14 @@ def overlapping_pairs(calendar: DataFrame) -> DataFrame:
 
     promotion = F.struct("promo_seq", "start_date", "end_date", "discount")
     tile_key = ["sku", "overlap_start", "tile"]
-    running = lookup_join(spans, reached, SPAN_KEY, "inner").select(
+    running = lookup_join(spans, reached, SPAN_KEY, "inner", spread_by=["promo_seq"]).select(
         "sku",
         "overlap_start",
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
         promotion.alias("running"),
     )
     by_start = promos.withColumn("overlap_start", F.col("start_date"))
-    starting = lookup_join(by_start, starts, ["sku", "overlap_start"], "inner").select(
+    starting = lookup_join(by_start, starts, ["sku", "overlap_start"], "inner", spread_by=["promo_seq"]).select(
         "sku", "overlap_start", F.pmod(F.xxhash64("promo_seq"), "tiles").alias("tile"), promotion.alias("starting")
     )
 
@@ -106,7 +106,7 @@ def promotion_reach(sales: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(F.sum("row_count").alias("row_count"))
     )
     covered = (
-        lookup_join(spans, rows_per_span, SPAN_KEY, "inner")
+        lookup_join(spans, rows_per_span, SPAN_KEY, "inner", spread_by=["promo_seq"])
         .groupBy("promo_seq")
         .agg(F.sum("row_count").alias("covered_rows"))
     )
@@ -125,7 +125,7 @@ def promotion_reach(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     counts = ["covered_rows", "won_rows", "won_units"]
     return (
-        lookup_join(calendar, sold, ["sku"], "left")
+        lookup_join(calendar, sold, ["sku"], "left", spread_by=["promo_seq"])
         .join(covered.join(won, "promo_seq", "left"), "promo_seq", "left")
         .fillna(0, counts)
         .select("promo_seq", *counts, outcome.alias("outcome"))

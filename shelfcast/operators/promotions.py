@@ -8,13 +8,15 @@ their number has a fixed bound however often the calendar repeats or overlaps it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.cells import is_blank, is_filled, parse_dates, parse_number
 from shelfcast.functions.measures import bit, discount_depth
+from shelfcast.operators.lookups import lookup_join
 from shelfcast.operators.ordering import DateSpan, date_span
-from shelfcast.operators.skew import lookup_join
 
 BLOCK_DAYS = 56
 SPAN_KEY = ["sku", "block", "days"]
@@ -95,16 +97,21 @@ def winning_spans(calendar: DataFrame, within: DateSpan) -> DataFrame:
     return distinct.withColumn("days", remaining).where(F.col("days") != 0)
 
 
-def join_spans(rows: DataFrame, spans: DataFrame, how: str, day: str = "week_end") -> DataFrame:
-    """Join each row with the spans of its SKU that cover its `day`. `spans` must not repeat a mask."""
-    on = (F.col("sku") == F.col("span_sku")) & (block_of(F.col(day)) == F.col("block")) & covers(F.col(day))
-    return lookup_join(rows, spans.withColumnRenamed("sku", "span_sku"), on, how).drop("span_sku")
+def join_spans(
+    rows: DataFrame, spans: DataFrame, how: str, day: str = "week_end", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Join each row with the spans of its SKU that cover its `day`. `spans` must not repeat a mask.
+
+    Give `spread_by` (see `lookup_join`) unless `rows` hold each SKU and day only once.
+    """
+    in_blocks = rows.withColumn("block", block_of(F.col(day)))
+    return lookup_join(in_blocks, spans, ["sku", "block"], how, spread_by=spread_by, where=covers(F.col(day)))
 
 
-def credit_promotions(sales: DataFrame, calendar: DataFrame, within: DateSpan | None = None) -> DataFrame:
-    """The sales rows that ran under a promotion, with the `promo_seq` and `discount` of the one that counts."""
-    winners = winning_spans(calendar, within or date_span(sales))
-    return join_spans(sales, winners, "inner").drop("block", "days")
+def credit_promotions(weeks: DataFrame, calendar: DataFrame, within: DateSpan | None = None) -> DataFrame:
+    """The product weeks that ran under a promotion, with the `promo_seq` and `discount` of the one that counts."""
+    winners = winning_spans(calendar, within or date_span(weeks))
+    return join_spans(weeks, winners, "inner").drop("block", "days")
 
 
 def promo_interval_join(sales: DataFrame, calendar: DataFrame, within: DateSpan | None = None) -> DataFrame:
@@ -116,7 +123,7 @@ def promo_interval_join(sales: DataFrame, calendar: DataFrame, within: DateSpan
     """
     winners = winning_spans(calendar, within or date_span(sales))
     promoted = F.col("promo_seq").isNotNull()
-    return join_spans(sales, winners, "left").select(
+    return join_spans(sales, winners, "left", spread_by=["customer", "row_seq"]).select(
         *sales.columns,
         promoted.cast("int").alias("promo"),
         F.when(promoted, F.col("discount")).otherwise(0.0).alias("discount"),

@@ -12,10 +12,11 @@ from shelfcast.functions.measures import sum_where
 from shelfcast.models.predictors import Predictor
 from shelfcast.models.recursion import forecast_path
 from shelfcast.operators.forecast import series_state, unfold_steps
+from shelfcast.operators.lookups import lookup_join
 from shelfcast.operators.ordering import DateSpan, date_span
 from shelfcast.operators.promotions import block_of, covers, winning_spans
-from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import HORIZON, SERIES
+from shelfcast.sources.storage import checkpoint
 
 
 def promotion_plan(calendar: DataFrame, origin: Column, horizon: int) -> DataFrame:
@@ -43,8 +44,8 @@ def forecast_with_plan(
     Both recursions start from the same state row in the same pass, so their results need no join.
     """
     origin = date_span(master).last
-    state = series_state(master, calendar, [origin])
-    planned = lookup_join(state, promotion_plan(calendar, origin, horizon), ["sku"], "left")
+    state = checkpoint(series_state(master, calendar, [origin]))
+    planned = lookup_join(state, promotion_plan(calendar, origin, horizon), ["sku"], "left", spread_by=["customer"])
     paths = planned.withColumns(
         {
             "with_plan": forecast_path(predictor, horizon, ["promo", "discount"], F.col("plan")),

@@ -13,8 +13,9 @@ from shelfcast.functions.cells import normal_sku
 from shelfcast.functions.dates import closing_sunday, shift_weeks, weeks_between
 from shelfcast.operators.features import ROW_COLUMNS
 from shelfcast.operators.feeds import dated
+from shelfcast.operators.lookups import lookup_join
 from shelfcast.operators.ordering import date_span
-from shelfcast.operators.skew import Groups, lookup_join
+from shelfcast.operators.skew import Groups
 from shelfcast.schemas import LOOKBACK, SERIES, SERIES_WEEK
 from shelfcast.sources.storage import checkpoint
 
@@ -146,7 +147,7 @@ def spelling_variants(master: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("normal_sku") != "").alias("spellings"), most_used.alias("main_sku"))
         .where(F.col("spellings") > 1)
     )
-    variants = lookup_join(spellings, groups, ["normal_sku"], "inner")
+    variants = lookup_join(spellings, groups, ["normal_sku"], "inner", spread_by=["sku"])
     return variants.select("sku", "normal_sku", "master_rows", "promo_rows", "main_sku")
 
 
@@ -157,7 +158,7 @@ def repaired_weeks(master: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     main_spellings = spelling_variants(master, calendar).select("sku", "main_sku")
     sunday = closing_sunday(F.col("week_end"))
-    rows = lookup_join(dated(master), main_spellings, ["sku"], "left").withColumns(
+    rows = lookup_join(dated(master), main_spellings, ["sku"], "left", spread_by=["row_seq"]).withColumns(
         {
             "respelt": F.col("sku") != F.col("main_sku"),
             "moved": F.col("week_end") != sunday,

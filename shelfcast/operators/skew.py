@@ -1,6 +1,7 @@
 """Keep one very common key from landing in one task.
 
-Aggregations need no help, because Spark combines rows before it shuffles them. Joins and windows do.
+Aggregations need no help, because Spark combines rows before it shuffles them. Windows do, and so do
+joins (see `operators.lookups`).
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from shelfcast.sources.tasks import shuffle_tasks, spread
 GROUP_ROWS_SETTING = "spark.shelfcast.maxGroupRows"
 DEFAULT_GROUP_ROWS = 500_000
 
+SALT = "_salt"
+
 # Bounds the list of hot keys, which is broadcast. A group that misses the list holds less than a
 # ten-thousandth of the table and is processed whole, with the same result.
 MAX_HOT_GROUPS = 10_000
@@ -32,16 +35,6 @@ Step = Callable[[DataFrame], DataFrame]
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str] | Column, how: str) -> DataFrame:
-    """Join skewed `facts` with a `lookup` that was aggregated or windowed by the join key.
-
-    Spark broadcasts the lookup if it measures small enough, and otherwise splits the oversized partitions
-    of `facts`. It can split only when both sides come straight from a shuffle, so the lookup has to give
-    up the partitioning that it already has.
-    """
-    return facts.join(lookup.hint("rebalance"), on, how)
-
-
 @dataclass(frozen=True)
 class WholeGroups:
     """Per-group operations for groups that fit a task. One shuffle serves any number of them."""
@@ -96,6 +89,7 @@ PerGroup = WholeGroups | SplitGroups
 class Groups:
     """The groups of a table under `keys`, with those too large for one task singled out as `hot`.
 
+    `hot` holds the hash of each such key, which also finds null keys, and the number of tasks it needs.
     Which groups count as hot decides only how the work is spread, never its result.
     """
 
@@ -105,24 +99,38 @@ class Groups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Estimate the group sizes of `rows` from a thin sample of the key columns, which are never null."""
+        """Estimate the group sizes of `rows` from a thin sample of the key columns."""
         spark = rows.sparkSession
         max_rows = int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
         fraction = min(1.0, _SAMPLED_AT_LIMIT / max_rows)
-        sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-        largest = sizes.where(F.col("count") > max_rows * fraction).orderBy(F.desc("count"))
-        hot = largest.limit(MAX_HOT_GROUPS).drop("count")
-        found = hot.collect()
-        return cls(list(keys), spark.createDataFrame(found, hot.schema) if found else None, max_rows)
+        sizes = (
+            rows.select(*keys)
+            .sample(fraction, seed=0)
+            .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+            .agg(F.ceil(F.count("*") / (max_rows * fraction)).alias("_tasks"))
+        )
+        found = sizes.where(F.col("_tasks") > 1).orderBy(F.desc("_tasks")).limit(MAX_HOT_GROUPS).toArrow()
+        return cls(list(keys), spark.createDataFrame(found) if len(found) else None, max_rows)
+
+    def salted(self, rows: DataFrame, partners: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Add a `SALT` to join on, which divides each hot group of `rows` and repeats its `partners` to match.
+
+        It is a hash of the `spread_by` columns rather than a random number, so a retried task deals alike.
+        """
+        if self.hot is None:
+            return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
+        pieces = F.coalesce(F.col("_tasks") * _PIECES_PER_TASK, F.lit(1))
+        one, every = F.pmod(F.xxhash64(*spread_by), pieces), F.explode(F.sequence(F.lit(0), pieces - 1))
+        return (
+            self._match_hot(rows, "left").select(*rows.columns, one.alias(SALT)),
+            self._match_hot(partners, "left").select(*partners.columns, every.alias(SALT)),
+        )
 
     def route(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Send the ordinary groups through one step and the hot ones through another, and stack the results."""
         if self.hot is None:
             return ordinary(rows)
-        others, oversized = (
-            rows.join(F.broadcast(self.hot), self.keys, how).select(*rows.columns) for how in ("left_anti", "left_semi")
-        )
-        return ordinary(others).unionByName(hot(oversized))
+        return ordinary(self._match_hot(rows, "left_anti")).unionByName(hot(self._match_hot(rows, "left_semi")))
 
     def shrink(self, rows: DataFrame, aggregate: Step) -> DataFrame:
         """Make every group fit a window by passing the hot ones through `aggregate`, which the rest are spared."""
@@ -139,3 +147,6 @@ class Groups:
     @property
     def split(self) -> SplitGroups:
         return SplitGroups(self.keys, self.max_rows)
+
+    def _match_hot(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.hot), F.xxhash64(*self.keys) == F.col("_key_hash"), how)

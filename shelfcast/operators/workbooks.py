@@ -1,4 +1,4 @@
-"""Judge delivered workbooks and clean their rows by the same rules as the other feeds."""
+"""Check delivered workbooks and clean their rows by the same rules as the other feeds."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.cells import parse_dates, serial_date
 from shelfcast.operators.feeds import MASTER_COLUMNS, accepted_rows, by_layout, screen_rows
-from shelfcast.operators.skew import lookup_join
+from shelfcast.operators.lookups import lookup_join
 from shelfcast.schemas import LAYOUTS, UNIT_COLUMNS, Layout
 from shelfcast.sources.storage import checkpoint
 from shelfcast.sources.workbooks import header_of, scan_workbooks
@@ -32,7 +32,8 @@ def open_deliveries(files: DataFrame, registry: DataFrame, headers_only: bool =
     Only files with status "ok" can be loaded; the others are "unregistered", "unreadable" or lack the
     `missing_headers` of their sender's layout ("missing_columns").
     """
-    rows = scan_workbooks(files.drop("received_at"), _FEED_COLUMNS, headers_only)
+    senders = registry.select("feed_id", "customer", "layout")
+    named = lookup_join(files, senders, ["feed_id"], "left", spread_by=["file_id"]).drop("feed_id", "received_at")
     registered = F.col("customer").isNotNull()
     status = (
         F.when(~registered, "unregistered")
@@ -41,7 +42,7 @@ def open_deliveries(files: DataFrame, registry: DataFrame, headers_only: bool =
         .otherwise("ok")
     )
     return (
-        rows.join(registry.select("feed_id", "customer", "layout"), "feed_id", "left")
+        scan_workbooks(named, _FEED_COLUMNS, headers_only)
         .withColumn("missing_headers", F.when(registered, by_layout(partial(_missing_headers, files.sparkSession))))
         .withColumns({"status": status, "data_rows": F.when(registered, F.col("data_rows"))})
     )
@@ -99,7 +100,7 @@ def resent_files(files: DataFrame) -> DataFrame:
 
     Only digests are shuffled, and a file sent a million times costs no more than a million others.
     """
-    digests = files.select("file_id", F.sha2("content", 256).alias("digest"))
+    digests = checkpoint(files.select("file_id", F.sha2("content", 256).alias("digest")))
     firsts = digests.groupBy("digest").agg(F.min("file_id").alias("copy_of"))
-    matched = lookup_join(digests, firsts, ["digest"], "inner")
+    matched = lookup_join(digests, firsts, ["digest"], "inner", spread_by=["file_id"])
     return matched.where(F.col("file_id") > F.col("copy_of")).select("file_id", "copy_of")

@@ -9,11 +9,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # One retailer or product can own a large share of the rows, so skewed joins are always split.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Boosting runs thousands of short stages, and each allocates a whole block to broadcast its code.
+    "spark.broadcast.blockSize": "256k",
+    # Without this, a stream would pile up the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

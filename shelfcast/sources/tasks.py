@@ -14,11 +14,13 @@ from pyspark.sql.types import StructType
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions, but at least one for each core."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by `keys` for work that is large although its input is small in bytes.
+    """Shuffle by `keys`, or evenly without any, for work that is large although its input is small in bytes.
 
     A stated number of partitions is one that Spark does not merge by size.
     """

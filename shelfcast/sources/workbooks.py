@@ -20,7 +20,7 @@ from shelfcast.errors import DataQualityError
 from shelfcast.functions.cells import serial_date
 from shelfcast.schemas import HEADERS, Table, ddl
 from shelfcast.sources.storage import checkpoint
-from shelfcast.sources.tasks import map_rows
+from shelfcast.sources.tasks import map_rows, spread
 from shelfcast.sources.xlsx import DAMAGE, Workbook
 
 HEADER_SETTING = "spark.shelfcast.header"
@@ -133,10 +133,5 @@ def _unpack(
         return ((*labels, *row) for *labels, content in deliveries for row in all_or_nothing(content))
 
     schema = StructType([*kept, *StructType.fromDDL(added)])
-    return map_rows(_on_every_core(files.select(*kept.names, "content")), unpack, schema)
-
-
-def _on_every_core(files: DataFrame) -> DataFrame:
-    """Spark sizes a scan by its bytes, but a megabyte of workbooks is a second of unpacking."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
+    # Spark sizes a scan by its bytes, but a megabyte of workbooks is a second of unpacking.
+    return map_rows(spread(files.select(*kept.names, "content")), unpack, schema)

@@ -15,8 +15,8 @@ from shelfcast.models.predictors import Predictor
 from shelfcast.models.recursion import forecast_path
 from shelfcast.operators.feeds import dated
 from shelfcast.operators.forecast import lag_slots, newest_rows, oldest_lag_date
+from shelfcast.operators.lookups import lookup_join
 from shelfcast.operators.promotions import promo_interval_join
-from shelfcast.operators.skew import lookup_join
 from shelfcast.plans.inputs import read_calendar, read_model
 from shelfcast.schemas import MASTER_HISTORY, SERIES, SERIES_WEEK
 from shelfcast.sources.storage import checkpoint, scratch_dir
@@ -58,7 +58,7 @@ def _lag_rows(arrived: DataFrame, known: DataFrame) -> DataFrame:
         .agg(F.max("week_end").alias("origin"), F.sum("rows_seen").alias("rows_seen"))
     )
     return (
-        lookup_join(_with_kept(arrived, known, "lag_rows"), series, SERIES, "inner")
+        lookup_join(_with_kept(arrived, known, "lag_rows"), series, SERIES, "inner", spread_by=["row_seq"])
         .where(F.col("week_end") >= oldest_lag_date(F.col("origin")))
         .groupBy(*SERIES_WEEK, "origin", "rows_seen")
         .agg(F.min("row_seq").alias("row_seq"), F.min_by("units", "row_seq").alias("units"))

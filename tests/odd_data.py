@@ -15,13 +15,16 @@ LATEST = date(2020, 12, 13)
 
 # The last two sort one way by code point and the other way in UTF-16.
 CUSTOMERS = ['Alder, "Inc."', 'alder, "inc."', "#1 Home/Table\\", " padded ", "台所店", "￥ Mart", "\U0001f373 Mart"]
-SKUS = ["007", "7", "7.0", "0", "000", "X", "x", " X ", "NA", "null", "A&B<c>", "_x0041_", "é\r\n\x01", "K" * 200]
+SKUS = ["007", "7", "7.0", "0", "000", "X", "x", " X\u00a0", "NA", "null", "A&B<c>", "_x0041_", "é\r\n\x01", "K" * 200]
 HOT_SERIES = (CUSTOMERS[0], "X")
 
-BLANKS = [None, "", " ", "\t", " 　", " \x85"]
-BAD_DATES = ["TBD", "2020-02-30", "13/45/2020", "45672", "2020-1-5", "2020-12-06\n", "2020-12-06 24:00:00", "\t", "1/2/20"]
-BAD_NUMBERS = [None, "", "n/a", "1,200", "(3)", "$199.00", "NaN", "inf", "7d", "2_000", "７", "1e15", "1e999", "5\n", "."]
+BLANKS = [None, "", " ", "\t", "\u00a0\u3000", "\u2028\x85"]
+BAD_DATES = ["TBD", "2020-02-30", "13/45/2020", "45672", "2020-1-5", "1/2/20"]
+BAD_DATES += ["2020-12-06\n", "2020-12-06 24:00:00", "\t"]
+BAD_NUMBERS = [None, "", "n/a", "1,200", "(3)", "$199.00", "NaN", "inf", "7d", "2_000"]
+BAD_NUMBERS += ["７", "1e15", "1e999", "5\n", "."]
 GOOD_NUMBERS = ["7", " 7.9 ", "-0.4", ".5", "3.", "+4", "008", "1.25E+2", "0", "-12", "0.6", "1e-400"]
+NOTES = [None, "", 'pan 12", "red"', "back\\slash\\", "two\nlines", "two\r\nlines", "cr\ronly", " pad ", "x" * 10_000]
 
 _random = random.Random(7)
 
@@ -31,7 +34,8 @@ def _ago(weeks: int, days: int = 0) -> date:
 
 
 def _spell(day: date) -> str:
-    return _random.choice([f"{day}", f" {day} ", f"{day} 23:59:59", f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}"])
+    month_first = [f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}"]
+    return _random.choice([f"{day}", f" {day} ", f"{day} 23:59:59", *month_first])
 
 
 def _master() -> list[tuple]:
@@ -64,7 +68,6 @@ def _master() -> list[tuple]:
 
 
 def _feed(unit_cells: int, days_early: int = 0, extra: tuple = ()) -> list[tuple]:
-    notes = [None, "", 'pan 12", "red"', "back\\slash\\", "two\nlines", "two\r\nlines", "cr\ronly", " pad ", "x" * 10_000]
     rows = []
     for seq in range(400):
         repeated = seq % 3 == 0
@@ -74,7 +77,7 @@ def _feed(unit_cells: int, days_early: int = 0, extra: tuple = ()) -> list[tuple
         feed_id = 1 if repeated else _random.choice([*range(1, 8), 99])
         sku = "X" if repeated else _random.choice(SKUS * 2 + BLANKS)
         units = [_random.choice(GOOD_NUMBERS * 3 + BAD_NUMBERS) for _ in range(unit_cells)]
-        rows.append((seq, feed_id, received, sku, spelled, *units, *extra, _random.choice(notes)))
+        rows.append((seq, feed_id, received, sku, spelled, *units, *extra, _random.choice(NOTES)))
     return rows
 
 
@@ -96,11 +99,8 @@ def _promotions() -> list[tuple]:
 
 def _stock(master: list[tuple]) -> list[tuple]:
     series = [*sorted({row[1:3] for row in master})[3:], (CUSTOMERS[0], None), ("Nobody", "X")]
-    rows = [
-        (*key, _random.choice([None, _ago(-1), LATEST, LATEST, _ago(2)]), _random.choice([None, -5, 0, 6, 25, 60, 9000]))
-        for key in series
-        for _ in range(3)
-    ]
+    days, counts = [None, _ago(-1), LATEST, LATEST, _ago(2)], [None, -5, 0, 6, 25, 60, 9000]
+    rows = [(*key, _random.choice(days), _random.choice(counts)) for key in series for _ in range(3)]
     return rows + rows[:10]
 
 

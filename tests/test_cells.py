@@ -45,7 +45,7 @@ def test_unreadable_numbers_are_null_as_prices_and_zero_as_units(spark):
 
 def test_blank_means_any_unicode_white_space(spark):
     assert all(apply(spark, is_blank, BLANKS))
-    assert not any(apply(spark, is_blank, ["NA", "null", " 0 ", "​"]))
+    assert not any(apply(spark, is_blank, ["NA", "null", " 0 ", "\u200b"]))
 
 
 def test_day_counts_lose_their_fraction(spark):
@@ -54,7 +54,8 @@ def test_day_counts_lose_their_fraction(spark):
 
 
 def test_normal_sku_undoes_padding_case_and_number_handling(spark):
-    cases = {"  zq-1\t": "ZQ-1", "00120.0": "120", "000": "0", "0.0": "0", "007A": "007A", "7.00": "7.00", "é": "é"}
+    cases = {"\u00a0 zq-1\t": "ZQ-1", "00120.0": "120", "000": "0", "0.0": "0"}
+    cases |= {unchanged: unchanged for unchanged in ("007A", "7.00", "é")}
     assert apply(spark, normal_sku, cases) == list(cases.values())
 
 

@@ -8,7 +8,8 @@ import pytest
 
 import shelfcast
 from shelfcast.cli import jobs
-from shelfcast.operators.skew import GROUP_ROWS_SETTING
+from shelfcast.operators.lookups import BROADCAST_SETTING
+from shelfcast.operators.skew import GROUP_ROWS_SETTING, SALT
 from tests.compare import assert_same_rows, expected
 
 JOBS = jobs()
@@ -25,6 +26,17 @@ SPLIT_HOT_GROUPS = [
     "training_table_build",
     "weekly_gap_fill",
 ]
+SALT_HOT_KEYS = [
+    "feed_rejected_rows",
+    "lag_definition_mismatch",
+    "master_repair",
+    "planned_promo_forecast",
+    "promo_coverage_audit",
+    "promo_marking",
+    "promo_overlaps",
+    "stream_next_week_forecast",
+    "super_promo_weeks",
+]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -48,6 +60,14 @@ def test_splitting_groups_does_not_change_the_result(spark, configure, plans, od
     plans.assert_scalable()
 
 
+@pytest.mark.parametrize("name", SALT_HOT_KEYS)
+def test_salting_instead_of_broadcasting_does_not_change_the_result(spark, configure, plans, odd_dir, name):
+    configure({GROUP_ROWS_SETTING: 2, BROADCAST_SETTING: 10})
+    assert_same_rows(JOBS[name](spark, odd_dir), expected(name, odd_dir))
+    assert any(node["nodeName"] == "SortMergeJoin" and SALT in node["simpleString"] for node in plans.operators())
+    plans.assert_scalable()
+
+
 @pytest.mark.parametrize("name", ["forecast_report", "cv_fold_assignment", "master_build", "promo_overlaps"])
 def test_session_settings_do_not_change_the_result(spark, configure, odd_dir, name):
     configure(

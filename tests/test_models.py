@@ -11,10 +11,12 @@ from datetime import timedelta
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ModelError
-from shelfcast.models.boosting import BoostingParams, Examples, export_trees, train_model
+from shelfcast.models.boosting import BoostingParams, Examples, train_model
+from shelfcast.models.mllib import export_linear, export_trees
 from shelfcast.models.predictors import score
 from shelfcast.models.trees import load_model, save_model
 from shelfcast.models.tuning import Grid, best_params, cross_validate
@@ -62,12 +64,23 @@ def log_mse(rows, predicted="predicted"):
     return rows.agg(F.avg((F.log1p("units") - F.log1p(predicted)) ** 2)).first()[0]
 
 
-def test_exported_and_reloaded_trees_predict_what_mllib_predicts(spark, split, tmp_path):
+def assert_same_predictions(fitted, predictor, examples):
+    both = score(fitted.transform(examples), predictor)
+    assert both.agg(F.max(F.abs(F.log1p("predicted") - F.col("prediction")))).first()[0] < 1e-12
+
+
+@pytest.mark.parametrize("family", [GBTRegressor, RandomForestRegressor])
+def test_exported_and_reloaded_trees_predict_what_mllib_predicts(spark, split, tmp_path, family):
     examples = Examples.of(split.rows, keep=FEATURES).rows
-    fitted = replace(QUICK, trees=3, max_depth=5).estimator().fit(examples)
+    fitted = (family(maxIter=3) if family is GBTRegressor else family(numTrees=3)).fit(examples)
     save_model(spark, export_trees(spark, fitted), str(tmp_path))
-    both = score(fitted.transform(examples), load_model(spark, str(tmp_path)))
-    assert both.agg(F.max(F.abs(F.log1p("predicted") - F.col("prediction")))).first()[0] < 1e-12
+    assert_same_predictions(fitted, load_model(spark, str(tmp_path)), examples)
+
+
+def test_an_exported_linear_model_predicts_what_mllib_predicts(split):
+    examples = Examples.of(split.rows, keep=FEATURES).rows
+    fitted = LinearRegression(regParam=0.1).fit(examples)
+    assert_same_predictions(fitted, export_linear(fitted), examples)
 
 
 def test_each_further_tree_takes_the_learning_rate_of_the_residual(split):

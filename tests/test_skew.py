@@ -13,13 +13,11 @@ from tests.tables import RECEIVED, data_folder, week
 
 HOT_ROWS = 12_000
 
-# A cluster in miniature: nothing is small enough to broadcast or to merge, and partitions count as large early.
+# A cluster in miniature: nothing is small enough to broadcast, and Spark does not even out partitions itself.
 AT_SCALE = {
-    GROUP_ROWS_SETTING: 2_000,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    GROUP_ROWS_SETTING: 1_000,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.enabled": False,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.files.maxPartitionBytes": "64k",
     "spark.sql.shuffle.partitions": 16,
@@ -50,6 +48,7 @@ def skewed_dir(tmp_path_factory):
         "cv_fold_assignment",
         "duplicate_series_weeks",
         "lag_definition_mismatch",
+        "master_repair",
         "master_restatements",
         "master_upsert",
         "promo_coverage_audit",

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import zipfile
-from datetime import date
+from collections import defaultdict
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +12,12 @@ import pytest
 from shelfcast.operators.skew import GROUP_ROWS_SETTING
 from shelfcast.plans.forecasting.reports import report_workbooks_per_customer
 from shelfcast.plans.ingest.workbooks import master_build_from_workbooks, workbook_cell_scan, workbook_validation
+from shelfcast.schemas import HEADERS, LAYOUTS
 from shelfcast.sources import workbooks
 from shelfcast.sources.workbook_sink import read_back, write_workbooks
 from tests.compare import assert_same_rows, expected
 from tests.tables import REGISTRY, data_folder, read_rows, values, week
-from tests.xlsx_samples import raw_workbook, read_sheets, workbook
+from tests.xlsx_samples import day_zero, raw_workbook, read_sheets, workbook
 
 CELL = ["sheet_row", "sheet_column", "header", "kind", "cell_text"]
 
@@ -104,6 +106,30 @@ def test_sheet_rows_are_cleaned_like_feed_rows(spark, plans, odd_dir, tmp_path):
     plans.assert_scalable()
 
 
+def test_workbooks_give_the_master_that_their_lines_would_give_as_feeds(spark, sample_dir, tmp_path):
+    registry = read_rows(sample_dir, "feed_registry")
+    layouts = {row["feed_id"]: layout for row in registry for layout in LAYOUTS if layout.name == row["layout"]}
+    feeds = defaultdict(list)
+    for file in read_rows(sample_dir, "feed_workbooks"):
+        layout, cells = layouts.get(file["feed_id"]), next(iter(read_sheets(file["content"])), {})
+        columns = {text: column for (row, column), (_, text) in reversed(cells.items()) if row == 1}
+        if not layout or any(HEADERS[name] not in columns for name in layout.needed_columns):
+            continue
+        for row in {row for row, _ in cells} - {1}:
+            line = {"row_seq": file["file_id"] * 10_000 + row, "feed_id": file["feed_id"]}
+            for name in layout.needed_columns:
+                kind, line[name] = cells.get((row, columns[HEADERS[name]]), (None, None))
+                if (name, kind) == (layout.date_column, "number"):
+                    line[name] = str(day_zero(file["content"]) + timedelta(int(float(line[name]))))
+            feeds[layout.table.name].append(tuple(map(line.get, layout.table.columns)))
+
+    as_feeds = data_folder(tmp_path, feed_registry=[tuple(row.values()) for row in registry], **feeds)
+    wanted = expected("master_build", as_feeds).drop_columns("layout")
+    master = master_build_from_workbooks(spark, sample_dir)
+    assert len(wanted) > 100
+    assert_same_rows(master.selectExpr("file_id * 10000 + sheet_row AS row_seq", *master.columns[2:]), wanted)
+
+
 def test_a_folder_of_files_with_house_headers_is_loaded(spark, configure, tmp_path):
     configure({f"{workbooks.HEADER_SETTING}.sku": "Article"})
     files = {
@@ -149,7 +175,7 @@ def test_long_reports_continue_on_further_sheets_and_a_rerun_replaces_them(spark
 
 
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
-    texts = ["007", " pad ", "<a&b>]]>", "_x0041_", "_x005F_x0041_", "\r\n\t\x00\x1f￿", "\U0001f373", "=1+1", ""]
+    texts = ["007", " pad ", "<a&b>]]>", "_x0041_", "_x005F_x0041_", "\r\n\t\x00\x1f\uffff", "\U0001f373", "=1+1", ""]
     rows = [("../key", line, text, None) for line, text in enumerate(texts, 1)]
     frame = spark.createDataFrame(rows, "key string, line int, text string, gap int")
     cells = read_back(write_workbooks(frame, str(tmp_path), "key", "line"), str(tmp_path)).where("header <> 'key'")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Sequence
+from datetime import date
 from xml.dom import minidom
 from xml.sax.saxutils import escape
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -17,7 +19,7 @@ def _relations(*links: tuple[str, str]) -> str:
         f'<Relationship Id="r{number}" Type="{RELATION}/{kind}" Target="{target}"/>'
         for number, (kind, target) in enumerate(links)
     )
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{entries}</Relationships>'
+    return f'<Relationships xmlns="{PACKAGE}">{entries}</Relationships>'
 
 
 def raw_workbook(sheet_data: str, shared_strings: str = "", from_1904: bool = False) -> bytes:
@@ -61,6 +63,11 @@ def workbook(rows: Sequence[Sequence[object]], from_1904: bool = False) -> bytes
     return raw_workbook("".join(lines), from_1904=from_1904)
 
 
+def day_zero(content: bytes) -> date:
+    setup = zipfile.ZipFile(io.BytesIO(content)).read("xl/workbook.xml")
+    return date(1904, 1, 1) if b'date1904="1"' in setup or b'date1904="true"' in setup else date(1899, 12, 30)
+
+
 def read_sheets(content: bytes) -> list[dict[tuple[int, int], tuple[str, str]]]:
     """The (kind, text) at each (row, column) of every sheet, from whole XML documents; none if it is no zip."""
     if not zipfile.is_zipfile(io.BytesIO(content)):
