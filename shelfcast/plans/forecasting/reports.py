@@ -73,5 +73,9 @@ def report_workbooks_per_customer(
 def forecast_rollup(
     spark: SparkSession, data_dir: str, model_path: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
-    """Add up the report's units by week for each product, each retailer and the whole business."""
+    """Add up the report's units by week for each product, each retailer and the whole business.
+
+    `scope` is "sku", "customer" or "all", and `member` says which one. Each series is rounded first, so the
+    last `cumulative_units` agree with the report's totals.
+    """
     return rollup_forecast(recursive_forecast(spark, data_dir, model_path, horizon))

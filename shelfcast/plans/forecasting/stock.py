@@ -16,7 +16,12 @@ from shelfcast.sources.tables import read_table
 def weeks_of_supply(
     spark: SparkSession, data_dir: str, model_path: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
-    """Tell when each retailer runs out of each product, from its last count before the forecast starts."""
+    """Tell when each retailer runs out of each product, from its last count before the forecast starts.
+
+    A row per series in the forecast. `weeks_of_supply` assumes no restocking and is null if `on_hand` outlasts
+    the horizon; `shortfall_units` is the part of `demand_units` that it cannot meet. Without a count, only the
+    demand is filled in.
+    """
     model = read_model(spark, data_dir, model_path)
     master, calendar = read_history(spark, data_dir)
     origin = date_span(master).last
@@ -31,14 +36,22 @@ def stock_risk_levels(
     horizon: int = HORIZON,
     high_risk_weeks: float = 4.0,
 ) -> DataFrame:
-    """Count each product's retailers by how soon they run out, and total the units that they lack."""
+    """Count each product's retailers by how soon they run out, and total the units that they lack.
+
+    A retailer is uncounted, already out, at high risk (under `high_risk_weeks` of supply), at low risk (out
+    later within the horizon) or covered.
+    """
     return risk_by_product(weeks_of_supply(spark, data_dir, model_path, horizon), high_risk_weeks)
 
 
 def replenishment_schedule(
     spark: SparkSession, data_dir: str, model_path: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
-    """Tell how many units of each product must reach retailers in each week so that none of them runs out."""
+    """Tell how many units of each product must reach retailers in each week so that none of them runs out.
+
+    A row per SKU and `step`, over the retailers with a stock count. Their own stock is used up first;
+    `needed_units` is the rest of that week's demand, and `short_series` counts who needs some.
+    """
     model = read_model(spark, data_dir, model_path)
     master, calendar = read_history(spark, data_dir)
     origin = date_span(master).last

@@ -39,7 +39,12 @@ class ForecastArchive:
 def rolling_origin_backtest(
     spark: SparkSession, data_dir: str, model_path: str | None = None, replays: int = 3, horizon: int = HORIZON
 ) -> DataFrame:
-    """Rerun the forecast from past dates, to see how its error grows with every week ahead."""
+    """Rerun the forecast from past dates, to see how its error grows with every week ahead.
+
+    The origins lie one to `replays` horizons before the master's end, and each sees only its own past. A row
+    per `origin` and `step` gives the errors over the `compared_rows`, the forecasts for which the master has a
+    report.
+    """
     model = read_model(spark, data_dir, model_path)
     master, calendar = read_history(spark, data_dir)
     origins = past_origins(date_span(master).last, replays, horizon)
@@ -49,7 +54,11 @@ def rolling_origin_backtest(
 def forecast_vs_actuals(
     spark: SparkSession, data_dir: str, model_path: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
-    """Score the forecast made from the master against the feeds that have come in since."""
+    """Score the forecast made from the master against the feeds that have come in since.
+
+    A row per retailer and `step`. Rounded forecasts meet the newest report of their week, and those without one
+    stay out of all sums. `weighted_error` is `abs_error` as a share of `actual_units`.
+    """
     model = read_model(spark, data_dir, model_path)
     master, calendar = read_history(spark, data_dir)
     origin = date_span(master).last

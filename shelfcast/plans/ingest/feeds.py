@@ -58,7 +58,12 @@ def csv_feed_rows(spark: SparkSession, data_dir: str, csv_dir: str) -> DataFrame
 
 
 def master_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls that each master column would get, without writing the master."""
+    """Count the nulls that each master column would get, without writing the master.
+
+    A row per column gives its `null_count` out of `row_count`. Lines with a blank SKU are still counted, but no
+    other rejected ones. Nulls can only come from lines without a date, so a rise points to a retailer that has
+    stopped dating its reports.
+    """
     return merged_feed_profile(ingest_feeds(spark, data_dir))
 
 
@@ -73,15 +78,28 @@ def feed_rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def feed_units_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each retailer why its own unit total differs from the master's."""
+    """Show each retailer why its own unit total differs from the master's.
+
+    A row per retailer. `zeroed_cells` could not be read, and `negative_rows` netted `returned_units` that the
+    master ignores. Of the `positive_units` that remain, `truncated_units` were fractions; the rest are its
+    `master_units`.
+    """
     return feed_audits.reconcile_units(read_accepted(spark, data_dir))
 
 
 def feed_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find late and silent retailers; the forecast would read their missing weeks as no sales."""
+    """Find late and silent retailers; the forecast would read their missing weeks as no sales.
+
+    A row per registered retailer, also if it has sent no dated line. `late_rows` arrived more than a week after
+    their week ended, and `weeks_behind` is measured against the newest week that anyone has reported.
+    """
     return feed_audits.delivery_status(read_accepted(spark, data_dir), read_registry(spark, data_dir))
 
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the monthly share of direct sales for retailers that report shops and web separately."""
+    """Give the monthly share of direct sales for retailers that report shops and web separately.
+
+    The master adds the two channels up, so this goes back to the feed. Returns are netted and not raised to
+    zero, which can take `direct_share` below 0 or above 1; it is null for a month without net sales.
+    """
     return feed_audits.channel_shares(read_accepted(spark, data_dir, [TWO_CHANNEL]))

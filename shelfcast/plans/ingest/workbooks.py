@@ -39,7 +39,11 @@ def master_build_from_workbooks(
 
 
 def workbook_cell_scan(spark: SparkSession, data_dir: str, workbook_dir: str | None = None) -> DataFrame:
-    """Lay out every first sheet as one row per cell, for looking into files of unknown shape."""
+    """Lay out every first sheet as one row per cell, for looking into files of unknown shape.
+
+    Each cell below row 1 comes with its place, the `header` above it, its `kind` ("number", "error" or "text")
+    and its text as stored, so a date may be a day count. Files that cannot be read are passed over.
+    """
     files = read_workbooks(spark, data_dir, workbook_dir)
     return scan_cells(files.select("file_id", "content")).drop("sheet")
 

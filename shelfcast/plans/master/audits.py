@@ -9,35 +9,62 @@ from shelfcast.plans.inputs import read_history, read_master
 
 
 def duplicate_series_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the weeks held twice or more; each extra row pushes a series' training lags back by one."""
+    """List the weeks held twice or more; each extra row pushes a series' training lags back by one.
+
+    `distinct_units` above 1 means that the reports disagree; `first_units` is the one that a forecast lag
+    takes. Repeats `at_series_end` matter most, as the forecast starts from there.
+    """
     return series.repeated_weeks(read_master(spark, data_dir))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes in each series, with the reports on either side and the weeks missing between."""
+    """List the holes in each series, with the reports on either side and the weeks missing between.
+
+    A week reported with zero units is no hole, and neither is the time before a series starts or after it ends.
+    """
     return series.reporting_gaps(read_master(spark, data_dir))
 
 
 def weekly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every series on an unbroken run of Sundays, where a row back is always a week back."""
+    """Put every series on an unbroken run of Sundays, where a row back is always a week back.
+
+    A report moves to the Sunday on or after its date, and the last one to arrive for a Sunday is kept. Sundays
+    without any, between a series' first and last, get 0 units and `is_filled`. Undated rows are left out.
+    """
     return series.regular_panel(read_master(spark, data_dir))
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each series, to show which ones are too short, too sparse or no longer reported."""
+    """Summarize each series, to show which ones are too short, too sparse or no longer reported.
+
+    `zero_share` is the part of its rows without a sale, `weeks_stale` how far it trails the master's latest
+    date, and `long_enough` whether it has the 13 dated rows that one training row takes.
+    """
     return series.describe_series(read_master(spark, data_dir))
 
 
 def series_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the last word from each series: all of its rows at its latest date."""
+    """Give the last word from each series: all of its rows at its latest date.
+
+    `tied_rows` is above 1 where that week was reported more than once. A series without any date is absent.
+    """
     return series.latest_rows(read_master(spark, data_dir))
 
 
 def week_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show on which weekdays each retailer closes its weeks; forecast lags find only one of them."""
+    """Show on which weekdays each retailer closes its weeks; forecast lags find only one of them.
+
+    A row per retailer and `weekday` (Monday is 0), with its volume and its share of the retailer's dated rows.
+    `on_grid` marks the weekday of the master's latest date; to a forecast lag, all other rows look like no
+    sales.
+    """
     return series.weekday_alignment(read_master(spark, data_dir))
 
 
 def sku_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find products that go by several spellings in the master and the calendar, and name the main one."""
+    """Find products that go by several spellings in the master and the calendar, and name the main one.
+
+    A row per spelling that has a sibling with the same `normal_sku`, which ignores padding, case, leading zeros
+    and a trailing ".0". `main_sku` is the sibling with the most master rows.
+    """
     return series.spelling_variants(*read_history(spark, data_dir))

@@ -9,30 +9,53 @@ from shelfcast.plans.inputs import read_marked, read_master
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum sales by month, quarter and year, for each retailer and for all together."""
+    """Sum sales by month, quarter and year, for each retailer and for all together.
+
+    A `period` reads "2024", "2024-Q3" or "2024-07". Rows of `scope` "all" have an empty `customer`. Rows and
+    units add up across levels; `selling_skus`, the exact number of products with a sale, does not.
+    """
     return trends.period_totals(read_master(spark, data_dir))
 
 
 def sku_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each product's weekly sales with the previous week and the previous year."""
+    """Compare each product's weekly sales with the previous week and the previous year.
+
+    A row per SKU and Sunday, over all retailers whatever day their weeks end on. The year before is 52 weeks
+    back, and a week without a report gives null, not zero.
+    """
     return trends.product_trends(read_master(spark, data_dir))
 
 
 def top_skus_per_customer(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Name each retailer's `top` products of every year."""
+    """Name each retailer's `top` products of every year.
+
+    Only products with a sale are ranked, equal ones by SKU. `unit_share` is of all that the retailer sold that
+    year.
+    """
     return trends.best_sellers(read_master(spark, data_dir), top)
 
 
 def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each product's strength in every week of the year, where 1 is its average."""
+    """Give each product's strength in every week of the year, where 1 is its average.
+
+    A row per SKU and ISO week (`fw`), pooling all retailers and years. Unreported weeks do not count as zeros.
+    """
     return trends.seasonal_pattern(read_master(spark, data_dir))
 
 
 def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the breadth of sales per week, to about one percent, without an exact distinct count."""
+    """Estimate the breadth of sales per week, to about one percent, without an exact distinct count.
+
+    A row per Sunday, from the rows with a sale. `row_count` and `units` are exact; the numbers of `skus`,
+    `customers` and `series`, and of series over the last twelve weeks, come from sketches.
+    """
     return trends.weekly_reach(read_master(spark, data_dir))
 
 
 def approx_units_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate what an ordinary and an exceptional week look like for each product, promoted or not."""
+    """Estimate what an ordinary and an exceptional week look like for each product, promoted or not.
+
+    `p50`, `p90` and `p99` are units that some retailer did report for a week, within a twentieth of a percent
+    of that rank. `max_units` is exact.
+    """
     return trends.unit_quantiles(read_marked(spark, data_dir))

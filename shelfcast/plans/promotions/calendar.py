@@ -30,20 +30,36 @@ def promo_calendar_load(
 
 
 def promo_marking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every master row its promotion flag and discount; the last matching calendar row decides."""
+    """Give every master row its promotion flag and discount; the last matching calendar row decides.
+
+    `promo` is 1 if the row's `week_end` lies within a promotion of exactly its SKU. `discount` is the fraction
+    taken off the regular price: 0 without a promotion, and null if the promotion's prices cannot be read.
+    """
     return read_marked(spark, data_dir)
 
 
 def super_promo_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the product weeks with a price below even the promotional one, and what they sold."""
+    """List the product weeks with a price below even the promotional one, and what they sold.
+
+    A row per SKU and date in the master, summed over retailers, with the number of `super_promotions` that
+    cover it and their `lowest_price`. An ordinary promotion listed later does not hide them.
+    """
     return promo_analysis.super_promotion_sales(*read_history(spark, data_dir))
 
 
 def promo_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List colliding promotions, so that planners can check that the right one comes last."""
+    """List colliding promotions, so that planners can check that the right one comes last.
+
+    A row per pair of usable promotions of one SKU, with the days that they share. `hides_deeper` warns that the
+    later row, which is the one that counts, has a smaller discount than the earlier or none at all.
+    """
     return promo_analysis.overlapping_pairs(read_calendar(spark, data_dir))
 
 
 def promo_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each calendar row how many sales rows it marks, or why it marks none."""
+    """Tell for each calendar row how many sales rows it marks, or why it marks none.
+
+    Of its `covered_rows`, the `won_rows` are those where no later promotion takes over. The `outcome` is
+    "effective", or else names the obstacle: "unusable", "unknown_sku", "no_week" or "overridden".
+    """
     return promo_analysis.promotion_reach(*read_history(spark, data_dir))

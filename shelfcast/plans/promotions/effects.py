@@ -9,15 +9,27 @@ from shelfcast.plans.inputs import read_marked, read_training
 
 
 def promo_lift_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the factor by which promotions multiply each product's sales, retailer for retailer."""
+    """Give the factor by which promotions multiply each product's sales, retailer for retailer.
+
+    Only series with weeks both on and off promotion take part. `baseline_units` is what their promoted weeks
+    would have sold at each series' own unpromoted mean, and `lift_ratio` sets `promo_units` against it.
+    """
     return promo_analysis.promotion_lift(read_marked(spark, data_dir))
 
 
 def post_promo_dip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the rise during a promotion and the slump in the three weeks after it."""
+    """Show the rise during a promotion and the slump in the three weeks after it.
+
+    A row per pattern of the four promotion flags in the training table. `recent_ratio` compares its units with
+    the twelve-week means before them, so a value below 1 is a dip.
+    """
     return promo_analysis.promotion_patterns(read_training(spark, data_dir))
 
 
 def discount_response_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each product's price sensitivity: log units gained per unit of discount."""
+    """Estimate each product's price sensitivity: log units gained per unit of discount.
+
+    A `slope` of 2 means that ten points more discount sell about a fifth more. Every retailer keeps its own
+    level in the fit. The slope is null for a product whose discount never varied at any retailer.
+    """
     return promo_analysis.discount_slopes(read_marked(spark, data_dir))

@@ -12,7 +12,11 @@ from shelfcast.schemas import HOLDOUT_WEEKS
 def holdout_residuals(
     spark: SparkSession, data_dir: str, model_path: str | None = None, holdout_weeks: int = HOLDOUT_WEEKS
 ) -> DataFrame:
-    """Predict each holdout row from its actual past, and give the miss in units."""
+    """Predict each holdout row from its actual past, and give the miss in units.
+
+    `residual` is actual minus `predicted`, neither rounded. These are errors one week ahead; for those of the
+    whole horizon see `rolling_origin_backtest`.
+    """
     model = read_model(spark, data_dir, model_path)
     return evaluation.residuals(read_holdout(spark, data_dir, holdout_weeks), model)
 
@@ -20,7 +24,11 @@ def holdout_residuals(
 def holdout_accuracy(
     spark: SparkSession, data_dir: str, model_path: str | None = None, holdout_weeks: int = HOLDOUT_WEEKS
 ) -> DataFrame:
-    """Give the size and the bias of the holdout errors, in total and per retailer, product and week."""
+    """Give the size and the bias of the holdout errors, in total and per retailer, product and week.
+
+    `scope` names the level and `member` the retailer, SKU or date. A positive `mean_residual` means that the
+    model sells the products short. `weighted_error` is the absolute error as a share of the units sold.
+    """
     return evaluation.accuracy(holdout_residuals(spark, data_dir, model_path, holdout_weeks))
 
 
@@ -31,14 +39,21 @@ def residual_profile(
     holdout_weeks: int = HOLDOUT_WEEKS,
     bins: int = 20,
 ) -> DataFrame:
-    """Show whether errors lean or fan out as predictions grow; the data for a residual chart."""
+    """Show whether errors lean or fan out as predictions grow; the data for a residual chart.
+
+    The range of the predictions is cut into `bins` of equal width, and each one that has rows gives their
+    number, their means and the spread of their residuals.
+    """
     return evaluation.bin_residuals(holdout_residuals(spark, data_dir, model_path, holdout_weeks), bins)
 
 
 def error_by_tree_count(
     spark: SparkSession, data_dir: str, model_path: str | None = None, holdout_weeks: int = HOLDOUT_WEEKS
 ) -> DataFrame:
-    """Show after how many trees the holdout error stops falling."""
+    """Show after how many trees the holdout error stops falling.
+
+    A row per `tree_count` gives the error of that many first trees, on the log scale and in units.
+    """
     model = read_model(spark, data_dir, model_path)
     return evaluation.learning_curve(read_holdout(spark, data_dir, holdout_weeks), model)
 
@@ -46,7 +61,10 @@ def error_by_tree_count(
 def baseline_accuracy(
     spark: SparkSession, data_dir: str, model_path: str | None = None, holdout_weeks: int = HOLDOUT_WEEKS
 ) -> DataFrame:
-    """Set the model against last week's sales and two moving averages, retailer by retailer."""
+    """Set the model against last week's sales and two moving averages, retailer by retailer.
+
+    A row per retailer and `method`. A `relative_mae` below 1 beats simply repeating last week.
+    """
     model = read_model(spark, data_dir, model_path)
     return evaluation.against_simple_rules(read_holdout(spark, data_dir, holdout_weeks), model, "saved_model")
 
@@ -54,6 +72,10 @@ def baseline_accuracy(
 def permutation_importance(
     spark: SparkSession, data_dir: str, model_path: str | None = None, holdout_weeks: int = HOLDOUT_WEEKS
 ) -> DataFrame:
-    """Show which features the model in use relies on today, without retraining it, by scrambling each in turn."""
+    """Show which features the model in use relies on today, without retraining it, by scrambling each in turn.
+
+    A row per feature. `mse_increase` is what the scrambling adds to the mean squared log error; it is exactly 0
+    for a feature that the model ignores.
+    """
     model = read_model(spark, data_dir, model_path)
     return evaluation.feature_reliance(read_holdout(spark, data_dir, holdout_weeks), model)

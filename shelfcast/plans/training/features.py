@@ -25,33 +25,57 @@ def training_table_build(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def series_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give all master rows their lags and rolling means, with nulls where history is too short."""
+    """Give all master rows their lags and rolling means, with nulls where history is too short.
+
+    `lag_k` is the units k rows earlier in the series and `rolling_n` the mean of the n rows before, whatever
+    their dates. Repeated weeks count as rows, and undated rows come last.
+    """
     return add_history_features(read_master(spark, data_dir))
 
 
 def holdout_split(spark: SparkSession, data_dir: str, holdout_weeks: int = HOLDOUT_WEEKS) -> DataFrame:
-    """Mark each training row as "train" or "holdout" by its date, and give the target that models learn."""
+    """Mark each training row as "train" or "holdout" by its date, and give the target that models learn.
+
+    The `cutoff` lies `holdout_weeks` before the table's latest date and is the same for all series, so no model
+    learns from a week that it is tested on. `log_units` is ln(1 + units).
+    """
     split = split_by_time(read_training(spark, data_dir).select(*ROW_COLUMNS), holdout_weeks)
     return split.labelled.withColumn("log_units", log_target(F.col("units")))
 
 
 def cv_fold_assignment(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
-    """Show the cross-validation fold of each row that the model is trained on."""
+    """Show the cross-validation fold of each row that the model is trained on.
+
+    `sort_position` runs by SKU, retailer and week, and the folds are consecutive, nearly equal blocks of it.
+    Nothing is random, so a search can be repeated exactly.
+    """
     keys = read_training(spark, data_dir).select("row_seq", "sku", "customer", "week_end")
     return assign_folds(split_by_time(keys).train, folds)
 
 
 def training_row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per retailer and cause, the master rows that training never sees."""
+    """Count, per retailer and cause, the master rows that training never sees.
+
+    Each of the `master_rows` counts once: as undated, as one of the twelve `warmup_rows` that start a series,
+    as lying under a promotion without a readable discount, or else as kept.
+    """
     return feature_audits.row_attrition(*read_history(spark, data_dir))
 
 
 def lag_definition_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure where gaps and repeats make a lag mean one thing in training and another in the forecast."""
+    """Measure where gaps and repeats make a lag mean one thing in training and another in the forecast.
+
+    For each retailer and `lag_size` k, the units k rows back are compared with those dated k weeks back (0 if
+    there are none), on every dated row that has k rows before it.
+    """
     return feature_audits.lag_disagreement(read_master(spark, data_dir))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every feature before and after the holdout cutoff, to reveal drift and dead inputs."""
+    """Describe every feature before and after the holdout cutoff, to reveal drift and dead inputs.
+
+    A row per `split` and `feature` gives its range, mean and standard deviation, and its correlation with ln(1
+    + units), which is null for a constant.
+    """
     training = read_training(spark, data_dir).select("week_end", "units", *FEATURES)
     return feature_audits.describe_features(split_by_time(training).labelled)

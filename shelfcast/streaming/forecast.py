@@ -99,7 +99,11 @@ def stream_next_week_forecast(
     pace: Pace = Pace(),
     model_path: str | None = None,
 ) -> DataFrame:
-    """Keep `next_week`, each series' forecast for the week after its own latest report, always fresh."""
+    """Keep `next_week`, each series' forecast for the week after its own latest report, always fresh.
+
+    Follows `master_history`. A row per series gives the dated `rows_seen` so far, two of the features and the
+    `predicted` units. A late row takes its place by date, so the order of arrival does not matter.
+    """
     output_dir = output_dir or scratch_dir(spark, "forecast-stream")
     model = read_model(spark, data_dir, model_path)
     forecasts = next_week_table(spark, output_dir)

@@ -59,7 +59,11 @@ def stream_master_ingest(
     progress_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Clean feed rows on arrival, adding the good ones to `master` and the others to `quarantine`."""
+    """Clean feed rows on arrival, adding the good ones to `master` and the others to `quarantine`.
+
+    The master ends up with the rows of `master_build`, each with its `received_at`, however late they come.
+    Both tables are plain Parquet with a folder per batch. Returns the master.
+    """
     output_dir = output_dir or scratch_dir(spark, "master-stream")
     master = AppendTable(spark, f"{output_dir}/master", _MASTER)
 

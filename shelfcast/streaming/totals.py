@@ -36,7 +36,11 @@ def stream_weekly_totals(
     progress_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep `weekly_totals` of each product over all retailers. Late rows are counted as such, and included."""
+    """Keep `weekly_totals` of each product over all retailers. Late rows are counted as such, and included.
+
+    A row per SKU and Sunday. Repeated reports add up, as they do in the master; `late_rows` came in more than a
+    week after that Sunday.
+    """
     output_dir = output_dir or scratch_dir(spark, "totals-stream")
     totals = weekly_totals_table(spark, output_dir)
 
@@ -77,7 +81,11 @@ def stream_promo_tracking(
     progress_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep `promotion_sales`, what each promotion has sold so far. A row counts for one promotion at most."""
+    """Keep `promotion_sales`, what each promotion has sold so far. A row counts for one promotion at most.
+
+    That is the last one in the calendar that covers it. Promotions appear with their first row, and show the
+    dates of their earliest and latest.
+    """
     output_dir = output_dir or scratch_dir(spark, "promotion-stream")
     sales = promotion_sales_table(spark, output_dir)
 
