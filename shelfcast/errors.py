@@ -17,5 +17,9 @@ class ModelError(ShelfcastError):
     """A model cannot be trained, or a stored one cannot be used."""
 
 
+class OptionError(ShelfcastError, ValueError):
+    """A job was given a setting outside its range."""
+
+
 class StorageError(ShelfcastError):
     """A location is not set up, or not in the state that the job expects."""

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.errors import OptionError
 from shelfcast.models.predictors import Features, Predictor, as_doubles, predict_units
 from shelfcast.schemas import FEATURE_TYPES, HORIZON, LOOKBACK, PROMO_LAGS, ROLLING_SIZES, SALES_LAGS, ddl
 
@@ -30,7 +31,7 @@ def forecast_path(
     absent or null, no promotions are assumed.
     """
     if horizon < 1:
-        raise ValueError("the horizon must be at least one week")
+        raise OptionError("the horizon must be at least one week")
     if plan is None:
         plan = F.lit(None).cast("struct<promo array<int>, discount array<double>>")
     fields = {name: FEATURE_TYPES[name] for name in shown} | {"predicted": "double"}

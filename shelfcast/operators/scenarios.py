@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.errors import OptionError
 from shelfcast.functions.dates import shift_weeks
 from shelfcast.functions.measures import sum_where
 from shelfcast.models.predictors import Predictor
@@ -66,7 +67,7 @@ def compare_discounts(
     `revenue_ratio` sets the takings against those of selling `baseline_units` at the regular price.
     """
     if not 1 <= promo_weeks <= horizon:
-        raise ValueError("the promotion must last at least a week and end within the horizon")
+        raise OptionError("the promotion must last at least a week and end within the horizon")
     discount = F.col("discount")
     plan = F.struct(
         F.array_repeat(F.lit(1), promo_weeks).alias("promo"), F.array_repeat(discount, promo_weeks).alias("discount")

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.errors import StorageError
+from shelfcast.errors import OptionError, StorageError
 from shelfcast.models.boosting import BoostingParams
 from shelfcast.models.tuning import Grid
 from shelfcast.operators.features import build_features
@@ -56,7 +56,7 @@ class FullRun:
     def run(self, only: str | None = None) -> DataFrame:
         """Run the unfinished stages, or `only` the named one, and return the last one's main table."""
         if only not in (None, *STAGE_TABLES):
-            raise ValueError(f"the stage must be one of {', '.join(STAGE_TABLES)}")
+            raise OptionError(f"the stage must be one of {', '.join(STAGE_TABLES)}")
         calendar = fingerprint(self.spark, locate(self.spark, self.data_dir, PROMO_CALENDAR))
         stages = {
             "clean": (self.build_master, fingerprint(self.spark, *self.delivery_paths)),

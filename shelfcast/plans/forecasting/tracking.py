@@ -73,18 +73,18 @@ def forecast_archive_revisions(
     output_dir: str | None = None,
     model_path: str | None = None,
     horizon: int = HORIZON,
-    replay_previous: bool = True,
 ) -> DataFrame:
     """Archive this week's forecast, and show how it differs from last week's.
 
-    Runs are kept in `archive` under `output_dir`. Last week's run is made again from the history up to its
-    origin; turn `replay_previous` off to compare with the run that was archived at the time instead.
+    Runs are kept in `archive` under `output_dir`. If that lacks last week's run, it is made now from the
+    history up to its origin. A row per series and week of either run gives both figures and, where both
+    exist, the `revision_units`.
     """
     archive = ForecastArchive(spark, f"{output_dir or scratch_dir(spark, 'archive')}/archive")
     model = read_model(spark, data_dir, model_path)
     master, calendar = read_history(spark, data_dir)
     current = date_span(master).last
     previous = shift_weeks(current, -1)
-    state = series_state(master, calendar, [previous, current] if replay_previous else [current])
-    archive.publish(forecast_weeks(state, model, horizon))
+    origins = [previous, current] if archive.run_from(previous).isEmpty() else [current]
+    archive.publish(forecast_weeks(series_state(master, calendar, origins), model, horizon))
     return compare_runs(archive.run_from(previous), archive.run_from(current))

@@ -25,10 +25,10 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read `path` with the declared schema of `table`.
 
     Spark fills a column that the files lack with nulls, which would pass for weeks without sales, so the
-    stored columns are checked first.
+    stored columns are checked first. Like Spark, this takes one file's columns for those of all.
     """
     table.require(spark.read.parquet(path).columns, path)
-    return spark.read.schema(table.ddl).parquet(path)
+    return spark.read.schema(table.ddl).parquet(path).select(*table.columns)
 
 
 _READERS = {"parquet": read_parquet, "csv": read_csv, "xlsx": read_sheet_table}

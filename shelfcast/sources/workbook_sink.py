@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
+from shelfcast.errors import OptionError
 from shelfcast.sources.storage import Folder, checkpoint
 from shelfcast.sources.tasks import map_rows, reach_folder, spread
 from shelfcast.sources.workbooks import CELL_SCHEMA
@@ -72,7 +73,7 @@ def read_back(written: DataFrame, path: str) -> DataFrame:
 
 def _packed_sheets(rows: DataFrame, key: str, line: str, sheet_rows: int) -> DataFrame:
     if not 2 <= sheet_rows <= SHEET_ROWS:
-        raise ValueError(f"a sheet holds between 2 and {SHEET_ROWS} rows, header included")
+        raise OptionError(f"a sheet holds between 2 and {SHEET_ROWS} rows, header included")
     shown = rows.drop(line).schema
     header = f"<row>{''.join(_TEXT_OPEN + escape(name) + _TEXT_CLOSE for name in shown.names)}</row>"
 

@@ -41,6 +41,11 @@ def test_bad_input_ends_with_a_message_and_status_one(tmp_path, capsys):
     assert "holds no master_history" in capsys.readouterr().err
 
 
+def test_an_option_out_of_range_ends_the_same_way(sample_dir, capsys):
+    assert cli.main(["recursive_forecast", "--data-dir", sample_dir, "--horizon", "0"]) == 1
+    assert "at least one week" in capsys.readouterr().err
+
+
 def test_the_help_and_the_readme_list_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     usage = cli.build_parser().format_help()

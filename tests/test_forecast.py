@@ -13,10 +13,10 @@ from shelfcast.models.predictors import from_log_model, recent_momentum
 from shelfcast.operators.forecast import forecast_weeks, series_state
 from shelfcast.plans.forecasting.forecasts import discount_scenario_forecast, recursive_forecast
 from shelfcast.plans.forecasting.reports import forecast_report, publish_report
-from shelfcast.plans.forecasting.tracking import ForecastArchive
+from shelfcast.plans.forecasting.tracking import ForecastArchive, forecast_archive_revisions
 from shelfcast.schemas import FEATURES
 from tests import naive_forecast
-from tests.tables import calendar_of, master_of, read_csv_folder, values, week
+from tests.tables import calendar_of, data_folder, master_of, read_csv_folder, values, week
 
 
 @pytest.fixture
@@ -118,3 +118,16 @@ def test_the_archive_replaces_one_origin_at_a_time_and_never_shows_half_a_run(sp
         archive.publish(run(week(2), recent_momentum).withColumn("predicted", fails_late))
     runs = archive.read().groupBy("origin", "units").count()
     assert values(runs, "origin", "units", "count") == [(week(1), 1, 4), (week(2), 3, 4)]
+
+
+def test_revisions_are_against_the_run_that_was_archived_at_the_time(spark, tmp_path):
+    for weeks, level in ((1, 5), (2, 8)):
+        history = [(number, "shop", "X", week(number), 1) for number in range(weeks)]
+        model = [(1, [{"leaf_value": np.log1p(level)}])]
+        data = data_folder(tmp_path / f"in{weeks}", master_history=history, saved_model=model)
+        revisions = forecast_archive_revisions(spark, data, str(tmp_path / "out"), horizon=2)
+    assert values(revisions, "week_end", "previous_units", "current_units", "revision_units") == [
+        (week(1), 5, None, None),
+        (week(2), 5, 8, 3),
+        (week(3), None, 8, None),
+    ]

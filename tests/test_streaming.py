@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -42,7 +44,8 @@ class Inbox:
     def deliver(self, *portions: int) -> None:
         for path, rows in self._tables.items():
             for portion in portions:
-                pq.write_table(rows[portion::3], path / f"{portion}.parquet")
+                pq.write_table(rows[portion::3], path.parent / "in-transit")
+                (path.parent / "in-transit").rename(path / f"{portion}.parquet")
 
 
 def run_with_a_stop(job, spark, inbox, output, monkeypatch, table=sinks.RunningTable):
@@ -111,6 +114,25 @@ def test_xlsx_files_are_loaded_once_as_they_land(spark, tmp_path):
     assert values(log, "customer", "loaded_units") == [("Birch", 4), ("Birch", 5)]
 
 
+def test_a_polling_stream_takes_new_files_and_can_be_read_meanwhile(spark, odd_dir, tmp_path):
+    inbox, output = Inbox(odd_dir, tmp_path / "in", FEEDS), str(tmp_path / "out")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_weekly_totals, spark, inbox.path, output, pace=Pace(poll_seconds=1))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            inbox.deliver(0, 1, 2)
+            # The first wait may end with a poll that had begun before the last file landed.
+            for _ in range(2):
+                query.processAllAvailable()
+            meanwhile = weekly_totals_table(spark, output).read().toArrow()
+        finally:
+            query.stop()
+    assert_same_rows(meanwhile, expected("stream_weekly_totals", odd_dir))
+    assert_same_rows(job.result(), meanwhile)
+
+
 def test_an_output_refuses_a_stream_with_other_progress(spark, odd_dir, tmp_path):
     output = str(tmp_path / "out")
     stream_weekly_totals(spark, odd_dir, output, str(tmp_path / "progress"))
