@@ -56,6 +56,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "sor
     part = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ranged.groupBy(part).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
+    # One literal for all ranges; an array of thousands of separate ones would be slow to plan.
     start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[part]
     position = start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     return Numbered(ranged.withColumn(name, position), sum(sizes.values()))

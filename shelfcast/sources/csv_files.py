@@ -39,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
     Every file's header is checked first, and may list the columns in its own order. A record that does not
     fit its header stops the read instead of shifting cells. Cells may span lines, so a file is read by one
-    task and the parallelism comes from the number of files.
+    task and the parallelism comes from the number of files. Spark's parser may drop NUL characters.
     """
     headers = _headers(spark, path)
     variants = headers.groupBy("header").agg(F.min("path")).collect()

@@ -138,6 +138,18 @@ def test_shared_fits_give_the_errors_of_separate_ones(split):
     assert long_error < short_error
 
 
+def test_one_failed_fit_stops_the_others(split):
+    examples, completed = Examples.of(split.train), []
+
+    def fit(trees):
+        completed.append(replace(QUICK, trees=trees).estimator().fit(examples.rows))
+
+    with pytest.raises(Exception, match="maxIter"):
+        examples.fit_each(fit, [500, -1])
+    assert completed == []
+    assert examples.rows.count() == examples.count
+
+
 def test_tuning_saves_the_winner_with_its_diagnostics(spark, planted, split, tmp_path):
     grid = Grid(feature_share=[0.8], learning_rate=[0.5], max_depth=[1, 3], trees=[2, 4], row_share=[0.8])
     rows = fitting.model_tune_and_evaluate(spark, planted, str(tmp_path), grid).orderBy("candidate_id").collect()
