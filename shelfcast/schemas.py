@@ -42,13 +42,15 @@ def ddl(columns: Mapping[str, str]) -> str:
 class Table:
     """The declared schema of an input.
 
-    `optional` columns read as null where a source lacks them. A table that can be kept as a spreadsheet
-    names the column that takes the sheet's row number (`row_order`), and those that hold `date_cells`.
+    `optional` columns read as null where a source lacks them. The files of a table with `many_senders` cannot
+    be trusted to be alike. A table that can be kept as a spreadsheet names the column that takes the sheet's
+    row number (`row_order`), and those that hold `date_cells`.
     """
 
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
+    many_senders: bool = False
     row_order: str | None = None
     date_cells: tuple[str, ...] = ()
 
@@ -78,16 +80,19 @@ FEED_TWO_CHANNEL = Table(
     "feed_two_channel",
     {**_DELIVERY, **_text("sku", "week_end", "retail_units", "direct_units", "item_text")},
     optional=("item_text",),
+    many_senders=True,
 )
 FEED_WEEK_END = Table(
     "feed_week_end",
     {**_DELIVERY, **_text("sku", "week_end", "net_units", "net_amount", "item_text")},
     optional=("net_amount", "item_text"),
+    many_senders=True,
 )
 FEED_WEEK_START = Table(
     "feed_week_start",
     {**_DELIVERY, **_text("sku", "week_start", "net_units", "item_text")},
     optional=("item_text",),
+    many_senders=True,
 )
 FEED_WORKBOOKS = Table(
     "feed_workbooks",

@@ -6,9 +6,10 @@ A table that people keep by hand, such as the promotion calendar, may also be th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from shelfcast.errors import StorageError
 from shelfcast.schemas import Table
@@ -16,6 +17,8 @@ from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.storage import Folder, list_files, literal_path
 from shelfcast.sources.workbooks import WORKBOOK_FILES, read_sheet_table
 
+_ABSENT = "<shelfcast: no such column in this file>"
+
 
 def table_path(data_dir: str, table: Table, extension: str = "parquet") -> str:
     return f"{data_dir}/{table.name}.{extension}"
@@ -25,10 +28,27 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read `path` with the declared schema of `table`.
 
     Spark fills a column that the files lack with nulls, which would pass for weeks without sales, so the
-    stored columns are checked first. Like Spark, this takes one file's columns for those of all.
+    stored columns are checked first.
     """
     table.require(spark.read.parquet(path).columns, path)
-    return spark.read.schema(table.ddl).parquet(path).select(*table.columns)
+    return _load_parquet(spark.read, path, table)
+
+
+def _load_parquet(reader: DataFrameReader | DataStreamReader, path: str, table: Table) -> DataFrame:
+    """Spark tells the columns of one file only, so those of many senders are also checked as they are read.
+
+    Their text columns get a default, which Spark gives to the rows of a file that lacks the column.
+    """
+    schema = StructType.fromDDL(table.ddl)
+    needed = [name for name, kind in table.columns.items() if kind == "string" and name not in table.optional]
+    watched = needed if table.many_senders else []
+    for name in watched:
+        schema[name].metadata = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
+    rows = reader.schema(schema).parquet(path)
+    for name in watched:
+        problem = F.format_string(f"{table.name} at %s lacks the column {name}", "_metadata.file_path")
+        rows = rows.where(F.when(F.col(name) == _ABSENT, F.raise_error(problem)).otherwise(True))
+    return rows.select(*(F.col(name).alias(name, metadata={}) for name in table.columns))
 
 
 _READERS = {"parquet": read_parquet, "csv": read_csv, "xlsx": read_sheet_table}
@@ -56,18 +76,18 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_bat
         table.require(spark.read.parquet(path).columns, path)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = f"{literal_path(data_dir)}/{{{table.name}.parquet}}"
-    return _file_stream(spark, table.ddl, files_per_batch).parquet(pattern)
+    return _load_parquet(_file_stream(spark, files_per_batch), pattern, table)
 
 
 def stream_workbook_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the xlsx files that land at any depth under `path`. Each must be whole when it gets its name."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _file_stream(spark, schema, files_per_batch).format("binaryFile").options(**WORKBOOK_FILES).load(path)
+    return _file_stream(spark, files_per_batch).load(path, "binaryFile", schema, **WORKBOOK_FILES)
 
 
-def _file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default a file is ignored if its modification time is a week behind the newest one seen.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
