@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import closing_sunday, shift_weeks
 from shelfcast.functions.measures import bit
 from shelfcast.operators.feeds import dated
+from shelfcast.operators.skew import Groups
 from shelfcast.schemas import SERIES
 
 # The periods of a year by the ending of their label, each with a bit for every month that it spans.
@@ -64,21 +65,28 @@ def period_totals(master: DataFrame) -> DataFrame:
 
 
 def product_trends(master: DataFrame) -> DataFrame:
-    """Weekly units per SKU, next to those of the week before and of the same week a year earlier."""
+    """Weekly units per SKU, next to those of the week before and of the same week a year earlier.
+
+    One shuffle by SKU serves the distinct count, the sum and the window. A SKU that is too large for that
+    takes a shuffle for each of them, and shrinks on the way.
+    """
     by_day = Window.partitionBy("sku").orderBy("day")
 
     def units_before(days: int) -> Column:
         return F.max("units").over(by_day.rangeBetween(-days, -days))
 
-    return (
-        dated(master)
-        .groupBy("sku", closing_sunday(F.col("week_end")).alias("week_end"))
-        .agg(F.sum("units").alias("units"), F.count_distinct("customer").alias("customers"))
-        .withColumn("day", F.unix_date("week_end"))
-        .withColumns({"prior_week_units": units_before(7), "prior_year_units": units_before(52 * 7)})
-        .withColumn("year_ratio", F.try_divide("units", "prior_year_units"))
-        .drop("day")
-    )
+    def trends(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("sku", closing_sunday(F.col("week_end")).alias("week_end"))
+            .agg(F.sum("units").alias("units"), F.count_distinct("customer").alias("customers"))
+            .withColumn("day", F.unix_date("week_end"))
+            .withColumns({"prior_week_units": units_before(7), "prior_year_units": units_before(52 * 7)})
+            .withColumn("year_ratio", F.try_divide("units", "prior_year_units"))
+            .drop("day")
+        )
+
+    products = Groups.of(master, ["sku"])
+    return products.route(dated(master), ordinary=lambda rows: trends(rows.repartition("sku")), hot=trends)
 
 
 def best_sellers(master: DataFrame, top: int = 10) -> DataFrame:

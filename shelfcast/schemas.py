@@ -13,6 +13,7 @@ from shelfcast.errors import MissingColumnError
 SERIES = ["customer", "sku"]
 SERIES_WEEK = [*SERIES, "week_end"]
 
+# How far back the model looks: single earlier weeks, lengths of moving averages, and earlier promotion flags.
 SALES_LAGS = (1, 2, 3, 4, 6, 12)
 ROLLING_SIZES = (2, 3, 4, 6, 12)
 PROMO_LAGS = (1, 2, 3)
@@ -29,6 +30,7 @@ FEATURE_TYPES = {
 }
 FEATURES = list(FEATURE_TYPES)
 
+# The weeks that are forecast, and the latest weeks that are kept out of training to test on.
 HORIZON = 12
 HOLDOUT_WEEKS = 8
 

@@ -22,6 +22,7 @@ SPLIT_HOT_GROUPS = [
     "series_gaps",
     "series_lag_features",
     "series_latest_rows",
+    "sku_weekly_trend",
     "training_row_attrition",
     "training_table_build",
     "weekly_gap_fill",

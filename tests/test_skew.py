@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.cli import jobs
+from shelfcast.operators.lookups import BROADCAST_SETTING, lookup_join
+from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.skew import GROUP_ROWS_SETTING
 from tests import odd_data
 from tests.tables import RECEIVED, data_folder, week
@@ -53,6 +56,7 @@ def skewed_dir(tmp_path_factory):
         "master_upsert",
         "promo_coverage_audit",
         "series_latest_rows",
+        "sku_weekly_trend",
         "stream_next_week_forecast",
         "super_promo_weeks",
         "training_table_build",
@@ -63,3 +67,23 @@ def test_the_hot_group_is_shared_out(spark, configure, plans, skewed_dir, name):
     configure(AT_SCALE)
     jobs()[name](spark, skewed_dir).write.format("noop").mode("overwrite").save()
     assert plans.most_rows_shuffled_to_a_task() < HOT_ROWS * 0.75
+
+
+@pytest.mark.parametrize(("label_length", "join"), [(1, "BroadcastHashJoin"), (500, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_while_its_bytes_fit(spark, configure, plans, label_length, join):
+    configure({**AT_SCALE, "spark.sql.autoBroadcastJoinThreshold": "10m", BROADCAST_SETTING: 20_000})
+    facts = spark.range(3 * HOT_ROWS).selectExpr("id", "if(id % 3 = 0, NULL, id % 100) AS key")
+    lookup = spark.range(100).selectExpr("id AS key", f"repeat('x', {label_length}) AS label")
+    joined = lookup_join(facts, lookup, ["key"], "left", spread_by=["id"]).toArrow()
+    assert (len(joined), joined["label"].null_count) == (3 * HOT_ROWS, HOT_ROWS)
+    joins = (node for node in plans.operators() if node["nodeName"].endswith("Join"))
+    assert {node["nodeName"] for node in joins if "_lookup_key" in node["simpleString"]} == {join}
+    assert plans.most_rows_shuffled_to_a_task() < HOT_ROWS / 2
+
+
+def test_numbering_a_table_does_not_pass_it_through_one_task(spark, configure, plans):
+    configure(AT_SCALE)
+    numbered, total = number_rows(spark.range(HOT_ROWS), [F.desc("id")])
+    assert total == HOT_ROWS
+    assert numbered.where(F.col("sort_position") != HOT_ROWS - F.col("id")).isEmpty()
+    assert plans.most_rows_shuffled_to_a_task() < HOT_ROWS / 8
