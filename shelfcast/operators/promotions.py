@@ -115,7 +115,7 @@ def credit_promotions(weeks: DataFrame, calendar: DataFrame, within: DateSpan |
 
 
 def promo_interval_join(sales: DataFrame, calendar: DataFrame, within: DateSpan | None = None) -> DataFrame:
-    """Add `promo` (0 or 1) and `discount` to every sales row; the number of rows never changes.
+    """Add `promo` (0 or 1) and `discount` to every master row in `sales`; the number of rows never changes.
 
     A promotion applies at every retailer, to the weeks whose last day it includes. `discount` is 0 off
     promotion and null under a promotion without readable prices. `within` must contain the sales' dates

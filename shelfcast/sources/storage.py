@@ -14,6 +14,9 @@ from shelfcast.errors import StorageError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How the names begin that a Spark write, finished or not, leaves in its folder. The dot is for checksums.
+_SPARK_FILE = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging)")
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which outlives any executor.
@@ -85,7 +88,7 @@ class Folder:
 
     def require_replaceable(self) -> None:
         """Raise unless this is absent or an earlier output, so that a mistyped path cannot wipe other files."""
-        if not self.has("_SUCCESS") and not all(name.startswith(("part-", "_", ".")) for name in self.names()):
+        if not self.has("_SUCCESS") and not all(map(_SPARK_FILE.match, self.names())):
             raise StorageError(f"{self.url} holds files that no job wrote; move them or choose another location")
 
     def read_text(self, name: str) -> str:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.storage import Folder
+from shelfcast.sources.tables import write_table
 from shelfcast.sources.versioned import VersionedTable
 
 # This many parts of equal age are merged into one.
@@ -30,7 +31,7 @@ class AppendTable:
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    write_table(rows, f"{path}/batch={batch_id}")
 
 
 class RunningTable(VersionedTable):

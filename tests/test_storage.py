@@ -28,13 +28,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         checkpoint_dir(cluster)
 
 
+@pytest.mark.parametrize("name", ["budget.txt", ".notes"])
 @pytest.mark.parametrize("write", [write_table, write_csv])
-def test_only_earlier_outputs_are_overwritten(spark, tmp_path, write):
-    (tmp_path / "budget.txt").write_text("keep me")
-    for path in (tmp_path, tmp_path / "budget.txt"):
+def test_only_earlier_outputs_are_overwritten(spark, tmp_path, write, name):
+    (tmp_path / name).write_text("keep me")
+    for path in (tmp_path, tmp_path / name):
         with pytest.raises(StorageError, match="no job wrote"):
             write(spark.range(1), str(path))
-    assert (tmp_path / "budget.txt").read_text() == "keep me"
+    assert (tmp_path / name).read_text() == "keep me"
 
     write(spark.range(1), str(tmp_path / "table"))
     (tmp_path / "table/_SUCCESS").unlink()
