@@ -35,6 +35,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory, event_dir: Path) -> Iterator
         "spark.eventLog.enabled": "true",
         "spark.eventLog.rolling.enabled": "false",
         "spark.log.level": "ERROR",
+        # On tables this small, most time goes into building plans and compiling the same code again.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         # Far from UTC, so that a result which depends on the time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "4",
