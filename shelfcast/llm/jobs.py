@@ -13,10 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import OptionError
+from shelfcast.llm.decontamination import LeakSearch, find_leaks
 from shelfcast.llm.mixing import Recipe, plan_mix
+from shelfcast.llm.near_duplicates import Similarity, near_duplicate_groups
 from shelfcast.llm.quality import judge_quality
 from shelfcast.llm.secret_scan import PATTERNS, find_secrets
+from shelfcast.llm.sharding import Balance, assign_shards
+from shelfcast.llm.substrings import remove_repeats
 from shelfcast.llm.token_files import read_token_files, write_token_files
+from shelfcast.llm.toxicity import SampleBound, Scorer, fit_toxicity, score_toxicity
+from shelfcast.llm.wrappers import extract_articles
 from shelfcast.sources.storage import scratch_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -82,3 +88,60 @@ def quality_verdicts(spark: SparkSession, data_dir: str, sample_size: int = 2000
     judged = judge_quality(read(spark, data_dir, "documents"), measures=measures, sample_size=sample_size)
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, balance: Balance = Balance()) -> DataFrame:
+    """Put all documents into shards of near equal size, with equal texts together as far as they fit.
+
+    `law` says that the shards are balanced by bytes. `grown_shard` is null, since a document's shard does not
+    follow from its id, and so cannot be told in advance for a larger number of shards.
+    """
+    placed = assign_shards(read(spark, data_dir, "documents"), balance=balance)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str, similarity: Similarity = Similarity()) -> DataFrame:
+    """Group the documents that are copies or near copies of one another, and mark the one to keep."""
+    return near_duplicate_groups(read(spark, data_dir, "documents"), similarity)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """Say for every document whether it holds a benchmark item, and list the matches as JSON."""
+    leaks = find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), search)
+    return leaks.withColumn("matches", F.to_json("matches"))
+
+
+def repeated_passages(
+    spark: SparkSession, data_dir: str, min_words: int = 20, measure_longest: bool = True
+) -> DataFrame:
+    """Remove from every document the passages that the corpus has had before.
+
+    Returns the words before and removed, a digest of the words that stay, and the length of the longest repeat.
+    """
+    cleaned = remove_repeats(read(spark, data_dir, "documents"), min_words, None if measure_longest else min_words)
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest, "longest_repeat")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, with a wrapper induced for each host."""
+    articles = extract_articles(read(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _held_out() -> Column:
+    """A fixed quarter of the documents, whose labels are kept for judging the model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def learn_toxicity(spark: SparkSession, folder: str, bound: SampleBound = SampleBound()) -> Scorer:
+    """Train on the labelled documents of a data folder that are not held out."""
+    return fit_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels").where(~_held_out()), bound)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, bound: SampleBound = SampleBound()) -> DataFrame:
+    """Train the toxicity model and score every document. The labels of those marked `held_out` are not used."""
+    scored = score_toxicity(read(spark, data_dir, "documents"), learn_toxicity(spark, data_dir, bound))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
