@@ -42,7 +42,8 @@ class Corpus:
         if not faulty.count():
             return cls(docs, "doc_id")
         key = _unused_name(docs, "row")
-        content = F.xxhash64(F.struct(*(docs[index] for index in range(len(docs.columns)))).cast("string"))
+        quoted = (f"`{name.replace('`', '``')}`" for name in docs.columns)
+        content = F.xxhash64(F.struct(*quoted).cast("string"))
         return cls(number_rows(docs, [F.asc_nulls_last("doc_id"), content], key).rows, key)
 
     def select(self, *columns: Column | str) -> DataFrame:
