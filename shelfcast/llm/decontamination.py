@@ -5,7 +5,7 @@ blocks of bits finds all item windows within a Hamming radius. Each such candida
 item and verified by exact weighted-shingle similarity.
 
 Everything here is DataFrame code. Documents are never shuffled: the index is broadcast, in as many measured parts
-as its size requires, and only verified matches leave the scan.
+as its size requires, and only candidate passages leave the scan.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from shelfcast.errors import OptionError
 from shelfcast.llm.corpus import Corpus, whole_text
 from shelfcast.llm.grouping import with_group_totals, with_running_total
-from shelfcast.llm.simhash import MAX_WIDTH, HammingIndex, simhash
+from shelfcast.llm.simhash import MAX_WIDTH, HammingIndex, simhash, window_simhash
 from shelfcast.llm.staging import Scratch, measured, stage
 
-# Window sizes in words. An item takes the largest that fits inside it wherever the stride happens to fall.
-_WIDTHS = (1, 3, 5, 7, 11, 15, 21, 27, 35, 43, 53, MAX_WIDTH)
+# Window sizes in words.
+_WIDTHS = (1, 3, 5, 7, 11, 17, 27, 41, MAX_WIDTH)
+_LEAST_SPARE_WIDTH = 11
 _MAX_STRIDE = 4
-_MATCH = "row long, item_id string, start int, similarity double"
+_SHORT_WORD_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -39,8 +40,8 @@ class LeakSearch:
 
     threshold: float = 0.5
     shingle_words: int = 3
-    radius: int = 9
-    blocks: int = 5
+    radius: int = 7
+    blocks: int = 4
     max_index_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
@@ -54,7 +55,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     `matches` has the `item_id` of each item found, with the `start` (in words) and `similarity` of its best
     passage; the first wins a tie. Words are runs of letters and digits, compared in lower case.
 
-    A null or empty text is clean, and a very long one is searched to its end. An item without words matches
+    A null or empty text is clean, and a very long one is searched to its end. An item of under two words matches
     nothing, and items that share an `item_id`, null included, count as one. Documents with a repeated or null
     `doc_id` each get their own result. An empty benchmark leaves all clean, and an empty corpus gives no rows.
     """
@@ -76,22 +77,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def _leaks(corpus: Corpus, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    spark, index, size = corpus.docs.sparkSession, HammingIndex(search.radius, search.blocks), F.size("words")
+    spark, index, size = corpus.docs.sparkSession, HammingIndex(search.radius, search.blocks), F.size("hashes")
     texts = _with_words(corpus.select("text"))
     with Scratch(spark, "decontamination") as scratch:
-        items = _with_words(benchmark.select("item_id", "text").distinct()).where(size > 0)
+        items = _with_words(benchmark.select("item_id", "text").distinct())
+        # The hash of an item's last word may depend on what follows it in a document.
+        items = items.withColumn("hashes", F.slice("hashes", 1, size - 1))
         items = scratch.stage(items.withColumn("item", F.monotonically_increasing_id()))
         stride = min(max((items.agg(F.min(size)).first()[0] or 0) // 3, 1), _MAX_STRIDE)
-        items = items.withColumn("width", F.array_max(F.filter(F.lit(list(_WIDTHS)), lambda width: width <= size - stride + 1)))
         items = with_running_total(items, F.lit(0), ["item"], size, "words_before", scratch)
         part = F.floor(F.col("words_before") * index.keys_per_entry / search.max_index_rows)
         items = scratch.stage(items.withColumn("part", part))
         profiles = scratch.stage(_weighted_shingles(items, search.shingle_words))
 
         found = [spark.createDataFrame([], "row long, item long, start int, similarity double")]
-        for number, widths in items.groupBy("part").agg(F.sort_array(F.collect_set("width"))).collect():
+        sized = items.withColumn("width", F.explode(_widths_for(size, stride)))
+        for number, widths in sized.groupBy("part").agg(F.sort_array(F.collect_set("width"))).collect():
             own = F.col("part") == number
-            entries = scratch.stage(_index_entries(items.where(own), widths, index))
+            entries = scratch.stage(_index_entries(sized.where(own), widths, index))
             candidates = _candidates(texts, entries, widths, stride, index)
             found.append(scratch.stage(_verified(candidates, profiles.where(own).drop("part"), search)))
 
@@ -102,11 +105,25 @@ def _leaks(corpus: Corpus, benchmark: DataFrame, search: LeakSearch) -> DataFram
         return stage(by_item.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches")), "leaks")
 
 
+def _widths_for(size: Column, stride: int) -> Column:
+    """The largest window that fits inside an item wherever the stride falls, and a spare that fits beside an edit."""
+    fitting = F.filter(F.lit(list(reversed(_WIDTHS))), lambda width: width <= size - stride + 1)
+    return F.filter(fitting, lambda width, place: (place == 0) | ((place == 1) & (width >= _LEAST_SPARE_WIDTH)))
+
+
 def _with_words(texts: DataFrame) -> DataFrame:
-    """Replace `text` by `words` and their `hashes`. Exploding a list of one keeps later steps from redoing the split."""
+    """Replace `text` by `words`, and their `hashes`, which SimHash takes as features.
+
+    A short word is hashed with the next one. Alone, the frequent ones would make unrelated windows look alike.
+    """
+
+    def feature(word: Column, place: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get("words", place + 1)))
+
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    split = texts.withColumn("words", F.explode(F.array(words))).drop("text")
-    return split.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    # Exploding a list of one keeps the optimiser from repeating the split in later steps.
+    split = texts.withColumn("words", F.explode(F.array(words))).drop("text").where(F.size("words") > 1)
+    return split.withColumn("hashes", F.transform("words", feature))
 
 
 def _shingles(words: Column, shingle_words: int) -> Column:
@@ -128,39 +145,30 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     return counted.groupBy("item", "part", "size").agg(F.map_from_entries(entries).alias("weights"))
 
 
-def _fingerprints(windows: DataFrame, kept: Sequence[str], widths: Sequence[int], index: HammingIndex) -> DataFrame:
-    """For rows with `hashes` and a position `at`: a row per window width and block, with `fingerprint` and `key`."""
-    columns = {}
-    for width in widths:
-        columns[f"fingerprint_{width}"] = simhash("hashes", "at", width)
-    prints = windows.select(*kept, *(column.alias(name) for name, column in columns.items()))
-    rows = [
-        value
-        for width in widths
-        for key in index.probe_keys(F.col(f"fingerprint_{width}"))
-        for value in (F.col(f"fingerprint_{width}"), key * len(widths) + widths.index(width))
-    ]
-    return prints.select(*kept, F.stack(F.lit(len(rows) // 2), *rows).alias("fingerprint", "key"))
-
-
 def _index_entries(items: DataFrame, widths: Sequence[int], index: HammingIndex) -> DataFrame:
-    """Every window of each item's own width, under all its keys."""
-    windows = items.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"))))
-    lane = F.array_position(F.lit(list(widths)), F.col("width")).cast("int") - 1
-    prints = F.array(*(simhash("hashes", "at", width) for width in widths))
-    windows = windows.select("item", F.col("at").alias("offset"), lane.alias("lane"), prints[lane].alias("stored"))
-    keyed = windows.withColumn("key", F.explode(index.stored_keys(F.col("stored"))))
-    return keyed.select("item", "offset", "stored", (F.col("key") * len(widths) + F.col("lane")).alias("key"))
+    """Every window of each item's own widths, under all its keys. Each width has its own `lane` of keys."""
+    offset, width = F.col("offset"), F.col("width")
+    windows = items.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("hashes") - width)))
+    lane = (F.array_position(F.lit(list(widths)), width) - 1).alias("lane")
+    prints = windows.select("item", offset, lane, simhash(F.slice("hashes", offset + 1, width)).alias("stored"))
+    keyed = prints.withColumn("key", F.explode(index.stored_keys(F.col("stored"))))
+    return keyed.select("item", offset, "stored", (F.col("key") * len(widths) + F.col("lane")).alias("filed_under"))
 
 
 def _candidates(
     texts: DataFrame, entries: DataFrame, widths: Sequence[int], stride: int, index: HammingIndex
 ) -> DataFrame:
     """Where an item would `start` in a document, for each pair of windows within the radius."""
-    windows = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(stride))))
-    probes = _fingerprints(windows, ["row", "words", "at"], widths, index)
-    near = probes.join(F.broadcast(entries), "key").where(index.within_radius(F.col("fingerprint"), F.col("stored")))
-    return near.select("row", "words", "item", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"))
+    probe, stored, key = F.col("probe"), F.col("stored"), F.col("key")
+    places = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(stride))))
+    names = [f"print_{width}" for width in widths]
+    prints = places.withColumns({name: window_simhash("hashes", "at", width) for name, width in zip(names, widths)})
+    windows = prints.select("row", "words", "at", F.posexplode(F.array(*names)).alias("lane", "probe"))
+    probes = windows.withColumn("key", F.explode(F.array(*index.probe_keys(probe))))
+    same_key = key * len(widths) + F.col("lane") == F.col("filed_under")
+    meeting = [same_key, index.within_radius(probe, stored), index.first_meeting(probe, stored) == key]
+    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
+    return probes.join(F.broadcast(entries), meeting).select("row", "words", "item", start.alias("start"))
 
 
 def _verified(candidates: DataFrame, profiles: DataFrame, search: LeakSearch) -> DataFrame:
@@ -170,8 +178,9 @@ def _verified(candidates: DataFrame, profiles: DataFrame, search: LeakSearch) ->
         return F.aggregate(F.map_values(weights), F.lit(0.0), lambda so_far, weight: so_far + weight)
 
     passage = F.slice("words", F.col("start") + 1, F.col("size"))
-    aligned = candidates.join(F.broadcast(profiles), "item")
-    aligned = aligned.select("row", "item", "start", "weights", F.explode(F.array(passage)).alias("passage"))
+    sized = candidates.join(F.broadcast(profiles.select("item", "size")), "item")
+    passages = sized.select("row", "item", "start", passage.alias("passage")).distinct()
+    aligned = passages.join(F.broadcast(profiles), "item")
     aligned = aligned.withColumn("shingles", _shingles(F.col("passage"), search.shingle_words))
     aligned = aligned.withColumn("common", F.map_filter("weights", lambda key, _: F.array_contains("shingles", key)))
     similarity = total(F.col("common")) / (total(F.col("weights")) + F.size("shingles") - F.size("common"))

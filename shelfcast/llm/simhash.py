@@ -18,8 +18,18 @@ _EACH_BYTE = 0x0101010101010101
 _NIBBLE_LIMIT = 7
 
 
-def simhash(hashes: str, start: str, width: int) -> Column:
-    """The bitwise majority of `width` values of the array column `hashes`, from the 0-based column `start` on.
+def simhash(hashes: Column) -> Column:
+    """The bitwise majority of an array of longs."""
+
+    def with_bit(so_far: Column, bit: Column) -> Column:
+        ones = F.size(F.filter(hashes, lambda value: F.getbit(value, bit) == 1))
+        return F.shiftleft(so_far, 1).bitwiseOR((2 * ones > F.size(hashes)).cast("long"))
+
+    return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), with_bit)
+
+
+def window_simhash(hashes: str, start: str, width: int) -> Column:
+    """`simhash` of an odd `width` of values of the array column `hashes`, from the 0-based column `start` on.
 
     Positions past the end count as 0. The 64 counters are packed into a few longs, first four bits and then eight
     bits wide, so that the whole window is a short stretch of compiled arithmetic and not a loop over bits.
@@ -35,7 +45,9 @@ def simhash(hashes: str, start: str, width: int) -> Column:
         counts = " + ".join(f"(shiftright({group}, {bit // 4 * 4}) & {15 * _EACH_BYTE}L)" for group in groups)
         return f"shiftleft(shiftright({counts} + {carry_on_majority}L, 6) & {_EACH_BYTE}L, {bit})"
 
-    return F.expr(" | ".join(map(majority, range(8))))
+    # Spark gives a repeated expression a method of its own. Several in one method are too long for the JVM to compile.
+    fingerprint = F.expr(" | ".join(map(majority, range(8))))
+    return fingerprint.bitwiseAND(fingerprint)
 
 
 @dataclass(frozen=True)
@@ -46,8 +58,8 @@ class HammingIndex:
     them, so the stored one is filed under every value that close to each of its blocks.
     """
 
-    radius: int = 9
-    blocks: int = 5
+    radius: int
+    blocks: int
 
     def __post_init__(self) -> None:
         if not 2 <= self.blocks <= 16 or not 0 <= self.radius < 3 * self.blocks:
@@ -64,12 +76,14 @@ class HammingIndex:
     def keys_per_entry(self) -> int:
         return sum(len(self._flips(block)) for block in range(self.blocks))
 
+    def _value(self, fingerprint: Column, block: int) -> Column:
+        bits = self._bits(block)
+        return F.shiftright(fingerprint, bits.start).bitwiseAND((1 << len(bits)) - 1)
+
     def probe_keys(self, fingerprint: Column) -> list[Column]:
         """The value of each block, marked with its number."""
-        return [
-            F.shiftright(fingerprint, bits.start).bitwiseAND((1 << len(bits)) - 1).bitwiseOR(block << 64 // self.blocks + 1)
-            for block, bits in enumerate(map(self._bits, range(self.blocks)))
-        ]
+        mark = 2 << 64 // self.blocks
+        return [self._value(fingerprint, block) + block * mark for block in range(self.blocks)]
 
     def stored_keys(self, fingerprint: Column) -> Column:
         def near(block: int, key: Column) -> Column:
@@ -79,3 +93,9 @@ class HammingIndex:
 
     def within_radius(self, first: Column, second: Column) -> Column:
         return F.bit_count(first.bitwiseXOR(second)) <= self.radius
+
+    def first_meeting(self, probe: Column, stored: Column) -> Column:
+        """The first of the probe's keys that finds `stored`, by which a pair can be reported just once."""
+        flipped = (F.bit_count(self._value(probe.bitwiseXOR(stored), block)) for block in range(self.blocks))
+        meets = (count <= self.radius // self.blocks for count in flipped)
+        return F.coalesce(*map(F.when, meets, self.probe_keys(probe)))
