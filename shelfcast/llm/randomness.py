@@ -1,12 +1,14 @@
 """Tests of whether a token could be uniformly random characters of its encoding, as DataFrame code.
 
-Keys are random; identifiers, paths and counters are not. Each test gives the chance that a random token would
-look at least as patterned, and Fisher's method combines them into one p-value.
+Keys are random; identifiers, paths and counters are not. The battery has chi-squared tests over characters and over
+their classes, runs tests about the middle of the alphabet and up and down, and the serial correlation. Each gives
+the chance that a random token would look at least as patterned, and Fisher's method combines them.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import factorial
 from operator import add
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -79,6 +81,7 @@ def with_randomness(tokens: DataFrame) -> DataFrame:
     scores = {
         "z_uniform": _uniformity_score(token, alphabet),
         "z_runs": _sum(F.transform(products, lambda product: F.signum(product))) / F.sqrt(pairs),
+        "z_trend": _sum(F.col("steps")) / F.sqrt(pairs * (1 - 1 / k) - (pairs - 1) * 2 / 3 * (1 - 1 / k**2)),
         "z_serial": _sum(products) / ((k * k - 1) / 12) / F.sqrt(pairs),
     }
     tail = _two_sided(F.col("z_uniform")) / 2
@@ -86,18 +89,21 @@ def with_randomness(tokens: DataFrame) -> DataFrame:
         "p_uniform": F.when(F.col("z_uniform") > 0, tail).otherwise(1 - tail),
         "p_classes": F.when(alphabet.isNotNull(), F.exp(-_class_chi_squared(token, alphabet) / 2)),
         "p_runs": _two_sided(F.col("z_runs")),
+        "p_trend": _two_sided(F.col("z_trend")),
         "p_serial": _two_sided(F.col("z_serial")),
     }
-    x = F.col("surprise")
+    neighbours, x = (F.slice(values, 1, pairs), F.slice(values, 2, pairs)), F.col("surprise")
+    combined = F.exp(-x) * reduce(add, (x**power / factorial(power) for power in range(len(tests))))
     return (
         tokens.withColumn("encoding", infer_encoding(token))
         .withColumn("values", centred)
-        .withColumn("products", F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), lambda a, b: a * b))
+        .withColumn("products", F.zip_with(*neighbours, lambda before, after: before * after))
+        .withColumn("steps", F.zip_with(*neighbours, lambda before, after: F.signum(after - before)))
         .withColumns(scores)
         .withColumns(tests)
         .withColumn("surprise", -reduce(add, (F.log(F.col(name) + _LEAST_P) for name in tests)))
-        .withColumns({"p_value": F.exp(-x) * (1 + x + x**2 / 2 + x**3 / 6), "encoding": F.col("encoding.name")})
-        .drop("values", "products", "surprise", *scores)
+        .withColumns({"p_value": combined, "encoding": F.col("encoding.name")})
+        .drop("values", "products", "steps", "surprise", *scores)
     )
 
 
