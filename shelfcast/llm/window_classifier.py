@@ -25,8 +25,9 @@ WINDOW_STRIDE = 96
 _GRAM_BYTES = (4, 5, 6, 7)
 _FEATURE_BITS = 22
 _EMBEDDING_ROWS, _EMBEDDING_SIZE = 1 << 16, 4
-_RATIO_INPUTS = 3
-_PRIOR_COUNT = 2.0
+_RATIO_INPUTS = 2
+_WHOLE_WORD_INPUTS = [*range(_EMBEDDING_SIZE), 2 * _EMBEDDING_SIZE]
+_PRIOR_COUNT = 6.0
 _SCORING_BYTES = 256 << 10
 _SEPARATORS = (string.punctuation + string.whitespace).encode()
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
@@ -34,11 +35,14 @@ _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
 @dataclass(frozen=True)
 class Training:
+    """Each step treats `unseen_share` of the words as never seen, so that the network learns to read characters."""
+
     hidden: int = 8
     steps: int = 300
     batch_texts: int = 24
-    rate: float = 0.02
-    embedding_rate: float = 0.3
+    rate: float = 0.04
+    embedding_rate: float = 0.1
+    unseen_share: float = 0.3
     seed: int = 0
 
 
@@ -59,7 +63,8 @@ class _Batch:
         at = ranges(words.starts[example] - 1, self.lengths)
         room = np.repeat(words.ends[example] + 1, self.lengths) - at
         characters = eight_byte_view(words.data)[at] & LOW_BYTES[np.minimum(room, 8)]
-        self.grams = _feature(characters & LOW_BYTES[list(_GRAM_BYTES), None])
+        sizes = np.array(_GRAM_BYTES, np.uint64)[:, None]
+        self.grams = _feature((characters & LOW_BYTES[sizes]) << np.uint64(8) | sizes)
 
         windows = -(-np.maximum(words.counts - WINDOW_WORDS, 0) // WINDOW_STRIDE) + 1
         self.window_firsts = np.cumsum(windows) - windows
@@ -78,10 +83,10 @@ class _Batch:
         return np.concatenate([self.words, self.grams.ravel()]), np.hstack([holders, per_gram]).astype(np.int32)
 
     def ratio_inputs(self, of_words: np.ndarray, of_grams: np.ndarray) -> np.ndarray:
-        """Per word: its own ratio, and the highest and the mean of those of its n-grams."""
+        """Per word: its own ratio, and the highest among its n-grams. Squaring makes a rare strong one stand out."""
         highest = np.maximum.reduceat(of_grams.max(axis=0), self.gram_firsts)
-        mean = np.add.reduceat(of_grams.mean(axis=0), self.gram_firsts) / self.lengths
-        return np.column_stack([of_words, highest, mean]).astype(np.float32)
+        ratios = np.column_stack([of_words, highest]).astype(np.float32)
+        return ratios * np.abs(ratios)
 
 
 def _feature(values: np.ndarray) -> np.ndarray:
@@ -118,9 +123,12 @@ class WindowClassifier:
         groups = np.array_split(windows, -(-windows.shape[1] // 1024), axis=1)
         return np.concatenate([Pass(self.network, _sequences(vectors, group)).logits for group in groups])
 
-    def _learn(self, batch: _Batch, ratio_inputs: np.ndarray, labels: np.ndarray, embedding_rate: float) -> Weights:
+    def _learn(
+        self, batch: _Batch, ratio_inputs: np.ndarray, labels: np.ndarray, unseen: np.ndarray, embedding_rate: float
+    ) -> Weights:
         """Move the embeddings against the loss of each text's worst window, and return the network's gradients."""
-        vectors = self._vectors(batch, ratio_inputs)
+        vectors, blanked = self._vectors(batch, ratio_inputs), np.ix_(unseen, _WHOLE_WORD_INPUTS)
+        vectors[blanked] = 0
         per_text = np.split(self._logits(vectors, batch.windows), batch.window_firsts[1:])
         worst = batch.windows[:, batch.window_firsts + [logits.argmax() for logits in per_text]]
         run = Pass(self.network, _sequences(vectors, worst), remember=True)
@@ -128,6 +136,7 @@ class WindowClassifier:
 
         change = np.zeros_like(vectors)
         np.add.at(change, worst, -embedding_rate * by_inputs.mT)
+        change[blanked] = 0
         used = np.setdiff1d(worst, [len(batch.words)])
         whole, spelling, _ = np.split(change[used], [_EMBEDDING_SIZE, 2 * _EMBEDDING_SIZE], axis=1)
         lengths = batch.lengths[used]
@@ -173,5 +182,7 @@ def train(texts: pa.Array, labels: Sequence[int], training: Training = Training(
         tally(features, -holders)
         ratio_inputs = batch.ratio_inputs(ratios(batch.words), ratios(batch.grams))
         tally(features, holders)
-        optimiser.step(model._learn(batch, ratio_inputs, labels[own], pace * training.embedding_rate), pace * training.rate)
+        unseen = np.flatnonzero(random.random(len(batch.words)) < training.unseen_share)
+        gradients = model._learn(batch, ratio_inputs, labels[own], unseen, pace * training.embedding_rate)
+        optimiser.step(gradients, pace * training.rate)
     return model
