@@ -42,7 +42,7 @@ class LeakSearch:
     shingle_words: int = 3
     radius: int = 7
     blocks: int = 4
-    max_index_rows: int = 2_000_000
+    max_index_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.max_index_rows) < 1:
@@ -85,8 +85,9 @@ def _leaks(corpus: Corpus, benchmark: DataFrame, search: LeakSearch) -> DataFram
         items = items.withColumn("hashes", F.slice("hashes", 1, size - 1))
         items = scratch.stage(items.withColumn("item", F.monotonically_increasing_id()))
         stride = min(max((items.agg(F.min(size)).first()[0] or 0) // 3, 1), _MAX_STRIDE)
-        items = with_running_total(items, F.lit(0), ["item"], size, "words_before", scratch)
-        part = F.floor(F.col("words_before") * index.keys_per_entry / search.max_index_rows)
+        windows = F.aggregate(_widths_for(size, stride), F.lit(0), lambda count, width: count + size - width + 1)
+        items = with_running_total(items, F.lit(0), ["item"], windows, "windows_before", scratch)
+        part = F.floor(F.col("windows_before") * index.keys_per_entry / search.max_index_rows)
         items = scratch.stage(items.withColumn("part", part))
         profiles = scratch.stage(_weighted_shingles(items, search.shingle_words))
 
