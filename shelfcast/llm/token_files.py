@@ -36,7 +36,7 @@ from shelfcast.sources.tasks import reach_folder, spread
 _MAGIC = b"SCPFOR01"
 _HEADER_BYTES = len(_MAGIC) + 8
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("end", "<i8")])
-_BATCH_BYTES = 64 << 10
+_BATCH_BYTES = 256 << 10
 
 
 class TokenFile:
@@ -99,8 +99,9 @@ def _file_loads(
     end = np.uint32(end_id).tobytes()
     doc_ids, ends, tokens = [], [], bytearray()
     for batch in small_batches(batches, _BATCH_BYTES):
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.local().encode(utf8(batch["text"]))):
-            tokens += ids + end
+        ids, counts = encoder.local().encode(utf8(batch["text"]))
+        for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, np.cumsum(counts))):
+            tokens += own.tobytes() + end
             doc_ids.append(doc_id)
             ends.append(len(tokens) // len(end))
             if ends[-1] >= limit:

@@ -3,86 +3,177 @@
 from __future__ import annotations
 
 import json
-from array import array
-from collections.abc import Sequence
-from itertools import chain, filterfalse, islice
+import os
+import string
+from collections.abc import Callable, Sequence
+from itertools import batched, chain, compress
 
+import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# The split pattern of word-level BPE vocabularies. None of its matches holds white space.
+from shelfcast.llm.words import GOLDEN, LOW_BYTES, eight_byte_view, mix, ranges
+
+# The steps of lower-cased, word-level BPE vocabularies. No match of their split pattern holds white space, or a
+# letter followed by punctuation.
 _WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_SPACE_DROPPING_SPLITS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "BertPreTokenizer"},
-    {"type": "Split", "pattern": {"Regex": _WORD_PIECES}, "behavior": "Removed", "invert": True},
-)
-_STEPS_WITHIN_WORDS = (
-    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents", "BertNormalizer")),
+_WORD_END = "</w>"
+_WORD_LEVEL_STEPS = (
+    {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PIECES}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False},
 )
 
-_MEMO_BYTES = 160 << 20
-_MEMO_ENTRY_BYTES = 120
+_OTHER, _SPACE, _LETTER, _PUNCTUATION = range(4)
+_MEMBERS = {_SPACE: string.whitespace, _LETTER: string.ascii_letters, _PUNCTUATION: string.punctuation}
+_BYTE_KINDS = bytes(next((kind for kind in _MEMBERS if chr(code) in _MEMBERS[kind]), _OTHER) for code in range(256))
+# No combining mark begins with a smaller byte in UTF-8.
+_FIRST_COMBINING_LEAD = 0xCC
+
+_KEY_BYTES = 23
 
+# The ids of some texts, one text after the other, and how many each has.
+Encoded = tuple[np.ndarray, np.ndarray]
 
-def encodes_words_alone(definition: dict) -> bool:
-    """Whether the ids of any text are known to be the ids of its words, one word after the other."""
 
+def is_word_level(definition: dict) -> bool:
     def steps(part: str, members: str) -> list[dict]:
         return definition[part].get(members, [definition[part]]) if definition.get(part) else []
 
-    def among(step: dict, known: Sequence[dict]) -> bool:
-        return any(all(step.get(key) == value for key, value in wanted.items()) for wanted in known)
-
-    split, *later = steps("pre_tokenizer", "pretokenizers") or [{}]
+    own = [*steps("normalizer", "normalizers"), *steps("pre_tokenizer", "pretokenizers")]
     return (
-        among(split, _SPACE_DROPPING_SPLITS)
-        and all(among(step, _STEPS_WITHIN_WORDS) for step in [*steps("normalizer", "normalizers"), *later])
-        and all(token["content"].split() == [token["content"]] for token in definition.get("added_tokens", []))
+        len(own) == len(_WORD_LEVEL_STEPS)
+        and all(step | wanted == step for step, wanted in zip(own, _WORD_LEVEL_STEPS))
+        and not any(token["normalized"] for token in definition.get("added_tokens", []))
+        and definition["model"].get("end_of_word_suffix") == _WORD_END
         and not definition["model"].get("dropout")
     )
 
 
+class _PieceMemo:
+    """The ids of pieces of text, in a hash table of fixed size that is emptied when it fills up.
+
+    A key is the bytes of the piece and their number, so there are no false hits. Longer pieces are always encoded anew.
+    """
+
+    def __init__(self, tokenize: Callable[[Sequence[bytes]], Encoded], slots: int):
+        self._tokenize, self._slots = tokenize, slots
+        self._clear()
+
+    def _clear(self) -> None:
+        self._keys, self._spans = np.zeros((self._slots, 3), np.uint64), np.full((self._slots, 2), -1, np.int32)
+        self._ids, self._entries = bytearray(), 0
+
+    def encode(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> Encoded:
+        """The ids of each `data[start:end]`. At most a quarter of `slots` may be asked for at once."""
+        if self._entries > 0.7 * self._slots or len(self._ids) > 32 * self._slots:
+            self._clear()
+        slots = self._find_or_claim(self._keys_of(data, starts, ends - starts))
+        spans = self._spans.take(slots, axis=0)
+        unknown = np.flatnonzero(spans[:, 0] < 0)
+        new_slots, examples = np.unique(slots[unknown], return_index=True)
+        pieces = zip(starts[unknown[examples]].tolist(), ends[unknown[examples]].tolist())
+        ids, counts = self._tokenize([data[start:end] for start, end in pieces])
+        self._spans[new_slots] = np.column_stack([len(self._ids) // ids.itemsize + np.cumsum(counts) - counts, counts])
+        self._ids += ids.tobytes()
+        self._entries += len(new_slots)
+        spans[unknown] = self._spans[slots[unknown]]
+        return np.frombuffer(self._ids, np.uint32).take(ranges(*spans.T)), spans[:, 1]
+
+    def _keys_of(self, data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        chunks, keys = eight_byte_view(data), np.zeros((len(starts), 3), np.uint64)
+        for part in range(3):
+            own = np.flatnonzero(lengths > 8 * part) if part else slice(None)
+            keys[own, part] = chunks[starts[own] + 8 * part] & LOW_BYTES[np.minimum(lengths[own] - 8 * part, 8)]
+        too_long = np.flatnonzero(lengths > _KEY_BYTES)
+        keys[too_long] = 0
+        keys[too_long, 0] = self._entries + np.arange(len(too_long))
+        keys[:, 2] |= np.minimum(lengths, _KEY_BYTES + 1).view(np.uint64) << np.uint64(56)
+        return keys
+
+    def _find_or_claim(self, keys: np.ndarray) -> np.ndarray:
+        """The slot of each key, by linear probing for all keys at once."""
+        slots = mix((keys[:, 0] * GOLDEN + keys[:, 1]) * GOLDEN + keys[:, 2]).view(np.int64) % self._slots
+        pending, at = np.arange(len(keys)), slots
+        while len(pending):
+            stored = self._keys.take(at, axis=0)
+            free = np.flatnonzero(stored[:, 2] == 0)
+            claimed, winners = np.unique(at[free], return_index=True)
+            self._keys[claimed] = keys[free[winners]]
+            stored[free] = self._keys[at[free]]
+            stored ^= keys
+            moving = np.flatnonzero((stored[:, 0] | stored[:, 1] | stored[:, 2]) != 0)
+            pending, keys, at = pending[moving], keys.take(moving, axis=0), (at[moving] + 1) % self._slots
+            slots[pending] = at
+        return slots
+
+
 class TextEncoder:
-    """Encodes whole texts without special tokens.
+    """Encodes whole UTF-8 texts, adding no special tokens.
 
-    Where the tokenizer never looks across white space, each word is encoded once and then remembered, within a
-    fixed amount of memory. That gives the same ids several times faster.
+    A word-level tokenizer gives a word the same ids wherever it stands, so with one of those each distinct word is
+    encoded once and remembered. That gives the same ids several times faster.
     """
 
-    def __init__(self, definition: str, memo_bytes: int = _MEMO_BYTES):
+    def __init__(self, definition: str, memo_slots: int = 1 << 21):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = encodes_words_alone(json.loads(definition))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes, self._used_bytes = memo_bytes, 0
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, as the bytes of an array of unsigned 32-bit integers."""
-        if not self._by_word:
+        self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._memo = _PieceMemo(self._tokenize_pieces, memo_slots) if is_word_level(json.loads(definition)) else None
+        self._pieces_at_once = memo_slots // 4
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
+
+    def encode(self, texts: Sequence[bytes]) -> Encoded:
+        if self._memo is None:
+            return self._tokenize(texts)
+        original = b" ".join([b"", *texts, b" " * 8])
+        data = _lower_plain_capitals(original)
+        starts, ends = _pieces(data)
+        if not len(starts) or any(token in data or token in original for token in self._added):
             return self._tokenize(texts)
-        if self._used_bytes > self._memo_bytes:
-            # The words that were met first are mostly the frequent ones.
-            kept = dict(islice(self._memo.items(), len(self._memo) // 2))
-            self._memo, self._used_bytes = {}, 0
-            self._remember(list(kept), list(kept.values()))
-        words = [text.split() for text in texts]
-        unknown = list(set(filterfalse(self._memo.__contains__, chain.from_iterable(words))))
-        self._remember(unknown, self._tokenize(unknown))
-        return [b"".join(map(self._memo.__getitem__, own)) for own in words]
-
-    def _remember(self, words: list[bytes], ids: list[bytes]) -> None:
-        self._memo.update(zip(words, ids))
-        self._used_bytes += sum(map(len, chain(words, ids))) + _MEMO_ENTRY_BYTES * len(words)
-
-    def _tokenize(self, texts: Sequence[bytes]) -> list[bytes]:
+        parts = (slice(first, first + self._pieces_at_once) for first in range(0, len(starts), self._pieces_at_once))
+        ids, counts = map(np.concatenate, zip(*(self._memo.encode(data, starts[part], ends[part]) for part in parts)))
+        bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+        return ids, np.diff(np.append(0, np.cumsum(counts))[bounds])
+
+    def _tokenize_pieces(self, pieces: Sequence[bytes]) -> Encoded:
+        """Plain words are encoded many to a text, which is cheaper, and told apart again by their word-end tokens."""
+        plain = np.array([piece.decode(errors="replace").isalpha() for piece in pieces], bool)
+        word_ids, _ = self._tokenize([b" ".join(words) for words in batched(compress(pieces, plain), 32)])
+        word_ends = np.flatnonzero(self._ends_word[word_ids])
+        if len(word_ends) != plain.sum():
+            return self._tokenize(pieces)
+        counts = np.empty(len(pieces), np.int64)
+        counts[plain] = np.diff(word_ends, prepend=-1)
+        other_ids, counts[~plain] = self._tokenize(list(compress(pieces, ~plain)))
+        ids, in_word = np.empty(counts.sum(), np.uint32), np.repeat(plain, counts)
+        ids[in_word], ids[~in_word] = word_ids, other_ids
+        return ids, counts
+
+    def _tokenize(self, texts: Sequence[bytes]) -> Encoded:
         decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+
+def _lower_plain_capitals(data: bytes) -> bytes:
+    """Lower-case A-Z unless a combining mark may follow, with which a capital can compose differently."""
+    codes = np.frombuffer(data, np.uint8).copy()
+    plain = (codes[:-1] >= ord("A")) & (codes[:-1] <= ord("Z")) & (codes[1:] < _FIRST_COMBINING_LEAD)
+    codes[:-1] += plain.view(np.uint8) * (ord("a") - ord("A"))
+    return codes.tobytes()
+
+
+def _pieces(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of words, which are also cut wherever punctuation follows an ASCII letter."""
+    kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
+    space, cut = kinds == _SPACE, (kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)
+    return np.flatnonzero(cut | (space[:-1] > space[1:])) + 1, np.flatnonzero(cut | (space[:-1] < space[1:])) + 1
 
 
 class SharedEncoder:
@@ -94,5 +185,7 @@ class SharedEncoder:
     def local(self) -> TextEncoder:
         slot = self._slot.value
         if "encoder" not in slot:
+            # A task has one core, and the library would start a thread for each of the machine's.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             slot["encoder"] = TextEncoder(slot["definition"])
         return slot["encoder"]
