@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ RECORD_OVERHEAD_BYTES = 8
 
 # Moves of about equal worth between two shards are granted in this many lots.
 _LOTS = 32
+_LOT_KEY = ["rank", "shard", "target"]
 _LINKED, _LARGE, _SMALL = range(3)
 
 
@@ -32,8 +34,8 @@ _LINKED, _LARGE, _SMALL = range(3)
 class Balance:
     """No move takes a shard further than the share `slack` from the mean size.
 
-    Propagation ends after `max_rounds`, or when two rounds in a row together mend less than the share
-    `least_progress` of all links.
+    Propagation ends after `max_rounds`, or when no more than the share `least_progress` of all links is still cut
+    or has been mended in either of the last two rounds.
     """
 
     shards: int = 24
@@ -88,9 +90,9 @@ def assign_shards(docs: DataFrame, links: DataFrame | None = None, balance: Bala
 
         mean = sum(volumes.values()) / balance.shards
         quota = (mean * (1 - balance.slack) - volumes[_LARGE] - volumes[_SMALL], mean * (1 + balance.slack))
-        placed = _propagate(fill(_LINKED, [0] * balance.shards), edges, quota, balance, scratch)
-        for own_tier in (_LARGE, _SMALL):
-            placed = placed.unionByName(fill(own_tier, _loads(placed, balance.shards)))
+        placed, loads = _propagate(fill(_LINKED, [0] * balance.shards), edges, quota, balance, scratch)
+        placed = placed.unionByName(fill(_LARGE, loads))
+        placed = placed.unionByName(fill(_SMALL, _loads(placed, balance.shards)))
 
         placed = placed.select("row", "doc_id", "size", "text_crc32", "shard")
         return stage(with_running_total(placed, F.col("shard"), ["row"], F.lit(1), "slot", scratch).drop("row"), "shards")
@@ -124,54 +126,51 @@ def _level_fill(loads: Sequence[int], volume: int) -> Column:
 
 def _propagate(
     placed: DataFrame, edges: DataFrame, quota: tuple[float, float], balance: Balance, scratch: Scratch
-) -> DataFrame:
-    """Only the totals per lot are collected: shards² × 32 for each of about 20 classes of worth, at most."""
-    loads, links, gains = _loads(placed, balance.shards), edges.count() // 2, []
+) -> tuple[DataFrame, list[int]]:
+    """The linked documents in their final shards, and the shards' loads. A round is one join and one stored table.
+
+    Only the totals per lot are collected: at most shards² × 32 for each of about 20 classes of worth.
+    """
+    columns, loads, links, gains = placed.columns, _loads(placed, balance.shards), edges.count() // 2, []
     for number in range(balance.max_rounds):
         wishes = scratch.stage(_wishes(placed, edges, number))
-        if wishes.isEmpty():
+        if (wishes.agg(F.sum("cut_links")).first()[0] or 0) / 2 <= balance.least_progress * links:
             break
-        moves = scratch.stage(_unopposed(wishes, edges))
-        lots = moves.groupBy("rank", "shard", "target").sum("size", "gain").collect()
+        lots = wishes.where(F.col("gain") > 0).groupBy("rank", "shard", "target").sum("size", "gain").collect()
         granted, loads = grant([Lot(*lot) for lot in lots], loads, *quota)
-        if granted:
-            allowed = placed.sparkSession.createDataFrame([lot[:3] for lot in granted], "rank long, shard int, target int")
-            moves = moves.join(F.broadcast(allowed), ["rank", "shard", "target"]).select("row", "target")
-            moved = placed.join(moves, "row", "left").withColumn("shard", F.coalesce("target", "shard"))
-            placed = scratch.stage(moved.drop("target"))
+        decisions = pa.table({name: pa.array([getattr(lot, name) for lot in granted], pa.int64()) for name in _LOT_KEY})
+        allowed = placed.sparkSession.createDataFrame(decisions).withColumn("moved_to", F.col("target").cast("int"))
+        moved = wishes.join(F.broadcast(allowed), _LOT_KEY, "left")
+        placed = moved.withColumn("shard", F.coalesce("moved_to", "shard")).select(columns)
         gains.append(sum(lot.gain for lot in granted))
-        if number and sum(gains[-2:]) <= balance.least_progress * links:
+        if number and max(gains[-2:]) <= balance.least_progress * links:
             break
-    return placed
+    return placed, loads
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, round_number: int) -> DataFrame:
-    """The documents with more neighbours in another shard than in their own, and how many links moving would mend.
+    """Add each document's `cut_links`, the `target` with most of its neighbours, and the links a move would `gain`.
 
-    Those with few links have priority in even rounds and those with many in odd ones, so that a document which
-    cannot get into its neighbour's shard does not keep that neighbour from coming over.
+    Two neighbours must not just swap shards, so a document moves only towards one that outranks it. Those with many
+    links rank higher in even rounds and lower in odd ones, so that if one cannot come over, the other may.
     """
-    around = edges.join(placed.select(F.col("row").alias("neighbour"), F.col("shard").alias("target")), "neighbour")
-    votes = around.groupBy("row", "target").agg(F.count("*").alias("votes")).join(placed, "row")
-    favourite = F.max(F.struct("votes", F.xxhash64("target", F.lit(round_number)), "target"))
+    luck = F.xxhash64(F.lit(round_number), "row")
+    degree = F.col("degree") * (-1 if round_number % 2 else 1)
+    standing = F.shiftleft(degree, 20) + F.shiftrightunsigned(luck, 44)
+    neighbours = placed.select("row", "shard", standing).toDF("neighbour", "target", "standing")
+    around = edges.join(neighbours, "neighbour").groupBy("row", "target")
+    votes = around.agg(F.count("*").alias("votes"), F.max("standing").alias("highest")).join(placed, "row")
+
+    option = F.struct("votes", F.xxhash64("target", F.lit(round_number)), "target")
+    favourite = F.max(F.when(F.col("highest") > standing, option))
     at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0))
-    choices = votes.groupBy("row", "size", "degree", "shard").agg(favourite.alias("best"), at_home.alias("at_home"))
-    gain, luck = F.col("best.votes") - F.col("at_home"), F.xxhash64(F.lit(round_number), "row")
-    rank = F.floor(F.log(4.0, gain / F.col("size"))) * _LOTS + F.pmod(luck, F.lit(_LOTS))
-    priority = F.struct((F.col("degree") * (1 if round_number % 2 else -1)).alias("degree"), luck.alias("luck"))
-    wish = {"target": F.col("best.target"), "gain": gain, "rank": rank, "priority": priority}
-    return choices.where(gain > 0).select("row", "size", "shard", *(value.alias(name) for name, value in wish.items()))
-
-
-def _unopposed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Of two neighbours, one of which would leave the shard that the other is heading for, one waits a round.
-
-    So every move gains at least what it promised, and the cut never grows.
-    """
-    others = wishes.select(F.col("row").alias("neighbour"), F.struct("shard", "target", "priority").alias("other"))
-    crossing = (F.col("target") == F.col("other.shard")) | (F.col("shard") == F.col("other.target"))
-    pairs = edges.join(wishes, "row").join(others, "neighbour")
-    return wishes.join(pairs.where(crossing & (F.col("priority") < F.col("other.priority"))).select("row").distinct(), "row", "anti")
+    gain = favourite.votes - at_home
+    return votes.groupBy(placed.columns).agg(
+        (F.col("degree") - at_home).alias("cut_links"),
+        favourite.target.alias("target"),
+        gain.alias("gain"),
+        (F.floor(F.log(4.0, gain / F.col("size"))) * _LOTS + F.pmod(luck, F.lit(_LOTS))).alias("rank"),
+    )
 
 
 def grant(lots: Sequence[Lot], loads: Sequence[int], floor: float, ceiling: float) -> tuple[list[Lot], list[int]]:
