@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.errors import StorageError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHARED_FILES_SETTING = "spark.shelfcast.sharedLocalFiles"
 
 # How the names begin that a Spark write, finished or not, leaves in its folder. The dot is for checksums.
 _SPARK_FILE = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging)")
@@ -21,19 +22,23 @@ _SPARK_FILE = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging)"
 def checkpoint_dir(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which outlives any executor.
 
-    Only a session on one machine may leave the setting out; it then gets a temporary folder of its own.
+    Only a session on one machine may leave the setting out; it then gets a temporary folder of its own. On a
+    cluster, a `file:` path counts as shared only if `spark.shelfcast.sharedLocalFiles` says so.
     """
     context = spark.sparkContext
     shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
-    if current is None or (shared and not Folder(spark, current).url.startswith(Folder(spark, shared).url)):
-        folder = shared or _local_folder(context.master)
-        context.setCheckpointDir(folder)
+    url = shared and Folder(spark, shared).url
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+        if not shared:
+            raise StorageError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        if url.startswith("file:") and spark.conf.get(SHARED_FILES_SETTING, "false") != "true":
+            raise StorageError(f"{url} is local to each machine; if all mount it, set {SHARED_FILES_SETTING}=true")
+    if current is None or (shared and not Folder(spark, current).url.startswith(url)):
+        context.setCheckpointDir(shared or _local_folder())
     return context.getCheckpointDir()
 
 
-def _local_folder(master: str) -> str:
-    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", master):
-        raise StorageError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="shelfcast-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder
@@ -50,6 +55,13 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, for a wide table whose readers each need only some columns or rows."""
+    path = scratch_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def list_files(spark: SparkSession, *paths: str) -> DataFrame:
     """The `path`, `length` and `modificationTime` of the files at or under `paths`, none of which is opened."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")
@@ -73,6 +85,11 @@ class Folder:
         """The absolute, percent-encoded address, which means the same on every machine."""
         return self._files.makeQualified(self._root).toUri().toASCIIString().replace(":///", ":/", 1)
 
+    @property
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._files.makeQualified(self._root).depth()
+
     def create(self) -> Folder:
         self._files.mkdirs(self._root)
         return self
@@ -88,7 +105,7 @@ class Folder:
 
     def require_replaceable(self) -> None:
         """Raise unless this is absent or an earlier output, so that a mistyped path cannot wipe other files."""
-        if not self.has("_SUCCESS") and not all(map(_SPARK_FILE.match, self.names())):
+        if not all(map(_SPARK_FILE.match, self.names())):
             raise StorageError(f"{self.url} holds files that no job wrote; move them or choose another location")
 
     def read_text(self, name: str) -> str:

@@ -75,6 +75,10 @@ def plans(spark: SparkSession, event_dir: Path) -> PlanLog:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(
+            "set TEST_DATA_DIR to the folder that holds the sample data folders sf0.001 and sf0.01", pytrace=False
+        )
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

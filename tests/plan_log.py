@@ -37,6 +37,9 @@ class PlanLog:
         tasks = (event["Task Metrics"] for event in self._events() if "Task Metrics" in event)
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
+    def task_total(self, section: str, metric: str) -> int:
+        return sum(event["Task Metrics"][section][metric] for event in self._events() if "Task Metrics" in event)
+
     def assert_scalable(self) -> None:
         operators = self.operators()
         assert operators
