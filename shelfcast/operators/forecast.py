@@ -20,6 +20,7 @@ from shelfcast.models.predictors import Predictor
 from shelfcast.models.recursion import forecast_path
 from shelfcast.operators.ordering import DateSpan, date_span
 from shelfcast.operators.promotions import promo_interval_join
+from shelfcast.operators.recency import without_distant_past
 from shelfcast.schemas import FEATURE_TYPES, HORIZON, LOOKBACK, PROMO_LAGS, ROLLING_SIZES, SALES_LAGS, SERIES
 
 STATE_KEY = [*SERIES, "origin"]
@@ -38,10 +39,10 @@ def trailing_units(master: DataFrame, origins: Sequence[Column]) -> DataFrame:
     """The `recent_units` of each series at each origin, newest first, led by its `undated_rows`.
 
     The origins cut time into stretches. Only the last rows of a stretch can matter to any origin, so the
-    master is shuffled once however many origins there are.
+    master's recent part is shuffled once however many origins there are.
     """
     day, stretch = F.col("week_end"), F.col("stretch")
-    visible = master.where(day.isNull() | (day <= origins[-1]))
+    visible = without_distant_past(master, origins[0]).where(day.isNull() | (day <= origins[-1]))
     stretches = visible.withColumn("stretch", F.coalesce(*(F.when(day <= origin, origin) for origin in origins)))
     in_order = F.sort_array(F.collect_list(F.struct(day.isNull(), day, -F.col("recency"), "units")), asc=False)
     return (

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import date_literal, shift_weeks
 from shelfcast.operators.features import build_features
 from shelfcast.operators.ordering import date_span, number_rows, table_order
+from shelfcast.operators.recency import without_distant_past
 from shelfcast.schemas import HOLDOUT_WEEKS
-from shelfcast.sources.storage import checkpoint
+from shelfcast.sources.storage import checkpoint, store
 
 
 @dataclass(frozen=True)
@@ -41,23 +42,25 @@ def split_by_time(training: DataFrame, weeks: int = HOLDOUT_WEEKS) -> TimeSplit:
 
     The cutoff depends on the whole table, so the table is stored rather than computed twice.
     """
-    stored = checkpoint(training)
+    stored = store(training, "training")
     return TimeSplit(stored, shift_weeks(date_span(stored).last, -weeks))
 
 
 def holdout_features(master: DataFrame, calendar: DataFrame, weeks: int = HOLDOUT_WEEKS) -> DataFrame:
-    """The holdout side of `split_by_time`, without storing the years of training rows before it.
+    """The holdout side of `split_by_time`, without shuffling or storing the years of training rows before it.
 
     The last complete row is nearly always close to the end of the master, so keeping twice the holdout's
     length is enough. Where it turns out not to be, the whole table is split after all.
     """
     within = date_span(master)
-    training = build_features(master, calendar, within)
     horizon = shift_weeks(within.last, -2 * weeks)
-    recent = checkpoint(training.where(F.col("week_end") > horizon))
+    recent = build_features(without_distant_past(master, horizon), calendar, within)
+    recent = checkpoint(recent.where(F.col("week_end") > horizon))
     cutoff = shift_weeks(F.max("week_end"), -weeks)
     (found,) = recent.agg(F.when(cutoff >= horizon, cutoff)).first()
-    return (TimeSplit(recent, date_literal(found)) if found else split_by_time(training, weeks)).holdout
+    if found:
+        return TimeSplit(recent, date_literal(found)).holdout
+    return split_by_time(build_features(master, calendar, within), weeks).holdout
 
 
 def assign_folds(train: DataFrame, folds: int = 3) -> DataFrame:

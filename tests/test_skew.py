@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.cli import jobs
+from shelfcast.operators.forecast import series_state
 from shelfcast.operators.lookups import BROADCAST_SETTING, lookup_join
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.skew import GROUP_ROWS_SETTING
+from shelfcast.operators.splits import holdout_features
 from tests import odd_data
-from tests.tables import RECEIVED, data_folder, week
+from tests.plan_log import PlanLog
+from tests.tables import RECEIVED, calendar_of, data_folder, master_of, week
 
 HOT_ROWS = 12_000
 
@@ -87,3 +90,24 @@ def test_numbering_a_table_does_not_pass_it_through_one_task(spark, configure, p
     assert total == HOT_ROWS
     assert numbered.where(F.col("sort_position") != HOT_ROWS - F.col("id")).isEmpty()
     assert plans.most_rows_shuffled_to_a_task() < HOT_ROWS / 8
+
+
+@pytest.mark.parametrize("build", [series_state, holdout_features])
+def test_the_distant_past_of_live_series_is_not_shuffled(spark, tmp_path, event_dir, configure, build):
+    live = [(f"live {number}", week(n), n + number) for n in range(200) for number in range(100)]
+    others = [("stale", week(n), n) for n in range(30)] + [("sparse", week(n), n) for n in range(9, 200, 10)]
+    others += [("short", week(199), 1), ("live 1", None, 7), ("undated", None, 3)]
+    master_of(spark, live + others).coalesce(1).write.option(
+        "maxRecordsPerFile", 1000
+    ).parquet(str(tmp_path / "master"))
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+
+    def run():
+        log = PlanLog(spark, event_dir)
+        rows = sorted(build(spark.read.parquet(str(tmp_path / "master")), calendar_of(spark)).collect())
+        return rows, log.task_total("Shuffle Write Metrics", "Shuffle Records Written")
+
+    trimmed, few = run()
+    configure({BROADCAST_SETTING: 10})
+    whole, many = run()
+    assert trimmed == whole and few < 0.25 * many
