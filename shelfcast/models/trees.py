@@ -6,6 +6,7 @@ generate a method too long for the JVM to compile, and the forecast would need t
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -18,6 +19,7 @@ from shelfcast.errors import ModelError
 from shelfcast.models.predictors import Features
 from shelfcast.schemas import FEATURES, SAVED_MODEL
 from shelfcast.sources.tables import read_parquet, write_table
+from shelfcast.sources.versioned import CommitLog
 
 # A model travels with every task, so a table with more trees than this is refused.
 MAX_TREES = 20_000
@@ -47,7 +49,7 @@ class TreeEnsemble:
         if unknown:
             raise ModelError(f"the model splits on unknown feature(s): {', '.join(sorted(unknown))}")
         for tree in self.trees:
-            _top_down(tree)
+            top_down(tree)
 
     def __call__(self, features: Features) -> np.ndarray:
         return np.expm1(sum(_leaf_values(tree, features) for tree in self.trees))
@@ -57,7 +59,7 @@ class TreeEnsemble:
         return accumulate(_leaf_values(tree, features) for tree in self.trees)
 
 
-def _top_down(tree: Tree) -> list[int]:
+def top_down(tree: Tree) -> list[int]:
     """The places of the nodes, each after its parent."""
     places = [0]
     for place in places:
@@ -69,21 +71,26 @@ def _top_down(tree: Tree) -> list[int]:
 
 
 def _leaf_values(tree: Tree, features: Features) -> np.ndarray:
+    return np.array([node.leaf_value or 0.0 for node in tree]).take(leaves_reached(tree, features))
+
+
+def leaves_reached(tree: Tree, features: Features) -> np.ndarray:
     """Work out, from the leaves up and without branching, which leaf each row reaches from each node."""
     index_type = np.min_scalar_type(-len(tree)).type
     leaf = {}
-    for index in reversed(_top_down(tree)):
+    for index in reversed(top_down(tree)):
         node = tree[index]
         if node.feature is None:
             leaf[index] = index_type(index)
         else:
             low, high = leaf[node.low_child], leaf[node.high_child]
             leaf[index] = high + (features[node.feature] < node.threshold) * (low - high)
-    return np.array([node.leaf_value or 0.0 for node in tree]).take(leaf[0])
+    return np.broadcast_to(leaf[0], len(features[FEATURES[0]]))
 
 
 def load_model(spark: SparkSession, path: str) -> TreeEnsemble:
-    """Read a tree table, refusing one that was made for other features."""
+    """Read a tree table, refusing one that was made for other features. A `ModelShelf` gives its model in service."""
+    path = ModelShelf(spark, path).in_service() or path
     rows = read_parquet(spark, path, SAVED_MODEL).limit(MAX_TREES + 1).collect()
     if len(rows) > MAX_TREES:
         raise ModelError(f"the model at {path} has more than {MAX_TREES} trees")
@@ -97,3 +104,22 @@ def save_model(spark: SparkSession, model: TreeEnsemble, path: str) -> None:
     """Write a model with its feature order, replacing an earlier one."""
     rows = [(number, list(tree), FEATURES) for number, tree in enumerate(model.trees, 1)]
     write_table(spark.createDataFrame(rows, SAVED_MODEL.ddl).repartition(1), path)
+
+
+class ModelShelf:
+    """A folder of models that are never overwritten, and a log of decisions whose last names the one in service."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self.log = CommitLog(spark, f"{path}/_decisions")
+
+    def in_service(self) -> str | None:
+        name = self.log.latest().get("in_service")
+        return name and f"{self._path}/{name}"
+
+    def decide(self, after: dict, winner: TreeEnsemble, loser: TreeEnsemble, **evidence: object) -> None:
+        """Store both models and, as the last step, put the winner into service. `after` is the decision it follows."""
+        names = {role: f"model-{uuid.uuid4().hex}" for role in ("in_service", "set_aside")}
+        for name, model in zip(names.values(), (winner, loser)):
+            save_model(self._spark, model, f"{self._path}/{name}")
+        self.log.commit(after, **names, **evidence)

@@ -9,16 +9,20 @@ from dataclasses import astuple, replace
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from shelfcast.errors import ModelError
-from shelfcast.models.boosting import BoostingParams, Examples, train_model
-from shelfcast.models.mllib import export_linear, export_trees
+from shelfcast.errors import ModelError, OptionError
+from shelfcast.models.binning import Examples, bin_edges
+from shelfcast.models.boosting import BoostingParams, Fit, fit_boosted, train_model
+from shelfcast.models.growing import Sapling
+from shelfcast.models.mllib import as_vectors, export_linear, export_trees
 from shelfcast.models.predictors import score
-from shelfcast.models.trees import load_model, save_model
+from shelfcast.models.trees import leaves_reached, load_model, save_model
 from shelfcast.models.tuning import Grid, best_params, cross_validate
 from shelfcast.operators.evaluation import feature_reliance
 from shelfcast.operators.splits import assign_folds
@@ -71,24 +75,74 @@ def assert_same_predictions(fitted, predictor, examples):
 
 @pytest.mark.parametrize("family", [GBTRegressor, RandomForestRegressor])
 def test_exported_and_reloaded_trees_predict_what_mllib_predicts(spark, split, tmp_path, family):
-    examples = Examples.of(split.rows, keep=FEATURES).rows
+    examples = as_vectors(split.rows)
     fitted = (family(maxIter=3) if family is GBTRegressor else family(numTrees=3)).fit(examples)
     save_model(spark, export_trees(spark, fitted), str(tmp_path))
     assert_same_predictions(fitted, load_model(spark, str(tmp_path)), examples)
 
 
 def test_an_exported_linear_model_predicts_what_mllib_predicts(split):
-    examples = Examples.of(split.rows, keep=FEATURES).rows
+    examples = as_vectors(split.rows)
     fitted = LinearRegression(regParam=0.1).fit(examples)
     assert_same_predictions(fitted, export_linear(fitted), examples)
 
 
-def test_each_further_tree_takes_the_learning_rate_of_the_residual(split):
-    model = train_model(split.train, BoostingParams(trees=2, max_depth=1, learning_rate=0.1)).trees
+def test_each_leaf_takes_the_learning_rate_of_the_residual_that_all_earlier_trees_leave(split):
+    model = train_model(split.train, BoostingParams(trees=9, max_depth=3, learning_rate=0.3)).trees
     rows = split.train.toArrow()
-    first, second = model.staged({name: rows[name].to_numpy() for name in FEATURES})
-    residual, added = np.log1p(rows["units"].to_numpy()) - first, second - first
-    assert added[added > 0].mean() == pytest.approx(0.1 * residual[added > 0].mean())
+    features, target = {name: rows[name].to_numpy() for name in FEATURES}, np.log1p(rows["units"].to_numpy())
+    before = np.full(len(target), target.mean())
+    for tree, after in zip(model.trees, model.staged(features)):
+        leaves = leaves_reached(tree, features)
+        wanted = 0.3 * np.bincount(leaves, target - before) / (np.bincount(leaves) + 1)
+        assert after - before == pytest.approx(wanted[leaves], abs=1e-4)
+        before = after
+
+
+def test_a_split_is_the_best_of_all_features_and_bin_edges(split):
+    rows = split.train.toArrow()
+    residual = np.log1p(rows["units"].to_numpy()) - np.log1p(rows["units"].to_numpy()).mean()
+
+    def explained(name, threshold):
+        low = rows[name].to_numpy() < threshold
+        return sum(residual[side].sum() ** 2 / (side.sum() + 1) for side in (low, ~low))
+
+    best = max(explained(name, edge) for name, edges in zip(FEATURES, bin_edges(split.train)) for edge in edges)
+    root = train_model(split.train, BoostingParams(trees=1, max_depth=1)).trees.trees[0][0]
+    assert explained(root.feature, root.threshold) == pytest.approx(best)
+
+
+def test_the_trees_are_as_accurate_as_those_of_mllib(split):
+    theirs = GBTRegressor(maxIter=20, maxDepth=3, stepSize=0.15, maxBins=64).fit(as_vectors(split.train).coalesce(1))
+    yardstick = log_mse(theirs.transform(as_vectors(split.holdout)), F.expm1("prediction"))
+    model = train_model(split.train, BoostingParams(trees=20, max_depth=3, learning_rate=0.3)).trees
+    assert log_mse(score(split.holdout, model)) < 1.1 * yardstick
+
+
+def test_a_model_is_the_same_on_any_number_of_cores_and_in_any_row_order(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    columns = {name: random.exponential(9, 70_000) for name in FEATURES}
+    table = pa.table({"row_seq": np.arange(70_000), "units": random.poisson(columns["lag_1"]), **columns})
+    models = {}
+    for cores, rows in ((1, table), (4, table.sort_by("lag_2"))):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        examples = Examples.of(spark.createDataFrame(rows))
+        fit = Fit(BoostingParams(trees=4, feature_share=0.8, row_share=0.8))
+        models[examples.blocks.getNumPartitions()] = fit_boosted(examples, [fit])
+    assert models[1] == models[4]
+
+
+def test_a_long_fit_cuts_its_lineage_without_changing_the_model(split, monkeypatch):
+    examples = Examples.of(split.train)
+    plain = fit_boosted(examples, [Fit(QUICK)])
+    monkeypatch.setattr("shelfcast.models.boosting._PASSES_PER_CHECKPOINT", 5)
+    assert fit_boosted(examples, [Fit(QUICK)]) == plain
+
+
+def test_settings_out_of_range_are_refused():
+    for settings in ({"trees": 0}, {"row_share": 0}, {"learning_rate": 2}, {"max_depth": 40}):
+        with pytest.raises(OptionError):
+            BoostingParams(**settings)
 
 
 def test_the_model_beats_last_week_and_never_sees_the_holdout(spark, planted, split, tmp_path):
@@ -129,25 +183,29 @@ def test_the_default_grid_has_32_candidates_with_the_last_setting_varying_fastes
 def test_shared_fits_give_the_errors_of_separate_ones(split):
     short, long = (replace(QUICK, trees=trees, max_depth=2) for trees in (2, 4))
     folds = assign_folds(split.train)
-    separately = []
+    examples, separately = Examples.of(folds, F.col("fold")), []
     for fold in range(3):
-        model = train_model(folds.where(F.col("fold") != fold), short).trees
+        model = fit_boosted(examples, [Fit(short, [fold])])[0].trees
         separately.append(log_mse(score(folds.where(F.col("fold") == fold), model)))
     short_error, long_error = cross_validate(split.train, [short, long])
     assert short_error == pytest.approx(np.mean(separately))
+    assert cross_validate(split.train, [short]) == [short_error]
     assert long_error < short_error
 
 
-def test_one_failed_fit_stops_the_others(split):
-    examples, completed = Examples.of(split.train), []
+def test_one_failed_fit_stops_the_others(split, monkeypatch):
+    grown, numbers = Sapling.grown, []
 
-    def fit(trees):
-        completed.append(replace(QUICK, trees=trees).estimator().fit(examples.rows))
+    def failing(tree, histogram, widths, rate):
+        if rate != QUICK.learning_rate:
+            raise MemoryError
+        numbers.append(tree.number)
+        return grown(tree, histogram, widths, rate)
 
-    with pytest.raises(Exception, match="maxIter"):
-        examples.fit_each(fit, [500, -1])
-    assert completed == []
-    assert examples.rows.count() == examples.count
+    monkeypatch.setattr(Sapling, "grown", failing)
+    with pytest.raises(MemoryError):
+        fit_boosted(Examples.of(split.train), [Fit(replace(QUICK, trees=500)), Fit(BoostingParams())])
+    assert max(numbers, default=0) < 20
 
 
 def test_tuning_saves_the_winner_with_its_diagnostics(spark, planted, split, tmp_path):
@@ -169,6 +227,11 @@ def test_tuning_saves_the_winner_with_its_diagnostics(spark, planted, split, tmp
     assert sorted(pq.read_table(tmp_path / "feature_importance")["feature"].to_pylist()) == sorted(FEATURES)
 
 
+def test_a_lone_candidate_is_validated_too(spark, planted):
+    (row,) = fitting.model_tune_and_evaluate(spark, planted, grid=Grid.only(replace(QUICK, trees=1))).collect()
+    assert row.is_best and 0 < row.cv_mse < math.inf
+
+
 def test_every_family_beats_the_training_mean(spark, planted, split):
     rows = fitting.model_family_comparison(spark, planted, QUICK).orderBy("family_rank").collect()
     (mean,) = split.train.agg(F.expm1(F.avg(F.log1p("units")))).first()
@@ -221,6 +284,15 @@ def test_scrambling_a_feature_costs_what_a_random_other_value_would(split):
     assert [row.mse_increase for row in reliance.values()] == [0] * 21
 
 
+def test_scrambling_does_not_depend_on_batches_or_partitions(split, configure):
+    def reliance():
+        return feature_reliance(split.holdout, lambda f: f["rolling_4"] + f["lag_1"]).toArrow()
+
+    usual = reliance()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1, "spark.sql.shuffle.partitions": 3})
+    assert_same_rows(reliance(), usual)
+
+
 def test_permutation_importance_covers_every_holdout_row(spark, plans, odd_dir):
     whole_model = max(expected("error_by_tree_count", odd_dir).to_pylist(), key=lambda row: row["tree_count"])
     figures = values(permutation_importance(spark, odd_dir), "row_count", "rmse_log")
