@@ -75,16 +75,16 @@ class VersionedTable:
     def _parts(self) -> list[dict]:
         return self.log.latest().get("parts", [])
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+    def _write(self, rows: DataFrame, *partition_by: str, **options: object) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
-    def _read(self, parts: Iterable[dict]) -> DataFrame:
+    def _read(self, parts: Iterable[dict], schema: str | None = None) -> DataFrame:
         paths = [f"{self.path}/{part['folder']}" for part in parts]
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            return self.spark.createDataFrame([], schema or self.schema).limit(0)
+        return self.spark.read.schema(schema or self.schema).parquet(*paths)
 
 
 class PeriodTable(VersionedTable):
@@ -108,7 +108,7 @@ class PeriodTable(VersionedTable):
     def replace(self, rows: DataFrame, **note: object) -> None:
         """Make `rows` the whole content of the periods they fall in, in one commit that also keeps `note`."""
         before = self.log.latest()
-        folder = self._write(rows.withColumn("period", self._period), "period")
+        folder = self._write(rows.withColumn("period", self._period).hint("rebalance", "period"), "period")
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         written = [name.removeprefix("period=") for name in names if name.startswith("period=")]
         parts = [part for part in before.get("parts", []) if part["period"] not in written]

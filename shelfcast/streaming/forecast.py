@@ -22,7 +22,7 @@ from shelfcast.schemas import MASTER_HISTORY, SERIES, SERIES_WEEK
 from shelfcast.sources.storage import checkpoint, scratch_dir
 from shelfcast.sources.tables import stream_table
 from shelfcast.streaming.runner import Pace, run_stream
-from shelfcast.streaming.sinks import RunningTable
+from shelfcast.streaming.sinks import KeyedTable
 
 _ROW = ["week_end", "row_seq", "units"]
 _ROWS = "array<struct<week_end date, row_seq bigint, units bigint>>"
@@ -86,9 +86,9 @@ def refresh_forecasts(arrived: DataFrame, known: DataFrame, calendar: DataFrame,
     )
 
 
-def next_week_table(spark: SparkSession, output_dir: str) -> RunningTable:
+def next_week_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that `stream_next_week_forecast` keeps."""
-    return RunningTable(spark, f"{output_dir}/next_week", _SCHEMA, _most_informed)
+    return KeyedTable(spark, f"{output_dir}/next_week", _SCHEMA, _most_informed, SERIES)
 
 
 def stream_next_week_forecast(
@@ -109,7 +109,7 @@ def stream_next_week_forecast(
     forecasts = next_week_table(spark, output_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = forecasts.read(batch.select(*SERIES).distinct())
+        known = forecasts.look_up(batch)
         calendar = read_calendar(batch.sparkSession, data_dir)
         forecasts.add(refresh_forecasts(batch, known, calendar, model), batch_id)
 

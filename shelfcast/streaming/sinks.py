@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.sources.storage import Folder
+from shelfcast.sources.storage import Folder, checkpoint
 from shelfcast.sources.tables import write_table
 from shelfcast.sources.versioned import VersionedTable
 
 # This many parts of equal age are merged into one.
 FAN_IN = 8
 
+ROW_GROUP_BYTES = 8 << 20
+_BUCKETS = 1 << 14
+
 
 class AppendTable:
     """Plain Parquet with a folder per batch, so that a repeated batch replaces its own first attempt."""
@@ -46,13 +50,9 @@ class RunningTable(VersionedTable):
         super().__init__(spark, path, schema)
         self._merge = merge
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those that match a row of `keys` if it is given."""
+    def read(self) -> DataFrame:
         parts = self._parts()
-        rows = self._read(parts)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return self._merge(rows) if len(parts) > 1 else rows
+        return self._merge(self._read(parts)) if len(parts) > 1 else self._read(parts)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Take in a batch's result, which holds each key once, unless that batch is already in the table."""
@@ -64,3 +64,29 @@ class RunningTable(VersionedTable):
             merged = self._merge(self._read(parts[-FAN_IN:]))
             parts[-FAN_IN:] = [{"folder": self._write(merged), "level": parts[-1]["level"] + 1}]
         self.log.commit(before, parts=parts, batch_id=batch_id)
+
+
+class KeyedTable(RunningTable):
+    """A running table in which a batch can look up its own keys without reading those of all others.
+
+    Rows are stored in the order of a hash bucket of their `keys`, in small row groups. Parquet skips every row
+    group that holds none of the buckets asked for.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+    ):
+        super().__init__(spark, path, schema, merge)
+        self._keys = list(keys)
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+
+    def look_up(self, batch: DataFrame) -> DataFrame:
+        """The current rows for the keys that occur in `batch`."""
+        keys = checkpoint(batch.select(self._keys).distinct())
+        touched = "".join(f", {number}" for (number,) in keys.select(self._bucket).distinct().collect())
+        stored = self._read(self._parts(), f"{self.schema}, bucket bigint").where(f"bucket IN (-1{touched})")
+        return self._merge(stored.drop("bucket").join(keys, self._keys, "left_semi"))
+
+    def _write(self, rows: DataFrame) -> str:
+        ordered = rows.withColumn("bucket", self._bucket).repartition("bucket").sortWithinPartitions("bucket")
+        return super()._write(ordered, **{"parquet.block.size": ROW_GROUP_BYTES})

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import StorageError
 from shelfcast.sources.csv_files import write_csv
-from shelfcast.sources.storage import CHECKPOINT_SETTING, checkpoint_dir, scratch_dir
+from shelfcast.sources.storage import CHECKPOINT_SETTING, SHARED_FILES_SETTING, checkpoint_dir, scratch_dir
 from shelfcast.sources.tables import fingerprint, write_table
 from shelfcast.sources.versioned import CommitLog, PeriodTable
 from shelfcast.streaming import sinks
+from tests.plan_log import PlanLog
 from tests.tables import values
 
 
@@ -28,6 +29,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         checkpoint_dir(cluster)
 
 
+def test_a_machine_local_folder_is_refused_on_a_cluster_unless_declared_shared(spark, configure, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(StorageError, match=SHARED_FILES_SETTING):
+        checkpoint_dir(spark)
+    configure({SHARED_FILES_SETTING: "true"})
+    assert spark.conf.get(CHECKPOINT_SETTING) in checkpoint_dir(spark)
+
+
 @pytest.mark.parametrize("name", ["budget.txt", ".notes"])
 @pytest.mark.parametrize("write", [write_table, write_csv])
 def test_only_earlier_outputs_are_overwritten(spark, tmp_path, write, name):
@@ -40,6 +49,9 @@ def test_only_earlier_outputs_are_overwritten(spark, tmp_path, write, name):
     write(spark.range(1), str(tmp_path / "table"))
     (tmp_path / "table/_SUCCESS").unlink()
     write(spark.range(1), str(tmp_path / "table"))
+    (tmp_path / "table" / name).write_text("keep me too")
+    with pytest.raises(StorageError, match="no job wrote"):
+        write(spark.range(1), str(tmp_path / "table"))
 
 
 def test_the_fingerprint_follows_the_files(spark, tmp_path):
@@ -79,3 +91,12 @@ def test_a_running_table_keeps_few_parts_and_ignores_a_repeated_batch(spark, tmp
         table.add(spark.range(batch_id, batch_id + 1), batch_id)
     assert values(table.read(), "id") == [(10,)]
     assert [part["level"] for part in table.log.latest()["parts"]] == [2, 0]
+
+
+def test_looking_up_a_few_keys_reads_a_small_part_of_a_keyed_table(spark, tmp_path, event_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "ROW_GROUP_BYTES", 20_000)
+    table = sinks.KeyedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct(), ["id"])
+    table.add(spark.range(300_000), 0)
+    log = PlanLog(spark, event_dir)
+    assert values(table.look_up(spark.range(299_988, 300_003)), "id") == [(n,) for n in range(299_988, 300_000)]
+    assert log.task_total("Input Metrics", "Records Read") < 100_000
