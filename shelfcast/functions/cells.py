@@ -31,14 +31,22 @@ def is_filled(cell: Column) -> Column:
     return cell.isNotNull() & (F.trim(cell) != "")
 
 
-def parse_dates(cell: Column) -> Column:
-    """The date that a cell spells, without its time of day; null if it spells no real date."""
+def parse_dates(cell: Column, formats: Column | None = None) -> Column:
+    """The date that a cell spells, without its time of day; null if it spells no real date.
+
+    Where `formats`, an array of Spark datetime patterns, is not null, it replaces the usual spellings. A cell that
+    two of its patterns read as different dates is not guessed at, and counts as unreadable.
+    """
     text = F.trim(cell)
-    return (
+    usual = (
         F.when(text.rlike(_YEAR_FIRST), F.substring(text, 1, 10))
         .when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2"))
         .try_cast("date")
     )
+    if formats is None:
+        return usual
+    readings = F.transform(formats, lambda pattern: F.try_to_timestamp(text, pattern).cast("date"))
+    return F.when(formats.isNull(), usual).when(F.array_min(readings) == F.array_max(readings), F.array_min(readings))
 
 
 def parse_number(cell: Column) -> Column:

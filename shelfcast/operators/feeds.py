@@ -77,10 +77,15 @@ def screen_rows(rows: DataFrame, reported_date: Column) -> DataFrame:
     )
 
 
+def text_date(rows: DataFrame) -> Column:
+    """The date in `date_text`, read by the sender's `date_formats` if the registry brought any."""
+    return parse_dates(F.col("date_text"), F.col("date_formats") if "date_formats" in rows.columns else None)
+
+
 def screen_feeds(feeds: DataFrame, registry: DataFrame) -> DataFrame:
     """Name the sender of each stacked feed row, and screen it."""
-    named = lookup_join(feeds, registry.select("feed_id", "customer"), ["feed_id"], "left", spread_by=["row_seq"])
-    return screen_rows(named, parse_dates(F.col("date_text")))
+    named = lookup_join(feeds, registry.drop("layout", "folder"), ["feed_id"], "left", spread_by=["row_seq"])
+    return screen_rows(named, text_date(named)).drop("date_formats")
 
 
 def accepted_rows(screened: DataFrame) -> DataFrame:

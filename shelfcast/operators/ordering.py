@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_literal
+from shelfcast.schemas import MASTER_HISTORY, SERIES_WEEK
 from shelfcast.sources.storage import checkpoint
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
@@ -60,3 +61,18 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "sor
     start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[part]
     position = start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     return Numbered(ranged.withColumn(name, position), sum(sizes.values()))
+
+
+def as_history(master: DataFrame, major: Column, minor: Column) -> DataFrame:
+    """Master rows in the shape of `master_history`, with a `row_seq` that rises with two whole numbers in turn.
+
+    If both fit into one long, they are combined in place. Otherwise the rows have to be sorted and counted.
+    """
+    keyed = master.select(major.cast("long").alias("major"), minor.cast("long").alias("minor"), *SERIES_WEEK, "units")
+    ends = keyed.agg(F.min("major"), F.max("major"), F.min("minor"), F.max("minor")).first()
+    first, last, low, high = (end or 0 for end in ends)
+    if (last - first + 1) * (high - low + 1) < 1 << 63:
+        numbered = keyed.withColumn("row_seq", (F.col("major") - first) * (high - low + 1) + (F.col("minor") - low))
+    else:
+        numbered = number_rows(keyed, ["major", "minor"], "row_seq").rows
+    return numbered.select(*MASTER_HISTORY.columns)

@@ -149,26 +149,3 @@ def spelling_variants(master: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     variants = lookup_join(spellings, groups, ["normal_sku"], "inner", spread_by=["sku"])
     return variants.select("sku", "normal_sku", "master_rows", "promo_rows", "main_sku")
-
-
-def repaired_weeks(master: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The dated master with every SKU in its main spelling and every week on its Sunday, held once.
-
-    The last report of a week gives its units. The three counts tell what went into each row.
-    """
-    main_spellings = spelling_variants(master, calendar).select("sku", "main_sku")
-    sunday = closing_sunday(F.col("week_end"))
-    rows = lookup_join(dated(master), main_spellings, ["sku"], "left", spread_by=["row_seq"]).withColumns(
-        {
-            "respelt": F.col("sku") != F.col("main_sku"),
-            "moved": F.col("week_end") != sunday,
-            "sku": F.coalesce("main_sku", "sku"),
-            "week_end": sunday,
-        }
-    )
-    return rows.groupBy(*SERIES_WEEK).agg(
-        *_last_report(),
-        F.count("*").alias("source_rows"),
-        F.count_if("respelt").alias("respelt_rows"),
-        F.count_if("moved").alias("moved_rows"),
-    )

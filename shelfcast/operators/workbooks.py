@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.cells import parse_dates, serial_date
-from shelfcast.operators.feeds import MASTER_COLUMNS, accepted_rows, by_layout, screen_rows
+from shelfcast.functions.cells import serial_date
+from shelfcast.operators.feeds import MASTER_COLUMNS, accepted_rows, by_layout, screen_rows, text_date
+from shelfcast.operators.guards import require_none
 from shelfcast.operators.lookups import lookup_join
 from shelfcast.schemas import LAYOUTS, UNIT_COLUMNS, Layout
 from shelfcast.sources.storage import checkpoint
@@ -26,17 +27,31 @@ def _missing_headers(spark: SparkSession, layout: Layout) -> Column:
     return F.nullif(F.concat_ws(",", *absent), F.lit(""))
 
 
+def name_senders(files: DataFrame, senders: DataFrame) -> DataFrame:
+    """Give each workbook the `feed_id` that `senders` states for its `file_name`, or else for its first folder.
+
+    A sender is never guessed: a file without an entry gets null.
+    """
+    entries = senders.dropna().select(F.btrim("file", F.lit("/")).alias("file"), "feed_id").distinct()
+    require_none(entries.groupBy("file").count().where(F.col("count") > 1), "workbooks are mapped to several feeds")
+    named = files.withColumn("folder", F.substring_index("file_name", "/", 1))
+    for key in ("file_name", "folder"):
+        named = lookup_join(named, entries.toDF(key, f"{key}_feed"), [key], "left", spread_by=["file_id"])
+    return named.select(*files.columns, F.coalesce("file_name_feed", "folder_feed").alias("feed_id"))
+
+
 def open_deliveries(files: DataFrame, registry: DataFrame, headers_only: bool = False) -> DataFrame:
     """The sheet rows of each workbook (see `scan_workbooks`), with its sender and its `status`.
 
-    Only files with status "ok" can be loaded; the others are "unregistered", "unreadable" or lack the
-    `missing_headers` of their sender's layout ("missing_columns").
+    Only files with status "ok" can be loaded; the others have no stated sender ("unmapped"), are "unregistered"
+    or "unreadable", or lack the `missing_headers` of their sender's layout ("missing_columns").
     """
-    senders = registry.select("feed_id", "customer", "layout")
-    named = lookup_join(files, senders, ["feed_id"], "left", spread_by=["file_id"]).drop("feed_id", "received_at")
+    senders = registry.drop("folder")
+    named = lookup_join(files, senders, ["feed_id"], "left", spread_by=["file_id"]).drop("received_at")
     registered = F.col("customer").isNotNull()
     status = (
-        F.when(~registered, "unregistered")
+        F.when(F.col("feed_id").isNull(), "unmapped")
+        .when(~registered, "unregistered")
         .when(F.col("found").isNull(), "unreadable")
         .when(F.col("missing_headers").isNotNull(), "missing_columns")
         .otherwise("ok")
@@ -66,7 +81,7 @@ def unpack_deliveries(files: DataFrame, registry: DataFrame) -> Unpacked:
     cells = open_deliveries(files, registry).select(
         *_VERDICT,
         "sheet_row",
-        "layout",
+        *registry.drop("feed_id", "customer", "folder").columns,
         *(F.col(name)["text"].alias(name) for name in ("sku", *UNIT_COLUMNS)),
         date_cell["text"].alias("date_text"),
         F.when(date_cell["kind"] == "number", F.col("epoch")).alias("counted_from"),
@@ -74,8 +89,8 @@ def unpack_deliveries(files: DataFrame, registry: DataFrame) -> Unpacked:
     stored = checkpoint(cells)
     lines = stored.where((F.col("status") == "ok") & (F.col("sheet_row") > 1))
     text, epoch = F.col("date_text"), F.col("counted_from")
-    screened = screen_rows(lines, F.when(epoch.isNull(), parse_dates(text)).otherwise(serial_date(text, epoch)))
-    return Unpacked(file_verdicts(stored), screened.drop("status", "missing_headers", "data_rows"))
+    screened = screen_rows(lines, F.when(epoch.isNull(), text_date(lines)).otherwise(serial_date(text, epoch)))
+    return Unpacked(file_verdicts(stored), screened.drop("status", "missing_headers", "data_rows", "date_formats"))
 
 
 def workbook_master(screened: DataFrame) -> DataFrame:

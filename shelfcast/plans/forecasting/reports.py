@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.predictors import Predictor
@@ -19,6 +21,7 @@ from shelfcast.plans.inputs import read_history, read_model
 from shelfcast.schemas import HORIZON
 from shelfcast.sources.csv_files import write_csv
 from shelfcast.sources.storage import checkpoint, scratch_dir
+from shelfcast.sources.versioned import CommitLog
 from shelfcast.sources.workbook_sink import read_back, write_workbooks
 from shelfcast.sources.xlsx import SHEET_ROWS
 
@@ -60,14 +63,26 @@ def report_workbooks_per_customer(
 ) -> DataFrame:
     """Write each retailer an xlsx workbook with its own lines of the report, and nobody else's.
 
-    The files go to `workbooks` under `output_dir`, each replacing the retailer's earlier one, and start
-    a new sheet every `sheet_rows` rows. The result is a dispatch list made by reading the files back; it
-    leaves out any file of a retailer that is no longer in the report.
+    Each run fills a new folder under `workbooks` in `output_dir` and, once all its files have been read back,
+    publishes it in place of the last; `published_workbooks` tells which one that is. So a stopped run publishes
+    nothing, and a retailer that has left the report has no file. A new sheet starts every `sheet_rows` rows.
+    The result is the dispatch list.
     """
-    folder = f"{output_dir or scratch_dir(spark, 'report-workbooks')}/workbooks"
+    root, run = f"{output_dir or scratch_dir(spark, 'report-workbooks')}/workbooks", f"run-{uuid.uuid4().hex}"
+    log, folder = CommitLog(spark, f"{root}/_commits"), f"{root}/{run}"
+    before = log.latest()
     wide = checkpoint(pivot_forecast(recursive_forecast(spark, data_dir, model_path, horizon), horizon))
     lines = number_lines(spreadsheet_view(wide, horizon), "line")
-    return describe_workbooks(read_back(write_workbooks(lines, folder, "customer", "line", sheet_rows), folder))
+    written = write_workbooks(lines, folder, "customer", "line", sheet_rows)
+    dispatch = checkpoint(describe_workbooks(read_back(written, folder)))
+    log.commit(before, folder=run)
+    return dispatch
+
+
+def published_workbooks(spark: SparkSession, output_dir: str) -> str | None:
+    """The folder of the last complete run of `report_workbooks_per_customer`, if there was one."""
+    run = CommitLog(spark, f"{output_dir}/workbooks/_commits").latest().get("folder")
+    return run and f"{output_dir}/workbooks/{run}"
 
 
 def forecast_rollup(

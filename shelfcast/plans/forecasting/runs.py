@@ -8,22 +8,20 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.errors import OptionError, StorageError
 from shelfcast.models.boosting import BoostingParams
 from shelfcast.models.tuning import Grid
 from shelfcast.operators.features import build_features
-from shelfcast.operators.feeds import ROW_KEY
+from shelfcast.operators.revisions import weeks_as_history
 from shelfcast.operators.splits import split_by_time
-from shelfcast.operators.workbooks import LINE_KEY
 from shelfcast.plans.forecasting.reports import publish_report
 from shelfcast.plans.ingest.feeds import master_build
 from shelfcast.plans.ingest.workbooks import master_build_from_workbooks
-from shelfcast.plans.inputs import feed_paths, read_calendar, read_model
+from shelfcast.plans.inputs import feed_paths, read_calendar, read_master, read_model, registry_paths
 from shelfcast.plans.master.upkeep import master_upsert
 from shelfcast.plans.training.fitting import train_and_evaluate
-from shelfcast.schemas import FEED_REGISTRY, FEED_WORKBOOKS, HORIZON, PROMO_CALENDAR, SERIES_WEEK
+from shelfcast.schemas import FEED_WORKBOOKS, HORIZON, PROMO_CALENDAR
 from shelfcast.sources.storage import scratch_dir
 from shelfcast.sources.tables import fingerprint, locate, write_table
 from shelfcast.sources.versioned import CommitLog
@@ -51,7 +49,6 @@ class FullRun:
     horizon: int
     build_master: Callable[[str], DataFrame]
     delivery_paths: Sequence[str]
-    row_key: Sequence[str]
 
     def run(self, only: str | None = None) -> DataFrame:
         """Run the unfinished stages, or `only` the named one, and return the last one's main table."""
@@ -84,8 +81,7 @@ class FullRun:
         return self.spark.read.parquet(f"{self.output_dir}/{stage}/{STAGE_TABLES[stage]}")
 
     def _history(self) -> tuple[DataFrame, DataFrame]:
-        master = self._output_of("clean").select(F.struct(*self.row_key).alias("row_seq"), *SERIES_WEEK, "units")
-        return master, read_calendar(self.spark, self.data_dir)
+        return read_master(self.spark, f"{self.output_dir}/clean"), read_calendar(self.spark, self.data_dir)
 
     def _train(self, folder: str) -> None:
         train_and_evaluate(split_by_time(build_features(*self._history())), self.grid, folder)
@@ -112,7 +108,8 @@ def feeds_to_report_run(
     """
     output_dir = output_dir or scratch_dir(spark, "full-run")
     clean = partial(master_build, spark, data_dir)
-    return FullRun(spark, data_dir, output_dir, grid, horizon, clean, feed_paths(spark, data_dir), ROW_KEY).run(stage)
+    paths = [*registry_paths(spark, data_dir), *feed_paths(spark, data_dir)]
+    return FullRun(spark, data_dir, output_dir, grid, horizon, clean, paths).run(stage)
 
 
 def workbooks_to_report_run(
@@ -130,8 +127,31 @@ def workbooks_to_report_run(
     """
     output_dir = output_dir or scratch_dir(spark, "workbook-run")
     clean = partial(master_build_from_workbooks, spark, data_dir, workbook_dir=workbook_dir)
-    paths = [locate(spark, data_dir, FEED_REGISTRY), workbook_dir or locate(spark, data_dir, FEED_WORKBOOKS)]
-    return FullRun(spark, data_dir, output_dir, grid, horizon, clean, paths, LINE_KEY).run(stage)
+    paths = [*registry_paths(spark, data_dir), workbook_dir or locate(spark, data_dir, FEED_WORKBOOKS)]
+    return FullRun(spark, data_dir, output_dir, grid, horizon, clean, paths).run(stage)
+
+
+def workbooks_forecast_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    workbook_dir: str | None = None,
+    senders_path: str | None = None,
+    date_formats_path: str | None = None,
+    calendar_path: str | None = None,
+    model_path: str | None = None,
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Rebuild the master from the retailers' workbooks, and report its forecast with the existing model.
+
+    This is the ordinary week where retailers send their whole history each time. Nothing is fitted. Replaces what
+    `master_build_from_workbooks` writes, and the CSV folder `report`. Each path stands in for a table of the
+    data folder.
+    """
+    output_dir = output_dir or scratch_dir(spark, "workbook-forecast")
+    model, calendar = read_model(spark, data_dir, model_path), read_calendar(spark, data_dir, calendar_path)
+    master_build_from_workbooks(spark, data_dir, output_dir, workbook_dir, senders_path, date_formats_path)
+    return publish_report(read_master(spark, output_dir), calendar, model, f"{output_dir}/report", horizon)
 
 
 def weekly_refresh_run(
@@ -144,11 +164,9 @@ def weekly_refresh_run(
     """Do the routine week: merge the deliveries into the master, and report anew with the existing model.
 
     Writes what `master_upsert` writes, and the CSV folder `report`. The master remembers the deliveries that
-    it last took in, so a run that stopped after the merge goes straight to the report.
+    it has taken in, so a run that stopped after the merge goes straight to the report.
     """
     output_dir = output_dir or scratch_dir(spark, "weekly-refresh")
     model = read_model(spark, data_dir, model_path)
-    merged = master_upsert(spark, data_dir, output_dir)
-    # The merged master holds each week once, so there are no ties for `row_seq` to break.
-    master = merged.select(F.lit(0).alias("row_seq"), *SERIES_WEEK, "units")
+    master = weeks_as_history(master_upsert(spark, data_dir, output_dir))
     return publish_report(master, read_calendar(spark, data_dir), model, f"{output_dir}/report", horizon)

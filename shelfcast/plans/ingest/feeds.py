@@ -17,10 +17,11 @@ from shelfcast.operators.feeds import (
     rejected_rows,
 )
 from shelfcast.operators.guards import require_none
+from shelfcast.operators.ordering import as_history
 from shelfcast.plans.inputs import ingest_feeds, read_accepted, read_registry
-from shelfcast.schemas import TWO_CHANNEL
+from shelfcast.schemas import LAYOUTS, MASTER_HISTORY, TWO_CHANNEL
 from shelfcast.sources.storage import scratch_dir
-from shelfcast.sources.tables import write_table
+from shelfcast.sources.tables import table_path, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +32,8 @@ def master_build(
     """Merge the three feed layouts into one clean sales table, and return it as written.
 
     Replaces `master`, `quarantine` (the rejected rows with their reason) and `null_profile` under
-    `output_dir`. If `strict`, an unreadable date stops the job before it writes anything.
+    `output_dir`, and `master_history.parquet`, the same rows as training and forecasting take them. If `strict`,
+    an unreadable date stops the job before it writes anything.
     """
     output_dir = output_dir or scratch_dir(spark, "master")
     screened = ingest_feeds(spark, data_dir)
@@ -41,6 +43,8 @@ def master_build(
         require_none(bad_dates, "the feeds hold unreadable dates")
     write_table(rejected, f"{output_dir}/quarantine")
     master = write_table(accepted_rows(screened).select(*ROW_KEY, *MASTER_COLUMNS), f"{output_dir}/master")
+    layout_place = F.array_position(F.lit(sorted(layout.name for layout in LAYOUTS)), F.col("layout"))
+    write_table(as_history(master, layout_place, F.col("row_seq")), table_path(output_dir, MASTER_HISTORY))
     profile = write_table(null_profile(master.select(*MASTER_COLUMNS)), f"{output_dir}/null_profile")
     if logger.isEnabledFor(logging.INFO):
         logger.info("nulls per master column: %s", {row.column_name: row.null_count for row in profile.collect()})

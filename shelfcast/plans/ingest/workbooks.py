@@ -1,6 +1,7 @@
 """Load retailers' xlsx workbooks.
 
-Each job reads the `feed_workbooks` table, or the xlsx files under `workbook_dir` if that is given.
+Each job reads the `feed_workbooks` table, or the xlsx files under `workbook_dir` if that is given. The
+table `workbook_senders` then says which feed each file, or each folder directly below, belongs to.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.feeds import rejected_rows
+from shelfcast.operators.ordering import as_history
 from shelfcast.operators.workbooks import (
     file_verdicts,
     open_deliveries,
@@ -17,25 +19,35 @@ from shelfcast.operators.workbooks import (
     workbook_master,
 )
 from shelfcast.plans.inputs import read_registry, read_workbooks
+from shelfcast.schemas import MASTER_HISTORY
 from shelfcast.sources.storage import scratch_dir
-from shelfcast.sources.tables import write_table
+from shelfcast.sources.tables import table_path, write_table
 from shelfcast.sources.workbooks import scan_cells
 
 
 def master_build_from_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    workbook_dir: str | None = None,
+    senders_path: str | None = None,
+    date_formats_path: str | None = None,
 ) -> DataFrame:
     """Clean the workbooks' lines into a master table, and return it as written.
 
     Replaces `master`, `quarantine` (rejected lines) and `skipped_workbooks` (whole files that could not
-    be loaded, with the reason) under `output_dir`. Each file is unpacked once for all three.
+    be loaded, with the reason) under `output_dir`, and `master_history.parquet`, the master as training and
+    forecasting take it. Each file is unpacked once for all four. The two paths stand in for the data folder's
+    `workbook_senders` and `feed_date_formats`.
     """
     output_dir = output_dir or scratch_dir(spark, "workbook-master")
-    files = read_workbooks(spark, data_dir, workbook_dir)
-    verdicts, screened = unpack_deliveries(files, read_registry(spark, data_dir))
+    files = read_workbooks(spark, data_dir, workbook_dir, senders_path)
+    verdicts, screened = unpack_deliveries(files, read_registry(spark, data_dir, date_formats_path))
     write_table(verdicts.where(F.col("status") != "ok"), f"{output_dir}/skipped_workbooks")
     write_table(rejected_rows(screened), f"{output_dir}/quarantine")
-    return write_table(workbook_master(screened), f"{output_dir}/master")
+    master = write_table(workbook_master(screened), f"{output_dir}/master")
+    write_table(as_history(master, F.col("file_id"), F.col("sheet_row")), table_path(output_dir, MASTER_HISTORY))
+    return master
 
 
 def workbook_cell_scan(spark: SparkSession, data_dir: str, workbook_dir: str | None = None) -> DataFrame:

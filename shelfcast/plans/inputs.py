@@ -5,40 +5,58 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.models.trees import TreeEnsemble, load_model
 from shelfcast.operators.features import build_features
 from shelfcast.operators.feeds import accepted_rows, conform_feed, screen_feeds, union_feeds
 from shelfcast.operators.promotions import promo_interval_join, type_calendar
 from shelfcast.operators.splits import TimeSplit, holdout_features, split_by_time
+from shelfcast.operators.workbooks import name_senders
 from shelfcast.schemas import (
+    FEED_DATE_FORMATS,
     FEED_REGISTRY,
     FEED_WORKBOOKS,
     LAYOUTS,
     MASTER_HISTORY,
     PROMO_CALENDAR,
     SAVED_MODEL,
+    WORKBOOK_SENDERS,
     Layout,
 )
-from shelfcast.sources.tables import locate, read_table, table_path
+from shelfcast.sources.tables import find, locate, read_path, read_table, table_path
 from shelfcast.sources.workbooks import as_deliveries, read_workbook_files
 
 
-def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, FEED_REGISTRY)
+def read_registry(spark: SparkSession, data_dir: str, date_formats_path: str | None = None) -> DataFrame:
+    """The retailers, each with its declared `date_formats` if there is a table of those."""
+    registry = read_table(spark, data_dir, FEED_REGISTRY)
+    if path := date_formats_path or find(spark, data_dir, FEED_DATE_FORMATS):
+        declared = read_path(spark, path, FEED_DATE_FORMATS).dropna().groupBy("feed_id")
+        return registry.join(declared.agg(F.collect_set("date_format").alias("date_formats")), "feed_id", "left")
+    return registry
 
 
 def ingest_feeds(
-    spark: SparkSession, data_dir: str, feed_dir: str | None = None, layouts: Sequence[Layout] = LAYOUTS
+    spark: SparkSession,
+    data_dir: str,
+    feed_dir: str | None = None,
+    layouts: Sequence[Layout] = LAYOUTS,
+    files: DataFrame | None = None,
 ) -> DataFrame:
-    """All feed rows, screened. The feeds may lie in a `feed_dir` of their own, apart from the registry."""
-    feeds = (conform_feed(read_table(spark, feed_dir or data_dir, layout.table), layout) for layout in layouts)
+    """The screened rows of all feed files, or of the given `files`. The feeds may lie in a `feed_dir` of their own."""
+    feeds = (conform_feed(read_table(spark, feed_dir or data_dir, layout.table, files), layout) for layout in layouts)
     return screen_feeds(union_feeds(feeds), read_registry(spark, data_dir))
 
 
+def registry_paths(spark: SparkSession, data_dir: str) -> list[str]:
+    """Where the tables lie that say who sent a delivery and how to read it."""
+    optional = (find(spark, data_dir, table) for table in (FEED_DATE_FORMATS, WORKBOOK_SENDERS))
+    return [locate(spark, data_dir, FEED_REGISTRY), *filter(None, optional)]
+
+
 def feed_paths(spark: SparkSession, data_dir: str) -> list[str]:
-    """Where the inputs of `ingest_feeds` lie."""
-    return [locate(spark, data_dir, table) for table in (FEED_REGISTRY, *(layout.table for layout in LAYOUTS))]
+    return [locate(spark, data_dir, layout.table) for layout in LAYOUTS]
 
 
 def read_accepted(spark: SparkSession, data_dir: str, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -46,10 +64,18 @@ def read_accepted(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]
     return accepted_rows(ingest_feeds(spark, data_dir, layouts=layouts))
 
 
-def read_workbooks(spark: SparkSession, data_dir: str, workbook_dir: str | None = None) -> DataFrame:
-    """The delivered workbooks: the xlsx files under `workbook_dir` if it is given, else the table."""
+def read_senders(spark: SparkSession, data_dir: str, senders_path: str | None = None) -> DataFrame:
+    """Which feed each workbook, or each folder of workbooks, belongs to."""
+    return read_path(spark, senders_path or locate(spark, data_dir, WORKBOOK_SENDERS), WORKBOOK_SENDERS)
+
+
+def read_workbooks(
+    spark: SparkSession, data_dir: str, workbook_dir: str | None = None, senders_path: str | None = None
+) -> DataFrame:
+    """The delivered workbooks: the xlsx files under `workbook_dir` with their stated senders, or else the table."""
     if workbook_dir:
-        return as_deliveries(read_workbook_files(spark, workbook_dir))
+        files = as_deliveries(read_workbook_files(spark, workbook_dir), workbook_dir)
+        return name_senders(files, read_senders(spark, data_dir, senders_path))
     return read_table(spark, data_dir, FEED_WORKBOOKS)
 
 
@@ -62,9 +88,9 @@ def read_promo_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PROMO_CALENDAR)
 
 
-def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The promotion calendar with its cells parsed."""
-    return type_calendar(read_promo_calendar(spark, data_dir))
+def read_calendar(spark: SparkSession, data_dir: str, calendar_path: str | None = None) -> DataFrame:
+    """The promotion calendar with its cells parsed: the one at `calendar_path`, or else the data folder's."""
+    return type_calendar(read_path(spark, calendar_path or locate(spark, data_dir, PROMO_CALENDAR), PROMO_CALENDAR))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -106,6 +106,8 @@ FEED_WORKBOOKS = Table(
         "content": "binary",
     },
 )
+FEED_DATE_FORMATS = Table("feed_date_formats", {"feed_id": "bigint", "date_format": "string"})
+WORKBOOK_SENDERS = Table("workbook_senders", {"file": "string", "feed_id": "bigint"})
 MASTER_HISTORY = Table(
     "master_history",
     {"row_seq": "bigint", "customer": "string", "sku": "string", "week_end": "date", "units": "bigint"},
@@ -123,6 +125,10 @@ PROMO_CALENDAR = Table(
 STOCK_SNAPSHOTS = Table(
     "stock_snapshots", {"customer": "string", "sku": "string", "counted_on": "date", "on_hand": "bigint"}
 )
+LEAD_TIMES = Table("lead_times", {"term_seq": "bigint", "customer": "string", "lead_days": "int"})
+OPEN_ORDERS = Table(
+    "open_orders", {"order_id": "bigint", **_text("customer", "sku"), "due_on": "date", "units": "bigint"}
+)
 SAVED_MODEL = Table(
     "saved_model",
     {"tree_id": "bigint", "nodes": f"array<{_NODE}>", "feature_order": "array<string>"},

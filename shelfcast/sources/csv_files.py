@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import io
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cache, reduce
 from urllib.parse import unquote
@@ -12,8 +11,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import DataQualityError
 from shelfcast.schemas import Table, ddl
-from shelfcast.sources.storage import Folder, list_files, literal_path
+from shelfcast.sources.file_sets import file_stamp, from_files
+from shelfcast.sources.storage import Folder, checkpoint, list_files
 from shelfcast.sources.tasks import map_rows, reach_folder
 
 # Spark's defaults would escape with backslashes and trim padded SKUs.
@@ -27,6 +28,9 @@ _DIALECT = {
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Each order of columns is a scan of its own.
+MAX_HEADERS = 1000
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV folder at `path`. Sorted rows keep their order across the numbered files."""
@@ -34,48 +38,59 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read the CSV files at or under `path` as `table`, inferring no types.
+def read_csv(spark: SparkSession, path: str, table: Table, files: DataFrame | None = None) -> DataFrame:
+    """Read the CSV files at or under `path`, or just those that `files` lists, as `table`. No types are inferred.
 
     Every file's header is checked first, and may list the columns in its own order. A record that does not
     fit its header stops the read instead of shifting cells. Cells may span lines, so a file is read by one
     task and the parallelism comes from the number of files. Spark's parser may drop NUL characters.
     """
-    headers = _headers(spark, path)
-    variants = headers.groupBy("header").agg(F.min("path")).collect()
+    listing = list_files(spark, path).select("path", "_metadata.file_path", file_stamp())
+    headers = checkpoint(_headers(listing if files is None else listing.join(files, "file_stamp", "left_semi")))
+    variants = headers.groupBy("header").agg(F.min("path")).take(MAX_HEADERS + 1)
+    if len(variants) > MAX_HEADERS:
+        raise DataQualityError(f"the files under {path} have over {MAX_HEADERS} different first lines")
     for header, example in variants:
         table.require(header, example)
-    if len(variants) <= 1:
-        return _read_files(spark, [path], variants[0].header if variants else list(table.columns), table)
-    # Spark's readers keep the list of their files in this process in any case.
-    files_under = defaultdict(list)
-    for file, header in headers.toLocalIterator():
-        files_under[tuple(header)].append(literal_path(file))
-    return reduce(DataFrame.union, (_read_files(spark, files, header, table) for header, files in files_under.items()))
+    if not variants:
+        return spark.createDataFrame([], table.ddl)
+    if len(variants) == 1 and files is None:
+        return _read_files(spark, path, variants[0].header, table, None)
+    groups = ((header, headers.where(F.col("header") == F.lit(header))) for header, _ in variants)
+    return reduce(DataFrame.union, (_read_files(spark, path, header, table, own) for header, own in groups))
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """The `path` and `header` of each file that has one. Tasks read no further than that."""
+def _headers(listing: DataFrame) -> DataFrame:
+    """The `path`, `file_stamp` and `header` of each file that has one. Tasks read no further than that."""
 
-    def first_records(listing: Iterator[tuple]) -> Iterator[tuple]:
+    def first_records(entries: Iterator[tuple]) -> Iterator[tuple]:
         reach = cache(reach_folder)
-        for file, url in listing:
+        for file, url, stamp in entries:
             parent, _, name = url.rpartition("/")
             files, folder = reach(parent)
             with files.open_input_stream(f"{folder}/{unquote(name)}") as stream:
                 records = csv.reader(io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline=""))
                 if header := next(filter(None, records), None):
-                    yield file, header
+                    yield file, stamp, header
 
-    listing = list_files(spark, path).select("path", "_metadata.file_path")
-    return map_rows(listing, first_records, "path string, header array<string>")
+    entries = listing.select("path", "file_path", "file_stamp")
+    return map_rows(entries, first_records, "path string, file_stamp long, header array<string>")
 
 
-def _read_files(spark: SparkSession, paths: list[str], header: Sequence[str], table: Table) -> DataFrame:
+def _read_files(
+    spark: SparkSession, path: str, header: Sequence[str], table: Table, files: DataFrame | None
+) -> DataFrame:
+    """A scan of chosen `files` may open others too, so it fails on a misfit record only once that is known to count."""
     cells = ddl({f"cell_{place}": table.columns.get(name, "string") for place, name in enumerate(header)})
-    reader = spark.read.schema(cells).options(**_DIALECT, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+    reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
+    if files is None:
+        records = reader.csv(path, cells, mode="FAILFAST")
+    else:
+        records = from_files(reader.csv(path, f"{cells}, misfit string", columnNameOfCorruptRecord="misfit"), files)
+        problem = F.concat(F.lit(f"MALFORMED_RECORD in {path}: "), "misfit")
+        records = records.withColumn("fits", F.explode(F.array(F.assert_true(F.isnull("misfit"), problem))))
     columns = (
         (F.col(f"cell_{header.index(name)}") if name in header else F.lit(None).cast(kind)).alias(name)
         for name, kind in table.columns.items()
     )
-    return reader.csv(paths).select(*columns)
+    return records.select(*columns)

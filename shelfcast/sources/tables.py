@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from shelfcast.errors import StorageError
 from shelfcast.schemas import Table
 from shelfcast.sources.csv_files import read_csv
+from shelfcast.sources.file_sets import from_files
 from shelfcast.sources.storage import Folder, list_files, literal_path
 from shelfcast.sources.workbooks import WORKBOOK_FILES, read_sheet_table
 
@@ -24,17 +25,19 @@ def table_path(data_dir: str, table: Table, extension: str = "parquet") -> str:
     return f"{data_dir}/{table.name}.{extension}"
 
 
-def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, table: Table, files: DataFrame | None = None) -> DataFrame:
     """Read `path` with the declared schema of `table`.
 
     Spark fills a column that the files lack with nulls, which would pass for weeks without sales, so the
     stored columns are checked first.
     """
     table.require(spark.read.parquet(path).columns, path)
-    return _load_parquet(spark.read, path, table)
+    return _load_parquet(spark.read, path, table, files)
 
 
-def _load_parquet(reader: DataFrameReader | DataStreamReader, path: str, table: Table) -> DataFrame:
+def _load_parquet(
+    reader: DataFrameReader | DataStreamReader, path: str, table: Table, files: DataFrame | None = None
+) -> DataFrame:
     """Spark tells the columns of one file only, so those of many senders are also checked as they are read.
 
     Their text columns get a default, which Spark gives to the rows of a file that lacks the column.
@@ -48,25 +51,36 @@ def _load_parquet(reader: DataFrameReader | DataStreamReader, path: str, table:
     for name in watched:
         problem = F.format_string(f"{table.name} at %s lacks the column {name}", "_metadata.file_path")
         rows = rows.where(F.when(F.col(name) == _ABSENT, F.raise_error(problem)).otherwise(True))
-    return rows.select(*(F.col(name).alias(name, metadata={}) for name in table.columns))
+    return from_files(rows, files).select(*(F.col(name).alias(name, metadata={}) for name in table.columns))
 
 
-_READERS = {"parquet": read_parquet, "csv": read_csv, "xlsx": read_sheet_table}
+def _extensions(table: Table) -> list[str]:
+    return ["parquet", "csv", "xlsx"] if table.row_order else ["parquet", "csv"]
 
 
-def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
-    """The path of `table` in the first format in which the data folder holds it."""
+def find(spark: SparkSession, data_dir: str, table: Table) -> str | None:
+    """The path of `table` in the first format in which the data folder holds it, if it does."""
     folder = Folder(spark, data_dir)
-    extensions = [extension for extension in _READERS if extension != "xlsx" or table.row_order]
-    for extension in extensions:
-        if folder.has(f"{table.name}.{extension}"):
-            return table_path(data_dir, table, extension)
-    raise StorageError(f"{data_dir} holds no {table.name} as {' or '.join(extensions)}")
+    held = (extension for extension in _extensions(table) if folder.has(f"{table.name}.{extension}"))
+    return next((table_path(data_dir, table, extension) for extension in held), None)
+
+
+def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
+    """Like `find`, for a table that must be there."""
+    if path := find(spark, data_dir, table):
+        return path
+    raise StorageError(f"{data_dir} holds no {table.name} as {' or '.join(_extensions(table))}")
+
+
+def read_path(spark: SparkSession, path: str, table: Table, files: DataFrame | None = None) -> DataFrame:
+    """Read `path` as CSV or xlsx if its name ends so, and else as Parquet. For `files`, see `from_files`."""
+    if path.endswith(".xlsx") and table.row_order:
+        return read_sheet_table(spark, path, table)
+    return (read_csv if path.endswith(".csv") else read_parquet)(spark, path, table, files)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    path = locate(spark, data_dir, table)
-    return _READERS[path.rpartition(".")[2]](spark, path, table)
+def read_table(spark: SparkSession, data_dir: str, table: Table, files: DataFrame | None = None) -> DataFrame:
+    return read_path(spark, locate(spark, data_dir, table), table, files)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from shelfcast.errors import DataQualityError
 from shelfcast.functions.cells import serial_date
 from shelfcast.schemas import HEADERS, Table, ddl
-from shelfcast.sources.storage import checkpoint
+from shelfcast.sources.storage import Folder, checkpoint
 from shelfcast.sources.tasks import map_rows, spread
 from shelfcast.sources.xlsx import DAMAGE, Workbook
 
@@ -31,9 +31,6 @@ CELL_SCHEMA = "sheet_row int, sheet_column int, header string, kind string, cell
 # A file's rows are held back until it has proved readable to the end. One with more is read twice instead.
 _HELD_ROWS = 200_000
 
-# A sender's id is the name of the folder that the file landed in, or else the number ending the file name.
-_SENDER_PATTERNS = (r"/(\d+)/[^/]*\z", r"(\d+)\.[^./]*\z")
-
 
 def header_of(spark: SparkSession, column: str) -> str:
     """The text above `column` in a workbook: `spark.shelfcast.header.<column>`, or else the usual one."""
@@ -45,17 +42,16 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").options(**WORKBOOK_FILES).load(path)
 
 
-def as_deliveries(files: DataFrame) -> DataFrame:
-    """Rows of the binary file source in the shape of the `feed_workbooks` table.
+def as_deliveries(files: DataFrame, folder: str) -> DataFrame:
+    """Rows of the binary file source in the shape of the `feed_workbooks` table, still without their `feed_id`.
 
-    The sender is taken from the path: `268/week.xlsx` and `week_268.xlsx` both come from feed 268.
-    `file_id` is a hash of the path, so it stays the same when other files arrive.
+    `file_name` is the path below `folder`. `file_id` is a hash of it, so it stays the same when other files arrive.
     """
-    senders = (F.regexp_extract("path", pattern, 1).try_cast("long") for pattern in _SENDER_PATTERNS)
+    depth = Folder(files.sparkSession, folder).depth
+    below = F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]*(?=/)){{0,{depth}}}/", "")
     return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.coalesce(*senders).alias("feed_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.xxhash64(below).alias("file_id"),
+        below.alias("file_name"),
         F.col("modificationTime").alias("received_at"),
         "content",
     )

@@ -16,8 +16,8 @@ from shelfcast.operators.feeds import (
     union_feeds,
 )
 from shelfcast.operators.revisions import newest_report
-from shelfcast.operators.workbooks import load_log, unpack_deliveries, workbook_master
-from shelfcast.plans.inputs import read_registry
+from shelfcast.operators.workbooks import load_log, name_senders, unpack_deliveries, workbook_master
+from shelfcast.plans.inputs import read_registry, read_senders
 from shelfcast.schemas import FEED_WORKBOOKS, LAYOUTS, SERIES_WEEK, Layout
 from shelfcast.sources.storage import scratch_dir
 from shelfcast.sources.tables import stream_table, stream_workbook_files
@@ -86,13 +86,15 @@ def stream_workbook_ingest(
 ) -> DataFrame:
     """Unpack workbooks on arrival into `master` and `quarantine`, and return the `load_log` of all files.
 
-    Follows the `feed_workbooks` table, or the xlsx files under `workbook_dir` if that is given. A file that
-    cannot be loaded gets its status in the log and does not hold up the others.
+    Follows the `feed_workbooks` table, or the xlsx files under `workbook_dir` with their `workbook_senders`.
+    A file that cannot be loaded gets its status in the log and does not hold up the others.
     """
     output_dir = output_dir or scratch_dir(spark, "workbook-stream")
     log = AppendTable(spark, f"{output_dir}/load_log", _LOAD_LOG)
 
     def handle(files: DataFrame, batch_id: int) -> None:
+        if workbook_dir:
+            files = name_senders(files, read_senders(files.sparkSession, data_dir))
         verdicts, screened = unpack_deliveries(files, read_registry(files.sparkSession, data_dir))
         loaded = workbook_master(screened)
         append_batch(loaded, f"{output_dir}/master", batch_id)
@@ -100,7 +102,7 @@ def stream_workbook_ingest(
         log.add(load_log(verdicts, loaded), batch_id)
 
     if workbook_dir:
-        workbooks = as_deliveries(stream_workbook_files(spark, workbook_dir, pace.files_per_batch))
+        workbooks = as_deliveries(stream_workbook_files(spark, workbook_dir, pace.files_per_batch), workbook_dir)
     else:
         workbooks = stream_table(spark, data_dir, FEED_WORKBOOKS, pace.files_per_batch)
     run_stream(workbooks, handle, output_dir, progress_dir, pace)

@@ -33,6 +33,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),
     "date": pa.date32(),
+    "int": pa.int32(),
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),

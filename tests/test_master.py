@@ -6,9 +6,11 @@ from datetime import date, timedelta
 
 from shelfcast.operators.forecast import first_step_features, series_state
 from shelfcast.operators.revisions import restatements
-from shelfcast.operators.series import regular_panel, repaired_weeks, repeated_weeks, reporting_gaps
+from shelfcast.operators.series import regular_panel, repeated_weeks, reporting_gaps
 from shelfcast.operators.trends import period_totals
-from tests.tables import RECEIVED, calendar_of, master_of, values, week
+from shelfcast.plans.inputs import read_history
+from shelfcast.plans.master.upkeep import master_repair
+from tests.tables import RECEIVED, data_folder, master_of, values, week
 
 RAGGED = [("X", week(0), 1), ("X", week(3), 2), ("X", week(3), 3), ("X", week(0), 1), ("X", None, 9)]
 
@@ -29,13 +31,32 @@ def test_the_panel_has_each_sunday_once(spark):
     assert panel == [(sunday(0), 1, False), (sunday(1), 0, True), (sunday(2), 0, True), (sunday(3), 3, False)]
 
 
-def test_a_repaired_master_gives_the_forecast_its_lags_back(spark):
+def repair(spark, folder, rows, promotions=()):
+    master = [(seq, "shop", *row) for seq, row in enumerate(rows)]
+    calendar = [(seq, *map(str, row)) for seq, row in enumerate(promotions)]
+    return master_repair(spark, data_folder(folder / "in", master_history=master, promo_calendar=calendar), str(folder))
+
+
+def test_a_repaired_master_gives_the_forecast_its_lags_back(spark, tmp_path):
     rows = [("007", week(0), 5), ("7.0", week(1), 6), ("007", sunday(2), 1), (" 007", sunday(2), 7)]
-    repaired = repaired_weeks(master_of(spark, rows), calendar_of(spark))
+    repaired = repair(spark, tmp_path, rows, [("7", sunday(2), sunday(2), 10, 9)])
     counts = values(repaired, "source_rows", "respelt_rows", "moved_rows", by="week_end")
     assert counts == [(1, 0, 1), (1, 1, 1), (2, 1, 0)]
-    upcoming = first_step_features(series_state(repaired, calendar_of(spark)))
-    assert values(upcoming, "sku", "lag_1", "lag_2", "lag_3") == [("007", 7, 6, 5)]
+    upcoming = first_step_features(series_state(*read_history(spark, str(tmp_path))))
+    assert values(upcoming, "sku", "lag_1", "lag_2", "lag_3", "promo_lag_1") == [("007", 7, 6, 5, 1)]
+
+
+def test_a_repair_keeps_undated_rows_and_tells_where_a_move_changes_the_promotion(spark, tmp_path):
+    rows = [*(("X", week(n), 1) for n in (0, 2, 4, 6)), ("x", None, 2), ("X", None, 3)]
+    ends_on_saturday, starts_on_sunday = ("X", week(-1), week(0), 10, 9), ("X", sunday(2), week(4), 10, 8)
+    repaired = repair(spark, tmp_path, rows, [ends_on_saturday, starts_on_sunday, ("X", sunday(4), week(9), 10, 7)])
+    assert values(repaired, "sku", "reported_week_end", "source_rows", "promo_change", by="row_seq") == [
+        ("X", week(0), 1, "lost"),
+        ("X", week(2), 1, "gained"),
+        ("X", week(4), 1, "other_discount"),
+        ("X", week(6), 1, None),
+        *[("X", None, 1, None)] * 2,
+    ]
 
 
 def test_only_reports_that_change_a_week_are_restatements(spark):

@@ -105,7 +105,7 @@ def test_streamed_workbooks_give_the_master_and_the_verdicts_of_the_batch_jobs(s
 
 
 def test_xlsx_files_are_loaded_once_as_they_land(spark, tmp_path):
-    data, inbox = data_folder(tmp_path / "in", feed_registry=REGISTRY), tmp_path / "inbox"
+    data, inbox = data_folder(tmp_path / "in", feed_registry=REGISTRY, workbook_senders=[("2", 2)]), tmp_path / "inbox"
     (inbox / "2").mkdir(parents=True)
     for units in (4, 5):
         sheet = [["SKU", "Week End", "Net Units"], ["X", 45661, units]]

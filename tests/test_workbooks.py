@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import io
+import random
 import zipfile
 from collections import defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.errors import DataQualityError
 from shelfcast.operators.skew import GROUP_ROWS_SETTING
-from shelfcast.plans.forecasting.reports import report_workbooks_per_customer
+from shelfcast.plans.forecasting.reports import published_workbooks, report_workbooks_per_customer
 from shelfcast.plans.ingest.workbooks import master_build_from_workbooks, workbook_cell_scan, workbook_validation
 from shelfcast.schemas import HEADERS, LAYOUTS
 from shelfcast.sources import workbooks
@@ -56,6 +60,23 @@ def test_a_file_that_is_damaged_anywhere_gives_no_rows(spark, monkeypatch, held_
     assert scan(spark, raw_workbook(rows), *damaged) == [(0, n, 1, None, "number", str(n)) for n in range(2, 7)]
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_archives_of_every_method_are_read_whole_or_not_at_all_wherever_they_are_damaged(spark, method):
+    source, packed, chance = zipfile.ZipFile(
+        io.BytesIO(workbook([["SKU"], ["X"], ["Y"]]))
+    ), io.BytesIO(), random.Random(0)
+    with zipfile.ZipFile(packed, "w", method) as archive:
+        for name in source.namelist():
+            archive.writestr(name, source.read(name))
+    # The damage is made up for the test: one byte changed, at each place in turn.
+    whole = packed.getvalue()
+    damaged = [whole[:at] + bytes([whole[at] ^ chance.randint(1, 255)]) + whole[at + 1 :] for at in range(len(whole))]
+    cells = defaultdict(list)
+    for file_id, *_, text in scan(spark, whole, *damaged):
+        cells[file_id].append(text)
+    assert 0 in cells and len(cells) < len(whole) and all(texts == ["X", "Y"] for texts in cells.values())
+
+
 def test_the_scan_equals_an_independent_reading(spark, plans, data_dir):
     wanted = []
     for file in read_rows(data_dir, "feed_workbooks"):
@@ -141,19 +162,60 @@ def test_a_folder_of_files_with_house_headers_is_loaded(spark, configure, tmp_pa
     for name, sheet in files.items():
         (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "inbox" / name).write_bytes(workbook(sheet))
-    data = data_folder(tmp_path / "in", feed_registry=REGISTRY)
+    data = data_folder(tmp_path / "in", feed_registry=REGISTRY, workbook_senders=[("2", 2), ("late/week_3.XLSX", 3)])
     master = master_build_from_workbooks(spark, data, str(tmp_path / "out"), str(tmp_path / "inbox"))
     assert values(master, "customer", "sku", "week_end") == [("Birch", "X", week(0)), ("Cedar", "Y", week(1))]
     assert pq.read_table(tmp_path / "out/skipped_workbooks")["missing_headers"].to_pylist() == ["Article"]
 
 
+def test_a_sender_is_stated_and_never_guessed_from_a_path(spark, tmp_path):
+    names = ["acme_fy25.xlsx", "other_25.xlsx", "2025/25/acme.xlsx", "25/acme.xlsx", "b é/deep/a.xlsx", "b é/lent.xlsx"]
+    inbox = tmp_path / "in box"
+    for number, name in enumerate(names):
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(workbook([["SKU", "Week End", "Net Units"], ["X", 45661, number]]))
+    registry = [(7, "Acme", "week_end"), (25, "Bystander", "week_end"), *REGISTRY]
+    senders = [("acme_fy25.xlsx", 7), ("b é/", 2), ("b é/lent.xlsx", 7), ("acme_fy25.xlsx", 7)]
+    data = data_folder(tmp_path / "in", feed_registry=registry, workbook_senders=senders)
+    master = master_build_from_workbooks(spark, data, str(tmp_path / "out"), str(inbox))
+    assert values(master, "units", "customer") == [(0, "Acme"), (4, "Birch"), (5, "Acme")]
+    skipped = values(spark.read.parquet(str(tmp_path / "out/skipped_workbooks")), "file_name", "status")
+    assert skipped == [(name, "unmapped") for name in sorted(names[1:4])]
+    assert len({row["row_seq"] for row in read_rows(tmp_path / "out", "master_history")}) == 3
+
+    (tmp_path / "senders.csv").write_text("file,feed_id\nacme_fy25.xlsx,7\nacme_fy25.xlsx,25\n")
+    with pytest.raises(DataQualityError, match="several feeds"):
+        master_build_from_workbooks(spark, data, workbook_dir=str(inbox), senders_path=str(tmp_path / "senders.csv"))
+
+
+def test_a_rerun_publishes_no_file_of_a_departed_retailer_and_a_stopped_one_nothing(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    def run(*customers):
+        data = data_folder(
+            tmp_path / "in", master_history=[(n, name, "X", week(0), 1) for n, name in enumerate(customers)]
+        )
+        report_workbooks_per_customer(spark, data, str(tmp_path), f"{odd_dir}/saved_model.parquet", horizon=1)
+
+    def published():
+        return sorted(path.name[0] for path in Path(published_workbooks(spark, str(tmp_path))).iterdir())
+
+    run("A", "B")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("shelfcast.plans.forecasting.reports.read_back", lambda *arguments: 1 / 0)
+        run("C")
+    assert published() == ["A", "B"]
+    run("A")
+    assert published() == ["A"]
+
+
 def test_each_retailer_gets_a_workbook_of_its_own_rows(spark, plans, sample_dir, tmp_path):
     dispatch = report_workbooks_per_customer(spark, sample_dir, str(tmp_path)).toArrow()
     assert_same_rows(dispatch.drop_columns("file_name"), expected("report_summary_per_customer", sample_dir))
     report = expected("forecast_report", sample_dir).sort_by("sort_position")
     lines = [list(row.values()) for row in report.drop_columns(["first_week_end", "sort_position"]).to_pylist()]
     for row in dispatch.to_pylist():
-        (sheet,) = read_sheets((tmp_path / "workbooks" / row["file_name"]).read_bytes())
+        (sheet,) = read_sheets(Path(published_workbooks(spark, str(tmp_path)), row["file_name"]).read_bytes())
         own = [value for line in lines if line[0] == row["customer"] for value in line]
         assert list(sheet.values())[15:] == [("text" if isinstance(v, str) else "number", str(v)) for v in own]
     plans.assert_scalable()
@@ -166,9 +228,10 @@ def test_long_reports_continue_on_further_sheets_and_a_rerun_replaces_them(spark
     dispatch = report_workbooks_per_customer(spark, odd_dir, str(output), sheet_rows=3).toArrow()
     assert_same_rows(dispatch.drop_columns("file_name"), expected("report_summary_per_customer", odd_dir))
     assert len({name.lower() for name in dispatch["file_name"].to_pylist()}) == len(dispatch)
-    assert len(list((output / "workbooks").iterdir())) == len(dispatch)
+    folder = Path(published_workbooks(spark, str(output)))
+    assert len(list(folder.iterdir())) == len(dispatch)
     for row in dispatch.to_pylist():
-        path = output / "workbooks" / row["file_name"]
+        path = folder / row["file_name"]
         heights = [max(sheet)[0] for sheet in read_sheets(path.read_bytes())]
         assert heights == [3] * (row["sku_rows"] // 2) + [2] * (row["sku_rows"] % 2)
         assert zipfile.ZipFile(path).testzip() is None
