@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import clamp_negative_units, round_units
+from shelfcast.operators.lookups import lookup_join
 from shelfcast.operators.report import week_columns
 from shelfcast.schemas import HORIZON, SERIES
+from shelfcast.sources.storage import checkpoint
 
 
 def stock_on(snapshots: DataFrame, day: Column) -> DataFrame:
@@ -86,3 +88,34 @@ def weekly_needs(forecast: DataFrame, stock: DataFrame) -> DataFrame:
             F.sum("needed").alias("needed_units"),
         )
     )
+
+
+def lead_days(terms: DataFrame, longest: int = 365) -> DataFrame:
+    """Each retailer's newest believable delivery time: not negative, and no placeholder above `longest`."""
+    believable = terms.where(F.col("lead_days").between(0, longest))
+    return believable.groupBy("customer").agg(F.max_by("lead_days", "term_seq").alias("lead_days"))
+
+
+def weekly_arrivals(orders: DataFrame, origin: Column) -> DataFrame:
+    """The units on order per series and forecast week. Overdue ones are expected in the first; undated ones never."""
+    step = F.greatest(F.ceil(F.datediff("due_on", origin) / 7), F.lit(1)).alias("step")
+    expected = orders.where(F.col("due_on").isNotNull() & (F.col("units") > 0))
+    return expected.groupBy(*SERIES, step).agg(F.sum("units").alias("arriving"))
+
+
+def planned_orders(forecast: DataFrame, stock: DataFrame, arrivals: DataFrame, leads: DataFrame) -> DataFrame:
+    """The smallest and latest new orders with which no counted series runs short in any forecast week."""
+    so_far = Window.partitionBy(*SERIES).orderBy("step")
+    net_demand = clamp_negative_units(round_units(F.col("predicted"))) - F.zeroifnull("arriving")
+    needs = (
+        forecast.join(stock, SERIES)
+        .join(arrivals, [*SERIES, "step"], "left")
+        .withColumn("deficit", clamp_negative_units(F.sum(net_demand).over(so_far) - F.col("on_hand")))
+        .withColumn("ordered", F.max("deficit").over(so_far))
+        .withColumn("order_units", F.col("ordered") - F.lag("ordered", 1, 0).over(so_far))
+        .where(F.col("order_units") > 0)
+    )
+    order_by = F.date_sub("week_end", F.col("lead_days") + 6)
+    timed = lookup_join(checkpoint(needs), leads, ["customer"], "left", spread_by=["sku"])
+    too_late = (order_by <= F.col("origin")).alias("too_late")
+    return timed.select(*SERIES, "step", "week_end", "order_units", "lead_days", order_by.alias("order_by"), too_late)

@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.forecast import forecast_weeks, series_state
-from shelfcast.operators.inventory import risk_by_product, stock_cover, stock_on, weekly_needs
+from shelfcast.operators.inventory import (
+    lead_days,
+    planned_orders,
+    risk_by_product,
+    stock_cover,
+    stock_on,
+    weekly_arrivals,
+    weekly_needs,
+)
 from shelfcast.operators.ordering import date_span
 from shelfcast.operators.report import pivot_forecast
 from shelfcast.plans.inputs import read_history, read_model
-from shelfcast.schemas import HORIZON, STOCK_SNAPSHOTS
+from shelfcast.schemas import HORIZON, LEAD_TIMES, OPEN_ORDERS, STOCK_SNAPSHOTS
 from shelfcast.sources.tables import read_table
 
 
@@ -57,3 +65,21 @@ def replenishment_schedule(
     origin = date_span(master).last
     forecast = forecast_weeks(series_state(master, calendar, [origin]), model, horizon)
     return weekly_needs(forecast, stock_on(read_table(spark, data_dir, STOCK_SNAPSHOTS), origin))
+
+
+def order_plan(spark: SparkSession, data_dir: str, model_path: str | None = None, horizon: int = HORIZON) -> DataFrame:
+    """Tell each retailer what to order and by when, after its stock and the orders already under way.
+
+    A row per series with a stock count and forecast week that needs a delivery. `order_by` is the last day on which
+    `order_units` can be ordered to arrive by the first day of that week, and `too_late` says that it has passed.
+    Both are null for a retailer without a believable entry in `lead_times`.
+    """
+    model = read_model(spark, data_dir, model_path)
+    master, calendar = read_history(spark, data_dir)
+    origin = date_span(master).last
+    return planned_orders(
+        forecast_weeks(series_state(master, calendar, [origin]), model, horizon),
+        stock_on(read_table(spark, data_dir, STOCK_SNAPSHOTS), origin),
+        weekly_arrivals(read_table(spark, data_dir, OPEN_ORDERS), origin),
+        lead_days(read_table(spark, data_dir, LEAD_TIMES)),
+    )

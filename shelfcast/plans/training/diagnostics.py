@@ -1,11 +1,13 @@
-"""Examine a saved model on the last `holdout_weeks` weeks: the one at `model_path`, or else the data folder's."""
+"""Examine a saved model, mostly on the holdout weeks: the one at `model_path`, or else the data folder's."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.models.attribution import explain
 from shelfcast.operators import evaluation
-from shelfcast.plans.inputs import read_holdout, read_model
+from shelfcast.operators.forecast import first_step_features, series_state
+from shelfcast.plans.inputs import read_history, read_holdout, read_model, read_training
 from shelfcast.schemas import HOLDOUT_WEEKS
 
 
@@ -79,3 +81,13 @@ def permutation_importance(
     """
     model = read_model(spark, data_dir, model_path)
     return evaluation.feature_reliance(read_holdout(spark, data_dir, holdout_weeks), model)
+
+
+def forecast_drivers(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Explain each series' forecast for next week: by what factor each feature moves it from the model's average.
+
+    A row per series and feature. One plus `base_units`, the average over the training table, times a series' 22
+    factors is one plus its `predicted` units. A feature that the series' paths never test has the factor 1.
+    """
+    upcoming = first_step_features(series_state(*read_history(spark, data_dir)))
+    return explain(upcoming, read_model(spark, data_dir, model_path), read_training(spark, data_dir))

@@ -172,5 +172,10 @@ ROWS = {
     "master_history": _MASTER,
     "promo_calendar": _promotions(),
     "stock_snapshots": _stock(_MASTER),
+    "lead_times": [(n, CUSTOMERS[n % 3], days) for n, days in enumerate([7, 0, None, 999, 21, -3])],
+    "open_orders": [
+        (n, customer, sku, day and day + timedelta(n % 90), n % 7 - 1)
+        for n, (customer, sku, day, _) in enumerate(_stock(_MASTER))
+    ],
     "saved_model": _model(),
 }
