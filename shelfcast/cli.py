@@ -8,9 +8,10 @@ import json
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,15 +23,23 @@ from shelfcast.session import build_session
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a module that start from a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def jobs() -> dict[str, Job]:
-    """The public functions of `plans` and `streaming` that start from a session and a data folder."""
+    """The jobs of `plans` and `streaming`."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
-                is_own = function.__module__ == entry.name != inputs.__name__ and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            if entry.name != inputs.__name__:
+                found |= jobs_in(import_module(entry.name))
     return dict(sorted(found.items()))
 
 
@@ -59,12 +68,12 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfcast", description="Weekly retail forecasting jobs on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+def build_parser(commands: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfcast", description="Run a job on Spark.")
+    choices = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in (commands or jobs()).items():
         text = inspect.getdoc(job)
-        command = commands.add_parser(
+        command = choices.add_parser(
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
         )
         command.set_defaults(job=job)
@@ -78,9 +87,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Job] | None = None) -> int:
     """Run one job. The exit status is 1 if it stopped on its inputs or locations."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(commands).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
