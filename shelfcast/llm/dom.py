@@ -13,7 +13,8 @@ TEXT: Layout = ("#text", "")
 
 # HTML elements by how they affect the flow of text.
 CONTAINERS = frozenset(
-    "article aside center details dialog div fieldset footer form header main menu nav section table tbody td tr".split()
+    """article aside center details dialog div fieldset footer form header main menu nav section
+    table tbody td tr""".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = CONTAINERS | HEADINGS | frozenset(
@@ -150,7 +151,7 @@ class _Reader:
 def _describe(attributes: str) -> tuple[str, bool]:
     """An element's names, and whether it is hidden. Ids lose their digits, which mostly count posts or comments."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = [values.get("class", ""), re.sub(r"\d+", "", values["id"]) if "id" in values else "", values.get("role", "")]
+    names = [values.get("class", ""), re.sub(r"\d+", "", values.get("id", "")), values.get("role", "")]
     return " ".join(" ".join(names).split()), "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
 
 

@@ -172,7 +172,7 @@ def _neighbourhoods(buckets: DataFrame, scratch: Scratch) -> DataFrame:
     """
     ranked = scratch.stage(buckets.withColumn("company", F.sum("size").over(Window.partitionBy("row"))))
     led = with_group_totals(ranked, ["bucket"], "row", best=F.max(F.struct("company", "row")))
-    members = led.select(F.col("best.row").alias("leader"), "row", (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"))
+    members = led.select("best.row", "row", F.col("n_shingles") + _MEMBER_WEIGHT).toDF("leader", "row", "weight")
     return members.where(F.col("leader") != F.col("row")).distinct()
 
 
@@ -197,7 +197,8 @@ def _links(
     dealt = with_group_totals(members, ["leader"], "row", blocks=blocks_for(weight))
     dealt = dealt.select(leader, F.pmod(F.xxhash64(row), "blocks").alias("first"), F.explode(F.array(leader, row)))
     seats = dealt.toDF("leader", "first", "row").distinct()
-    within = settle(seats.withColumns({"second": F.col("first"), "label": row, "probe": F.lit(True), "target": F.lit(True)}))
+    both_roles = {"probe": F.lit(True), "target": F.lit(True)}
+    within = settle(seats.withColumns({"second": F.col("first"), "label": row, **both_roles}))
 
     # The documents still apart from their leader fill the first blocks, and each of those meets every block.
     apart, open_blocks = label != leader, F.col("open_blocks")

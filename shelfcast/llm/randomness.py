@@ -60,7 +60,7 @@ def _uniformity_score(token: Column, alphabet: Column) -> Column:
 
 
 def _class_chi_squared(token: Column, alphabet: Column) -> Column:
-    """Chi-squared over capitals, small letters and the rest, which tells more than single characters in short tokens."""
+    """Chi-squared over capitals, small letters and the rest, which is the stronger test on short tokens."""
 
     def term(pattern: str) -> Column:
         expected = F.regexp_count(alphabet, F.lit(pattern)) / F.length(alphabet) * F.length(token)

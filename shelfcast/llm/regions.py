@@ -69,7 +69,9 @@ def _main_region(root: _Node) -> _Node:
     region = next((node for node in root.walk() if node.tag == "main"), root)
     while containers := [child for child in region.children if child.tag in CONTAINERS]:
         bulk = max(containers, key=_Node.prose)
-        leads = [child for child in region.children if child.has_headline() or (child.tag == "p" and child.prose() >= 1)]
+        leads = [
+            child for child in region.children if child.has_headline() or (child.tag == "p" and child.prose() >= 1)
+        ]
         if bulk.prose() < _MAIN_SHARE * region.prose() or (leads and not bulk.has_headline()):
             break
         region = bulk

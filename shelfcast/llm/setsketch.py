@@ -76,6 +76,6 @@ class Comparison:
         return (first + second - spread) / (2 * (self._equal + self._smaller + self._greater) * u * v)
 
     def may_reach(self, threshold: float, risk: float) -> np.ndarray:
-        """False where the likelihood ratio rules out `threshold`. That befalls a true pair with at most about `risk`."""
+        """False where the likelihood ratio rules out `threshold`. A true pair runs about `risk` of that."""
         best = self.estimate()
         return (best >= threshold) | (self.log_likelihood(threshold) - self.log_likelihood(best) > np.log(risk))

@@ -95,7 +95,8 @@ def assign_shards(docs: DataFrame, links: DataFrame | None = None, balance: Bala
         placed = placed.unionByName(fill(_SMALL, _loads(placed, balance.shards)))
 
         placed = placed.select("row", "doc_id", "size", "text_crc32", "shard")
-        return stage(with_running_total(placed, F.col("shard"), ["row"], F.lit(1), "slot", scratch).drop("row"), "shards")
+        slotted = with_running_total(placed, F.col("shard"), ["row"], F.lit(1), "slot", scratch)
+        return stage(slotted.drop("row"), "shards")
 
 
 def _edges(facts: DataFrame, links: DataFrame | None) -> DataFrame:
