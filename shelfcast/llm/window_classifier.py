@@ -23,11 +23,13 @@ WINDOW_WORDS = 128
 WINDOW_STRIDE = 96
 
 _GRAM_BYTES = (4, 5, 6, 7)
-_FEATURE_BITS = 22
+_TABLE_BITS = 23
 _EMBEDDING_ROWS, _EMBEDDING_SIZE = 1 << 16, 4
 _RATIO_INPUTS = 2
 _WHOLE_WORD_INPUTS = [*range(_EMBEDDING_SIZE), 2 * _EMBEDDING_SIZE]
 _PRIOR_COUNT = 6.0
+# The worst of many harmless windows looks worse than one does. This times their log is taken off the logit.
+_ALLOWANCE = 0.5
 _SCORING_BYTES = 256 << 10
 _SEPARATORS = (string.punctuation + string.whitespace).encode()
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
@@ -53,9 +55,9 @@ class _Batch:
         words = Words([text.translate(_TO_SPACES) for text in utf8(pc.utf8_lower(texts))])
         coded = pa.array(words.hashes()).dictionary_encode()
         self.codes, self.counts = coded.indices.to_numpy(), words.counts
-        self.words = _feature(coded.dictionary.to_numpy())
+        self.size, self.words = len(coded.dictionary), _slots(coded.dictionary.to_numpy())
 
-        example = np.empty(len(self.words), np.int64)
+        example = np.empty(self.size, np.int64)
         example[self.codes] = np.arange(len(self.codes))
         self.lengths = words.ends[example] - words.starts[example]
         self.gram_firsts = np.cumsum(self.lengths) - self.lengths
@@ -64,38 +66,40 @@ class _Batch:
         room = np.repeat(words.ends[example] + 1, self.lengths) - at
         characters = eight_byte_view(words.data)[at] & LOW_BYTES[np.minimum(room, 8)]
         sizes = np.array(_GRAM_BYTES, np.uint64)[:, None]
-        self.grams = _feature((characters & LOW_BYTES[sizes]) << np.uint64(8) | sizes)
+        self.grams = _slots((characters & LOW_BYTES[sizes]) << np.uint64(8) | sizes)
 
         windows = -(-np.maximum(words.counts - WINDOW_WORDS, 0) // WINDOW_STRIDE) + 1
-        self.window_firsts = np.cumsum(windows) - windows
+        self.window_firsts, self.allowance = np.cumsum(windows) - windows, _ALLOWANCE * np.log(windows)
         starts = np.repeat(words.firsts, windows) + ranges(np.zeros_like(windows), windows) * WINDOW_STRIDE
         places = starts + np.arange(WINDOW_WORDS)[:, None]
         places[places >= np.repeat(words.firsts + words.counts, windows)] = -1
-        self.windows = np.append(self.codes, np.int32(len(self.words)))[places]
+        self.windows = np.append(self.codes, np.int32(self.size))[places]
 
     def sightings(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every feature, with how many negative and positive texts hold the word that it belongs to."""
+        """The slots of every feature, with how many negative and positive texts hold the word that it belongs to."""
         owners = np.repeat(np.arange(len(labels)), self.counts)
         pairs = pc.unique(pa.array(self.codes * np.int64(len(labels)) + owners)).to_numpy()
         codes, positive = pairs // len(labels), labels[pairs % len(labels)]
-        holders = np.array([np.bincount(codes[positive == label], minlength=len(self.words)) for label in (0, 1)])
-        per_gram = np.tile(np.repeat(holders, self.lengths, axis=1), len(self.grams))
-        return np.concatenate([self.words, self.grams.ravel()]), np.hstack([holders, per_gram]).astype(np.int32)
+        holders = np.array([np.bincount(codes[positive == label], minlength=self.size) for label in (0, 1)])
+        per_gram = np.tile(np.repeat(holders, self.lengths, axis=1), len(_GRAM_BYTES))
+        return np.hstack([self.words, self.grams.reshape(2, -1)]), np.hstack([holders, per_gram]).astype(np.int32)
 
     def ratio_inputs(self, of_words: np.ndarray, of_grams: np.ndarray) -> np.ndarray:
         """Per word: its own ratio, and the highest among its n-grams. Squaring makes a rare strong one stand out."""
-        highest = np.maximum.reduceat(of_grams.max(axis=0), self.gram_firsts)
-        ratios = np.column_stack([of_words, highest]).astype(np.float32)
+        highest = np.maximum.reduceat(of_grams.min(axis=0).max(axis=0), self.gram_firsts)
+        ratios = np.column_stack([of_words.min(axis=0), highest]).astype(np.float32)
         return ratios * np.abs(ratios)
 
 
-def _feature(values: np.ndarray) -> np.ndarray:
-    return (values * GOLDEN >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
+def _slots(values: np.ndarray) -> np.ndarray:
+    """Two places in the table of ratios for each value. The lower ratio counts, so one collision does no harm."""
+    shift = np.uint64(64 - _TABLE_BITS)
+    return np.array([values * factor >> shift for factor in (GOLDEN, np.uint64(0xC2B2AE3D27D4EB4F))], np.int32)
 
 
 @dataclass(frozen=True)
 class WindowClassifier:
-    """A trained model. It takes about 20 MB, however much it was trained on."""
+    """A trained model. It takes about 35 MB, however much it was trained on."""
 
     network: Weights
     word_embeddings: np.ndarray
@@ -109,14 +113,14 @@ class WindowClassifier:
             batch = _Batch(texts[part])
             vectors = self._vectors(batch, batch.ratio_inputs(self.ratios[batch.words], self.ratios[batch.grams]))
             worst = np.maximum.reduceat(self._logits(vectors, batch.windows), batch.window_firsts)
-            scores[part] = sigmoid(worst.astype(float)) * (batch.counts > 0)
+            scores[part] = sigmoid(worst - batch.allowance) * (batch.counts > 0)
         return scores
 
     def _vectors(self, batch: _Batch, ratio_inputs: np.ndarray) -> np.ndarray:
         """The input of each distinct word, and last a blank one that fills short windows."""
-        spelling = np.add.reduceat(self.gram_embeddings.take(batch.grams[0] % _EMBEDDING_ROWS, 0), batch.gram_firsts)
+        spelling = np.add.reduceat(self.gram_embeddings.take(batch.grams[0, 0] % _EMBEDDING_ROWS, 0), batch.gram_firsts)
         spelling /= batch.lengths[:, None]
-        whole = self.word_embeddings.take(batch.words % _EMBEDDING_ROWS, 0)
+        whole = self.word_embeddings.take(batch.words[0] % _EMBEDDING_ROWS, 0)
         return np.pad(np.hstack([whole, spelling, ratio_inputs]), [(0, 1), (0, 0)])
 
     def _logits(self, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -132,17 +136,18 @@ class WindowClassifier:
         per_text = np.split(self._logits(vectors, batch.windows), batch.window_firsts[1:])
         worst = batch.windows[:, batch.window_firsts + [logits.argmax() for logits in per_text]]
         run = Pass(self.network, _sequences(vectors, worst), remember=True)
-        gradients, by_inputs = run.gradients(((sigmoid(run.logits) - labels) / len(labels)).astype(np.float32))
+        errors = sigmoid(run.logits - batch.allowance) - labels
+        gradients, by_inputs = run.gradients(errors.astype(np.float32) / len(labels))
 
         change = np.zeros_like(vectors)
         np.add.at(change, worst, -embedding_rate * by_inputs.mT)
         change[blanked] = 0
-        used = np.setdiff1d(worst, [len(batch.words)])
+        used = np.setdiff1d(worst, [batch.size])
         whole, spelling, _ = np.split(change[used], [_EMBEDDING_SIZE, 2 * _EMBEDDING_SIZE], axis=1)
         lengths = batch.lengths[used]
-        grams = batch.grams[0, ranges(batch.gram_firsts[used], lengths)]
+        grams = batch.grams[0, 0, ranges(batch.gram_firsts[used], lengths)]
         spelling /= lengths[:, None]
-        np.add.at(self.word_embeddings, batch.words[used] % _EMBEDDING_ROWS, whole)
+        np.add.at(self.word_embeddings, batch.words[0, used] % _EMBEDDING_ROWS, whole)
         np.add.at(self.gram_embeddings, grams % _EMBEDDING_ROWS, np.repeat(spelling, lengths, axis=0))
         return gradients
 
@@ -156,11 +161,13 @@ def train(texts: pa.Array, labels: Sequence[int], training: Training = Training(
     random, labels = np.random.default_rng(training.seed), np.asarray(labels, np.int64)
     count = max(-(-len(labels) // training.batch_texts), min(len(labels), 8))
     members = [np.arange(first, len(labels), count) for first in range(count)]
-    seen = np.zeros((2, 1 << _FEATURE_BITS), np.int32)
+    seen = np.zeros((2, 1 << _TABLE_BITS), np.int32)
 
     def tally(features: np.ndarray, holders: np.ndarray) -> None:
         for label in (0, 1):
-            np.add.at(seen[label], features, holders[label])
+            held = np.flatnonzero(holders[label])
+            for slots in features:
+                np.add.at(seen[label], slots[held], holders[label, held])
 
     for own in members:
         tally(*_Batch(texts.take(own)).sightings(labels[own]))
@@ -182,7 +189,7 @@ def train(texts: pa.Array, labels: Sequence[int], training: Training = Training(
         tally(features, -holders)
         ratio_inputs = batch.ratio_inputs(ratios(batch.words), ratios(batch.grams))
         tally(features, holders)
-        unseen = np.flatnonzero(random.random(len(batch.words)) < training.unseen_share)
+        unseen = np.flatnonzero(random.random(batch.size) < training.unseen_share)
         gradients = model._learn(batch, ratio_inputs, labels[own], unseen, pace * training.embedding_rate)
         optimiser.step(gradients, pace * training.rate)
     return model
