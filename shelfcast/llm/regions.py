@@ -7,9 +7,13 @@ from typing import NamedTuple
 
 from shelfcast.llm.dom import CONTAINERS, FURNITURE_TAGS, HEADINGS, TEXT, Layout, furniture_words
 
+_ARTICLE_NAMES = ("article", "entry", "post", "story")
+_COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "reply"}
+_LEAD_TAGS = HEADINGS | {"p"}
+
 _MENU_LINK_SHARE = 0.7
 _MAIN_SHARE = 0.6
-_MARKED_ARTICLE_SHARE = 0.2
+_OWN_TEXT_SHARE = 0.25
 # Text that is constant in a slot which few pages have is more likely a reprint than part of the template.
 _TEMPLATE_SLOT_SHARE = 0.3
 
@@ -49,35 +53,50 @@ class _Node:
 
     def _is_furniture(self, parent: _Node, page_prose: float, in_article: bool) -> bool:
         if self.slot:
-            return self.slot.link_share > _MENU_LINK_SHARE and not (in_article and parent.tag in HEADINGS)
+            is_title = parent.tag == "h1" or (in_article and parent.tag in HEADINGS)
+            return self.slot.link_share > _MENU_LINK_SHARE and not is_title
         marks = furniture_words(self.names) | ({self.tag} & FURNITURE_TAGS)
-        if marks == {"header"} and (in_article or any(word in self.names for word in ("article", "entry", "post"))):
-            return False
+        article_names = [name for name in self.names.split() if any(word in name.lower() for word in _ARTICLE_NAMES)]
+        if marks == {"header"}:
+            changing_headline = self.has_headline() and all(node.slot.pages > 1 for node in self.walk() if node.slot)
+            return not (in_article or article_names or changing_headline)
         if not marks or self.tag in FURNITURE_TAGS - {"form"}:
             return bool(marks)
-        # Whole pages are wrapped in forms, or in elements with names like "has-sidebar".
+        # Whole pages are wrapped in forms, and whole articles in elements with names like "post has-sidebar".
         holds_article = self.has_headline() or any(node.tag == "main" for node in self.walk())
-        return not (holds_article and (self.tag in ("article", "main") or self.prose() > page_prose / 2))
+        if holds_article and (self.tag in ("article", "main") or self.prose() > page_prose / 2):
+            return False
+        named_as_article = not all(map(furniture_words, article_names)) and not marks & _COMMENT_NAMES
+        return not (named_as_article and self.prose() >= _OWN_TEXT_SHARE * page_prose)
 
 
 def _main_region(root: _Node) -> _Node:
-    """A marked article, or else the smallest element with the headline and the bulk of the varying text."""
+    """A marked article, or else the smallest element with the headline and the text that goes with it."""
     marked = [node for node in root.walk() if node.tag == "article"]
     article = max(marked, key=lambda node: (node.has_headline(), node.prose()), default=None)
-    if article and (article.has_headline() or article.prose() >= _MARKED_ARTICLE_SHARE * root.prose()):
+    if article and (article.has_headline() or article.prose() >= _OWN_TEXT_SHARE * root.prose()):
         return article
     region = next((node for node in root.walk() if node.tag == "main"), root)
-    while containers := [child for child in region.children if child.tag in CONTAINERS]:
-        bulk = max(containers, key=_Node.prose)
-        leads = [
-            child for child in region.children if child.has_headline() or (child.tag == "p" and child.prose() >= 1)
-        ]
-        if bulk.prose() < _MAIN_SHARE * region.prose() or (leads and not bulk.has_headline()):
-            break
-        region = bulk
+    while inner := _narrowed(region):
+        region = inner
     return region
 
 
+def _narrowed(region: _Node) -> _Node | None:
+    """The child that holds the whole article: one with the headline and a text of its own, or with the bulk of all."""
+    containers = sorted((child for child in region.children if child.tag in CONTAINERS), key=_Node.prose, reverse=True)
+    for child in containers:
+        headings = sum(node.prose() for node in child.walk() if node.tag in HEADINGS)
+        if child.has_headline() and child.prose() - headings >= _OWN_TEXT_SHARE * region.prose():
+            return child
+    if not containers or containers[0].prose() < _MAIN_SHARE * region.prose():
+        return None
+    beside = (child for child in region.children if child is not containers[0] and child.prose() >= 1)
+    if containers[0].has_headline() or not any(child.has_headline() or child.tag in _LEAD_TAGS for child in beside):
+        return containers[0]
+    return None
+
+
 def content_rules(layout: Layout, slots: Sequence[Slot]) -> list[list[int] | None]:
     """Per leaf: None if it is outside the article, and else the hashes of its texts that belong to the template."""
     root = _Node(layout, enumerate(slots))

@@ -83,10 +83,20 @@ def marked_page(n: int, title: str, paragraphs: list[str]) -> str:
     )
 
 
+def table_page(n: int, title: str, paragraphs: list[str]) -> str:
+    """The readers write more than the author does, and nothing marks their part."""
+    replies = "".join(f"<div><b>Reader {k}</b><p>{line(f'reply {n} {k}', 50)}</p></div>" for k in range(3))
+    return (
+        f'<table><tr><td><a href="/">Home</a> <a href="/{n}">Next</a><td><div><header><h1>{title}</h1></header>'
+        f'<div class="post-body share-on"><p>{"<p>".join(paragraphs)}</div></div><div>{replies}</div></table>'
+    )
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_articles_are_told_from_templates_with_and_without_telling_markup(spark, configure, plans, broadcast_bytes):
     configure({"spark.shelfcast.maxBroadcastBytes": broadcast_bytes})
     sites = [("bare", bare_page)] * 12 + [("marked", marked_page)] * 5 + [("single", marked_page)]
+    sites += [("table", table_page)] * 4
     articles = [[line(f"{n} {k}", 30 if k else 4) for k in range(3 + n % 3)] for n in range(len(sites))]
     articles[0][1:], articles[1][1], articles[2][1] = ["Short."], "A line in two articles.", "A line in two articles."
     rows = [
