@@ -91,7 +91,7 @@ def _leaks(corpus: Corpus, benchmark: DataFrame, search: LeakSearch) -> DataFram
         items = scratch.stage(items.withColumn("part", part))
         profiles = scratch.stage(_weighted_shingles(items, search.shingle_words))
 
-        found = [spark.createDataFrame([], "row long, item long, start int, similarity double")]
+        found = [spark.range(0).selectExpr("id AS row", "id AS item", "0 AS start", "0D AS similarity")]
         sized = items.withColumn("width", F.explode(_widths_for(size, stride)))
         for number, widths in sized.groupBy("part").agg(F.sort_array(F.collect_set("width"))).collect():
             own = F.col("part") == number

@@ -101,9 +101,8 @@ def _draw_keys(corpus: Corpus, quality: Column | None, seed: int) -> DataFrame:
 
 def _weigh(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float], scratch: Scratch) -> DataFrame:
     if isinstance(weights, Mapping):
-        entries = [((source,), float(weight)) for source, weight in weights.items()]
-        named = sources.sparkSession.createDataFrame(entries, "origin struct<source: string>, weight double")
-        return sources.join(named, "origin", "left").fillna({"weight": 0.0})
+        named = (F.when(F.col("origin.source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     ranked = with_running_total(sources, F.lit(0), [F.asc_nulls_last("origin.source")], F.lit(1), "rank", scratch)
     cycle = F.array(*(F.lit(float(weight)) for weight in weights))
     return ranked.withColumn("weight", cycle[(F.col("rank") % len(weights)).cast("int")])
