@@ -31,10 +31,12 @@ from shelfcast.llm.grouping import with_group_totals
 from shelfcast.llm.setsketch import REGISTER, Comparison, sketch
 from shelfcast.llm.staging import Scratch, measured, stage
 from shelfcast.llm.words import Words, mix, ranges, run_starts, small_batches, utf8, window_hashes
+from shelfcast.sources.tasks import shuffle_tasks
 
 _BATCH_BYTES = 256 << 10
 # What a document weighs in a block besides its shingles.
 _MEMBER_WEIGHT = 256
+_LEAST_BLOCK_WEIGHT = 100 * _MEMBER_WEIGHT
 _CROWDED_BUCKET = 8
 _SCREEN_RISK = 1e-7
 
@@ -182,8 +184,12 @@ def _links(
     """Pairs of connected documents that span the same components as all the links within neighbourhoods."""
     leader, row, label, weight, block = map(F.col, ("leader", "row", "label", "weight", "block"))
 
+    # Blocks are also kept below one task's even share, so that a crowd is spread over all the tasks there are.
+    even_share = (members.agg(F.sum(weight)).first()[0] or 0) // shuffle_tasks(members)
+    block_weight = min(block_shingles, max(even_share, _LEAST_BLOCK_WEIGHT))
+
     def blocks_for(weights: Column) -> Column:
-        return F.ceil(F.zeroifnull(F.sum(weights)) / block_shingles)
+        return F.ceil(F.zeroifnull(F.sum(weights)) / block_weight)
 
     def settle(seats: DataFrame) -> DataFrame:
         """A seat puts a document into a tile, as a `probe` to compare with the tile's targets, a `target` or both."""
