@@ -10,7 +10,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Boosting runs thousands of short stages, and each allocates a whole block to broadcast its code.
+    # Boosting runs hundreds of short stages, and each allocates a whole block to broadcast its code.
     "spark.broadcast.blockSize": "1m",
     # Without this, a stream would pile up the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -14,6 +14,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.sources.storage import Folder
 
@@ -108,7 +109,9 @@ class PeriodTable(VersionedTable):
     def replace(self, rows: DataFrame, **note: object) -> None:
         """Make `rows` the whole content of the periods they fall in, in one commit that also keeps `note`."""
         before = self.log.latest()
-        folder = self._write(rows.withColumn("period", self._period).hint("rebalance", "period"), "period")
+        # A few files per period rather than one from every task; Spark splits the pieces that are too large.
+        pieces = rows.withColumns({"period": self._period, "piece": F.pmod(F.xxhash64(*rows.columns), F.lit(4))})
+        folder = self._write(pieces.hint("rebalance", "period", "piece").drop("piece"), "period")
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         written = [name.removeprefix("period=") for name in names if name.startswith("period=")]
         parts = [part for part in before.get("parts", []) if part["period"] not in written]
