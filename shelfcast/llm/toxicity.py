@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.corpus import whole_text
 from shelfcast.llm.staging import Scratch
 from shelfcast.llm.window_classifier import Training, WindowClassifier, train
+from shelfcast.llm.words import release_memory
 
 THRESHOLD = 0.3
 
@@ -44,7 +45,7 @@ def fit_toxicity(
         marks = scratch.stage(marks.join(docs.select("doc_id").distinct(), "doc_id"))
         available = dict(marks.groupBy("toxic").count().collect())
         sample = _sample(docs, marks, bound)
-    toxic = sample["toxic"].to_numpy()
+    toxic = sample["toxic"].to_numpy().copy()
     if toxic.all() or not toxic.any():
         return lambda text: F.lit(0.0)
 
@@ -52,10 +53,14 @@ def fit_toxicity(
     # The sample is richer in the rarer label than the corpus is; this restores the corpus's odds.
     model.network["output_bias"] += math.log(available[1] / available[0] * (1 - toxic.mean()) / toxic.mean())
     arrays = docs.sparkSession.sparkContext.broadcast(vars(model))
+    del model, sample
+    release_memory()
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(WindowClassifier(**arrays.value).scores(texts))
+        scores = WindowClassifier(**arrays.value).scores(texts)
+        release_memory()
+        return pa.array(scores)
 
     return toxicity
 

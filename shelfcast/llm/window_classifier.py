@@ -99,7 +99,7 @@ def _slots(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class WindowClassifier:
-    """A trained model. It takes about 35 MB, however much it was trained on."""
+    """A trained model. It takes about 20 MB, however much it was trained on."""
 
     network: Weights
     word_embeddings: np.ndarray
@@ -111,7 +111,8 @@ class WindowClassifier:
         scores = np.zeros(len(texts))
         for part in text_slices(texts, _SCORING_BYTES):
             batch = _Batch(texts[part])
-            vectors = self._vectors(batch, batch.ratio_inputs(self.ratios[batch.words], self.ratios[batch.grams]))
+            found = (self.ratios.take(slots).astype(np.float32) for slots in (batch.words, batch.grams))
+            vectors = self._vectors(batch, batch.ratio_inputs(*found))
             worst = np.maximum.reduceat(self._logits(vectors, batch.windows), batch.window_firsts)
             scores[part] = sigmoid(worst - batch.allowance) * (batch.counts > 0)
         return scores
@@ -179,7 +180,8 @@ def train(texts: pa.Array, labels: Sequence[int], training: Training = Training(
         return np.log((1 + positive) / (1 + negative)) / 2
 
     network = initial_weights(2 * _EMBEDDING_SIZE + _RATIO_INPUTS, training.hidden, random)
-    model = WindowClassifier(network, *np.zeros((2, _EMBEDDING_ROWS, _EMBEDDING_SIZE), np.float32), ratios(slice(None)))
+    table = np.concatenate([ratios(slice(at, at + 65_536)) for at in range(0, seen.shape[1], 65_536)], dtype=np.float16)
+    model = WindowClassifier(network, *np.zeros((2, _EMBEDDING_ROWS, _EMBEDDING_SIZE), np.float32), table)
     optimiser = Adam(network)
     for step in range(training.steps):
         own, pace = members[step % count], min(1.0, 2 - 2 * step / training.steps)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -44,6 +46,14 @@ def small_batches(batches: Iterable[pa.RecordBatch], about_bytes: int) -> Iterat
     """The same rows in batches with about `about_bytes` of `text`."""
     for batch in batches:
         yield from (batch[part] for part in text_slices(batch["text"], about_bytes))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps its Python processes, which would hold their peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
