@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -37,6 +38,13 @@ class PlanLog:
         tasks = (event["Task Metrics"] for event in self._events() if "Task Metrics" in event)
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
+    def largest_task_share(self, least_rows: int) -> float:
+        """The largest share of a stage's shuffled rows that went to one task, among tasks with `least_rows` or more."""
+        stages = defaultdict(list)
+        for event in (event for event in self._events() if "Task Metrics" in event):
+            stages[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+        return max((max(rows) / sum(rows) for rows in stages.values() if max(rows) >= least_rows), default=0)
+
     def task_total(self, section: str, metric: str) -> int:
         return sum(event["Task Metrics"][section][metric] for event in self._events() if "Task Metrics" in event)
 
