@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import shift_weeks
 from shelfcast.operators.lookups import fits_broadcast
-from shelfcast.schemas import LOOKBACK, SERIES
+from shelfcast.schemas import LOOKBACK, SALES_LAGS, SERIES
 from shelfcast.sources.storage import checkpoint
 
 # A series with a few unreported weeks still has its last rows within this many.
@@ -28,3 +28,15 @@ def without_distant_past(master: DataFrame, day: Column) -> DataFrame:
         return master
     same_series = [F.col(key) == F.col(f"supplied_{key}") for key in SERIES]
     return master.join(F.broadcast(supplied), [*same_series, F.col("week_end") <= start], "left_anti")
+
+
+def reachable_weeks(weeks: DataFrame) -> DataFrame:
+    """The settled weeks that a forecast from the latest date can use, now or after any more have been added.
+
+    Its means take a series' last `LOOKBACK` rows. Its lags go by date, and reach past those where stray days lie
+    between the weeks. A settled series has a row per day at most, so the calendar bounds the window's groups.
+    """
+    newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("week_end"))
+    for_means = F.row_number().over(newest_first) <= LOOKBACK
+    for_lags = F.col("week_end") > shift_weeks(F.first("week_end").over(newest_first), -max(SALES_LAGS))
+    return weeks.withColumn("reachable", for_means | for_lags).where("reachable").drop("reachable")

@@ -19,6 +19,7 @@ from shelfcast.plans.forecasting.reports import publish_report
 from shelfcast.plans.ingest.feeds import master_build
 from shelfcast.plans.ingest.workbooks import master_build_from_workbooks
 from shelfcast.plans.inputs import feed_paths, read_calendar, read_master, read_model, registry_paths
+from shelfcast.plans.master.store import MasterStore
 from shelfcast.plans.master.upkeep import master_upsert
 from shelfcast.plans.training.fitting import train_and_evaluate
 from shelfcast.schemas import FEED_WORKBOOKS, HORIZON, PROMO_CALENDAR
@@ -164,9 +165,11 @@ def weekly_refresh_run(
     """Do the routine week: merge the deliveries into the master, and report anew with the existing model.
 
     Writes what `master_upsert` writes, and the CSV folder `report`. The master remembers the deliveries that
-    it has taken in, so a run that stopped after the merge goes straight to the report.
+    it has taken in, so a run that stopped after the merge goes straight to the report. It also keeps each series'
+    last weeks apart, so after the first run no quarter is read that the deliveries did not touch.
     """
     output_dir = output_dir or scratch_dir(spark, "weekly-refresh")
     model = read_model(spark, data_dir, model_path)
-    master = weeks_as_history(master_upsert(spark, data_dir, output_dir))
+    master_upsert(spark, data_dir, output_dir)
+    master = weeks_as_history(MasterStore(spark, f"{output_dir}/master").recent())
     return publish_report(master, read_calendar(spark, data_dir), model, f"{output_dir}/report", horizon)
