@@ -33,12 +33,16 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
-    """Write the token files of `docs`, and describe each document as it is read back from them."""
+def find_tokenizer(tokenizer_file: str | None = None) -> str:
     if not tokenizer_file and "TOKENIZER_DIR" not in os.environ:
         raise OptionError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {TOKENIZER}")
+    return tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
+    """Write the token files of `docs`, and describe each document as it is read back from them."""
     folder = output_dir or scratch_dir(docs.sparkSession, "tokens")
-    write_token_files(docs, folder, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
+    write_token_files(docs, folder, find_tokenizer(tokenizer_file), END_ID)
     stored = read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.lookups import fits_broadcast
 from shelfcast.sources.storage import scratch_dir
+from shelfcast.sources.versioned import CommitLog
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -48,6 +51,28 @@ class Scratch:
         folder.getFileSystem(self._context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+class Progress:
+    """The finished steps of a run that keeps its outputs in `folder`. They count only while `inputs` is the same.
+
+    Every attempt writes a new folder, which is recorded after its last write. So what a stopped attempt left behind
+    is never read, and nothing has to be deleted.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, inputs: str):
+        self._folder, self._inputs = folder, inputs
+        self._log = CommitLog(spark, f"{folder}/_progress")
+
+    def output_of(self, step: str, write: Callable[[str], object]) -> str:
+        """The folder that `step` has written. If it is unfinished, `write` is first called with a new one."""
+        last = self._log.latest()
+        finished = last["finished"] if last.get("inputs") == self._inputs else {}
+        if step not in finished:
+            finished[step] = f"{step}-{uuid.uuid4().hex[:12]}"
+            write(f"{self._folder}/{finished[step]}")
+            self._log.commit(last, inputs=self._inputs, finished=finished)
+        return f"{self._folder}/{finished[step]}"
+
+
 def measured(table: DataFrame) -> DataFrame:
     """A staged table as one side of a join: broadcast if it is measured to be small, and shuffled otherwise."""
     return table.hint("broadcast" if fits_broadcast(table) else "merge")
