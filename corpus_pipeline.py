@@ -8,14 +8,24 @@ empty. The operators' docstrings say how each breaks ties.
 
 from __future__ import annotations
 
+import hashlib
+import sys
+from collections.abc import Callable
+from functools import partial, reduce
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.cli import main
 from shelfcast.llm.decontamination import drop_contaminated
-from shelfcast.llm.jobs import export_tokens, learn_toxicity, read
+from shelfcast.llm.jobs import END_ID, export_tokens, find_tokenizer, learn_toxicity, read
 from shelfcast.llm.mixing import mix_sources
 from shelfcast.llm.near_duplicates import drop_near_duplicates
-from shelfcast.llm.staging import Scratch, stage
+from shelfcast.llm.staging import Progress, Scratch, stage
+from shelfcast.llm.token_files import write_token_files
 from shelfcast.llm.toxicity import drop_toxic
+from shelfcast.sources.tables import fingerprint
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +69,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, step in STAGES:
             docs = scratch.stage(step(spark, docs, sf_dir))
         return stage(docs, "token-index")
+
+
+def prepare_corpus(spark: SparkSession, data_dir: str, output_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Turn a folder's documents into token files, keeping what each stage let through under `output_dir`.
+
+    Running again picks up at the first unfinished stage, or starts over if a table or the tokenizer has changed.
+    Returns a row per `step`: its `stage`, the number of `documents` that left it, and the `folder` that holds them.
+    Step 0 is the input, and the last folder holds the token files.
+    """
+    tokenizer_file = find_tokenizer(tokenizer_file)
+    tables = [f"{data_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark")]
+    vocabulary = hashlib.sha256(Path(tokenizer_file).read_bytes()).hexdigest()
+    progress = Progress(spark, output_dir, f"{fingerprint(spark, *tables)} {vocabulary}")
+
+    def write(step: Callable[[SparkSession, DataFrame, str], DataFrame], docs: DataFrame, folder: str) -> None:
+        step(spark, docs, data_dir).write.parquet(folder, compression="zstd")
+
+    def note(name: str, folder: str, counted: DataFrame) -> None:
+        lines.append(counted.select(F.lit(len(lines)), F.lit(name), "*", F.lit(folder)))
+
+    *filters, (last, _) = STAGES
+    docs, lines = spark.read.parquet(tables[0]), []
+    note("input", tables[0], docs.agg(F.count("*")))
+    for name, step in filters:
+        folder = progress.output_of(name, partial(write, step, docs))
+        docs = spark.read.parquet(folder)
+        note(name, folder, docs.agg(F.count("*")))
+    folder = progress.output_of(last, partial(write_token_files, docs, tokenizer_file=tokenizer_file, end_id=END_ID))
+    note(last, folder, spark.read.parquet(f"{folder}/manifest").agg(F.zeroifnull(F.sum("n_documents"))))
+    return reduce(DataFrame.union, lines).toDF("step", "stage", "documents", "folder").orderBy("step")
+
+
+if __name__ == "__main__":
+    sys.exit(main(commands={"prepare_corpus": prepare_corpus}))
