@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from shelfcast.llm.token_files import read_token_files
 from tests.llm.samples import ODD_ROWS, documents, edited, prose, with_clashing_columns
 from tests.llm.test_toxicity import LABELS, offensive
 
@@ -54,3 +55,30 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, monkeypatch)
 
 def test_an_empty_corpus_passes_through_every_stage(spark, folder):
     assert corpus_pipeline.run(spark, folder([])).collect() == []
+
+
+def test_a_kept_run_resumes_after_a_stop_and_starts_over_when_a_table_changes(spark, folder, tmp_path, monkeypatch):
+    data, calls = folder(CLEAN), []
+
+    def below(limit):
+        def step(spark, docs, sf_dir):
+            calls.append(limit)
+            if calls == [150, 110]:
+                raise InterruptedError
+            return docs.where(f"doc_id < {limit}")
+
+        return f"below_{limit}", step
+
+    def prepare():
+        return corpus_pipeline.prepare_corpus(spark, data, str(tmp_path / "out")).collect()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [below(150), below(110), corpus_pipeline.STAGES[-1]])
+    with pytest.raises(InterruptedError):
+        prepare()
+    lines = prepare()
+    assert [line[1:3] for line in lines] == [("input", 120), ("below_150", 50), ("below_110", 10), ("token_output", 10)]
+    assert sorted(row.doc_id for row in read_token_files(spark, lines[-1].folder).collect()) == list(range(100, 110))
+    assert prepare() == lines and calls == [150, 110, 110]
+
+    with_clashing_columns(documents(spark, ["one more"])).write.parquet(f"{data}/documents.parquet", mode="append")
+    assert [line.documents for line in prepare()] == [121, 51, 11, 11]
