@@ -1,4 +1,4 @@
-"""Totals and running totals per group, for groups of any size."""
+"""Joins, totals and running totals per group, for groups of any size."""
 
 from __future__ import annotations
 
@@ -12,22 +12,39 @@ from shelfcast.llm.staging import Scratch
 _SALTS = 64
 
 
+def _salt(spread_by: str) -> Column:
+    return F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int")
+
+
+def salts_in_use(spread_by: str) -> Column:
+    """Aggregate: a bit for each of the pieces into which the column `spread_by` deals the rows of a group."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by)))
+
+
+def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, salts: str) -> DataFrame:
+    """Join `rows` with their one row in `groups`, whose column `salts` holds their `salts_in_use(spread_by)`.
+
+    A group's row is sent only to the pieces in which it has members, so a group of one costs nothing extra and no
+    hot key has to be found first. Adaptive execution splits any piece that is still large.
+    """
+    pieces = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    pieces = pieces.where(F.getbit(salts, "_salt") == 1).drop(salts)
+    return rows.withColumn("_salt", _salt(spread_by)).join(pieces, [*keys, "_salt"]).drop("_salt")
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, *, having: Column | None = None, **totals: Column
 ) -> DataFrame:
     """Give each row the aggregates of its group, keeping the groups that satisfy `having`. Keys must not be null.
 
     A window would put a group into one task. Here the aggregates are combined before the shuffle and sent back
-    to the salted pieces in which the group has rows; adaptive execution splits any piece that is still large.
+    by a salted join.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
     aggregates = [total.alias(name) for name, total in totals.items()]
-    groups = salted.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"), *aggregates)
+    groups = rows.groupBy(*keys).agg(salts_in_use(spread_by).alias("_salts"), *aggregates)
     if having is not None:
         groups = groups.where(having)
-    pieces = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    pieces = pieces.where(F.getbit("_salts", "_salt") == 1)
-    return salted.join(pieces, [*keys, "_salt"]).drop("_salt", "_salts")
+    return salted_join(rows, groups, keys, spread_by, "_salts")
 
 
 def with_running_total(

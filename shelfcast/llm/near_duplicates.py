@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import OptionError
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.corpus import Corpus, whole_text
-from shelfcast.llm.grouping import with_group_totals
+from shelfcast.llm.grouping import salted_join, salts_in_use, with_group_totals
 from shelfcast.llm.setsketch import REGISTER, Comparison, sketch
 from shelfcast.llm.staging import Scratch, measured, stage
 from shelfcast.llm.words import Words, mix, ranges, run_starts, small_batches, utf8, window_hashes
@@ -89,7 +89,8 @@ def _groups(corpus: Corpus, similarity: Similarity, block_shingles: int) -> Data
     texts = corpus.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     with Scratch(texts.sparkSession, "near-duplicates") as scratch:
         sketches = scratch.stage(_sketches(texts, similarity))
-        classes = scratch.stage(with_group_totals(sketches, ["digest"], "row", node=F.min("row")).drop("digest"))
+        classes = with_group_totals(sketches, ["digest"], "row", node=F.min("row"), salts=salts_in_use("row"))
+        classes = scratch.stage(classes.drop("digest"))
         distinct = classes.where((F.col("row") == F.col("node")) & (F.col("n_shingles") > 0))
 
         buckets = scratch.stage(_shared_buckets(distinct, similarity))
@@ -99,10 +100,16 @@ def _groups(corpus: Corpus, similarity: Similarity, block_shingles: int) -> Data
 
         members = scratch.stage(_neighbourhoods(_without_loners(buckets, sets, similarity), scratch))
         roots = connected_components(_links(members, sets, similarity, block_shingles, scratch), scratch)
-        grouped = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        names = classes.select(F.col("row").alias("root"), F.col("doc_id").alias("component_id"))
-        kept = (F.col("row") == F.col("root")).alias("kept")
-        return stage(grouped.join(names, "root").select("row", "doc_id", "n_shingles", "component_id", kept), "groups")
+        return stage(_memberships(classes, roots), "groups")
+
+
+def _memberships(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Name each component among the representatives of its classes, and only then tell their copies."""
+    firsts = classes.where(F.col("row") == F.col("node")).select("node", "doc_id", "salts")
+    rooted = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = with_group_totals(rooted, ["root"], "node", component_id=F.min("doc_id")).drop("doc_id")
+    members = salted_join(classes.drop("salts"), named, ["node"], "row", "salts")
+    return members.select("row", "doc_id", "n_shingles", "component_id", (F.col("row") == F.col("root")).alias("kept"))
 
 
 def shingle_sets(texts: list[bytes], shingle_words: int) -> list[np.ndarray]:
