@@ -91,7 +91,7 @@ def _leaks(corpus: Corpus, benchmark: DataFrame, search: LeakSearch) -> DataFram
         items = scratch.stage(items.withColumn("part", part))
         profiles = scratch.stage(_weighted_shingles(items, search.shingle_words))
 
-        found = [spark.range(0).selectExpr("id AS row", "id AS item", "0 AS start", "0D AS similarity")]
+        found = [items.limit(0).selectExpr("0L AS row", "item_id", "0 AS start", "0D AS similarity")]
         sized = items.withColumn("width", F.explode(_widths_for(size, stride)))
         for number, widths in sized.groupBy("part").agg(F.sort_array(F.collect_set("width"))).collect():
             own = F.col("part") == number
@@ -100,9 +100,8 @@ def _leaks(corpus: Corpus, benchmark: DataFrame, search: LeakSearch) -> DataFram
             found.append(scratch.stage(_verified(candidates, profiles.where(own).drop("part"), search)))
 
         best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best")
-        found = reduce(DataFrame.union, found).join(items.select("item", "item_id"), "item")
         match = F.struct("item_id", (-F.col("best.earliness")).alias("start"), "best.similarity")
-        by_item = found.groupBy("row", "item_id").agg(best)
+        by_item = reduce(DataFrame.union, found).groupBy("row", "item_id").agg(best)
         return stage(by_item.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches")), "leaks")
 
 
@@ -139,11 +138,12 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     So a document does not match through the wording that many questions of a benchmark have in common.
     """
     shingle = F.explode(_shingles(F.col("words"), shingle_words)).alias("shingle")
-    listed = items.select("item", "part", F.size("words").alias("size"), F.xxhash64("words").alias("wording"), shingle)
+    own = ["item", "item_id", "part"]
+    listed = items.select(*own, F.size("words").alias("size"), F.xxhash64("words").alias("wording"), shingle)
     counted = with_group_totals(listed, ["shingle"], "item", holders=F.count_distinct("wording"))
     weight = 1 / (1 + F.log("holders"))
     entries = F.sort_array(F.collect_list(F.struct("shingle", weight)))
-    return counted.groupBy("item", "part", "size").agg(F.map_from_entries(entries).alias("weights"))
+    return counted.groupBy(*own, "size").agg(F.map_from_entries(entries).alias("weights"))
 
 
 def _index_entries(items: DataFrame, widths: Sequence[int], index: HammingIndex) -> DataFrame:
@@ -185,5 +185,5 @@ def _verified(candidates: DataFrame, profiles: DataFrame, search: LeakSearch) ->
     aligned = aligned.withColumn("shingles", _shingles(F.col("passage"), search.shingle_words))
     aligned = aligned.withColumn("common", F.map_filter("weights", lambda key, _: F.array_contains("shingles", key)))
     similarity = total(F.col("common")) / (total(F.col("weights")) + F.size("shingles") - F.size("common"))
-    scored = aligned.select("row", "item", "start", F.explode(F.array(similarity)).alias("similarity"))
+    scored = aligned.select("row", "item_id", "start", F.explode(F.array(similarity)).alias("similarity"))
     return scored.where(F.col("similarity") >= search.threshold)
