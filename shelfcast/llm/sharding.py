@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import OptionError
 from shelfcast.llm.corpus import Corpus, whole_text
-from shelfcast.llm.grouping import with_group_totals, with_running_total
+from shelfcast.llm.grouping import salted_join, salts_in_use, with_group_totals, with_running_total
 from shelfcast.llm.staging import Scratch, stage
+from shelfcast.operators.lookups import lookup_join
 
 RECORD_OVERHEAD_BYTES = 8
 
@@ -79,7 +80,8 @@ def assign_shards(docs: DataFrame, links: DataFrame | None = None, balance: Bala
         facts = scratch.stage(facts)
         edges = scratch.stage(_edges(facts, links))
         (mean_size,) = facts.agg(F.avg(size)).first()
-        nodes = facts.join(edges.groupBy("row").agg(F.count("*").alias("degree")), "row", "left")
+        degrees = edges.groupBy("row").agg(F.count("*").alias("degree"), salts_in_use("neighbour").alias("salts"))
+        nodes = facts.join(degrees, "row", "left")
         tier = F.when(F.col("degree") > 0, _LINKED).when(size > F.lit(mean_size), _LARGE).otherwise(_SMALL)
         nodes, shuffled = nodes.withColumn("tier", tier), [F.xxhash64("row"), "row"]
         nodes = scratch.stage(with_running_total(nodes, F.col("tier"), shuffled, size, "bytes_before", scratch))
@@ -106,8 +108,9 @@ def _edges(facts: DataFrame, links: DataFrame | None) -> DataFrame:
     pairs = copies.select("row", "neighbour")
     if links is not None:
         ids = facts.select("doc_id", "row")
-        named = links.toDF("one", "other").join(ids.toDF("one", "row"), "one")
-        pairs = pairs.union(named.join(ids.toDF("other", "neighbour"), "other").select("row", "neighbour"))
+        named = lookup_join(links.toDF("one", "other"), ids.toDF("one", "row"), ["one"], "inner", spread_by=["other"])
+        named = lookup_join(named, ids.toDF("other", "neighbour"), ["other"], "inner", spread_by=["row"])
+        pairs = pairs.union(named.select("row", "neighbour"))
     pairs = pairs.where(F.col("row") != F.col("neighbour"))
     return pairs.select(F.stack(F.lit(2), "row", "neighbour", "neighbour", "row").alias("row", "neighbour"))
 
@@ -154,12 +157,13 @@ def _wishes(placed: DataFrame, edges: DataFrame, round_number: int) -> DataFrame
 
     Two neighbours must not just swap shards, so a document moves only towards one that outranks it. Those with many
     links rank higher in even rounds and lower in odd ones, so that if one cannot come over, the other may.
+    The links of a hub are salted, and its votes are summed before they are shuffled.
     """
     luck = F.xxhash64(F.lit(round_number), "row")
     degree = F.col("degree") * (-1 if round_number % 2 else 1)
     standing = F.shiftleft(degree, 20) + F.shiftrightunsigned(luck, 44)
-    neighbours = placed.select("row", "shard", standing).toDF("neighbour", "target", "standing")
-    around = edges.join(neighbours, "neighbour").groupBy("row", "target")
+    neighbours = placed.select("row", "shard", standing, "salts").toDF("neighbour", "target", "standing", "salts")
+    around = salted_join(edges, neighbours, ["neighbour"], "row", "salts").groupBy("row", "target")
     votes = around.agg(F.count("*").alias("votes"), F.max("standing").alias("highest")).join(placed, "row")
 
     option = F.struct("votes", F.xxhash64("target", F.lit(round_number)), "target")
