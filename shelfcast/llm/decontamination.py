@@ -1,8 +1,9 @@
 """Find benchmark items inside documents, verbatim or lightly edited.
 
-Windows about as long as the items slide over every document and get SimHash fingerprints. A multi-index over
-blocks of bits finds all item windows within a Hamming radius. Each such candidate is then aligned with its whole
-item and verified by exact weighted-shingle similarity.
+The shingle at every word of every document is looked up in an index of the items' shingles. The index holds so many
+of each item that no passage can reach the threshold without one of them (prefix filtering; Chaudhuri et al., 2006).
+All passages around a hit are then scored by exact weighted-shingle similarity, so the result is that of comparing
+every item with the passage at every word.
 
 Everything here is DataFrame code. Documents are never shuffled: the index is broadcast, in as many measured parts
 as its size requires, and only candidate passages leave the scan.
@@ -14,34 +15,28 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import OptionError
 from shelfcast.llm.corpus import Corpus, whole_text
 from shelfcast.llm.grouping import with_group_totals, with_running_total
-from shelfcast.llm.simhash import MAX_WIDTH, HammingIndex, simhash, window_simhash
 from shelfcast.llm.staging import Scratch, measured, stage
 
-# Window sizes in words.
-_WIDTHS = (1, 3, 5, 7, 11, 17, 27, 41, MAX_WIDTH)
-_LEAST_SPARE_WIDTH = 11
-_MAX_STRIDE = 4
-_SHORT_WORD_BYTES = 3
+# Keeps rounding in sums of weights from ruling out a passage that lies just at the threshold.
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """A passage leaks an item if their weighted Jaccard similarity over shingles reaches `threshold`.
 
-    Verbatim copies are always found, and edited ones if a window's fingerprint stays within `radius` bits of the
-    item's. A part of the index holds `max_index_rows` keys plus those of one item at most.
+    A passage starts at any word and is as long as the item, unless the document ends first. Every one that reaches
+    the threshold is found. A part of the index holds `max_index_rows` shingles plus those of one item at most.
     """
 
     threshold: float = 0.5
     shingle_words: int = 3
-    radius: int = 7
-    blocks: int = 4
     max_index_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
@@ -77,27 +72,20 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def _leaks(corpus: Corpus, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    spark, index, size = corpus.docs.sparkSession, HammingIndex(search.radius, search.blocks), F.size("hashes")
-    texts = _with_words(corpus.select("text"))
-    with Scratch(spark, "decontamination") as scratch:
+    texts, size = _with_words(corpus.select("text")), F.size("words")
+    with Scratch(corpus.docs.sparkSession, "decontamination") as scratch:
         items = _with_words(benchmark.select("item_id", "text").distinct())
-        # The hash of an item's last word may depend on what follows it in a document.
-        items = items.withColumn("hashes", F.slice("hashes", 1, size - 1))
+        items = items.withColumns({"size": size, "width": F.least(size, F.lit(search.shingle_words))})
         items = scratch.stage(items.withColumn("item", F.monotonically_increasing_id()))
-        stride = min(max((items.agg(F.min(size)).first()[0] or 0) // 3, 1), _MAX_STRIDE)
-        windows = F.aggregate(_widths_for(size, stride), F.lit(0), lambda count, width: count + size - width + 1)
-        items = with_running_total(items, F.lit(0), ["item"], windows, "windows_before", scratch)
-        part = F.floor(F.col("windows_before") * index.keys_per_entry / search.max_index_rows)
-        items = scratch.stage(items.withColumn("part", part))
-        profiles = scratch.stage(_weighted_shingles(items, search.shingle_words))
+        items = with_running_total(items, F.lit(0), ["item"], size, "words_before", scratch)
+        items = scratch.stage(items.withColumn("part", F.floor(F.col("words_before") / search.max_index_rows)))
+        profiles = scratch.stage(_weighted_shingles(items, search.threshold))
 
         found = [items.limit(0).selectExpr("0L AS row", "item_id", "0 AS start", "0D AS similarity")]
-        sized = items.withColumn("width", F.explode(_widths_for(size, stride)))
-        for number, widths in sized.groupBy("part").agg(F.sort_array(F.collect_set("width"))).collect():
-            own = F.col("part") == number
-            entries = scratch.stage(_index_entries(sized.where(own), widths, index))
-            candidates = _candidates(texts, entries, widths, stride, index)
-            found.append(scratch.stage(_verified(candidates, profiles.where(own).drop("part"), search)))
+        for number, widths in items.groupBy("part").agg(F.sort_array(F.collect_set("width"))).collect():
+            own = profiles.where(F.col("part") == number)
+            candidates = _candidates(texts, _index_entries(own, max(widths)), widths)
+            found.append(scratch.stage(_verified(candidates, own, search.threshold)))
 
         best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best")
         match = F.struct("item_id", (-F.col("best.earliness")).alias("start"), "best.similarity")
@@ -105,85 +93,81 @@ def _leaks(corpus: Corpus, benchmark: DataFrame, search: LeakSearch) -> DataFram
         return stage(by_item.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches")), "leaks")
 
 
-def _widths_for(size: Column, stride: int) -> Column:
-    """The largest window that fits inside an item wherever the stride falls, and a spare that fits beside an edit."""
-    fitting = F.filter(F.lit(list(reversed(_WIDTHS))), lambda width: width <= size - stride + 1)
-    return F.filter(fitting, lambda width, place: (place == 0) | ((place == 1) & (width >= _LEAST_SPARE_WIDTH)))
+def _once(value: Column) -> Column:
+    """Exploding a list of one keeps the optimiser from computing `value` again in later steps."""
+    return F.explode(F.array(value))
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    """Replace `text` by `words`, and their `hashes`, which SimHash takes as features.
-
-    A short word is hashed with the next one. Alone, the frequent ones would make unrelated windows look alike.
-    """
+    """Replace `text` by `words`."""
+    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return texts.withColumn("words", _once(words)).drop("text").where(F.size("words") > 1)
 
-    def feature(word: Column, place: Column) -> Column:
-        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get("words", place + 1)))
 
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    # Exploding a list of one keeps the optimiser from repeating the split in later steps.
-    split = texts.withColumn("words", F.explode(F.array(words))).drop("text").where(F.size("words") > 1)
-    return split.withColumn("hashes", F.transform("words", feature))
+def _shingles(words: str) -> Column:
+    """The shingle of `width` words at each place, as far as that many follow."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - F.col("width") + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, F.col("width")), " "))
 
 
-def _shingles(words: Column, shingle_words: int) -> Column:
-    """The distinct shingles; a sequence shorter than a shingle is one."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start, shingle_words), " ")))
+def _key(words: Column, at: Column, width: int) -> Column:
+    """A hash of the `width` words from the 0-based place `at` on, or of as many as there are."""
+    return F.xxhash64(*(F.get(words, at + step) for step in range(width)))
 
 
-def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Per item, a map from its shingles to their weights: 1 if no other item has it, and less the more do.
+def _weighted_shingles(items: DataFrame, threshold: float) -> DataFrame:
+    """Per item, its distinct `shingles` and their `weights`: 1 if no other item has it, and less the more do.
 
-    So a document does not match through the wording that many questions of a benchmark have in common.
+    So a document does not match through the wording that many questions of a benchmark have in common. Of their
+    `total`, a passage must share the weight `needed` at least to reach the threshold.
     """
-    shingle = F.explode(_shingles(F.col("words"), shingle_words)).alias("shingle")
-    own = ["item", "item_id", "part"]
-    listed = items.select(*own, F.size("words").alias("size"), F.xxhash64("words").alias("wording"), shingle)
+    shingle = F.explode(F.array_distinct(_shingles("words"))).alias("shingle")
+    own = ["item", "item_id", "part", "size", "width"]
+    listed = items.select(*own, F.xxhash64("words").alias("wording"), shingle)
     counted = with_group_totals(listed, ["shingle"], "item", holders=F.count_distinct("wording"))
-    weight = 1 / (1 + F.log("holders"))
-    entries = F.sort_array(F.collect_list(F.struct("shingle", weight)))
-    return counted.groupBy(*own, "size").agg(F.map_from_entries(entries).alias("weights"))
-
-
-def _index_entries(items: DataFrame, widths: Sequence[int], index: HammingIndex) -> DataFrame:
-    """Every window of each item's own widths, under all its keys. Each width has its own `lane` of keys."""
-    offset, width = F.col("offset"), F.col("width")
-    windows = items.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("hashes") - width)))
-    lane = (F.array_position(F.lit(list(widths)), width) - 1).alias("lane")
-    prints = windows.select("item", offset, lane, simhash(F.slice("hashes", offset + 1, width)).alias("stored"))
-    keyed = prints.withColumn("key", F.explode(index.stored_keys(F.col("stored"))))
-    return keyed.select("item", offset, "stored", (F.col("key") * len(widths) + F.col("lane")).alias("filed_under"))
-
-
-def _candidates(
-    texts: DataFrame, entries: DataFrame, widths: Sequence[int], stride: int, index: HammingIndex
-) -> DataFrame:
-    """Where an item would `start` in a document, for each pair of windows within the radius."""
-    probe, stored, key = F.col("probe"), F.col("stored"), F.col("key")
-    places = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(stride))))
-    names = [f"print_{width}" for width in widths]
-    prints = places.withColumns({name: window_simhash("hashes", "at", width) for name, width in zip(names, widths)})
-    windows = prints.select("row", "words", "at", F.posexplode(F.array(*names)).alias("lane", "probe"))
-    probes = windows.withColumn("key", F.explode(F.array(*index.probe_keys(probe))))
-    same_key = key * len(widths) + F.col("lane") == F.col("filed_under")
-    meeting = [same_key, index.within_radius(probe, stored), index.first_meeting(probe, stored) == key]
-    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
-    return probes.join(F.broadcast(entries), meeting).select("row", "words", "item", start.alias("start"))
-
-
-def _verified(candidates: DataFrame, profiles: DataFrame, search: LeakSearch) -> DataFrame:
-    """Compare each item with the passage of its own length. Shingles that the item lacks weigh 1."""
-
-    def total(weights: Column) -> Column:
-        return F.aggregate(F.map_values(weights), F.lit(0.0), lambda so_far, weight: so_far + weight)
-
-    passage = F.slice("words", F.col("start") + 1, F.col("size"))
-    sized = candidates.join(F.broadcast(profiles.select("item", "size")), "item")
-    passages = sized.select("row", "item", "start", passage.alias("passage")).distinct()
-    aligned = passages.join(F.broadcast(profiles), "item")
-    aligned = aligned.withColumn("shingles", _shingles(F.col("passage"), search.shingle_words))
-    aligned = aligned.withColumn("common", F.map_filter("weights", lambda key, _: F.array_contains("shingles", key)))
-    similarity = total(F.col("common")) / (total(F.col("weights")) + F.size("shingles") - F.size("common"))
-    scored = aligned.select("row", "item_id", "start", F.explode(F.array(similarity)).alias("similarity"))
-    return scored.where(F.col("similarity") >= search.threshold)
+    weight = (1 / (1 + F.log("holders"))).alias("weight")
+    grouped = counted.groupBy(*own).agg(F.sort_array(F.collect_list(F.struct("shingle", weight))).alias("entries"))
+    total = F.aggregate("entries.weight", F.lit(0.0), lambda so_far, weight: so_far + weight)
+    needed = total * threshold * (1 - _ROUNDING_MARGIN)
+    profiles = grouped.select(*own, "entries.shingle", "entries.weight", total, needed)
+    return profiles.toDF(*own, "shingles", "weights", "total", "needed")
+
+
+def _index_entries(profiles: DataFrame, widest: int) -> DataFrame:
+    """The `key` of each item's shingles, but for the lightest and shortest that together weigh less than `needed`."""
+    listed = profiles.select("item", "size", "width", "needed", F.inline(F.arrays_zip("shingles", "weights")))
+    lightest_first = Window.partitionBy("item").orderBy("weights", F.length("shingles"), "shingles")
+    telling = listed.withColumn("so_far", F.sum("weights").over(lightest_first)).where("so_far >= needed")
+    return telling.select("item", "size", "width", _key(F.split("shingles", " "), F.lit(0), widest).alias("key"))
+
+
+def _candidates(texts: DataFrame, entries: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The passages around each hit. A `stretch` holds as many as its item has words, from the start `first` on."""
+    words, at, size = F.col("words"), F.col("at"), F.col("size")
+    places = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.size(words) - 1)))
+    probes = places.withColumn("key", F.explode(F.array(*(_key(words, at, width) for width in widths))))
+    earliest = F.greatest(at + F.col("width") - size, F.lit(0))
+    firsts = F.sequence(earliest - earliest % size, at, size)
+    hits = probes.join(F.broadcast(entries), "key").withColumn("first", F.explode(firsts))
+    return hits.select("row", "item", "first", F.slice(words, F.col("first") + 1, 2 * size - 1).alias("stretch"))
+
+
+def _verified(candidates: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+    """Compare each item with every passage of its stretches. Shingles that the item lacks weigh 1."""
+    size, step, profiles = F.col("size"), F.col("step"), F.broadcast(profiles)
+    # No shingle weighs more than 1, so counting them rules out chance hits before the shuffle.
+    within_reach = F.size(F.array_intersect(_shingles("stretch"), "shingles")) >= F.col("needed")
+    stretches = candidates.join(profiles, "item").where(within_reach).select(candidates.columns).distinct()
+
+    # Equal shingles get equal codes. Those of the item come first, so that theirs are places in `weights`.
+    coded = stretches.join(profiles, "item").withColumn("seen", _once(_shingles("stretch")))
+    coded = coded.withColumn("known", _once(F.concat("shingles", "seen")))
+    coded = coded.withColumn("codes", _once(F.transform("seen", lambda shingle: F.array_position("known", shingle))))
+
+    passages = coded.withColumn("step", F.explode(F.sequence(F.lit(0), F.least(size, F.size("codes")) - 1)))
+    passages = passages.withColumn("own", F.array_distinct(F.slice("codes", step + 1, size - F.col("width") + 1)))
+    passages = passages.withColumn("common", F.sort_array(F.filter("own", lambda code: code <= F.size("weights"))))
+    shared = F.aggregate("common", F.lit(0.0), lambda so_far, code: so_far + F.element_at("weights", code.cast("int")))
+    similarity = _once(shared / (F.col("total") + (F.size("own") - F.size("common")))).alias("similarity")
+    scored = passages.select("row", "item_id", (F.col("first") + step).alias("start"), similarity)
+    return scored.where(F.col("similarity") >= threshold)

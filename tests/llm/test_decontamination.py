@@ -22,6 +22,28 @@ def benchmark(spark, items):
     return spark.createDataFrame(rows, "item_id long, text string")
 
 
+def matches_by_brute_force(texts: list[str], items: list[str], search: LeakSearch) -> list[list[tuple]]:
+    """Compare every item with the passage at every word of every text."""
+
+    def shingles(words: list[str]) -> set[tuple]:
+        width = min(search.shingle_words, len(words))
+        return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
+
+    holders = Counter(shingle for item in items for shingle in shingles(item.split()))
+    found = [[] for _ in texts]
+    for number, item in enumerate(map(str.split, items)):
+        weights = {shingle: 1 / (1 + math.log(holders[shingle])) for shingle in shingles(item)}
+        for matches, words in zip(found, map(str.split, texts)):
+            passages = (shingles(words[start : start + len(item)]) for start in range(len(words)))
+            scores = [
+                sum(weights[key] for key in own & weights.keys()) / (sum(weights.values()) + len(own - weights.keys()))
+                for own in passages
+            ]
+            if max(scores) >= search.threshold:
+                matches.append((number, scores.index(max(scores)), pytest.approx(max(scores))))
+    return found
+
+
 def test_a_fingerprint_is_the_majority_of_each_bit(spark):
     arrays = [*np.random.default_rng(0).integers(-(2**63), 2**63, (5, 70)).tolist(), [-1] * 70, [0] * 70]
     rows, widths = spark.createDataFrame([(own, 2) for own in arrays], "hashes array<long>, at int"), (1, 7, 15, 63)
@@ -74,6 +96,25 @@ def test_edited_items_are_found_but_short_quotes_and_reordered_words_are_not(spa
     assert sum(flagged[:80]) >= 76 and not any(flagged[80:])
 
 
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(threshold=0.3, shingle_words=4, max_index_rows=300)])
+def test_edited_short_items_are_found_just_as_by_brute_force(spark, search):
+    # The items and their damaged copies are made up for the test.
+    draw, texts = random.Random(0), []
+    items = [prose(f"item {size}", size) for size in range(15, 33)]
+    items += [f"{prose('opening', 12)} {prose(f'ending {n}', 4 + n)}" for n in range(3)] + [f"{prose('loop', 4)} " * 5]
+    for item in items:
+        words = item.split()
+        at = draw.randrange(1, len(words))
+        copies = [edited(item, draw.sample(range(len(words)), count)) for count in (1, 1, 2, 2, 3, 4)]
+        copies += [" ".join([*words[:at], *rest]) for rest in (words[at + 1 :], ["extra", *words[at:]], [])]
+        texts += [f"{prose(1, draw.randrange(35))} {copy} {prose(2, draw.choice([0, 1, 20]))}" for copy in copies]
+    wanted = matches_by_brute_force(texts, items, search)
+    found = sorted(find_leaks(documents(spark, texts), benchmark(spark, items), search).collect())
+    assert len(texts) / 2 < sum(map(bool, wanted)) < len(texts)
+    assert sum(row.contaminated for row in found) == sum(map(bool, wanted))
+    assert [[tuple(match) for match in row.matches] for row in found] == wanted
+
+
 def test_shingles_that_items_have_in_common_weigh_less(spark):
     opening = prose("instructions", 30)
     items = [f"{opening} {prose(n, 10)}" for n in range(20)]
