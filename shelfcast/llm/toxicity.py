@@ -81,9 +81,12 @@ def _sample(docs: DataFrame, marks: DataFrame, bound: SampleBound) -> pa.Table:
 def score_toxicity(docs: DataFrame, scorer: Scorer, threshold: float = THRESHOLD) -> DataFrame:
     """Per row of `docs`: `doc_id`, `score` from 0 to 1, and `predicted`, which is 1 from `threshold` up.
 
-    A text is read to its end, however long, and scores as its worst window. A null text, or one without words,
-    scores 0. Each row is scored alone, so repeated rows agree and a null `doc_id` stays null. An empty table gives
-    no rows.
+    A text is read to its end, however long, and scores as its worst window, less an allowance for chance: half the
+    log of the number of windows comes off the logit. That stops growing at 64 windows (about 6,000 words), so for
+    a score of 0.3 a window needs 0.3 on its own and at most 0.78 in a long text.
+
+    A null text, or one without words, scores 0. Each row is scored alone, so repeated rows agree and a null `doc_id`
+    stays null. An empty table gives no rows.
     """
     scored = docs.select("doc_id", scorer(whole_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -3,7 +3,8 @@
 A word enters the network twice over: as a whole, and by its character n-grams, which also cover spellings that
 were never seen. Each of the two has a learned embedding and a count ratio, the log-odds of the label among the
 training texts that hold it (Wang and Manning, 2012). The ratios let a few dozen positive texts go a long way.
-A text scores as its worst window does, so a short passage is not diluted by a long text around it.
+A text scores as its worst window does, less a bounded allowance for its length, so a short passage is not drowned
+by a long text around it.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ _WHOLE_WORD_INPUTS = [*range(_EMBEDDING_SIZE), 2 * _EMBEDDING_SIZE]
 _PRIOR_COUNT = 6.0
 # The worst of many harmless windows looks worse than one does. This times their log is taken off the logit.
 _ALLOWANCE = 0.5
+# The allowance stops growing at this many windows, or enough harmless text would hide any passage.
+_ALLOWANCE_WINDOWS = 64
 _SCORING_BYTES = 256 << 10
 _SEPARATORS = (string.punctuation + string.whitespace).encode()
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
@@ -69,7 +72,8 @@ class _Batch:
         self.grams = _slots((characters & LOW_BYTES[sizes]) << np.uint64(8) | sizes)
 
         windows = -(-np.maximum(words.counts - WINDOW_WORDS, 0) // WINDOW_STRIDE) + 1
-        self.window_firsts, self.allowance = np.cumsum(windows) - windows, _ALLOWANCE * np.log(windows)
+        self.window_firsts = np.cumsum(windows) - windows
+        self.allowance = _ALLOWANCE * np.log(np.minimum(windows, _ALLOWANCE_WINDOWS))
         starts = np.repeat(words.firsts, windows) + ranges(np.zeros_like(windows), windows) * WINDOW_STRIDE
         places = starts + np.arange(WINDOW_WORDS)[:, None]
         places[places >= np.repeat(words.firsts + words.counts, windows)] = -1

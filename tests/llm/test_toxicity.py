@@ -14,7 +14,7 @@ import pytest
 from shelfcast.llm import jobs, toxicity
 from shelfcast.llm.gru import Pass, initial_weights
 from shelfcast.llm.toxicity import SampleBound, drop_toxic, fit_toxicity, score_toxicity
-from shelfcast.llm.window_classifier import Training, train
+from shelfcast.llm.window_classifier import WINDOW_STRIDE, Training, train
 from tests.llm.samples import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns
 
 INSULTS = ["zorgwhel", "quixplyz", "wrezhyck"]
@@ -64,6 +64,12 @@ def test_unseen_texts_new_spellings_and_passages_anywhere_in_long_texts_are_caug
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_ever_more_harmless_text_does_not_wear_down_the_score_of_a_passage(spark, scorer):
+    texts = [offensive("passage", 10) + f" {prose('filler', WINDOW_STRIDE)}" * repeats for repeats in (70, 3000)]
+    long, longer = sorted(score_toxicity(documents(spark, texts), scorer).collect())
+    assert longer.predicted and longer.score == pytest.approx(long.score, abs=1e-5)
+
+
 def test_odd_rows_are_each_scored_and_keep_their_columns(spark, scorer):
     docs = with_clashing_columns(
         documents(spark, [*ODD_ROWS, (None, offensive("odd"), None), (5, offensive("odd"), "web")])
