@@ -35,17 +35,16 @@ _LINKED, _LARGE, _SMALL = range(3)
 class Balance:
     """No move takes a shard further than the share `slack` from the mean size.
 
-    Propagation ends after `max_rounds`, or when no more than the share `least_progress` of all links is still cut
-    or has been mended in either of the last two rounds.
+    Propagation ends when no link is cut, when no move is granted twice in a row (moves alternate in direction), or
+    after `max_rounds`.
     """
 
     shards: int = 24
     slack: float = 0.01
     max_rounds: int = 20
-    least_progress: float = 0.02
 
     def __post_init__(self) -> None:
-        if self.shards < 1 or min(self.slack, self.max_rounds, self.least_progress) < 0:
+        if self.shards < 1 or min(self.slack, self.max_rounds) < 0:
             raise OptionError("there must be at least one shard, and no setting may be negative")
 
 
@@ -135,10 +134,10 @@ def _propagate(
 
     Only the totals per lot are collected: at most shards² × 32 for each of about 20 classes of worth.
     """
-    columns, loads, links, gains = placed.columns, _loads(placed, balance.shards), edges.count() // 2, []
+    columns, loads, idle = placed.columns, _loads(placed, balance.shards), 0
     for number in range(balance.max_rounds):
         wishes = scratch.stage(_wishes(placed, edges, number))
-        if (wishes.agg(F.sum("cut_links")).first()[0] or 0) / 2 <= balance.least_progress * links:
+        if not wishes.agg(F.sum("cut_links")).first()[0]:
             break
         lots = wishes.where(F.col("gain") > 0).groupBy("rank", "shard", "target").sum("size", "gain").collect()
         granted, loads = grant([Lot(*lot) for lot in lots], loads, *quota)
@@ -146,8 +145,8 @@ def _propagate(
         allowed = placed.sparkSession.createDataFrame(decisions).withColumn("moved_to", F.col("target").cast("int"))
         moved = wishes.join(F.broadcast(allowed), _LOT_KEY, "left")
         placed = moved.withColumn("shard", F.coalesce("moved_to", "shard")).select(columns)
-        gains.append(sum(lot.gain for lot in granted))
-        if number and max(gains[-2:]) <= balance.least_progress * links:
+        idle = 0 if granted else idle + 1
+        if idle == 2:
             break
     return placed, loads
 
