@@ -61,13 +61,27 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def cluster(
+    spark: SparkSession,
+    configure: Callable[[dict], None],
+    monkeypatch: pytest.MonkeyPatch,
+    tmp_path_factory: pytest.TempPathFactory,
+) -> SparkSession:
+    """The session, passing for one on a cluster whose machines all mount a new checkpoint folder."""
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({"spark.checkpoint.dir": str(tmp_path_factory.mktemp("mounted"))})
+    return spark
+
+
 @pytest.fixture
 def plans(spark: SparkSession, event_dir: Path) -> PlanLog:
     return PlanLog(spark, event_dir)

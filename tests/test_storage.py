@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from shelfcast.errors import StorageError
 from shelfcast.sources.csv_files import write_csv
-from shelfcast.sources.storage import CHECKPOINT_SETTING, SHARED_FILES_SETTING, checkpoint_dir, scratch_dir
+from shelfcast.sources.storage import (
+    CHECKPOINT_SETTING,
+    SHARED_FILES_SETTING,
+    checkpoint,
+    checkpoint_dir,
+    scratch_dir,
+    store,
+)
 from shelfcast.sources.tables import fingerprint, write_table
 from shelfcast.sources.versioned import CommitLog, PeriodTable
 from shelfcast.streaming import sinks
@@ -29,12 +38,32 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         checkpoint_dir(cluster)
 
 
-def test_a_machine_local_folder_is_refused_on_a_cluster_unless_declared_shared(spark, configure, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(StorageError, match=SHARED_FILES_SETTING):
-        checkpoint_dir(spark)
+def test_a_machine_local_folder_is_refused_on_a_cluster_unless_declared_shared(cluster, configure, monkeypatch):
+    read_text = DataFrameReader.text
+
+    def seen_by_the_driver_only(reader, paths):
+        listed = read_text(reader, paths)
+        Path(paths[0].removeprefix("file:")).unlink()
+        return listed
+
+    monkeypatch.setattr(DataFrameReader, "text", seen_by_the_driver_only)
+    for _ in range(2):
+        with pytest.raises(StorageError, match=SHARED_FILES_SETTING):
+            checkpoint_dir(cluster)
     configure({SHARED_FILES_SETTING: "true"})
-    assert spark.conf.get(CHECKPOINT_SETTING) in checkpoint_dir(spark)
+    assert cluster.conf.get(CHECKPOINT_SETTING) in checkpoint_dir(cluster)
+
+
+def test_a_mounted_folder_is_tried_once_and_then_used_on_a_cluster(cluster):
+    assert values(checkpoint(cluster.range(2)), "id") == values(store(cluster.range(2), "ids"), "id") == [(0,), (1,)]
+    assert cluster.conf.get(CHECKPOINT_SETTING) in checkpoint_dir(cluster)
+    assert len(list(Path(cluster.conf.get(CHECKPOINT_SETTING)).glob("*/probe-*"))) == 1
+
+
+def test_a_cluster_may_name_its_folder_on_the_context(cluster, tmp_path):
+    cluster.conf.unset(CHECKPOINT_SETTING)
+    cluster.sparkContext.setCheckpointDir(str(tmp_path / "with space é"))
+    assert str(tmp_path) in checkpoint_dir(cluster)
 
 
 @pytest.mark.parametrize("name", ["budget.txt", ".notes"])
