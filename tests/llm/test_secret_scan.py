@@ -21,7 +21,7 @@ KINDS = {
 
 def known_spans(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in KINDS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -94,5 +94,14 @@ def test_the_job_counts_and_digests_the_known_spans(spark, sample_dir):
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_an_assignment_spans_its_name_and_its_value_but_only_the_value_must_be_long(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f"😀 Token = '{'ab12' * 8}' password: 1234567 api_key=AKIA{'X' * 12}"
+    documents(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:43,hex:11:43,assign:63:87,access:71:87"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert jobs.secret_spans(spark, str(tmp_path)).collect() == [(0, 2, 1, 1, digest, spans)]
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert find_secrets(no_docs).collect() == []
