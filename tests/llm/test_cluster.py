@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
+from shelfcast.llm import jobs
 from tests.llm.samples import sample_rows
 
+USE_SHARED_STORAGE = [
+    ("balanced_shards", "documents", "doc_id"),
+]
+
+
+@pytest.mark.parametrize(("name", "table", "key"), USE_SHARED_STORAGE)
+def test_job_answers_for_every_row_with_a_mounted_folder(cluster, sample_dir, name, table, key):
+    rows = getattr(jobs, name)(cluster, sample_dir).collect()
+    assert sorted(row[key] for row in rows) == sorted(row[key] for row in sample_rows(sample_dir, table))
+
 
 def test_the_pipeline_reaches_its_token_files_with_a_mounted_folder(cluster, sample_dir):
     tokens = corpus_pipeline.run(cluster, sample_dir).collect()
