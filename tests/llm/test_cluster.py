@@ -11,6 +11,7 @@ from tests.llm.samples import sample_rows
 USE_SHARED_STORAGE = [
     ("balanced_shards", "documents", "doc_id"),
     ("token_export", "documents", "doc_id"),
+    ("duplicate_groups", "documents", "doc_id"),
 ]
 
 
