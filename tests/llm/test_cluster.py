@@ -12,6 +12,7 @@ USE_SHARED_STORAGE = [
     ("balanced_shards", "documents", "doc_id"),
     ("token_export", "documents", "doc_id"),
     ("duplicate_groups", "documents", "doc_id"),
+    ("page_articles", "pages", "page_id"),
 ]
 
 
