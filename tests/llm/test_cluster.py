@@ -13,6 +13,7 @@ USE_SHARED_STORAGE = [
     ("token_export", "documents", "doc_id"),
     ("duplicate_groups", "documents", "doc_id"),
     ("page_articles", "pages", "page_id"),
+    ("secret_spans", "documents", "doc_id"),
 ]
 
 
