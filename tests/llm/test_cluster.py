@@ -14,6 +14,7 @@ USE_SHARED_STORAGE = [
     ("duplicate_groups", "documents", "doc_id"),
     ("page_articles", "pages", "page_id"),
     ("secret_spans", "documents", "doc_id"),
+    ("toxicity_scores", "documents", "doc_id"),
 ]
 
 
