@@ -15,6 +15,7 @@ USE_SHARED_STORAGE = [
     ("page_articles", "pages", "page_id"),
     ("secret_spans", "documents", "doc_id"),
     ("toxicity_scores", "documents", "doc_id"),
+    ("source_mix", "documents", "doc_id"),
 ]
 
 
