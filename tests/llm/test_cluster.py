@@ -16,6 +16,7 @@ USE_SHARED_STORAGE = [
     ("secret_spans", "documents", "doc_id"),
     ("toxicity_scores", "documents", "doc_id"),
     ("source_mix", "documents", "doc_id"),
+    ("benchmark_leaks", "documents", "doc_id"),
 ]
 
 
