@@ -17,6 +17,7 @@ USE_SHARED_STORAGE = [
     ("toxicity_scores", "documents", "doc_id"),
     ("source_mix", "documents", "doc_id"),
     ("benchmark_leaks", "documents", "doc_id"),
+    ("repeated_passages", "documents", "doc_id"),
 ]
 
 
