@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, islice
+from math import isqrt
 from typing import NamedTuple
 
+import numpy as np
+
 # A layout is a nested tuple `(tag, names, child, ...)`; names are an element's class, id and role. Text is a leaf.
 Layout = tuple
 TEXT: Layout = ("#text", "")
@@ -43,6 +48,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAX_DEPTH = 100
 
+# These two trade time against memory in tree matching, and have no effect on its result.
+_MANY_SIBLINGS = 64
+_REMEMBERED_SCORES = 1 << 18
+
 
 class Block(NamedTuple):
     """A run of text between block boundaries, and the number of the layout's leaf that holds it."""
@@ -187,31 +196,87 @@ def _label(layout: Layout) -> str:
     return f"{layout[0]}.{re.sub(r'[0-9]+', '', layout[1])}" if layout[1] else layout[0]
 
 
+@dataclass(frozen=True, eq=False)
+class _Shape:
+    """A subtree as far as matching can tell it from others. Equal shapes are one object."""
+
+    label: str
+    children: tuple[_Shape, ...]
+    nodes: int
+
+
+class _Matcher:
+    """Matches two trees without holding anything for every pair of siblings, of which a long table has millions."""
+
+    def __init__(self) -> None:
+        self._shapes: dict[tuple, _Shape] = {}
+        self._scores: dict[tuple[_Shape, _Shape], int] = {}
+
+    def shape(self, layout: Layout, label: str) -> _Shape:
+        children = tuple(self.shape(child, _label(child)) for child in layout[2:])
+        if (label, children) not in self._shapes:
+            self._shapes[label, children] = _Shape(label, children, 1 + sum(child.nodes for child in children))
+        return self._shapes[label, children]
+
+    def score(self, first: _Shape, second: _Shape) -> int:
+        if first.label != second.label:
+            return 0
+        if first is second:
+            return first.nodes
+        if (score := self._scores.get((first, second))) is None:
+            row = [0] * (len(second.children) + 1)
+            for row in self._rows(first.children, second.children, row):
+                pass
+            if len(self._scores) >= _REMEMBERED_SCORES:
+                self._scores.clear()
+            score = self._scores[first, second] = int(row[-1]) + 1
+        return score
+
+    def matching(self, first: _Shape, second: _Shape) -> Matching:
+        own, other = first.children, second.children
+        pairs = ((i, i) for i in range(len(own))) if first is second else list(self._pairs(own, other))
+        return {i: (j, self.matching(own[i], other[j])) for i, j in pairs}
+
+    def _rows(self, own: Sequence[_Shape], other: Sequence[_Shape], row: Sequence[int]) -> Iterator[Sequence[int]]:
+        """The rows that follow `row`: after each of `own`, the best score with every prefix of `other`."""
+        if len(other) < _MANY_SIBLINGS:
+            for child in own:
+                paired = [before + self.score(child, partner) for before, partner in zip(row, other)]
+                yield (row := list(accumulate(map(max, row[1:], paired), max, initial=0)))
+            return
+        kinds: dict[_Shape, int] = {}
+        kind_of = np.array([kinds.setdefault(partner, len(kinds)) for partner in other])
+        for child in own:
+            paired = row[:-1] + np.array([self.score(child, kind) for kind in kinds])[kind_of]
+            yield (row := np.maximum.accumulate(np.append(0, np.maximum(row[1:], paired))))
+
+    def _pairs(self, own: Sequence[_Shape], other: Sequence[_Shape]) -> Iterator[tuple[int, int]]:
+        """The matched siblings, last first. Only the top row of each band is kept; the way back recomputes the rest."""
+        band = max(isqrt(len(own)), _MANY_SIBLINGS)
+        tops, start = range(0, len(own), band), [0] * (len(other) + 1)
+        kept = [start, *islice(self._rows(own[: max(tops, default=0)], other, start), band - 1, None, band)]
+        j = len(other)
+        for top, row in zip(reversed(tops), reversed(kept)):
+            best = [row, *self._rows(own[top : top + band], other, row)]
+            i = len(best) - 1
+            while i and j:
+                if best[i][j] == best[i - 1][j]:
+                    i -= 1
+                elif best[i][j] == best[i][j - 1]:
+                    j -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    yield top + i, j
+
+
 def match_trees(first: Layout, second: Layout) -> tuple[int, Matching]:
     """Simple tree matching (Yang, 1991): the most pairs of like nodes that keep their ancestors and their order.
 
     Returns that number, and for each matched child of `first` its partner in `second` with their own matching.
     """
-    own, other = first[2:], second[2:]
-    labels = [_label(child) for child in other]
-    best, pairs = [[0] * (len(other) + 1)], {}
-    for i, child in enumerate(own):
-        label, above, row = _label(child), best[-1], [0]
-        for j, partner in enumerate(other):
-            if label == labels[j]:
-                pairs[i, j] = match_trees(child, partner)
-            row.append(max(row[j], above[j + 1], above[j] + pairs.get((i, j), (0,))[0]))
-        best.append(row)
-    matching, i, j = {}, len(own), len(other)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            matching[i] = (j, pairs[i, j][1])
-    return best[-1][-1] + 1, matching
+    matcher = _Matcher()
+    roots = matcher.shape(first, ""), matcher.shape(second, "")
+    return matcher.score(*roots), matcher.matching(*roots)
 
 
 def slot_paths(layout: Layout, matching: Matching, path: str = "") -> Iterator[str]:

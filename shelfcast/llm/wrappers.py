@@ -54,7 +54,7 @@ def extract_articles(pages: DataFrame, constant_share: float = 0.8, least_pages:
         ruled = lookup_join(parsed, _rules(layouts, slots), _LAYOUT, "left", spread_by=["page_id", "url"])
 
     def is_content(block: Column) -> Column:
-        return ~F.array_contains(F.col("rules")[block.leaf], F.xxhash64(block.text))
+        return ~F.array_contains(F.col("rules")[F.col("rule_of")[block.leaf]], F.xxhash64(block.text))
 
     return ruled.select("page_id", "url", F.array_join(F.filter("blocks", is_content).text, "\n").alias("text"))
 
@@ -126,14 +126,23 @@ def _slot_statistics(
 
 
 def _rules(layouts: DataFrame, slots: DataFrame) -> DataFrame:
-    """The wrapper: for each layout, the `content_rules` of its leaves."""
+    """The wrapper: each layout's `content_rules`, and in `rule_of` the number of each leaf's rule, if it has one.
+
+    Thousands of leaves may share a slot with as many constant texts, so a layout lists each slot's texts only once.
+    """
 
     def decide(described: Iterator[tuple]) -> Iterator[tuple]:
-        for host, layout_id, layout, leaves in described:
-            yield host, layout_id, content_rules(json.loads(layout), [Slot(**leaf["figures"]) for leaf in leaves])
-
-    leaves = layouts.select(*_LAYOUT, F.posexplode("slots").alias("leaf", "slot"))
-    leaves = lookup_join(leaves, slots, ["slot"], "inner", spread_by=["layout_id"])
-    listed = F.sort_array(F.collect_list(F.struct("leaf", F.struct(*Slot._fields).alias("figures"))))
-    described = layouts.drop("slots").join(leaves.groupBy(_LAYOUT).agg(listed.alias("leaves")), _LAYOUT)
-    return map_rows(described, decide, "host string, layout_id long, rules array<array<long>>", 500)
+        for host, layout_id, layout, leaf_slots, listed in described:
+            figures = {entry["slot"]: Slot(**entry["figures"]) for entry in listed}
+            leaf_rules = content_rules(json.loads(layout), [figures[slot] for slot in leaf_slots])
+            rules = {slot: rule for slot, rule in zip(leaf_slots, leaf_rules) if rule is not None}
+            numbers = {slot: number for number, slot in enumerate(rules)}
+            rule_of = [None if rule is None else numbers[slot] for slot, rule in zip(leaf_slots, leaf_rules)]
+            yield host, layout_id, list(rules.values()), rule_of
+
+    used = layouts.select(*_LAYOUT, F.explode(F.array_distinct("slots")).alias("slot"))
+    used = lookup_join(used, slots, ["slot"], "inner", spread_by=["layout_id"])
+    listed = F.collect_list(F.struct("slot", F.struct(*Slot._fields).alias("figures")))
+    described = layouts.join(used.groupBy(_LAYOUT).agg(listed.alias("listed")), _LAYOUT)
+    schema = "host string, layout_id long, rules array<array<long>>, rule_of array<int>"
+    return map_rows(described, decide, schema, 500)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -60,6 +62,59 @@ def test_an_inserted_element_does_not_shift_the_slots_after_it():
     assert list(slot_paths(other, matching))[1:] == list(slot_paths(usual, match_trees(usual, usual)[1]))
 
 
+def plain_matching(first: tuple, second: tuple) -> tuple[int, dict]:
+    """Simple tree matching with a whole matching in every cell of its table, for layouts without names."""
+    row = [(1, {})] * (len(second) - 1)
+    for i, child in enumerate(first[2:]):
+        above, row = row, [(1, {})]
+        for j, partner in enumerate(second[2:]):
+            score, below = plain_matching(child, partner) if child[0] == partner[0] else (0, {})
+            paired = (above[j][0] + score, above[j][1] | {i: (j, below)})
+            row.append(max(above[j + 1], row[j], paired, key=lambda cell: cell[0]))
+    return row[-1]
+
+
+@pytest.mark.parametrize("widths", [(0, 70), (70, 0), (9, 12), (64, 63), (65, 64), (200, 20), (20, 200), (128, 150)])
+def test_narrow_and_wide_trees_get_the_matching_of_the_plain_method(widths):
+    rng = random.Random(str(widths))
+
+    def tree(width: int, depth: int) -> tuple:
+        return (rng.choice(["div", "p"]), "", *(tree(rng.randint(0, depth), depth - 1) for _ in range(width)))
+
+    first, second = (tree(width, 3) for width in widths)
+    assert match_trees(first, second) == plain_matching(first, second)
+    assert match_trees(first, first) == plain_matching(first, first)
+
+
+def striped_table(rows: int) -> str:
+    """Neighbouring rows differ in their class, so that none folds into another."""
+    return "<table>" + "".join(f"<tr class={'odd' if n % 2 else 'even'}><td>row {n}" for n in range(rows)) + "</table>"
+
+
+def test_long_tables_are_matched_without_memory_for_every_pair_of_rows():
+    longer, shorter = (parse(striped_table(rows))[0] for rows in (401, 400))
+    tracemalloc.start()
+    try:
+        matched, _ = match_trees(longer, shorter)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert matched == 2 + 3 * 400
+    assert peak < 4 << 20
+
+
+def test_the_constant_texts_of_a_long_table_are_not_repeated_for_each_of_its_rows(spark, configure, plans):
+    configure({"spark.shelfcast.maxBroadcastBytes": 0})
+    articles = [line(n, 20) for n in range(7)]
+    rows = [
+        (n, "https://tables.example.org/", f"<article><p>{text}</p>{striped_table(3000) * (n < 3)}</article>")
+        for n, text in enumerate(articles)
+    ]
+    found = sorted(extract_articles(spark.createDataFrame(rows, PAGES)).collect())
+    assert [row.text for row in found] == articles
+    assert plans.task_total("Shuffle Write Metrics", "Shuffle Bytes Written") < 4 << 20
+
+
 def bare_page(n: int, title: str, paragraphs: list[str]) -> str:
     """No tag or name gives the article away, and the longest text on the page is not part of it."""
     menu = "".join(f'<li><a href="/{k}">{line(f"menu {n} {k}", 2)}</a>' for k in range(3 + n % 3))
